@@ -1,0 +1,127 @@
+"""Stacks: the raw blocks of all bands side by side, and their view as 10 m pixels.
+
+A stack row is a window within one block, with the scene's columns and each band's raw values at
+their own resolution. Pixels cross the network once, as compact integer arrays keyed by product
+and block, so neither a busy tile nor a large product makes a large group. They become one row
+each only inside the task that aggregates them.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scenelake.functions import spectral
+from scenelake.functions.spectral import BANDS, BLOCK, BLOCK_M, PIXEL_M, SCL, band_columns
+from scenelake.functions.values import hash_bucket
+from scenelake.operators.windows import clip_to_raster, split_on_grid, whole_rasters
+from scenelake.scaling import broadcast_if_small, checkpointed, shuffled
+
+BLOCK_KEY = ["product_name", "block_row", "block_col"]
+
+# Windows that want the same block are dealt over this many join keys, each with its own copy.
+SALTS = 16
+
+
+def located_blocks(blocks: DataFrame, layers: Sequence[str]) -> DataFrame:
+    """The blocks of the given bands with ``block_row``, ``block_col`` and their pixel ``step``."""
+    return blocks.where(F.col("band").isin(*layers)).selectExpr(
+        "*",
+        f"int(row0 * resolution_m DIV {BLOCK_M}) AS block_row",
+        f"int(col0 * resolution_m DIV {BLOCK_M}) AS block_col",
+        f"int(resolution_m DIV {PIXEL_M}) AS step",
+    )
+
+
+def side_by_side(located: DataFrame, layers: Sequence[str], key: Sequence[str]) -> DataFrame:
+    """One row per key with each band's block as ``{band}_raw``, null if absent; copies count once."""
+    raw = "struct(step, width, pixels)"
+    return located.groupBy(*key).agg(
+        *(
+            F.expr(f"first({raw}) FILTER (WHERE band = '{band}') AS {band.lower()}_raw")
+            for band in layers
+        )
+    )
+
+
+def scene_blocks(scenes: DataFrame) -> DataFrame:
+    """The window of every block that the scenes' rasters have."""
+    return split_on_grid(whole_rasters(scenes), BLOCK, "block")
+
+
+def stack_scenes(
+    scenes: DataFrame, blocks: DataFrame, layers: Sequence[str] = (*BANDS, SCL)
+) -> DataFrame:
+    """Stack whole rasters. Blocks for which nothing was decoded are there too."""
+    stacked = side_by_side(located_blocks(blocks, layers), layers, BLOCK_KEY)
+    return scene_blocks(scenes).join(shuffled(stacked), BLOCK_KEY, "left")
+
+
+def stack_windows(
+    windows: DataFrame,
+    blocks: DataFrame,
+    owner: Sequence[str],
+    layers: Sequence[str] = (*BANDS, SCL),
+) -> DataFrame:
+    """Stack the parts of windows that lie inside their rasters, shuffling only the blocks needed.
+
+    ``owner`` names the columns that tell apart windows on the same ground, such as the area.
+    """
+    key = [*BLOCK_KEY, "salt"]
+    salted = checkpointed(clip_to_raster(windows).withColumn("salt", hash_bucket(SALTS, *owner)))
+    pieces = split_on_grid(salted, BLOCK, "block")
+    needed = broadcast_if_small(pieces.select(key).distinct())
+    stacked = side_by_side(located_blocks(blocks, layers).join(needed, BLOCK_KEY), layers, key)
+    return pieces.join(shuffled(stacked), key, "left").drop("salt")
+
+
+def gather_by_ground(stack: DataFrame, *period: str) -> DataFrame:
+    """Bring a tile's passes over each block together, ahead of a per-pixel aggregation.
+
+    Partial aggregation then folds the passes before any pixel row is shuffled. Adaptive execution
+    splits the blocks of a busy tile again, as this is a matter of speed and not of correctness.
+    """
+    return stack.hint("rebalance", "tile_id", "block_row", "block_col", *period)
+
+
+def pixels(stack: DataFrame, bands: Sequence[str] = BANDS) -> DataFrame:
+    """One row per 10 m pixel: ``pixel_row``, ``pixel_col``, ``scl`` and each band's reflectance."""
+    positions = stack.selectExpr(
+        "*", "explode(sequence(row0, row0 + height - 1)) AS pixel_row"
+    ).selectExpr("*", "explode(sequence(col0, col0 + width - 1)) AS pixel_col")
+    return with_pixel_values(positions, bands)
+
+
+def with_pixel_values(positions: DataFrame, bands: Sequence[str] = BANDS) -> DataFrame:
+    """Look up ``scl`` and the reflectances at each stack row's ``pixel_row`` and ``pixel_col``."""
+    row, col = f"pixel_row % {BLOCK}", f"pixel_col % {BLOCK}"
+    values = [f"{reflectance_at(column, row, col)} AS {column}" for column in band_columns(bands)]
+    return positions.selectExpr("*", f"{class_at(row, col)} AS scl", *values)
+
+
+def clear(pixel_rows: DataFrame, bands: Sequence[str] = BANDS) -> DataFrame:
+    """The pixels that show vegetation, soil or water and have a value in every band."""
+    return pixel_rows.where(spectral.is_clear("scl", band_columns(bands)))
+
+
+def land_ndvi(pixel_rows: DataFrame) -> DataFrame:
+    """The vegetation and soil pixels whose ``ndvi`` is meaningful, with that index."""
+    land = spectral.in_classes("scl", spectral.LAND_CLASSES)
+    return pixel_rows.where(f"{land} AND b04 + b08 > 0").selectExpr(
+        "*", f"{spectral.ndvi('b04', 'b08')} AS ndvi"
+    )
+
+
+def reflectance_at(column: str, row: str, col: str) -> str:
+    """A band's reflectance at a 10 m position within the block; coarser pixels are replicated."""
+    return spectral.reflectance(_raw_at(column, row, col), f"{column}_offset")
+
+
+def class_at(row: str, col: str) -> str:
+    """The scene class at a 10 m position within the block; no data if its block is absent."""
+    return f"coalesce({_raw_at('scl', row, col)}, {spectral.NO_DATA})"
+
+
+def _raw_at(column: str, row: str, col: str) -> str:
+    raw = f"{column}_raw"
+    return f"get({raw}.pixels, int(({row}) DIV {raw}.step * {raw}.width + ({col}) DIV {raw}.step))"
