@@ -13,8 +13,15 @@ from scenelake.operators import composites, crops, dataset_reports, patches, spl
 from scenelake.operators.cells import BOX
 from scenelake.operators.patches import PATCH_KEY
 from scenelake.operators.windows import aoi_windows, with_window_box
-from scenelake.plans.ingestion import MIRROR_SETTINGS, mirror
-from scenelake.plans.inputs import SMALL_PATCHES, STUDY, imagery, imagery_by_aoi, trial_lake
+from scenelake.plans.inputs import (
+    MIRROR_SETTINGS,
+    SMALL_PATCHES,
+    STUDY,
+    imagery,
+    imagery_by_aoi,
+    mirror,
+    trial_lake,
+)
 from scenelake.scaling import checkpointed
 from scenelake.sources.lake import INGESTION_LOG, SCENE_CATALOG, Lake
 from scenelake.sources.snapshot import load

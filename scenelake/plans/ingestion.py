@@ -8,29 +8,15 @@ from pyspark.sql import functions as F
 
 from scenelake.jobs import ingestion, reset, store_upkeep
 from scenelake.operators import downloads
-from scenelake.plans.inputs import trial_lake
+from scenelake.plans.inputs import MIRROR_SETTINGS, mirror, trial_lake
 from scenelake.scaling import checkpointed
 from scenelake.schemas import SUCCESS
-from scenelake.settings import IngestSettings, RetryPolicy
+from scenelake.settings import IngestSettings
 from scenelake.sources.lake import INGESTION_LOG, SCENE_CATALOG, Lake
-from scenelake.sources.providers import MirrorProvider
 from scenelake.sources.sidecars import list_stored_files, read_sidecars
 from scenelake.sources.snapshot import load
 
 ARCHIVE_ROOT = "/lake/bronze"
-# Waiting lets a live service recover; a mirror answers the same however long one waits.
-MIRROR_SETTINGS = IngestSettings(retry=RetryPolicy(base_wait_seconds=0), batches=2)
-
-
-def mirror(spark: SparkSession, data_dir: str, run_number: int = 1) -> MirrorProvider:
-    """The provider as the data folder recorded it for the given run of a series."""
-    return MirrorProvider(
-        load(spark, data_dir, "odata_products"),
-        load(spark, data_dir, "scene_archives"),
-        load(spark, data_dir, "provider_faults"),
-        url=data_dir,
-        earlier_tries=(run_number - 1) * MIRROR_SETTINGS.retry.max_attempts,
-    )
 
 
 def plan_pending_downloads(spark: SparkSession, data_dir: str, root: str = ARCHIVE_ROOT) -> DataFrame:

@@ -8,13 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from scenelake.operators.headers import sound_scenes
 from scenelake.operators.windows import listed_scenes
 from scenelake.session import scratch_folder
-from scenelake.settings import DatasetSettings, PatchSettings
+from scenelake.settings import DatasetSettings, IngestSettings, PatchSettings, RetryPolicy
 from scenelake.sources.lake import CATALOG_PARTITIONS, SCENE_CATALOG, Lake
+from scenelake.sources.providers import MirrorProvider
 from scenelake.sources.snapshot import load
 
 # A data folder holds small cut-outs of scenes, so patches are 16 pixels a side instead of 256.
 SMALL_PATCHES = PatchSettings(size=16)
 STUDY = DatasetSettings(date(2021, 7, 1), date(2023, 6, 30), patches=SMALL_PATCHES)
+# Waiting lets a live service recover; a mirror answers the same however long one waits.
+MIRROR_SETTINGS = IngestSettings(retry=RetryPolicy(base_wait_seconds=0), batches=2)
+
+
+def mirror(spark: SparkSession, data_dir: str, run_number: int = 1) -> MirrorProvider:
+    """The provider as the data folder recorded it for the given run of a series."""
+    return MirrorProvider(
+        load(spark, data_dir, "odata_products"),
+        load(spark, data_dir, "scene_archives"),
+        load(spark, data_dir, "provider_faults"),
+        url=data_dir,
+        earlier_tries=(run_number - 1) * MIRROR_SETTINGS.retry.max_attempts,
+    )
 
 
 def trial_lake(spark: SparkSession, data_dir: str, *tables: str) -> Lake:
