@@ -9,6 +9,7 @@ from collections.abc import Sequence
 BANDS = ("B04", "B08", "B11", "B12")
 NDVI_BANDS = ("B04", "B08")
 SCL = "SCL"
+LAYERS = (*BANDS, SCL)
 
 # Scene classes: 0 no data, 1 defective, 2 terrain shadow, 3 cloud shadow, 4 vegetation,
 # 5 bare soil, 6 water, 7 unclassified, 8 and 9 cloud, 10 cirrus, 11 snow.
@@ -39,14 +40,6 @@ def in_classes(scl: str, classes: Sequence[int]) -> str:
     return f"{scl} IN ({', '.join(map(str, classes))})"
 
 
-def reflectance(dn: str, offset: str) -> str:
-    """Surface reflectance of a raw value; null for the product's no-data and saturated values.
-
-    The row must carry ``quantification``, ``nodata`` and ``saturated``.
-    """
-    return f"IF({dn} IN (nodata, saturated), NULL, (double({dn}) + {offset}) / quantification)"
-
-
 def is_clear(scl: str, values: Sequence[str]) -> str:
     """Whether a pixel shows vegetation, soil or water and has a value in every band."""
     present = [f"{value} IS NOT NULL" for value in values]

@@ -6,15 +6,17 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.functions.spectral import PIXEL_M, band_columns, is_clear
+from scenelake.functions.spectral import PIXEL_M, SCL, band_columns, is_clear
 from scenelake.functions.values import hash_bucket
+from scenelake.kernels import imaging
 from scenelake.kernels.cutting import Cut
+from scenelake.kernels.imaging import Images
 from scenelake.operators.aois import only_aoi, usable_aois
 from scenelake.operators.cells import BOX
 from scenelake.operators.cutting import cut_windows
 from scenelake.operators.headers import sound_scenes
+from scenelake.operators.pixels import pixels
 from scenelake.operators.progress import PAIR, pending_preparation
-from scenelake.operators.rasters import mask_classes
 from scenelake.operators.windows import FITS, WINDOW, aoi_windows, split_windows
 from scenelake.scaling import in_batches, spread
 from scenelake.schemas import FAILED_PERMANENT, SUCCESS
@@ -87,11 +89,13 @@ def prepare_in_batches(
 
 
 def _rasters(windows: DataFrame, blocks: DataFrame, settings: RasterSettings) -> DataFrame:
-    cut = Cut(PIECE, settings.bands, step=settings.target_resolution_m // PIXEL_M)
+    def finish(images: Images) -> Images:
+        images = imaging.masked(images) if settings.mask_scl_in_raster else images
+        return imaging.coarsened(images, settings.target_resolution_m // PIXEL_M)
+
+    cut = Cut(PIECE, (*settings.bands, SCL), then=finish)
     georeference = ["epsg", "origin_x", "origin_y"]
     pieces = cut_windows(split_windows(windows, PIECE), blocks, cut, ["aoi_id"], georeference)
-    if settings.mask_scl_in_raster:
-        pieces = mask_classes(pieces, settings.bands)
     return pieces.selectExpr(
         *PAIR,
         *georeference,
@@ -106,9 +110,8 @@ def _quality_figures(rasters: DataFrame, settings: RasterSettings) -> DataFrame:
     columns = band_columns(settings.bands)
     means = ", ".join(f"'{band}', avg({band.lower()}) FILTER (WHERE clear)" for band in settings.bands)
     return (
-        rasters.selectExpr("*", "posexplode(scl) AS (place, class)")
-        .selectExpr(*PAIR, "class", *(f"{column}[place] AS {column}" for column in columns))
-        .selectExpr("*", f"{is_clear('class', columns)} AS clear")
+        pixels(rasters, [*columns, "scl"])
+        .selectExpr("*", f"{is_clear('scl', columns)} AS clear")
         .groupBy(PAIR)
         .agg(F.expr("count_if(clear) / count(*) AS valid_fraction"), F.expr(f"map({means}) AS band_means"))
     )

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 import scenelake
 from scenelake.jobs.ingestion import new_run_id
-from scenelake.jobs.training_set import TILE_AND_MONTH, TRAINING_SET, build_training_set, patch_table
+from scenelake.jobs.training_set import (
+    TILE_AND_MONTH,
+    TRAINING_SET,
+    build_training_set,
+    patch_table,
+)
 from scenelake.operators import dataset_reports
 from scenelake.operators.patches import score_patches
 from scenelake.scaling import checkpointed

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from scenelake.functions.spectral import band_columns
 from scenelake.operators.cells import BOX
-from scenelake.operators.patches import PATCH_KEY, cut_patches, score_patches, training_patches
+from scenelake.operators.patches import PATCH_KEY, score_patches, training_patches
 from scenelake.operators.splits import PLACE, split_places
 from scenelake.operators.windows import with_window_box
 from scenelake.scaling import broadcast_if_small, checkpointed
@@ -49,7 +49,7 @@ def build_training_set(
     scenes = checkpointed(scenes)
     kept = score_patches(scenes, blocks, settings).where("kept")
     splits = checkpointed(split_places(kept, settings.size, seed=seed))
-    patches = training_patches(cut_patches(scenes, blocks, settings))
+    patches = training_patches(scenes, blocks, settings)
     rows = patches.join(broadcast_if_small(splits), PLACE).select(*_STORED_COLUMNS, "split")
     return table.replace(_clustered(rows, table))
 
@@ -58,7 +58,7 @@ def upsert_patches(
     table: VersionedTable, scenes: DataFrame, blocks: DataFrame, settings: PatchSettings
 ) -> int:
     """Replace all patches of the given scenes in one step and return the new version."""
-    patches = with_window_box(training_patches(cut_patches(scenes, blocks, settings)))
+    patches = with_window_box(training_patches(scenes, blocks, settings))
     return table.upsert(_clustered(patches.select(_STORED_COLUMNS), table), keys=scenes)
 
 

@@ -35,12 +35,16 @@ def alike(*columns: np.ndarray) -> Iterator[tuple[list[int], np.ndarray]]:
 
 def pixel_lists(stack: np.ndarray, heights: np.ndarray, widths: np.ndarray) -> pa.ListArray:
     """The upper-left ``heights`` x ``widths`` of each image as a list, with NaN as null."""
-    _, height, width = stack.shape
     lengths = heights * widths
-    if (lengths == height * width).all():
+    if lengths.sum() == stack.size:
         return lists_of(stack.ravel(), lengths)
-    inside_rows = np.arange(height)[:, None] < heights[:, None, None]
-    return lists_of(stack[inside_rows & (np.arange(width) < widths[:, None, None])], lengths)
+    return lists_of(stack[upper_left(stack.shape, heights, widths)], lengths)
+
+
+def upper_left(shape: tuple[int, ...], heights: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """Which pixels of a stack of images lie within each image's own height and width."""
+    inside_rows = np.arange(shape[1])[:, None] < heights[:, None, None]
+    return inside_rows & (np.arange(shape[2]) < widths[:, None, None])
 
 
 def lists_of(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:

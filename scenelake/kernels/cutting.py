@@ -1,45 +1,45 @@
 """Pasting a region's blocks together and cutting windows out of it."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from scenelake.functions.spectral import BANDS, BLOCK, N_CLASSES, NO_DATA, SCL, band_columns
-from scenelake.kernels.arrays import alike, lists_of, numbers, pixel_lists, unnest
+from scenelake.functions.spectral import BLOCK, LAYERS, NO_DATA, SCL
+from scenelake.kernels.arrays import alike, lists_of, numbers, pixel_lists, unnest, upper_left
+from scenelake.kernels.imaging import Images
 
 ABSENT = -1
 # Regions and windows are handled this many values at a time, which bounds a task's memory.
-VALUES_AT_ONCE = 2**21
+VALUES_AT_ONCE = 2**22
 
 
 @dataclass(frozen=True)
 class Cut:
     """What to return for windows of at most ``size`` by ``size`` 10 m pixels.
 
-    With a ``step`` above 1, squares of that many pixels are merged: reflectance by its mean and
-    classes by majority. ``class_counts`` adds the number of pixels in each class; without
-    ``arrays`` nothing else is returned.
+    By default that is one array per layer, row by row: reflectance for a band, classes for SCL.
+    ``then`` can turn these images into the columns of ``returns`` while they are still in NumPy.
     """
 
     size: int
-    bands: Sequence[str] = BANDS
-    step: int = 1
+    layers: Sequence[str] = LAYERS
     double_precision: bool = False
-    arrays: bool = True
-    class_counts: bool = False
+    then: Callable[[Images], Images] | None = None
+    returns: str | None = None
 
     @property
-    def layers(self) -> list[str]:
-        return [*self.bands, SCL]
+    def bands(self) -> list[str]:
+        return [layer for layer in self.layers if layer != SCL]
 
     @property
     def ddl(self) -> str:
-        kind = "double" if self.double_precision else "float"
-        arrays = [*(f"{name} array<{kind}>" for name in band_columns(self.bands)), "scl array<int>"]
-        return ", ".join(arrays * self.arrays + ["class_counts array<int>"] * self.class_counts)
+        number = "double" if self.double_precision else "float"
+        return self.returns or ", ".join(
+            f"{layer.lower()} array<{'int' if layer == SCL else number}>" for layer in self.layers
+        )
 
 
 def cut_regions(regions: pa.RecordBatch, cut: Cut, n_blocks: int) -> Iterator[pa.RecordBatch]:
@@ -53,17 +53,30 @@ def cut_regions(regions: pa.RecordBatch, cut: Cut, n_blocks: int) -> Iterator[pa
     windows_at_once = max(1, VALUES_AT_ONCE // (n_layers * cut.size**2))
     for first_region in range(0, len(regions), regions_at_once):
         some = regions.slice(first_region, regions_at_once)
-        views = sliding_window_view(paste(some, n_layers, n_blocks), (cut.size, cut.size), (2, 3))
+        views = sliding_window_view(_paste(some, n_layers, n_blocks), (cut.size, cut.size), (2, 3))
         owners, windows = unnest(some["windows"])
         down = numbers(windows["row0"]) - numbers(some["top"])[owners]
         across = numbers(windows["col0"]) - numbers(some["left"])[owners]
         for first in range(0, len(windows), windows_at_once):
             chosen = slice(first, first + windows_at_once)
-            yield _finish(windows[chosen], views[owners[chosen], :, down[chosen], across[chosen]], cut)
+            raw = views[owners[chosen], :, down[chosen], across[chosen]]
+            yield _finish(windows[chosen], raw, cut)
 
 
-def paste(regions: pa.RecordBatch, n_layers: int, n_blocks: int) -> np.ndarray:
-    """Raw values on the 10 m grid, shaped (region, layer, row, column); ``ABSENT`` without a block."""
+def calibrate(raw: np.ndarray, rows: pa.RecordBatch, offset: str, dtype: type) -> np.ndarray:
+    """Reflectance of one image per row; NaN for absent, no-data and saturated values."""
+
+    def per_image(name: str) -> np.ndarray:
+        return numbers(rows[name], missing=ABSENT)[:, None, None]
+
+    values = np.divide(raw + per_image(offset), per_image("quantification"), dtype=dtype)
+    special = (raw == per_image("nodata")) | (raw == per_image("saturated"))
+    values[special | (raw == ABSENT)] = np.nan
+    return values
+
+
+def _paste(regions: pa.RecordBatch, n_layers: int, n_blocks: int) -> np.ndarray:
+    """Raw values on the 10 m grid as (region, layer, row, column); ``ABSENT`` without a block."""
     owners, parts = unnest(regions["parts"])
     layers = numbers(parts["layer"])
     down = numbers(parts["block_row"]) - numbers(regions["top"])[owners] // BLOCK
@@ -80,59 +93,27 @@ def paste(regions: pa.RecordBatch, n_layers: int, n_blocks: int) -> np.ndarray:
     return canvas.reshape(len(regions), n_layers, n_blocks * BLOCK, n_blocks * BLOCK)
 
 
-def calibrate(raw: np.ndarray, rows: pa.RecordBatch, offset: str, dtype: type) -> np.ndarray:
-    """Reflectance of one image per row; NaN for absent, no-data and saturated values."""
-
-    def per_image(name: str) -> np.ndarray:
-        return numbers(rows[name], missing=ABSENT)[:, None, None]
-
-    values = np.divide(raw + per_image(offset), per_image("quantification"), dtype=dtype)
-    values[(raw == ABSENT) | (raw == per_image("nodata")) | (raw == per_image("saturated"))] = np.nan
-    return values
-
-
 def _finish(windows: pa.RecordBatch, raw: np.ndarray, cut: Cut) -> pa.RecordBatch:
-    heights, widths = (numbers(windows[name]) // cut.step for name in ("height", "width"))
-    classes = np.maximum(raw[:, -1], NO_DATA)
-    added = {}
-    if cut.arrays:
-        dtype = np.float64 if cut.double_precision else np.float32
-        for layer, name in enumerate(band_columns(cut.bands)):
-            values = calibrate(raw[:, layer], windows, f"{name}_offset", dtype)
-            added[name] = pixel_lists(_merge_means(values, cut.step), heights, widths)
-        added["scl"] = pixel_lists(_merge_classes(classes, cut.step), heights, widths)
-    if cut.class_counts:
-        counts = _count_classes(classes.reshape(len(classes), -1))
-        added["class_counts"] = lists_of(counts.ravel(), np.full(len(counts), N_CLASSES))
-    return pa.record_batch([*windows.columns, *added.values()], [*windows.schema.names, *added])
-
-
-def _squares(stack: np.ndarray, step: int) -> np.ndarray:
-    """Images regrouped as (image, square row, square column, pixel of the square)."""
-    n_images, n_squares = len(stack), stack.shape[1] // step
-    split = stack.reshape(n_images, n_squares, step, n_squares, step)
-    return split.swapaxes(2, 3).reshape(n_images, n_squares, n_squares, step * step)
-
-
-def _merge_means(values: np.ndarray, step: int) -> np.ndarray:
-    if step == 1:
+    dtype = np.float64 if cut.double_precision else np.float32
+    layers = {}
+    for index, layer in enumerate(cut.layers):
+        name, values = layer.lower(), raw[:, index]
+        if layer == SCL:
+            inside = upper_left(values.shape, numbers(windows["height"]), numbers(windows["width"]))
+            layers[name] = np.where(inside & (values != ABSENT), values, NO_DATA)
+        else:
+            layers[name] = calibrate(values, windows, f"{name}_offset", dtype)
+    images = cut.then(Images(windows, layers)) if cut.then else Images(windows, layers)
+    added = [_column(values, images.windows, cut.size) for values in images.columns.values()]
+    return pa.record_batch([*images.windows.columns, *added], [*windows.schema.names, *images.columns])
+
+
+def _column(values: np.ndarray | pa.Array, windows: pa.RecordBatch, size: int) -> pa.Array:
+    if isinstance(values, pa.Array):
         return values
-    squares = _squares(values, step)
-    with np.errstate(invalid="ignore"):
-        return np.nansum(squares, axis=-1) / (~np.isnan(squares)).sum(axis=-1, dtype=values.dtype)
-
-
-def _merge_classes(classes: np.ndarray, step: int) -> np.ndarray:
-    if step == 1:
-        return classes
-    squares = _squares(classes, step)
-    commonest = _count_classes(squares.reshape(-1, step * step)).argmax(axis=1)
-    return commonest.astype(np.int32).reshape(squares.shape[:-1])
-
-
-def _count_classes(groups: np.ndarray) -> np.ndarray:
-    """Pixels per class in each row of ``groups``. Values that are no class are not counted."""
-    n_bins = N_CLASSES + 1
-    bins = np.minimum(groups, N_CLASSES) + n_bins * np.arange(len(groups))[:, None]
-    counts = np.bincount(bins.ravel(), minlength=n_bins * len(groups))
-    return counts.reshape(-1, n_bins)[:, :N_CLASSES].astype(np.int32)
+    if values.ndim == 1:
+        return pa.array(values)
+    if values.ndim == 2:
+        return lists_of(values.ravel(), np.full(len(values), values.shape[1]))
+    step = size // values.shape[1]
+    return pixel_lists(values, numbers(windows["height"]) // step, numbers(windows["width"]) // step)

@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from scenelake.functions.spectral import BLOCK, PIXEL_M
+from scenelake.functions.spectral import PIXEL_M
 from scenelake.kernels import utm
 from scenelake.kernels.arrays import numbers, pixel_lists
 
@@ -15,7 +15,7 @@ def warp_blocks(blocks: pa.RecordBatch) -> pa.RecordBatch:
     """Add to each block the rectangle of target pixels around it and their ``sources``.
 
     The rectangle's upper-left centre is ``first_x``, ``first_y`` and it is ``n_across`` wide. Each
-    source is ``row * BLOCK + column`` within the block, or ``NO_SOURCE`` if the target pixel's
+    source is a place in the block's pixel arrays, or ``NO_SOURCE`` if the target pixel's
     centre lies outside the block or outside the row's box.
     """
     b = {
@@ -41,7 +41,7 @@ def warp_blocks(blocks: pa.RecordBatch) -> pa.RecordBatch:
     row, col = np.floor((top - y) / PIXEL_M), np.floor((x - left) / PIXEL_M)
     in_block = (row >= 0) & (row < b["height"]) & (col >= 0) & (col < b["width"])
     in_box = (b["west"] <= lon) & (lon <= b["east"]) & (b["south"] <= lat) & (lat <= b["north"])
-    sources = np.where(in_block & in_box, row * BLOCK + col, NO_SOURCE).astype(np.int16)
+    sources = np.where(in_block & in_box, row * b["width"] + col, NO_SOURCE).astype(np.int16)
     added = {
         "first_x": first_x,
         "first_y": first_y,

@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from scenelake.functions.spectral import (
     BARE_SOIL,
+    BLOCK,
     LAND_CLASSES,
     PIXEL_M,
     VEGETATION,
     band_columns,
     in_classes,
 )
-from scenelake.operators.stacks import clear, pixels
+from scenelake.kernels.cutting import Cut
+from scenelake.operators.cutting import cut_scenes
+from scenelake.operators.pixels import clear, pixels
 
 # Every fifth north-south strip of this width is held out, on all dates.
 STRIP_M = 100
@@ -44,11 +47,11 @@ class LandCoverModel:
         )
 
 
-def land_samples(stack: DataFrame) -> DataFrame:
+def land_samples(scenes: DataFrame, blocks: DataFrame) -> DataFrame:
     """Clear vegetation and soil pixels with their class as ``label``, marked if ``held_out``."""
     strip = f"floor((origin_x + pixel_col * {PIXEL_M}) / {STRIP_M})"
     return (
-        clear(pixels(stack))
+        clear(pixels(cut_scenes(scenes, blocks, Cut(BLOCK), carry=["origin_x"])))
         .where(in_classes("scl", LAND_CLASSES))
         .selectExpr("*", "scl AS label", f"{strip} % {HELD_OUT_EVERY} = 0 AS held_out")
     )
@@ -57,7 +60,7 @@ def land_samples(stack: DataFrame) -> DataFrame:
 def fit_land_cover(samples: DataFrame) -> LandCoverModel:
     """Fit the model. With a class missing, it can only predict the other one."""
     columns = band_columns()
-    products = [f"avg({a} * {b})" for a, b in combinations_with_replacement(columns, 2)]
+    products = [f"avg(double({a}) * {b})" for a, b in combinations_with_replacement(columns, 2)]
     moments = samples.groupBy("label").agg(
         F.count("*").alias("n"),
         F.array(*map(F.avg, columns)).alias("mean"),

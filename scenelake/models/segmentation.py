@@ -15,7 +15,7 @@ from scenelake.kernels import network
 from scenelake.kernels.arrays import images, lists_of
 from scenelake.kernels.cutting import Cut
 from scenelake.operators.cutting import cut_windows
-from scenelake.operators.windows import split_windows, whole_rasters
+from scenelake.operators.windows import padded_squares
 
 PIXELS_AT_ONCE = 2**16
 PIXELS_PER_STEP = 256
@@ -101,15 +101,10 @@ def segment(weights: np.ndarray, scenes: DataFrame, blocks: DataFrame, size: int
         return f"aggregate(quarters, 0D, (total, quarter) -> total + quarter.{field}[{place}])"
 
     scene_columns = ["product_name", "raster_height", "raster_width"]
-    windows = split_windows(whole_rasters(scenes), size, stride=half)
+    windows = padded_squares(scenes, size, stride=half)
     blended = f"float(try_divide({total('votes')}, {total('trust')}))"
     return (
-        cut_windows(
-            windows.withColumns({"height": F.lit(size), "width": F.lit(size)}),
-            blocks,
-            Cut(size),
-            carry=scene_columns[1:],
-        )
+        cut_windows(windows, blocks, Cut(size), carry=scene_columns[1:])
         .mapInArrow(
             predict,
             """product_name string, raster_height int, raster_width int, row0 int, col0 int,

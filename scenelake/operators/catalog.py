@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scenelake.functions.names import product_name, tile_id
-from scenelake.functions.spectral import BANDS, SCL
+from scenelake.functions.spectral import LAYERS
 from scenelake.functions.values import clearest_first, nan_to_null
 from scenelake.operators.aois import usable_aois
 from scenelake.settings import MAX_CLOUD_COVER
@@ -45,7 +45,7 @@ def band_hrefs(catalog: DataFrame, assets: Mapping[str, str] = BAND_ASSETS) -> D
     return catalog.select("id", nan_to_null("cloud_cover"), *links)
 
 
-def native_bands(catalog: DataFrame, bands: Sequence[str] = (*BANDS, SCL)) -> DataFrame:
+def native_bands(catalog: DataFrame, bands: Sequence[str] = LAYERS) -> DataFrame:
     """Per scene id and wanted band, the finest image on offer, or ``missing``."""
     image_key = r"r'^(.+)_([0-9]{1,4})m\z'"
     images = catalog.selectExpr("id", "explode_outer(assets) AS (key, asset)").selectExpr(

@@ -1,16 +1,19 @@
 """Cloud-free composites: each pixel's clear observations averaged over time."""
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.functions.spectral import band_columns, clamp_unit
+from scenelake.functions.spectral import LAYERS, band_columns, clamp_unit
 from scenelake.functions.values import clearest_first
-from scenelake.operators.stacks import clear, gather_by_ground, land_ndvi, pixels, stack_scenes
+from scenelake.kernels import imaging
+from scenelake.kernels.imaging import Images
+from scenelake.operators.pixels import POSITION, clear, partial_pixel_totals
 from scenelake.scaling import spread
 from scenelake.settings import PatchSettings
 
-POSITION = ["pixel_row", "pixel_col"]
-
 
 def composite(scenes: DataFrame, blocks: DataFrame, period: str | None = "quarter") -> DataFrame:
     """Mean clear reflectance per tile, period and pixel, with the number of observations.
@@ -18,20 +21,39 @@ def composite(scenes: DataFrame, blocks: DataFrame, period: str | None = "quarte
     ``period`` is ``week``, ``month``, ``quarter`` or ``year`` and gives the column
     ``{period}_start``. With None, all dates are averaged together.
     """
+
+    def measure(images: Images) -> Images:
+        clear = imaging.is_clear(images)
+        return images.select(n=clear, **{n: np.where(clear, band, 0) for n, band in images.bands.items()})
+
     starts = {f"{period}_start": F.trunc("acquisition_time", period)} if period else {}
-    stack = gather_by_ground(stack_scenes(scenes.withColumns(starts), blocks), *starts)
-    means = [F.avg(column).alias(column) for column in band_columns()]
+    group = ["tile_id", *starts]
+    returns = ", ".join(["n array<bigint>", *(f"{column} array<double>" for column in band_columns())])
+    means = [F.expr(f"sum({column}) / sum(n) AS {column}") for column in band_columns()]
     return (
-        clear(pixels(stack))
-        .groupBy("tile_id", *starts, *POSITION)
-        .agg(F.count("*").alias("n_observations"), *means)
+        partial_pixel_totals(scenes.withColumns(starts), blocks, group, measure, returns)
+        .groupBy(*group, *POSITION)
+        .agg(F.sum("n").alias("n_observations"), *means)
     )
 
 
+def partial_ndvi_totals(
+    scenes: DataFrame, blocks: DataFrame, group: Sequence[str], layers: Sequence[str] = LAYERS
+) -> DataFrame:
+    """``n_observations`` and ``ndvi_sum`` of land that is clear in ``layers``, still to be summed."""
+
+    def measure(images: Images) -> Images:
+        land = imaging.is_land(images)
+        return images.select(n_observations=land, ndvi_sum=np.where(land, imaging.ndvi(images), 0))
+
+    returns = "n_observations array<bigint>, ndvi_sum array<double>"
+    return partial_pixel_totals(scenes, blocks, group, measure, returns, layers)
+
+
 def mean_land_ndvi(scenes: DataFrame, blocks: DataFrame) -> DataFrame:
     """Per tile and pixel, the mean ``ndvi`` of all its clear vegetation and soil observations."""
-    observations = land_ndvi(clear(pixels(gather_by_ground(stack_scenes(scenes, blocks)))))
-    return observations.groupBy("tile_id", *POSITION).agg(F.avg("ndvi").alias("ndvi"))
+    totals = partial_ndvi_totals(scenes, blocks, ["tile_id"]).groupBy("tile_id", *POSITION)
+    return totals.agg(F.expr("sum(ndvi_sum) / sum(n_observations) AS ndvi"))
 
 
 def clearest_per_day(scenes: DataFrame) -> DataFrame:

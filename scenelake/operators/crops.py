@@ -1,13 +1,15 @@
 """Each area's own pixels: crops, overlapping patches and vegetation over time."""
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scenelake.functions.spectral import BARE_SOIL, BLOCK, band_columns
+from scenelake.kernels import imaging
 from scenelake.kernels.cutting import Cut
+from scenelake.kernels.imaging import Images
 from scenelake.operators.cutting import cut_windows
-from scenelake.operators.stacks import clear, land_ndvi, pixels, stack_windows
-from scenelake.operators.windows import FITS, SHARE_INSIDE, WINDOW, split_windows
+from scenelake.operators.windows import FITS, SHARE_INSIDE, WINDOW, clip_to_raster, split_windows
 
 
 def crop(
@@ -31,15 +33,27 @@ def overlapping_patches(windows: DataFrame, blocks: DataFrame, size: int, stride
 
 def ndvi_series(windows: DataFrame, blocks: DataFrame) -> DataFrame:
     """Per area and day, the vegetation index and soil share of its clear land, and the day before."""
+
+    def measure(images: Images) -> Images:
+        land = imaging.is_land(images)
+        return images.select(
+            n_land=imaging.total(land),
+            n_soil=imaging.total(land & (images["scl"] == BARE_SOIL)),
+            ndvi_sum=imaging.total(np.where(land, imaging.ndvi(images), 0)),
+        )
+
+    returns = "n_land bigint, n_soil bigint, ndvi_sum double"
+    cut = Cut(BLOCK, double_precision=True, then=measure, returns=returns)
+    dated = clip_to_raster(windows).withColumn("acquisition_date", F.to_date("acquisition_time"))
     by_day = Window.partitionBy("aoi_id").orderBy("acquisition_date")
-    dated = windows.withColumn("acquisition_date", F.to_date("acquisition_time"))
     return (
-        land_ndvi(clear(pixels(stack_windows(dated, blocks, owner=["aoi_id"]))))
+        cut_windows(split_windows(dated, BLOCK), blocks, cut, ["aoi_id"], ["acquisition_date"])
+        .where("n_land > 0")
         .groupBy("aoi_id", "acquisition_date")
         .agg(
-            F.count("*").alias("n_pixels"),
-            F.avg("ndvi").alias("mean_ndvi"),
-            F.expr(f"count_if(scl = {BARE_SOIL}) / count(*) AS soil_share"),
+            F.expr("sum(n_land) AS n_pixels"),
+            F.expr("sum(ndvi_sum) / sum(n_land) AS mean_ndvi"),
+            F.expr("sum(n_soil) / sum(n_land) AS soil_share"),
         )
         .withColumns(
             {

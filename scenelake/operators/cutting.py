@@ -1,8 +1,9 @@
-"""Reading windows that ignore block borders, such as patches and an area's crop.
+"""From raw blocks to calibrated 10 m rasters, for any set of windows.
 
-Windows are grouped into regions of a few blocks. Spark brings each region its raw blocks in a
-single shuffle, and NumPy pastes them and cuts the windows out. A region has a fixed size, so no
-group grows with the scene or the tile. Pixels without a block read as null and as class 0.
+Windows are grouped into regions of a few blocks. Spark brings each region the raw blocks of all
+bands in a single shuffle, at their native resolution, and NumPy pastes them and cuts the windows
+out. A region has a fixed size, so no group grows with the scene or the tile. Pixels without a
+block read as null and as class 0, and copies of a block count once.
 """
 
 import math
@@ -13,36 +14,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scenelake.functions.spectral import BLOCK
+from scenelake.functions.spectral import BLOCK, BLOCK_M, PIXEL_M
 from scenelake.functions.values import hash_bucket
 from scenelake.kernels.cutting import Cut, cut_regions
 from scenelake.operators.headers import calibration_columns
-from scenelake.operators.stacks import BLOCK_KEY, SALTS, located_blocks
-from scenelake.operators.windows import WINDOW, clip_to_raster, split_on_grid
+from scenelake.operators.windows import (
+    WINDOW,
+    clip_to_raster,
+    split_windows,
+    whole_rasters,
+    with_blocks,
+)
 from scenelake.scaling import broadcast_if_small, checkpointed, shuffled
 
+BLOCK_KEY = ["product_name", "block_row", "block_col"]
+
 # Sides of a region in 10 m pixels: large enough to be worth a row, small enough for one.
 MIN_REGION = 96
 MAX_REGION = 768
+# Sets of windows on the same region are dealt over this many join keys, each with its own blocks.
+SALTS = 16
 
 _REGION_KEY = ["product_name", "top", "left"]
 
 
+def located_blocks(blocks: DataFrame, layers: Sequence[str]) -> DataFrame:
+    """The blocks of the given bands with ``block_row`` and ``block_col``, alike for all bands."""
+    return blocks.where(F.col("band").isin(*layers)).withColumns(
+        {
+            "block_row": F.expr(f"int(row0 * resolution_m DIV {BLOCK_M})"),
+            "block_col": F.expr(f"int(col0 * resolution_m DIV {BLOCK_M})"),
+        }
+    )
+
+
+def cut_scenes(scenes: DataFrame, blocks: DataFrame, cut: Cut, carry: Sequence[str] = ()) -> DataFrame:
+    """Read whole rasters in squares of ``cut.size``, smaller at the right and bottom edges."""
+    return cut_grid(split_windows(whole_rasters(scenes), cut.size), blocks, cut, carry)
+
+
 def cut_grid(windows: DataFrame, blocks: DataFrame, cut: Cut, carry: Sequence[str] = ()) -> DataFrame:
-    """Read windows that start at multiples of ``cut.size`` and cover most of their rasters.
+    """Read windows that start at multiples of ``cut.size`` and need most of ``blocks``.
 
     Returns the product, the window, the ``carry`` columns and what ``cut`` asks for. Regions are
     chosen so that neither a block nor a window straddles two; each block then finds its region
     by arithmetic alone.
     """
-    period = math.lcm(BLOCK, cut.size)
-    if period > MAX_REGION:
+    if _aligned_side(cut) > MAX_REGION:
         return cut_windows(windows, blocks, cut, carry=carry)
-    side = period * math.ceil(MIN_REGION / period)
-    located = _in_regions(located_blocks(blocks, cut.layers), side, "row0 * step", "col0 * step")
-    parts = _gather_parts(located, cut, _REGION_KEY)
-    regions = _gather_windows(_in_regions(windows, side), cut, carry, _REGION_KEY)
-    return _cut(regions.join(shuffled(parts), _REGION_KEY, "left"), cut, side)
+    return _cut(_aligned_regions(windows, blocks, cut, carry, "left"), cut, _aligned_side(cut))
+
+
+def cut_by_ground(windows: DataFrame, blocks: DataFrame, cut: Cut, group: Sequence[str]) -> DataFrame:
+    """Like :func:`cut_grid`, for a ``cut`` that folds the passes of each ``group`` of scenes.
+
+    A group's passes over a region are cut one after the other. That is a matter of speed only, so
+    adaptive execution may split a busy tile's region again. Regions without a block are skipped.
+    """
+    ground = [*group, "top", "left"]
+    regions = (
+        _aligned_regions(windows, blocks, cut, group, "inner")
+        .selectExpr("*", *(f"windows[0].{name} AS {name}" for name in group))
+        .hint("rebalance", *ground)
+        .sortWithinPartitions(ground)
+    )
+    return _cut(regions, cut, _aligned_side(cut))
 
 
 def cut_windows(
@@ -58,17 +94,30 @@ def cut_windows(
     that tell apart sets of windows on the same ground, such as the area.
     """
     side = BLOCK * math.ceil(min(max(MIN_REGION, 2 * cut.size), MAX_REGION) / BLOCK)
-    key = [*_REGION_KEY, "salt"]
-    carry = [*owner, *carry]
+    key, carry = [*_REGION_KEY, "salt"], [*owner, *carry]
     needed = dict.fromkeys([*_window_fields(cut, carry), "raster_height", "raster_width"])
-    salt = hash_bucket(SALTS, "product_name", *owner)
-    placed = checkpointed(_in_regions(windows.select(*needed), side).withColumn("salt", salt))
+    salted = windows.select(*needed, hash_bucket(SALTS, "product_name", *owner).alias("salt"))
+    placed = checkpointed(_in_regions(salted, side))
 
-    routes = split_on_grid(clip_to_raster(placed), BLOCK, "block").select(*key, "block_row", "block_col")
-    routed = located_blocks(blocks, cut.layers).join(broadcast_if_small(routes.distinct()), BLOCK_KEY)
+    routes = with_blocks(clip_to_raster(placed)).select(*key, "block_row", "block_col").distinct()
+    routed = located_blocks(blocks, cut.layers).join(broadcast_if_small(routes), BLOCK_KEY)
     parts = _gather_parts(routed, cut, key)
-    regions = _gather_windows(placed.repartition(*key), cut, carry, [*key, *owner])
-    return _cut(regions.join(shuffled(parts), key, "left"), cut, side + cut.size - 1)
+    wanted = _gather_windows(placed.repartition(*key), cut, carry, [*key, *owner])
+    return _cut(wanted.join(shuffled(parts), key, "left"), cut, side + cut.size - 1)
+
+
+def _aligned_side(cut: Cut) -> int:
+    period = math.lcm(BLOCK, cut.size)
+    return period * math.ceil(MIN_REGION / period)
+
+
+def _aligned_regions(
+    windows: DataFrame, blocks: DataFrame, cut: Cut, carry: Sequence[str], how: str
+) -> DataFrame:
+    side, corner = _aligned_side(cut), (f"block_row * {BLOCK}", f"block_col * {BLOCK}")
+    located = _in_regions(located_blocks(blocks, cut.layers), side, *corner)
+    wanted = _gather_windows(_in_regions(windows, side), cut, carry, _REGION_KEY)
+    return wanted.join(shuffled(_gather_parts(located, cut, _REGION_KEY)), _REGION_KEY, how)
 
 
 def _in_regions(rows: DataFrame, side: int, row: str = "row0", col: str = "col0") -> DataFrame:
@@ -89,7 +138,8 @@ def _gather_windows(placed: DataFrame, cut: Cut, carry: Sequence[str], key: list
 def _gather_parts(located: DataFrame, cut: Cut, key: list[str]) -> DataFrame:
     """A set, so that copies of a block collapse before the shuffle."""
     layer = " ".join(f"WHEN '{band}' THEN {index}" for index, band in enumerate(cut.layers))
-    part = f"struct(CASE band {layer} END AS layer, block_row, block_col, step, height, width, pixels)"
+    part = f"""struct(CASE band {layer} END AS layer, block_row, block_col,
+        int(resolution_m DIV {PIXEL_M}) AS step, height, width, pixels)"""
     return located.groupBy(key).agg(F.expr(f"collect_set({part}) AS parts"))
 
 

@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scenelake.functions.projection import to_wgs84
-from scenelake.functions.spectral import BLOCK, PIXEL_M, band_columns
+from scenelake.functions.spectral import BLOCK, LAYERS, PIXEL_M, band_columns
 from scenelake.functions.values import clearest_first
+from scenelake.kernels.cutting import Cut
 from scenelake.kernels.warping import NO_SOURCE, WARP_COLUMNS, warp_blocks
 from scenelake.operators.cells import BOX
-from scenelake.operators.stacks import clear, stack_windows, with_pixel_values
+from scenelake.operators.cutting import cut_windows
+from scenelake.operators.pixels import clear
 from scenelake.operators.windows import split_windows, whole_rasters
 from scenelake.scaling import checkpointed, shuffled, spread
 
 _GRID = ["epsg", "origin_x", "origin_y", "raster_height", "raster_width"]
+_WARP = ["first_x", "first_y", "n_across", "sources"]
 # Rasters are searched for an area's ground in squares of this many pixels, then block by block.
 _SEARCH_SQUARE = 32 * BLOCK
 _BLOCKS_AT_ONCE = 64
@@ -35,21 +38,21 @@ def monthly_mosaics(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
     grids = pairs.select("aoi_id", *BOX, *_GRID).distinct().join(targets, "aoi_id")
     windows = pairs.drop(*BOX).join(shuffled(_warped_blocks(grids)), ["aoi_id", *_GRID])
 
-    positions = (
-        stack_windows(windows, blocks, owner=["aoi_id"])
+    carry = ["year_month", "acquisition_time", "cloud_cover", "target", *_WARP]
+    offers = (
+        cut_windows(windows, blocks, Cut(BLOCK, double_precision=True), ["aoi_id"], carry)
         .selectExpr("*", "posexplode(sources) AS (place, source)")
         .where(f"source != {NO_SOURCE}")
         .selectExpr(
-            "*",
+            f"* EXCEPT ({', '.join(band_columns(LAYERS))})",
             f"first_x + place % n_across * {PIXEL_M} AS x",
             f"first_y - place DIV n_across * {PIXEL_M} AS y",
-            f"row0 + int(source DIV {BLOCK}) AS pixel_row",
-            f"col0 + source % {BLOCK} AS pixel_col",
+            *(f"get({column}, source) AS {column}" for column in band_columns(LAYERS)),
         )
     )
     best = F.min_by(F.struct("product_name", *band_columns()), clearest_first("product_name"))
     return (
-        clear(with_pixel_values(positions))
+        clear(offers)
         .groupBy("x", "y", "aoi_id", "year_month", "target")
         .agg(best.alias("best"), F.count("*").alias("n_offers"))
         .selectExpr("aoi_id", "year_month", "x", "y", "target AS epsg", "best.*", "n_offers")

@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.functions import spectral
-from scenelake.functions.spectral import CLOUD_CLASSES, NO_DATA, PATCH_VALID_CLASSES, band_columns
+from scenelake.functions.spectral import CLOUD_CLASSES, NO_DATA, PATCH_VALID_CLASSES, SCL
+from scenelake.kernels import imaging
 from scenelake.kernels.cutting import Cut
+from scenelake.kernels.imaging import Images
 from scenelake.operators.cutting import cut_grid
-from scenelake.operators.windows import split_windows, whole_rasters
+from scenelake.operators.windows import padded_squares
 from scenelake.settings import PatchSettings
 
 PATCH_KEY = ["product_name", "patch_row", "patch_col"]
@@ -19,33 +21,46 @@ _SOURCE = ["tile_id", "acquisition_date", *GEOREFERENCE]
 
 
 def cut_patches(scenes: DataFrame, blocks: DataFrame, settings: PatchSettings) -> DataFrame:
-    """Cut rasters into scored patches with one array per band and ``scl``.
+    """Cut rasters into patches with one array per band and ``scl``, whatever their quality.
 
     Patches start at the raster's upper-left corner; those at its edges are padded with no data.
     """
-    return _patches(scenes, blocks, settings, Cut(settings.size, class_counts=True))
+    return _patches(scenes, blocks, Cut(settings.size))
 
 
 def score_patches(scenes: DataFrame, blocks: DataFrame, settings: PatchSettings) -> DataFrame:
-    """The patches of :func:`cut_patches` without pixel arrays. Only class blocks are shuffled."""
-    counts_only = Cut(settings.size, bands=(), arrays=False, class_counts=True)
-    return _patches(scenes, blocks, settings, counts_only)
+    """Every patch's quality figures and whether it is ``kept``. Only class blocks are shuffled."""
 
+    def score(images: Images) -> Images:
+        counts = imaging.count_classes(images["scl"])
+        return images.select(class_counts=counts, kept=_passes(counts, settings))
 
-def training_patches(patches: DataFrame) -> DataFrame:
-    """The kept patches with reflectance clamped to [0, 1]. Missing values stay missing."""
-    clamped = f"value -> {spectral.clamp_unit('value')}"
-    return patches.where("kept").withColumns(
-        {column: F.expr(f"transform({column}, {clamped})") for column in band_columns()}
-    )
+    cut = Cut(settings.size, [SCL], then=score, returns="class_counts array<int>, kept boolean")
+    return _with_percentages(_patches(scenes, blocks, cut))
+
+
+def training_patches(scenes: DataFrame, blocks: DataFrame, settings: PatchSettings) -> DataFrame:
+    """The kept patches with their quality figures, and reflectance clamped to [0, 1]."""
+
+    def scale(images: Images) -> Images:
+        counts = imaging.count_classes(images["scl"])
+        return imaging.clamped(images.with_columns(class_counts=counts).where(_passes(counts, settings)))
+
+    cut = Cut(settings.size, then=scale, returns=f"{Cut(settings.size).ddl}, class_counts array<int>")
+    return _with_percentages(_patches(scenes, blocks, cut))
+
+
+def model_inputs(scenes: DataFrame, blocks: DataFrame, settings: PatchSettings) -> DataFrame:
+    """Kept patches as one band-after-band ``tensor`` in [0, 1], and how many values were clamped."""
 
+    def stack(images: Images) -> Images:
+        kept = images.where(_passes(imaging.count_classes(images["scl"]), settings))
+        values = np.hstack([band.reshape(-1, settings.n_pixels) for band in kept.bands.values()])
+        n_clamped = ((values < 0) | (values > 1)).sum(axis=1, dtype=np.int32)
+        return kept.select(tensor=np.clip(values, 0, 1), scl=kept["scl"], n_clamped=n_clamped)
 
-def model_inputs(patches: DataFrame) -> DataFrame:
-    """Kept patches as one band-after-band ``tensor`` in [0, 1], with the number of values clamped."""
-    bands = f"concat({', '.join(band_columns())})"
-    outside = f"size(filter({bands}, value -> value < 0F OR value > 1F))"
-    counted = patches.selectExpr("*", f"{outside} AS n_clamped")
-    return training_patches(counted).selectExpr(*PATCH_KEY, f"{bands} AS tensor", "scl", "n_clamped")
+    cut = Cut(settings.size, then=stack, returns="tensor array<float>, scl array<int>, n_clamped int")
+    return _patches(scenes, blocks, cut).select(*PATCH_KEY, "tensor", "scl", "n_clamped")
 
 
 def pixels_in(classes: Sequence[int]) -> str:
@@ -53,24 +68,26 @@ def pixels_in(classes: Sequence[int]) -> str:
     return f"({' + '.join(f'class_counts[{value}]' for value in classes)})"
 
 
-def _patches(scenes: DataFrame, blocks: DataFrame, settings: PatchSettings, cut: Cut) -> DataFrame:
-    size, n_pixels = settings.size, settings.n_pixels
-    padded = split_windows(whole_rasters(scenes), size).selectExpr(
-        "* EXCEPT (height, width)",
-        f"{size} AS height",
-        f"{size} AS width",
-        "to_date(acquisition_time) AS acquisition_date",
-    )
-    valid, no_data = pixels_in(PATCH_VALID_CLASSES), pixels_in([NO_DATA])
-    return cut_grid(padded, blocks, cut, carry=_SOURCE).selectExpr(
+def _patches(scenes: DataFrame, blocks: DataFrame, cut: Cut) -> DataFrame:
+    dated = scenes.withColumn("acquisition_date", F.to_date("acquisition_time"))
+    return cut_grid(padded_squares(dated, cut.size), blocks, cut, carry=_SOURCE).selectExpr(
         "*",
-        f"int(row0 DIV {size}) AS patch_row",
-        f"int(col0 DIV {size}) AS patch_col",
+        f"int(row0 DIV {cut.size}) AS patch_row",
+        f"int(col0 DIV {cut.size}) AS patch_col",
         "date_format(acquisition_date, 'yyyy-MM') AS year_month",
-        f"{n_pixels} - {valid} AS n_invalid",
-        f"100 * {valid} / {n_pixels} AS valid_pct",
-        f"100 * {pixels_in(CLOUD_CLASSES)} / {n_pixels} AS cloud_pct",
-        f"100 * {no_data} / {n_pixels} AS nodata_pct",
-        f"""{n_pixels} - {valid} <= {settings.pixels_within(settings.max_invalid)}
-            AND {no_data} <= {settings.pixels_within(settings.max_nodata)} AS kept""",
+    )
+
+
+def _passes(class_counts: np.ndarray, settings: PatchSettings) -> np.ndarray:
+    n_invalid = settings.n_pixels - class_counts[:, PATCH_VALID_CLASSES].sum(axis=1)
+    valid_enough = n_invalid <= settings.pixels_within(settings.max_invalid)
+    return valid_enough & (class_counts[:, NO_DATA] <= settings.pixels_within(settings.max_nodata))
+
+
+def _with_percentages(scored: DataFrame) -> DataFrame:
+    classes = {"valid": PATCH_VALID_CLASSES, "cloud": CLOUD_CLASSES, "nodata": [NO_DATA]}
+    return scored.selectExpr(
+        "*",
+        f"height * width - {pixels_in(PATCH_VALID_CLASSES)} AS n_invalid",
+        *(f"100 * {pixels_in(of)} / (height * width) AS {name}_pct" for name, of in classes.items()),
     )

@@ -2,48 +2,56 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scenelake.functions.spectral import (
     BANDS,
+    BLOCK,
     CLOUD_CLASSES,
     CLOUD_OR_SNOW_CLASSES,
     NO_DATA,
     SCL,
-    band_columns,
-    in_classes,
-    is_clear,
 )
-from scenelake.functions.values import hash_bucket
-from scenelake.operators.stacks import clear, pixels, stack_scenes
+from scenelake.kernels import imaging
+from scenelake.kernels.arrays import lists_of
+from scenelake.kernels.cutting import Cut
+from scenelake.kernels.imaging import Images
+from scenelake.operators.cutting import cut_scenes
+from scenelake.operators.pixels import POSITION, clear, partial_pixel_totals
+from scenelake.scaling import checkpointed, spread
 
 # A scene reported with at most this cloud percentage passes for clear.
 CLEAR_SCENE_PCT = 20
-# The days of one block are dealt over this many tasks.
-DAY_GROUPS = 8
 
 
 def scene_quality(scenes: DataFrame, blocks: DataFrame) -> DataFrame:
     """Shares of clear, missing and cloudy pixels per scene, beside the provider's cloud figure."""
+
+    def count(images: Images) -> Images:
+        return images.select(
+            n_clear=imaging.total(imaging.is_clear(images)),
+            n_seen=imaging.total(images["scl"] != NO_DATA),
+            n_cloud=imaging.total(imaging.in_classes(images, CLOUD_CLASSES)),
+        )
+
+    cut = Cut(BLOCK, then=count, returns="n_clear bigint, n_seen bigint, n_cloud bigint")
     counts = (
-        pixels(stack_scenes(scenes, blocks))
-        .groupBy("product_name")
+        cut_scenes(scenes, blocks, cut, carry=["cloud_cover"])
+        .groupBy("product_name", "cloud_cover")
         .agg(
-            F.expr("max(cloud_cover) AS cloud_cover"),
-            F.expr("count(*) AS n_pixels"),
-            F.expr(f"count_if({is_clear('scl', band_columns())}) AS n_clear"),
-            F.expr(f"count_if(scl = {NO_DATA}) AS n_nodata"),
-            F.expr(f"count_if({in_classes('scl', CLOUD_CLASSES)}) AS n_cloud"),
+            F.expr("sum(height * width) AS n_pixels"),
+            *(F.sum(name).alias(name) for name in ("n_clear", "n_seen", "n_cloud")),
         )
     )
-    local_cloud = "try_divide(100 * n_cloud, n_pixels - n_nodata)"
+    local_cloud = "try_divide(100 * n_cloud, n_seen)"
     return counts.selectExpr(
         "product_name",
         "n_pixels",
         "n_clear / n_pixels AS valid_fraction",
         "(n_pixels - n_clear) / n_pixels AS invalid_fraction",
-        "n_nodata / n_pixels AS nodata_fraction",
+        "(n_pixels - n_seen) / n_pixels AS nodata_fraction",
         f"{local_cloud} AS local_cloud_pct",
         "cloud_cover",
         f"""coalesce(cloud_cover <= {CLEAR_SCENE_PCT} AND {local_cloud} > {CLEAR_SCENE_PCT}, false)
@@ -73,31 +81,35 @@ def persistently_masked(
 ) -> DataFrame:
     """Ground that is classed as cloud or snow on nearly every day it is seen, as salt flats are.
 
-    A day is flagged only if all its passes agree. Blocks are grouped by ground and day while they
-    are still arrays, so that settling each day needs no shuffle of pixels.
+    A day is flagged only if all its passes agree. Days with a single pass, which are nearly all,
+    need no such settling and are summed straight away.
     """
-    ground = ["tile_id", "block_row", "block_col"]
-    stack = (
-        stack_scenes(scenes, blocks, ("B04", SCL))
-        .withColumn("day", F.to_date("acquisition_time"))
-        .withColumn("day_group", hash_bucket(DAY_GROUPS, "day"))
-        .repartition(*ground, "day_group")
-    )
-    days = (
-        pixels(stack, ["B04"])
-        .where(f"scl != {NO_DATA}")
-        .groupBy(*ground, "day_group", "day", "pixel_row", "pixel_col")
-        .agg(
-            F.expr(f"bool_and({in_classes('scl', CLOUD_OR_SNOW_CLASSES)}) AS flagged"),
-            F.min("b04").alias("min_b04"),
-        )
+
+    def measure(images: Images) -> Images:
+        seen = images["scl"] != NO_DATA
+        flagged = imaging.in_classes(images, CLOUD_OR_SNOW_CLASSES)
+        return images.select(seen=seen, flagged=flagged, b04=np.where(seen, images["b04"], np.nan))
+
+    dated = checkpointed(scenes.withColumn("day", F.to_date("acquisition_time")))
+    days = dated.groupBy("tile_id", "day").agg(F.expr("IF(count(*) > 1, day, NULL) AS shared_day"))
+    group = ["tile_id", "shared_day"]
+    partial = partial_pixel_totals(
+        spread(dated.join(days, ["tile_id", "day"])),
+        blocks,
+        group,
+        measure,
+        returns="seen array<bigint>, flagged array<bigint>, b04 array<double>",
+        layers=("B04", SCL),
+        b04=np.fmin,
     )
     return (
-        days.groupBy("tile_id", "pixel_row", "pixel_col")
+        partial.groupBy(*group, *POSITION)
+        .agg(F.sum("seen").alias("seen"), F.sum("flagged").alias("flagged"), F.min("b04").alias("b04"))
+        .groupBy("tile_id", *POSITION)
         .agg(
-            F.count("*").alias("n_days"),
-            F.count_if("flagged").alias("n_flagged"),
-            F.min("min_b04").alias("min_b04"),
+            F.expr("sum(IF(shared_day IS NULL, seen, 1)) AS n_days"),
+            F.expr("sum(IF(shared_day IS NULL, flagged, int(flagged = seen))) AS n_flagged"),
+            F.min("b04").alias("min_b04"),
         )
         .where(f"n_days >= {min_days} AND 100 * n_flagged >= {min_flagged_pct} * n_days")
     )
@@ -113,12 +125,13 @@ def band_quantiles(
     """
     group = ["baseline", "band"]
     ascending = Window.partitionBy(group).orderBy("value")
+    returns = "band string, values array<double>, counts array<bigint>"
+    cut = Cut(BLOCK, double_precision=True, then=_partial_histograms, returns=returns)
     histogram = (
-        clear(pixels(stack_scenes(scenes, blocks)))
-        .select("baseline", *(F.col(band.lower()).alias(band) for band in BANDS))
-        .unpivot("baseline", list(BANDS), "band", "value")
+        cut_scenes(scenes, blocks, cut, carry=["baseline"])
+        .selectExpr(*group, "posexplode(values) AS (place, value)", "counts")
         .groupBy(*group, "value")
-        .count()
+        .agg(F.expr("sum(counts[place]) AS count"))
         .withColumns(
             {
                 "rank": F.sum("count").over(ascending),
@@ -132,3 +145,23 @@ def band_quantiles(
             for p in percentiles
         )
     )
+
+
+def _partial_histograms(images: Images) -> Images:
+    """One row per baseline and band of a batch, with its distinct clear values and their counts."""
+    clear = imaging.is_clear(images)
+    histograms = [
+        (rows[0], band, *np.unique(images[band.lower()][rows][clear[rows]], return_counts=True))
+        for rows in images.groups(["baseline"])
+        for band in BANDS
+    ]
+    firsts, bands, values, counts = zip(*histograms)
+    lengths = list(map(len, values))
+    return Images(
+        images.windows.take(list(firsts)),
+        {
+            "band": np.array(bands),
+            "values": lists_of(np.concatenate(values), lengths),
+            "counts": lists_of(np.concatenate(counts), lengths),
+        },
+    )

@@ -1,18 +1,26 @@
 """Block-by-block raster arithmetic: reflectance, class masking and the vegetation index."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
-from scenelake.functions import spectral
-from scenelake.functions.spectral import BANDS, CLEAR_CLASSES, NDVI_BANDS, band_columns
+from scenelake.functions.spectral import BANDS, BLOCK, CLEAR_CLASSES, NDVI_BANDS
+from scenelake.kernels import imaging
+from scenelake.kernels.arrays import alike, images, lists_of, numbers
+from scenelake.kernels.cutting import Cut, calibrate
+from scenelake.kernels.imaging import Images
+from scenelake.operators.cutting import cut_scenes
 from scenelake.operators.headers import calibration_columns, with_radiometry
-from scenelake.operators.stacks import class_at, reflectance_at, stack_scenes
 from scenelake.operators.windows import WINDOW
 from scenelake.scaling import broadcast_if_small, checkpointed
 
-_ROW, _COL = "i DIV width", "i % width"
+_BLOCK = ["product_name", "band", "resolution_m", *WINDOW]
+_FLOATS = ArrayType(FloatType())
 
 
 def reflectance_blocks(
@@ -29,44 +37,39 @@ def reflectance_blocks(
         blocks.where(F.col("band").isin(*bands))
         .dropDuplicates(["product_name", "band", "row0", "col0"])
         .join(broadcast_if_small(calibration), "product_name")
-        .selectExpr("*", f"CASE band {offset} END AS add_offset")
         .selectExpr(
-            "product_name",
-            "band",
-            "resolution_m",
-            *WINDOW,
-            f"transform(pixels, dn -> float({spectral.reflectance('dn', 'add_offset')})) AS reflectance",
+            *_BLOCK,
+            "pixels",
+            "quantification",
+            "nodata",
+            "saturated",
+            f"CASE band {offset} END AS add_offset",
         )
+        .mapInArrow(_calibrate_blocks, blocks.select(_BLOCK).schema.add("reflectance", _FLOATS))
     )
 
 
-def stacked_rasters(stack: DataFrame, bands: Sequence[str] = BANDS) -> DataFrame:
-    """Whole blocks on the 10 m grid: one float array per band and ``scl``, row by row."""
-    values = [
-        f"{_each_pixel(f'float({reflectance_at(column, _ROW, _COL)})')} AS {column}"
-        for column in band_columns(bands)
-    ]
-    classes = f"{_each_pixel(class_at(_ROW, _COL))} AS scl"
-    return stack.selectExpr("product_name", *WINDOW, *values, classes)
-
-
-def mask_classes(
-    rasters: DataFrame, bands: Sequence[str] = BANDS, keep: Sequence[int] = CLEAR_CLASSES
+def masked_blocks(
+    scenes: DataFrame, blocks: DataFrame, keep: Sequence[int] = CLEAR_CLASSES
 ) -> DataFrame:
-    """Blank the band arrays wherever ``scl`` is not one of the classes to ``keep``."""
-    kept = f"(value, class) -> IF({spectral.in_classes('class', keep)}, value, NULL)"
-    return rasters.withColumns(
-        {column: F.expr(f"zip_with({column}, scl, {kept})") for column in band_columns(bands)}
-    )
+    """All bands and ``scl`` replicated to 10 m, with the bands blank outside the classes to keep."""
+    return cut_scenes(scenes, blocks, Cut(BLOCK, then=partial(imaging.masked, keep=keep)))
 
 
 def ndvi_blocks(scenes: DataFrame, blocks: DataFrame) -> DataFrame:
     """The unmasked vegetation index of every 10 m pixel, block by block."""
-    index = spectral.ndvi(reflectance_at("b04", _ROW, _COL), reflectance_at("b08", _ROW, _COL))
-    return stack_scenes(scenes, blocks, NDVI_BANDS).selectExpr(
-        "product_name", *WINDOW, f"{_each_pixel(f'float({index})')} AS ndvi"
-    )
+
+    def index(bands: Images) -> Images:
+        return bands.select(ndvi=imaging.ndvi(bands).astype(np.float32))
+
+    cut = Cut(BLOCK, NDVI_BANDS, double_precision=True, then=index, returns="ndvi array<float>")
+    return cut_scenes(scenes, blocks, cut)
 
 
-def _each_pixel(formula: str) -> str:
-    return f"transform(sequence(0, height * width - 1), i -> {formula})"
+def _calibrate_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for (height, width), rows in alike(numbers(batch["height"]), numbers(batch["width"])):
+            same = batch.take(rows)
+            values = calibrate(images(same["pixels"], height, width), same, "add_offset", np.float32)
+            lists = lists_of(values.ravel(), np.full(len(same), height * width))
+            yield same.select(_BLOCK).append_column("reflectance", lists)

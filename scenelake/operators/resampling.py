@@ -1,17 +1,19 @@
 """Changing resolution: smooth interpolation to 10 m, and averaging down to a coarser grid."""
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.functions.spectral import BANDS, BLOCK, PIXEL_M, band_columns
+from scenelake.functions.spectral import BANDS, BLOCK, BLOCK_M, PIXEL_M, band_columns
+from scenelake.kernels import imaging
 from scenelake.kernels.bilinear import RESULT_COLUMNS, interpolate_blocks
 from scenelake.kernels.cutting import Cut
-from scenelake.operators.cutting import MIN_REGION, cut_grid
-from scenelake.operators.stacks import BLOCK_KEY, located_blocks, scene_blocks
-from scenelake.operators.windows import split_windows, whole_rasters
+from scenelake.operators.cutting import BLOCK_KEY, cut_scenes, located_blocks
+from scenelake.operators.pixels import pixels
+from scenelake.operators.windows import split_windows, whole_rasters, with_blocks
 from scenelake.scaling import shuffled
 
 
@@ -38,7 +40,7 @@ def upsample_bilinear(scenes: DataFrame, blocks: DataFrame, bands: Sequence[str]
             yield from interpolate_blocks(batch)
 
     return (
-        scene_blocks(coarse_bands)
+        with_blocks(split_windows(whole_rasters(coarse_bands), BLOCK))
         .join(shuffled(gathered), key, "left")
         .select(*RESULT_COLUMNS, "step", "parts", "add_offset", "quantification", "nodata", "saturated")
         .mapInArrow(
@@ -54,18 +56,10 @@ def coarsen(scenes: DataFrame, blocks: DataFrame, resolution_m: int = 60) -> Dat
     step, remainder = divmod(resolution_m, PIXEL_M)
     if remainder or step < 1 or 6 % step:
         raise ValueError("resolution_m must be 10, 20, 30 or 60, so that cells fill every raster")
-    size = MIN_REGION // 2
-    windows = split_windows(whole_rasters(scenes), size)
-    return (
-        cut_grid(windows, blocks, Cut(size, step=step, double_precision=True))
-        .selectExpr("*", "posexplode(scl) AS (place, class)")
-        .selectExpr(
-            "product_name",
-            f"int(row0 DIV {step} + place DIV (width DIV {step})) AS cell_row",
-            f"int(col0 DIV {step} + place % (width DIV {step})) AS cell_col",
-            *(f"{column}[place] AS {column}" for column in band_columns()),
-            "class AS scl",
-        )
+    cut = Cut(BLOCK, double_precision=True, then=partial(imaging.coarsened, step=step))
+    in_cells = {side: F.expr(f"int({side} DIV {step})") for side in ("row0", "col0", "width")}
+    return pixels(cut_scenes(scenes, blocks, cut).withColumns(in_cells)).selectExpr(
+        "product_name", "pixel_row AS cell_row", "pixel_col AS cell_col", *band_columns(), "scl"
     )
 
 
@@ -74,10 +68,11 @@ def _blocks_and_rims(located: DataFrame) -> DataFrame:
 
     A ``part`` says where its pixels belong in the receiving block, counted from the rim.
     """
+    far_rim = f"int({BLOCK_M} DIV resolution_m) + 1"
 
     def along(shift: str, length: str) -> tuple[str, str, str]:
         first, count = f"IF({shift} = 1, {length} - 1, 0)", f"IF({shift} = 0, {length}, 1)"
-        return first, count, f"IF({shift} = -1, int({BLOCK} DIV step) + 1, 1 - {shift})"
+        return first, count, f"IF({shift} = -1, {far_rim}, 1 - {shift})"
 
     first_row, n_rows, row = along("down", "height")
     first_col, n_cols, col = along("across", "width")

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from scenelake.functions.projection import to_utm
 from scenelake.functions.spectral import PIXEL_M, band_columns
 from scenelake.functions.values import hash_bucket, nan_to_null
+from scenelake.kernels.cutting import Cut
 from scenelake.operators.cells import CELL, cell_of, with_cells
-from scenelake.operators.stacks import clear, stack_windows, with_pixel_values
+from scenelake.operators.cutting import cut_windows
+from scenelake.operators.pixels import clear, pixels
 from scenelake.operators.windows import whole_rasters
 from scenelake.scaling import checkpointed, shuffled
 
@@ -118,12 +120,10 @@ def _clear_passes(timelines: DataFrame, scenes: DataFrame, blocks: DataFrame, ga
             "1 AS width",
         )
     )
-    stack = stack_windows(windows, blocks, owner=["product_name"])
+    cut = Cut(1, double_precision=True)
+    values = pixels(cut_windows(windows, blocks, cut, carry=[*_TIMELINE, "acquisition_time"]))
     spectrum = f"struct(product_name, {', '.join(band_columns())}) AS spectrum"
-    positions = stack.selectExpr("*", "row0 AS pixel_row", "col0 AS pixel_col")
-    return clear(with_pixel_values(positions)).selectExpr(
-        *_TIMELINE, "unix_micros(acquisition_time) AS seen_at", spectrum
-    )
+    return clear(values).selectExpr(*_TIMELINE, "unix_micros(acquisition_time) AS seen_at", spectrum)
 
 
 def _nearest_on_timelines(probes: DataFrame, passes: DataFrame, gap: int) -> DataFrame:

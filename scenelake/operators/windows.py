@@ -5,9 +5,10 @@ reach beyond the raster.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scenelake.functions.projection import with_utm_box, with_wgs84_box
-from scenelake.functions.spectral import PIXEL_M
+from scenelake.functions.spectral import BLOCK, PIXEL_M
 from scenelake.operators.aois import usable_aois
 from scenelake.operators.cells import BOX
 from scenelake.operators.progress import listed_pairs
@@ -90,28 +91,20 @@ def split_windows(windows: DataFrame, size: int, stride: int | None = None) -> D
     )
 
 
-def split_on_grid(windows: DataFrame, side: int, name: str) -> DataFrame:
-    """Cut windows inside the raster along the lines of the raster's own grid of ``side`` pixels.
+def padded_squares(scenes: DataFrame, size: int, stride: int | None = None) -> DataFrame:
+    """Full squares that cover each raster from its upper-left corner and overhang its far edges."""
+    squares = split_windows(whole_rasters(scenes), size, stride)
+    return squares.withColumns({"height": F.lit(size), "width": F.lit(size)})
 
-    The grid square of each piece is added as ``{name}_row`` and ``{name}_col``.
-    """
 
-    def squares(start: str, length: str) -> str:
-        return f"sequence(int({start} DIV {side}), int(({start} + {length} - 1) DIV {side}))"
+def with_blocks(windows: DataFrame) -> DataFrame:
+    """One row per window inside the raster and block it touches: ``block_row``, ``block_col``."""
 
-    top, left = f"greatest(row0, {name}_row * {side})", f"greatest(col0, {name}_col * {side})"
-    return (
-        windows.where("height > 0 AND width > 0")
-        .selectExpr("*", f"explode({squares('row0', 'height')}) AS {name}_row")
-        .selectExpr("*", f"explode({squares('col0', 'width')}) AS {name}_col")
-        .selectExpr(
-            _OTHER_COLUMNS,
-            f"{top} AS row0",
-            f"{left} AS col0",
-            f"least(row0 + height, ({name}_row + 1) * {side}) - {top} AS height",
-            f"least(col0 + width, ({name}_col + 1) * {side}) - {left} AS width",
-        )
-    )
+    def touched(start: str, length: str) -> str:
+        return f"sequence(int({start} DIV {BLOCK}), int(({start} + {length} - 1) DIV {BLOCK}))"
+
+    by_row = windows.selectExpr("*", f"explode({touched('row0', 'height')}) AS block_row")
+    return by_row.selectExpr("*", f"explode({touched('col0', 'width')}) AS block_col")
 
 
 def with_window_box(windows: DataFrame) -> DataFrame:

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scenelake.models import land_cover, resistivity, spectral_types
 from scenelake.operators import composites, crops, quality, soundings, zones
-from scenelake.operators.composites import POSITION
-from scenelake.operators.stacks import stack_scenes
+from scenelake.operators.pixels import POSITION
 from scenelake.operators.windows import aoi_windows
 from scenelake.plans.inputs import imagery, imagery_by_aoi
 from scenelake.sources.snapshot import load
@@ -54,7 +53,7 @@ def spectra_at_soundings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def soil_vegetation_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-pixel baseline's predictions on ground that was held out of its training."""
-    samples = land_cover.land_samples(stack_scenes(*imagery(spark, data_dir)))
+    samples = land_cover.land_samples(*imagery(spark, data_dir))
     model = land_cover.fit_land_cover(samples.where("NOT held_out"))
     predictions = model.predict(samples.where("held_out"))
     return predictions.select("product_name", *POSITION, "label", "p_vegetation", "predicted")

@@ -54,7 +54,7 @@ def filter_patches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept patches as model input: one band-stacked array in [0, 1], and the classes."""
-    return patches.model_inputs(patches.cut_patches(*imagery(spark, data_dir), SMALL_PATCHES))
+    return patches.model_inputs(*imagery(spark, data_dir), SMALL_PATCHES)
 
 
 def composite_patches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +81,8 @@ def patch_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def band_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and standard deviation of each band over the training patches."""
-    cut = patches.cut_patches(*imagery(spark, data_dir), SMALL_PATCHES)
-    return dataset_reports.band_statistics(patches.training_patches(cut))
+    kept = patches.training_patches(*imagery(spark, data_dir), SMALL_PATCHES)
+    return dataset_reports.band_statistics(kept)
 
 
 def cloud_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +155,7 @@ def record_dataset_run(spark: SparkSession, data_dir: str) -> DataFrame:
     scenes, blocks = imagery(spark, data_dir)
     scenes = checkpointed(tracking.scenes_within(scenes, STUDY))
     scored = patches.score_patches(scenes, blocks, STUDY.patches)
-    kept = patches.training_patches(patches.cut_patches(scenes, blocks, STUDY.patches))
+    kept = patches.training_patches(scenes, blocks, STUDY.patches)
     record = tracking.record_dataset_run(trial_lake(spark, data_dir), new_run_id(), STUDY, scored, kept)
     return record.select(
         "run_id",

@@ -10,7 +10,6 @@ from scenelake.jobs import preparation
 from scenelake.operators import crops, headers, mosaic, rasters, resampling
 from scenelake.operators.downloads import successes
 from scenelake.operators.progress import PAIR
-from scenelake.operators.stacks import stack_scenes
 from scenelake.operators.windows import aoi_windows
 from scenelake.plans.inputs import imagery, imagery_by_aoi, trial_lake
 from scenelake.session import scratch_folder
@@ -70,7 +69,7 @@ def to_reflectance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mask_scl(spark: SparkSession, data_dir: str) -> DataFrame:
     """All bands on the 10 m grid, blanked under cloud, shadow, snow and unclassified pixels."""
-    return rasters.mask_classes(rasters.stacked_rasters(stack_scenes(*imagery(spark, data_dir))))
+    return rasters.masked_blocks(*imagery(spark, data_dir))
 
 
 def ndvi(spark: SparkSession, data_dir: str) -> DataFrame:

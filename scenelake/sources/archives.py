@@ -7,12 +7,11 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.functions.names import SAFE_SUFFIX
-from scenelake.functions.spectral import BANDS, BLOCK_M, SCL
+from scenelake.functions.spectral import BLOCK_M, LAYERS
 from scenelake.scaling import broadcast_if_small, checkpointed, spread
 from scenelake.schemas import GRIDS
 from scenelake.sources.files import FileStore
@@ -54,7 +53,7 @@ class UnpackedArchives:
 def unpack_archives(
     manifest: DataFrame,
     store: FileStore,
-    layers: Sequence[str] = (*BANDS, SCL),
+    layers: Sequence[str] = LAYERS,
     decoder: Decoder = decode_npy,
 ) -> UnpackedArchives:
     """Open the archive at each ``zip_path`` once and take the finest image of each wanted band.

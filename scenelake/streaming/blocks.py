@@ -4,16 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scenelake.functions.spectral import BANDS, BLOCK, NDVI_BANDS, SCL, band_columns
-from scenelake.operators.composites import POSITION
-from scenelake.operators.stacks import (
-    BLOCK_KEY,
-    gather_by_ground,
-    land_ndvi,
-    located_blocks,
-    pixels,
-    side_by_side,
-)
+from scenelake.functions.spectral import BLOCK, LAYERS, NDVI_BANDS, SCL
+from scenelake.operators.composites import partial_ndvi_totals
+from scenelake.operators.cutting import BLOCK_KEY, located_blocks
+from scenelake.operators.pixels import POSITION
+from scenelake.operators.windows import WINDOW
 from scenelake.scaling import checkpointed, shuffled
 from scenelake.sources.lake import Lake
 from scenelake.sources.versioned import VersionedTable
@@ -46,11 +41,10 @@ def follow_completeness(
     lake: Lake, blocks: DataFrame, scenes: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Count each scene's blocks in :func:`completeness_table` and list it once when all are there."""
-    layers = (*BANDS, SCL)
-    n_blocks = f"{len(layers)} * ceil(raster_height / {BLOCK}) * ceil(raster_width / {BLOCK})"
+    n_blocks = f"{len(LAYERS)} * ceil(raster_height / {BLOCK}) * ceil(raster_width / {BLOCK})"
     expected = scenes.selectExpr("product_name", f"{n_blocks} AS blocks_expected")
     seen = (
-        blocks.where(F.col("band").isin(*layers))
+        blocks.where(F.col("band").isin(*LAYERS))
         .select("product_name", "band", "row0", "col0", "decoded_at")
         .dropDuplicates(["product_name", "band", "row0", "col0"])
         .groupBy("product_name")
@@ -100,34 +94,29 @@ def follow_ndvi(
 
 
 def _pair_bands(arrived: DataFrame, pairing: VersionedTable) -> DataFrame:
-    """New and still waiting bands side by side, leaving out the blocks that were paired before."""
-    raws = [f"{column}_raw" for column in band_columns(_NDVI_LAYERS)]
-    bands = side_by_side(located_blocks(arrived, _NDVI_LAYERS), _NDVI_LAYERS, BLOCK_KEY)
+    """New and still waiting blocks, ``paired`` if all bands are in, without those paired before."""
+    blocks = located_blocks(arrived, _NDVI_LAYERS)
+    blocks = blocks.select(*BLOCK_KEY, "band", "resolution_m", *WINDOW, "pixels")
     if pairing.version:
-        done = pairing.read().where("paired").select(BLOCK_KEY)
-        bands = (
-            bands.unionByName(pairing.read_change().where("NOT paired").drop("paired"))
-            .groupBy(BLOCK_KEY)
-            .agg(*(F.first(raw, ignorenulls=True).alias(raw) for raw in raws))
-            .join(shuffled(done), BLOCK_KEY, "left_anti")
-        )
-    return bands.selectExpr("*", f"{' AND '.join(f'{raw} IS NOT NULL' for raw in raws)} AS paired")
+        blocks = blocks.unionByName(pairing.read_change().where("NOT paired").drop("paired"))
+    band = F.struct("band", "resolution_m", *WINDOW, "pixels")
+    gathered = blocks.groupBy(BLOCK_KEY).agg(F.collect_set(band).alias("bands"))
+    if pairing.version:
+        done = pairing.read().where(f"paired AND band = '{SCL}'").select(BLOCK_KEY)
+        gathered = gathered.join(shuffled(done), BLOCK_KEY, "left_anti")
+    paired = f"size(bands) = {len(_NDVI_LAYERS)} AS paired"
+    return gathered.selectExpr(*BLOCK_KEY, paired, "inline(bands)")
 
 
 def _add_observations(paired: DataFrame, scenes: DataFrame, totals: VersionedTable) -> DataFrame:
     """The new sums and counts of all composite blocks that ``paired`` blocks touch."""
-    stack = shuffled(paired).join(scenes, "product_name").selectExpr(
-        "*",
-        f"block_row * {BLOCK} AS row0",
-        f"block_col * {BLOCK} AS col0",
-        f"least(raster_height - block_row * {BLOCK}, {BLOCK}) AS height",
-        f"least(raster_width - block_col * {BLOCK}, {BLOCK}) AS width",
-    )
-    sums = land_ndvi(pixels(gather_by_ground(stack, "quarter_start"), NDVI_BANDS)).selectExpr(
-        *_COMPOSITE_BLOCK, *POSITION, "1L AS n_observations", "ndvi AS ndvi_sum"
+    arrived = paired.where(f"band = '{SCL}'").select(BLOCK_KEY)
+    affected = scenes.join(arrived.select("product_name").distinct(), "product_name")
+    sums = partial_ndvi_totals(affected, paired, _COMPOSITE_BLOCK[:2], _NDVI_LAYERS).selectExpr(
+        "*", f"int(pixel_row DIV {BLOCK}) AS block_row", f"int(pixel_col DIV {BLOCK}) AS block_col"
     )
     if totals.version:
-        touched = stack.select(_COMPOSITE_BLOCK).distinct()
+        touched = arrived.join(scenes, "product_name").select(_COMPOSITE_BLOCK).distinct()
         sums = sums.unionByName(totals.read().join(touched, _COMPOSITE_BLOCK, "left_semi"))
     return sums.groupBy(*_COMPOSITE_BLOCK, *POSITION).agg(
         F.sum("n_observations").alias("n_observations"), F.sum("ndvi_sum").alias("ndvi_sum")
