@@ -3,29 +3,31 @@
 Its weights are one flat vector, which makes them easy to average and to store.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from scenelake.functions.spectral import BANDS
 
 N_FILTERS = 12
-N_INPUTS = 9 * len(BANDS) + 1
+N_INPUTS = 9 * len(BANDS)
 
 # Rough centre and spread of land reflectance, to give the inputs a scale that trains well.
 _CENTRE, _SPREAD = 0.25, 0.1
 
 
 def initial_weights(seed: int) -> np.ndarray:
-    size = N_INPUTS * N_FILTERS + N_FILTERS + 1
+    size = (N_INPUTS + 2) * N_FILTERS + 1
     return np.random.default_rng(seed).normal(0, N_INPUTS**-0.5, size).astype(np.float32)
 
 
-def neighbourhoods(patches: np.ndarray) -> np.ndarray:
-    """The inputs of every pixel of patches shaped (patch, band, row, column); NaN reads as average."""
-    scaled = np.nan_to_num((np.clip(patches, 0, 1) - _CENTRE) / _SPREAD)
-    padded = np.pad(scaled, ((0, 0), (0, 0), (1, 1), (1, 1)), mode="edge")
-    windows = sliding_window_view(padded, (3, 3), axis=(2, 3)).transpose(0, 2, 3, 1, 4, 5)
-    return np.pad(windows.reshape(-1, N_INPUTS - 1), ((0, 0), (0, 1)), constant_values=1)
+def neighbourhoods(bands: Sequence[np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    """The inputs of the ``wanted`` pixels of a stack of patches; NaN reads as average."""
+    scaled = np.nan_to_num((np.clip(np.stack(bands, axis=-1), 0, 1) - _CENTRE) / _SPREAD)
+    padded = np.pad(scaled, ((0, 0), (1, 1), (1, 1), (0, 0)), mode="edge")
+    windows = sliding_window_view(padded, (3, 3, len(bands)), axis=(1, 2, 3))
+    return windows[wanted].reshape(-1, N_INPUTS)
 
 
 def predict(weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
@@ -37,12 +39,17 @@ def gradient(weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> np.
     """The gradient of the mean cross-entropy."""
     hidden, probabilities = _forward(weights, inputs)
     errors = (probabilities - labels) / len(labels)
-    hidden_errors = np.outer(errors, weights[-N_FILTERS - 1 : -1]) * (hidden > 0)
-    return np.concatenate([(inputs.T @ hidden_errors).ravel(), hidden.T @ errors, [errors.sum()]])
+    hidden_errors = np.outer(errors, _layers(weights)[2]) * (hidden > 0)
+    parts = inputs.T @ hidden_errors, hidden_errors.sum(axis=0), errors @ hidden, errors.sum()
+    return np.concatenate(parts, axis=None)
+
+
+def _layers(weights: np.ndarray) -> list[np.ndarray]:
+    """The filters, their biases, the output weights and the output bias."""
+    return np.split(weights, N_FILTERS * (N_INPUTS + np.arange(3)))
 
 
 def _forward(weights: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    filters = weights[: N_INPUTS * N_FILTERS].reshape(N_INPUTS, N_FILTERS)
-    hidden = np.maximum(inputs @ filters, 0)
-    scores = hidden @ weights[-N_FILTERS - 1 : -1] + weights[-1]
-    return hidden, (1 + np.tanh(scores / 2)) / 2
+    filters, biases, output, output_bias = _layers(weights)
+    hidden = np.maximum(inputs @ filters.reshape(N_INPUTS, N_FILTERS) + biases, 0)
+    return hidden, (1 + np.tanh((hidden @ output + output_bias) / 2)) / 2

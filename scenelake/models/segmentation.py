@@ -4,22 +4,24 @@ The network learns to tell bare soil from vegetation; pixels of other classes do
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.functions.spectral import BARE_SOIL, LAND_CLASSES, band_columns
-from scenelake.kernels import network
-from scenelake.kernels.arrays import images, lists_of
+from scenelake.functions.spectral import BARE_SOIL, LAND_CLASSES, LAYERS, band_columns
+from scenelake.kernels import imaging, network
+from scenelake.kernels.arrays import images, numbers, pixel_lists, unnest
 from scenelake.kernels.cutting import Cut
+from scenelake.kernels.imaging import Images
 from scenelake.operators.cutting import cut_windows
-from scenelake.operators.windows import padded_squares
+from scenelake.operators.windows import WINDOW, clip_to_raster, padded_squares
 
 PIXELS_AT_ONCE = 2**16
-PIXELS_PER_STEP = 256
-LEARNING_RATE = 0.1
+PIXELS_PER_STEP = 1024
+LEARNING_RATE = 0.2
 
 
 def train_network(patches: DataFrame, size: int, epochs: int = 4, seed: int = 0) -> np.ndarray:
@@ -30,9 +32,9 @@ def train_network(patches: DataFrame, size: int, epochs: int = 4, seed: int = 0)
     """
     weights = network.initial_weights(seed)
     for epoch in range(epochs):
-        local = patches.select(*band_columns(), "scl").mapInArrow(
-            _descend(weights, size, seed + epoch), "n_pixels bigint, weights array<float>"
-        )
+        descend = partial(_descend, start=weights, size=size, seed=seed + epoch)
+        examples = patches.select(*band_columns(), "scl")
+        local = examples.mapInArrow(descend, "n_pixels bigint, weights array<float>")
         averaged = (
             local.selectExpr("n_pixels", "posexplode(weights) AS (place, weight)")
             .groupBy("place")
@@ -48,11 +50,10 @@ def evaluate_network(weights: np.ndarray, patches: DataFrame, size: int) -> Data
     """Per ``split``, the labelled pixels, the accuracy and the intersection over union of soil."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some, inputs, classes in _examples(batches, size):
-            land, soil = np.isin(classes, LAND_CLASSES), classes == BARE_SOIL
-            called_soil = land & (network.predict(weights, inputs).reshape(classes.shape) > 0.5)
+        for some, land, soil, inputs in _examples(batches, size):
+            called_soil = _probabilities(weights, land, inputs) > 0.5
             tallies = {"land": land, "both": soil & called_soil, "either": soil | called_soil}
-            sums = {name: found.sum(axis=(1, 2)) for name, found in tallies.items()}
+            sums = {name: imaging.total(found) for name, found in tallies.items()}
             yield pa.record_batch({"split": some["split"], **sums})
 
     return (
@@ -77,78 +78,81 @@ def segment(weights: np.ndarray, scenes: DataFrame, blocks: DataFrame, size: int
     half, odd = divmod(size, 2)
     if odd:
         raise ValueError("size must be even")
-    ramp = np.minimum(np.arange(size), np.arange(size)[::-1]) + np.float32(0.5)
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some, inputs, classes in _examples(batches, size):
-            trust = (np.isin(classes, LAND_CLASSES) * np.outer(ramp, ramp)).astype(np.float32)
-            votes = trust * network.predict(weights, inputs).reshape(classes.shape)
-            lengths = np.full(len(some), half * half)
-            for down, across in ((0, 0), (0, half), (half, 0), (half, half)):
-                quarter = np.s_[:, down : down + half, across : across + half]
-                yield pa.record_batch(
-                    {
-                        **{name: some[name] for name in scene_columns},
-                        "row0": some["row0"].to_numpy() + down,
-                        "col0": some["col0"].to_numpy() + across,
-                        "votes": lists_of(votes[quarter].ravel(), lengths),
-                        "trust": lists_of(trust[quarter].ravel(), lengths),
-                    }
-                )
-
-    def total(field: str) -> str:
-        place = f"int(i DIV width * {half} + i % width)"
-        return f"aggregate(quarters, 0D, (total, quarter) -> total + quarter.{field}[{place}])"
-
-    scene_columns = ["product_name", "raster_height", "raster_width"]
+
+    def predict(patches: Images) -> Images:
+        land = imaging.in_classes(patches, LAND_CLASSES)
+        inputs = network.neighbourhoods(list(patches.bands.values()), land)
+        quarters = _probabilities(weights, land, inputs).reshape(-1, 2, half, 2, half)
+        return patches.select(
+            **{f"q{i}": quarters[:, i // 2, :, i % 2].reshape(-1, half * half) for i in range(4)}
+        )
+
+    cut = Cut(size, then=predict, returns=", ".join(f"q{i} array<float>" for i in range(4)))
     windows = padded_squares(scenes, size, stride=half)
-    blended = f"float(try_divide({total('votes')}, {total('trust')}))"
+    quarters = (
+        cut_windows(windows, blocks, cut, carry=["raster_height", "raster_width"])
+        .selectExpr("*", "stack(4, 0, q0, 1, q1, 2, q2, 3, q3) AS (quarter, values)")
+        .withColumns(
+            {
+                "row0": F.expr(f"row0 + int(quarter DIV 2) * {half}"),
+                "col0": F.expr(f"col0 + quarter % 2 * {half}"),
+                "height": F.lit(half),
+                "width": F.lit(half),
+            }
+        )
+    )
     return (
-        cut_windows(windows, blocks, Cut(size), carry=scene_columns[1:])
+        clip_to_raster(quarters)
+        .groupBy("product_name", *WINDOW)
+        .agg(F.expr("collect_list(struct(quarter, values)) AS quarters"))
         .mapInArrow(
-            predict,
-            """product_name string, raster_height int, raster_width int, row0 int, col0 int,
-            votes array<float>, trust array<float>""",
-        )
-        .where("row0 < raster_height AND col0 < raster_width")
-        .groupBy(
-            "product_name",
-            "row0",
-            "col0",
-            F.expr(f"least(raster_height - row0, {half}) AS height"),
-            F.expr(f"least(raster_width - col0, {half}) AS width"),
-        )
-        .agg(F.expr("collect_list(struct(votes, trust)) AS quarters"))
-        .selectExpr(
-            "* EXCEPT (quarters)",
-            f"transform(sequence(0, height * width - 1), i -> {blended}) AS arid_probability",
+            partial(_blend, half=half),
+            """product_name string, row0 int, col0 int, height int, width int,
+            arid_probability array<float>""",
         )
     )
 
 
-def _descend(start: np.ndarray, size: int, seed: int):
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, n_pixels, random = start.copy(), 0, np.random.default_rng(seed)
-        for _, inputs, classes in _examples(batches, size):
-            land = random.permutation(np.flatnonzero(np.isin(classes, LAND_CLASSES)))
-            for first in range(0, len(land), PIXELS_PER_STEP):
-                chosen = land[first : first + PIXELS_PER_STEP]
-                labels = classes.ravel()[chosen] == BARE_SOIL
-                weights -= LEARNING_RATE * network.gradient(weights, inputs[chosen], labels)
-            n_pixels += len(land)
-        if n_pixels:
-            yield pa.record_batch({"n_pixels": [n_pixels], "weights": [weights]})
-
-    return descend
-
-
-def _examples(
-    batches: Iterator[pa.RecordBatch], size: int
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """A few patches at a time: their rows, the network's inputs per pixel and the classes."""
+def _blend(batches: Iterator[pa.RecordBatch], half: int) -> Iterator[pa.RecordBatch]:
+    ramps = np.arange(half) + 0.5, np.arange(half)[::-1] + 0.5
+    fades = np.float32([np.outer(down, across) for down in ramps for across in ramps])
+    for pieces in batches:
+        owners, quarters = unnest(pieces["quarters"])
+        which = numbers(quarters["quarter"])
+        votes, trust = np.zeros((2, 4, len(pieces), half, half), np.float32)
+        trust[which, owners] = fades[which]
+        votes[which, owners] = fades[which] * images(quarters["values"], half, half)
+        blended = votes.sum(axis=0) / trust.sum(axis=0)
+        lists = pixel_lists(blended, numbers(pieces["height"]), numbers(pieces["width"]))
+        yield pieces.drop_columns("quarters").append_column("arid_probability", lists)
+
+
+def _descend(
+    batches: Iterator[pa.RecordBatch], start: np.ndarray, size: int, seed: int
+) -> Iterator[pa.RecordBatch]:
+    weights, n_pixels, random = start.copy(), 0, np.random.default_rng(seed)
+    for _, land, soil, inputs in _examples(batches, size):
+        labels, order = soil[land], random.permutation(len(inputs))
+        for first in range(0, len(order), PIXELS_PER_STEP):
+            chosen = order[first : first + PIXELS_PER_STEP]
+            weights -= LEARNING_RATE * network.gradient(weights, inputs[chosen], labels[chosen])
+        n_pixels += len(order)
+    if n_pixels:
+        yield pa.record_batch({"n_pixels": [n_pixels], "weights": [weights]})
+
+
+def _examples(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple]:
+    """A few patches at a time: their rows, land and soil masks and the land pixels' inputs."""
     at_once = max(1, PIXELS_AT_ONCE // size**2)
     for batch in batches:
         for first in range(0, len(batch), at_once):
             some = batch.slice(first, at_once)
-            bands = np.stack([images(some[column], size, size) for column in band_columns()], axis=1)
-            yield some, network.neighbourhoods(bands), images(some["scl"], size, size)
+            *bands, classes = (images(some[name], size, size) for name in band_columns(LAYERS))
+            land = np.isin(classes, LAND_CLASSES)
+            yield some, land, classes == BARE_SOIL, network.neighbourhoods(bands, land)
+
+
+def _probabilities(weights: np.ndarray, land: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    found = np.full(land.shape, np.nan, np.float32)
+    found[land] = network.predict(weights, inputs)
+    return found

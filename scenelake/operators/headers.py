@@ -13,7 +13,9 @@ _METADATA = """baseline string, radiometry struct<
     special:array<struct<_VALUE:string,_name:string>>,
     offset:array<struct<_VALUE:string,_band:string>>>, _corrupt_record string"""
 # Spark's XML parser stops at the end of the root element and would overlook trailing junk.
-_CLEAN_END = r"(?s)</product\s*>(\s|<!--.*?-->|<\?.*?\?>)*+\z"
+_ROOT_END = r"/product\s*>"
+_ASIDE = r"<!--.*?-->|<\?.*?\?>"
+_CLEAN_END = rf"(?s)^([^<]++|{_ASIDE}|<!\[CDATA\[.*?]]>|<(?!{_ROOT_END}))*+<{_ROOT_END}(\s|{_ASIDE})*+\z"
 
 
 def calibration_columns(bands: Sequence[str] = BANDS) -> list[str]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenelake import schemas
-from scenelake.functions import geometry
+from scenelake.functions import geometry, json_text
 from scenelake.functions.names import tile_id
 from scenelake.scaling import computed_once
 
@@ -12,45 +12,47 @@ ITEM_FIELDS = ["type", "stac_version", "collection", "bbox", "geometry", "proper
 PROMOTED_FIELDS = ["acquisition_time", "cloud_cover"]
 BAD_PAGE = -1
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_UTC_OFFSET = r"(Z|[+-]([01]\d|2[0-3]):[0-5]\d)\z"
-_RFC_3339 = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?" + _UTC_OFFSET
-_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
-
-
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add ``features`` and ``collections``: the JSON texts of a body's items and collections.
-
-    Both are null unless the body is valid JSON as a whole. Spark's parser stops after the first
-    value, so the body is wrapped in an object whose last field is only reached if nothing trails.
-    """
-    wrapped = """concat('{"page":', body, ',"whole":true}')"""
-    schema = "page struct<features:array<string>,collections:array<string>>, whole boolean"
-    parsed = computed_once(pages, reply=f"from_json({wrapped}, '{schema}', {_STRICT_JSON})")
-    return parsed.selectExpr(
-        "* EXCEPT (reply)",
-        "IF(reply.whole, reply.page.features, NULL) AS features",
-        "IF(reply.whole, reply.page.collections, NULL) AS collections",
-    )
+_REPLY = "features:array<string>,collections:array<string>"
+_ITEM = f"""
+    id string, type string, stac_version string, collection string, bbox array<string>,
+    geometry string, properties map<string,string>, assets {schemas.ASSETS}"""
 
 
 def page_entries(pages: DataFrame) -> DataFrame:
     """One typed row per item, with ``page_id``, ``item_index`` and ``raw`` text.
 
+    An absent box, property map or asset map becomes empty, and a junk time or cloud cover null.
     An unreadable page gives one empty entry whose index is ``BAD_PAGE``. Works on streams too.
     """
-    raw = parse_pages(pages).selectExpr(
+    texts = _parse_pages(pages).selectExpr(
         "page_id",
         "features IS NULL AS bad_page",
-        "posexplode(coalesce(features, IF(collections IS NULL, array(body), NULL))) AS (place, text)",
+        "posexplode(nvl(features, IF(collections IS NULL, array(body), NULL))) AS (place, text)",
     )
-    items = raw.selectExpr(
-        "page_id",
-        f"IF(bad_page, {BAD_PAGE}, place) AS item_index",
-        "IF(bad_page, NULL, text) AS raw",
-        "text",
+    restored = json_text.restore_numbers
+    return (
+        computed_once(texts, item=f"from_json(IF(bad_page, NULL, text), '{_ITEM}')")
+        .selectExpr(
+            "page_id",
+            f"IF(bad_page, {BAD_PAGE}, place) AS item_index",
+            f"{restored('text')} AS raw",
+            "item.id",
+            "item.type",
+            "item.stac_version",
+            "item.collection",
+            f"transform(nvl(item.bbox, array()), v -> try_cast({restored('v')} AS double)) AS bbox",
+            f"{restored('item.geometry')} AS geometry",
+            f"transform_values(nvl(item.properties, map()), (k, v) -> {restored('v')}) AS properties",
+            "nvl(item.assets, map()) AS assets",
+            f"""{restored("item.properties['eo:cloud_cover']")} AS cloud_text""",
+            "item.properties['datetime'] AS time_text",
+        )
+        .selectExpr(
+            "* EXCEPT (cloud_text, time_text)",
+            f"{json_text.timestamp('time_text')} AS acquisition_time",
+            f"{json_text.number('cloud_text')} AS cloud_cover",
+        )
     )
-    return normalize_items(items).drop("raw").withColumnRenamed("text", "raw")
 
 
 def page_items(pages: DataFrame) -> DataFrame:
@@ -58,26 +60,6 @@ def page_items(pages: DataFrame) -> DataFrame:
     return page_entries(pages).where(f"item_index != {BAD_PAGE}").drop("raw")
 
 
-def normalize_items(raw_items: DataFrame) -> DataFrame:
-    """Parse the JSON text in ``raw`` into the item columns and promote time and cloud cover.
-
-    An absent box, property map or asset map becomes empty; a junk time or cloud cover, null.
-    """
-    return (
-        computed_once(raw_items, item=f"from_json(raw, '{schemas.STAC_ITEM}')")
-        .selectExpr("* EXCEPT (item)", "item.*")
-        .withColumns(
-            {
-                "bbox": F.expr("coalesce(bbox, array())"),
-                "properties": F.expr("coalesce(properties, map())"),
-                "assets": F.expr("coalesce(assets, map())"),
-                "acquisition_time": F.expr(_timestamp("upper(properties['datetime'])")),
-                "cloud_cover": F.expr(_number("properties['eo:cloud_cover']")),
-            }
-        )
-    )
-
-
 def latest_copies(items: DataFrame) -> DataFrame:
     """One row per item id: its copy from the latest page, since catalogs revise their items."""
     fields = [
@@ -106,7 +88,7 @@ def rejected_entries(entries: DataFrame) -> DataFrame:
 
 def find_collections(pages: DataFrame, text: str) -> DataFrame:
     """Id and latest title of the listed collections whose id contains ``text``, in any case."""
-    entries = parse_pages(pages).selectExpr("page_id", "posexplode(collections) AS (place, raw)")
+    entries = _parse_pages(pages).selectExpr("page_id", "posexplode(collections) AS (place, raw)")
     return (
         computed_once(entries, entry="from_json(raw, 'id string, title string')")
         .where(F.lower("entry.id").contains(text.lower()))
@@ -115,12 +97,12 @@ def find_collections(pages: DataFrame, text: str) -> DataFrame:
     )
 
 
-def _timestamp(text: str) -> str:
-    """Parse an RFC 3339 time. The offset is applied by hand as Spark stops at 18 hours."""
-    local_time = f"try_cast(regexp_replace({text}, r'{_UTC_OFFSET}', 'Z') AS timestamp)"
-    offset = f"try_cast(IF(endswith({text}, 'Z'), '0:00', right({text}, 6)) AS interval hour to minute)"
-    return f"IF({text} RLIKE r'{_RFC_3339}', {local_time} - {offset}, NULL)"
-
-
-def _number(text: str) -> str:
-    return f"IF({text} RLIKE r'{_DECIMAL}', try_cast({text} AS double), NULL)"
+def _parse_pages(pages: DataFrame) -> DataFrame:
+    """Add the texts of a body's ``features`` and ``collections``; null unless it is valid JSON."""
+    reply = json_text.parse_whole(json_text.protect_numbers("body"), _REPLY)
+    return computed_once(pages, reply=reply).selectExpr(
+        "page_id",
+        "body",
+        "IF(reply.whole, reply.value.features, NULL) AS features",
+        "IF(reply.whole, reply.value.collections, NULL) AS collections",
+    )

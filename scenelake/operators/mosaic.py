@@ -16,7 +16,7 @@ from scenelake.operators.cells import BOX
 from scenelake.operators.cutting import cut_windows
 from scenelake.operators.pixels import clear
 from scenelake.operators.windows import split_windows, whole_rasters
-from scenelake.scaling import checkpointed, shuffled, spread
+from scenelake.scaling import broadcast_if_small, checkpointed, shuffled, spread
 
 _GRID = ["epsg", "origin_x", "origin_y", "raster_height", "raster_width"]
 _WARP = ["first_x", "first_y", "n_across", "sources"]
@@ -33,12 +33,18 @@ def monthly_mosaics(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
     values from the clearest scene that is clear there. The reprojection depends only on the grid,
     so it is worked out once for all passes over a tile.
     """
-    pairs = checkpointed(pairs.withColumn("year_month", F.date_format("acquisition_time", "yyyy-MM")))
+    # Numbered from best to worst, so that pixels compete by one integer and carry no name.
+    ranked = pairs.orderBy(clearest_first("product_name")).selectExpr(
+        "*",
+        "monotonically_increasing_id() AS rank",
+        "date_format(acquisition_time, 'yyyy-MM') AS year_month",
+    )
+    pairs = checkpointed(ranked)
     targets = pairs.groupBy("aoi_id").agg(F.min("epsg").alias("target"))
     grids = pairs.select("aoi_id", *BOX, *_GRID).distinct().join(targets, "aoi_id")
     windows = pairs.drop(*BOX).join(shuffled(_warped_blocks(grids)), ["aoi_id", *_GRID])
 
-    carry = ["year_month", "acquisition_time", "cloud_cover", "target", *_WARP]
+    carry = ["year_month", "target", "rank", *_WARP]
     offers = (
         cut_windows(windows, blocks, Cut(BLOCK, double_precision=True), ["aoi_id"], carry)
         .selectExpr("*", "posexplode(sources) AS (place, source)")
@@ -50,12 +56,13 @@ def monthly_mosaics(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
             *(f"get({column}, source) AS {column}" for column in band_columns(LAYERS)),
         )
     )
-    best = F.min_by(F.struct("product_name", *band_columns()), clearest_first("product_name"))
+    best = [F.min_by(column, "rank").alias(column) for column in band_columns()]
     return (
         clear(offers)
-        .groupBy("x", "y", "aoi_id", "year_month", "target")
-        .agg(best.alias("best"), F.count("*").alias("n_offers"))
-        .selectExpr("aoi_id", "year_month", "x", "y", "target AS epsg", "best.*", "n_offers")
+        .groupBy("aoi_id", "year_month", "x", "y", F.col("target").alias("epsg"))
+        .agg(F.min("rank").alias("rank"), *best, F.count("*").alias("n_offers"))
+        .join(broadcast_if_small(pairs.select("rank", "product_name")), "rank")
+        .select("aoi_id", "year_month", "x", "y", "epsg", "product_name", *band_columns(), "n_offers")
     )
 
 

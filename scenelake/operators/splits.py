@@ -31,6 +31,7 @@ MAX_UNDIVIDED_SHARE = 0.25
 # The side of such a cell in patches. About 2 in 64 patches lie on a border between cells.
 CELL_PATCHES = 64
 
+_LOT_SCHEMA = pa.schema({"lot": pa.int32(), "split": pa.string()})
 _METRES_PER_DEGREE = 111_320
 _FLOAT_SLACK_DEGREES = 2e-6
 
@@ -40,6 +41,7 @@ def split_places(
     patch_size: int,
     shares: Mapping[str, float] = HELD_OUT_SHARES,
     seed: int = 0,
+    cell_patches: int = CELL_PATCHES,
 ) -> DataFrame:
     """Give every ``PLACE`` that has patches its box and a ``split``.
 
@@ -58,7 +60,7 @@ def split_places(
     corners = grouped.groupBy("overlap_group").agg(F.expr("array(min(west), min(south)) AS corner"))
     ground = "IF(divided, array(double(cell_x), double(cell_y)), corner)"
     in_lots = checkpointed(
-        with_cells(sized.join(corners, "overlap_group"), CELL_PATCHES * _degrees(patch_size))
+        with_cells(sized.join(corners, "overlap_group"), cell_patches * _degrees(patch_size))
         .groupBy(*PLACE, "box", "n_patches")
         .agg(F.collect_set(hash_bucket(N_LOTS, ground, str(seed))).alias("lots"))
     )
@@ -77,9 +79,6 @@ def split_places(
     )
 
 
-_LOT_SCHEMA = pa.schema({"lot": pa.int32(), "split": pa.string()})
-
-
 def assign_lots(weights: Mapping[int, int], shares: Mapping[str, float]) -> dict[int, str]:
     """Fill each held-out split with lots, taken in their hashed order, and leave the rest to train.
 

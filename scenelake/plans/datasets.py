@@ -131,14 +131,15 @@ def refresh_patch_table(
     first = training_set.upsert_patches(table, scenes, blocks.where(early), SMALL_PATCHES)
     second = training_set.refresh_patches(table, scenes, blocks, blocks.where(~early), SMALL_PATCHES)
 
-    clear = is_clear("class", [f"{column}[i]" for column in band_columns()])
-    n_clear = f"size(filter(scl, (class, i) -> {clear}))"
-    before = table.read(first).selectExpr(*PATCH_KEY, f"{n_clear} AS clear_before")
+    def count_clear(version: int, name: str) -> DataFrame:
+        clear = is_clear("class", [f"{column}[place]" for column in band_columns()])
+        classes = table.read(version).selectExpr("*", "posexplode(scl) AS (place, class)")
+        return classes.groupBy(PATCH_KEY).agg(F.expr(f"int(count_if({clear})) AS {name}"))
+
     rewritten = table.read_change(second).selectExpr(*PATCH_KEY, "true AS rewritten")
     return (
-        table.read(second)
-        .selectExpr(*PATCH_KEY, f"{n_clear} AS clear_now")
-        .join(before, PATCH_KEY, "left")
+        count_clear(second, "clear_now")
+        .join(count_clear(first, "clear_before"), PATCH_KEY, "left")
         .join(rewritten, PATCH_KEY, "left")
         .selectExpr(
             *PATCH_KEY,

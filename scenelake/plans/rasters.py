@@ -9,6 +9,7 @@ from scenelake.functions.spectral import BANDS
 from scenelake.jobs import preparation
 from scenelake.operators import crops, headers, mosaic, rasters, resampling
 from scenelake.operators.downloads import successes
+from scenelake.operators.pixels import pixels
 from scenelake.operators.progress import PAIR
 from scenelake.operators.windows import aoi_windows
 from scenelake.plans.inputs import imagery, imagery_by_aoi, trial_lake
@@ -102,7 +103,7 @@ def export_geotiff_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every scene as GeoTIFF files and describe each band of each file as read back."""
     store = FileStore(scratch_folder(spark, "geotiff"))
     files = geotiff.export_geotiffs(*imagery(spark, data_dir), store)
-    return geotiff.summarize_geotiffs(geotiff.read_geotiffs(files, store))
+    return geotiff.summarize_geotiffs(files, store)
 
 
 def prepare_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,21 +134,16 @@ def reprepare_after_config_change(spark: SparkSession, data_dir: str) -> DataFra
     preparation.prepare_scenes(lake, *inputs, settings)
 
     logged = successes(lake.read(SCENE_QA)).where(F.col("config_hash") == settings.config_hash)
-    by_band = ", ".join(f"'{band}', {band.lower()}" for band in BANDS)
+    figures = ", ".join(
+        f"""struct('{band}' AS band, count(*) AS n_pixels, count({band.lower()}) AS n_values,
+            avg({band.lower()}) AS mean_reflectance)"""
+        for band in BANDS
+    )
     return (
-        preparation.prepared_rasters(lake, settings)
-        .read()
-        .selectExpr(*PAIR, f"stack({len(BANDS)}, {by_band}) AS (band, pixels)")
-        .selectExpr(*PAIR, "band", "size(pixels) AS n_pixels", "array_compact(pixels) AS present")
-        .groupBy(*PAIR, "band")
-        .agg(
-            F.expr("sum(n_pixels) AS n_pixels"),
-            F.expr("sum(size(present)) AS n_values"),
-            F.expr(
-                """try_divide(sum(aggregate(present, 0D, (total, value) -> total + value)),
-                    sum(size(present))) AS mean_reflectance"""
-            ),
-        )
+        pixels(preparation.prepared_rasters(lake, settings).read())
+        .groupBy(PAIR)
+        .agg(F.expr(f"array({figures}) AS figures"))
+        .selectExpr(*PAIR, "inline(figures)")
         .join(logged.groupBy(PAIR).agg(F.count("*").alias("n_successes")), PAIR)
     )
 

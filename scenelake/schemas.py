@@ -11,11 +11,9 @@ AOIS = "aoi_id string, bbox array<double>, geometry string, start_date date, end
 
 STAC_PAGES = "page_id bigint, fetched_at timestamp, body string"
 
-STAC_ITEM = f"""
+SCENE_CATALOG = f"""
     id string, type string, stac_version string, collection string, bbox array<double>,
-    geometry string, properties map<string,string>, assets {ASSETS}"""
-
-SCENE_CATALOG = f"""{STAC_ITEM},
+    geometry string, properties map<string,string>, assets {ASSETS},
     acquisition_time timestamp, cloud_cover double, ingested_at timestamp, source_catalog string,
     aoi_id string"""
 

@@ -13,29 +13,29 @@ from scenelake.sources.files import FileStore
 
 PACKAGE_DIR = Path(__file__).resolve().parent
 
-# Settings for wide raster rows and long-lived streaming state. Values given to spark-submit win.
+# Applied wherever the session has no value of its own.
 RECOMMENDED_CONF = {
+    # Pages and index rows compress fifty-fold, so even a small file is worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
+    # A row can hold a megabyte of pixels or JSON.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    # Streaming state never expires, so it belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _contexts_with_package = weakref.WeakSet()
 
 
-def build_session(app_name: str = "scenelake") -> SparkSession:
-    """Start or reuse a session, filling in the recommended settings that were left unset."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
-    for key, value in RECOMMENDED_CONF.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return configure(spark)
-
-
 def configure(spark: SparkSession) -> SparkSession:
     """Make any session fit for the library: days are UTC days and executors can import it."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for key, value in RECOMMENDED_CONF.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     if spark.sparkContext not in _contexts_with_package:
         _ship_package(spark)
         _contexts_with_package.add(spark.sparkContext)

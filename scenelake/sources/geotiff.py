@@ -1,8 +1,7 @@
 """Scenes as GeoTIFF files for mapping tools."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
-from functools import partial
 from itertools import chain, groupby
 
 import numpy as np
@@ -14,8 +13,7 @@ from scenelake.functions.spectral import BANDS, PIXEL_M, SCL, band_columns
 from scenelake.kernels import tiff
 from scenelake.kernels.arrays import numbers
 from scenelake.kernels.cutting import Cut
-from scenelake.operators.cutting import cut_grid
-from scenelake.operators.windows import split_windows, whole_rasters
+from scenelake.operators.cutting import cut_scenes
 from scenelake.scaling import checkpointed, spread
 from scenelake.sources.files import FileStore
 from scenelake.sources.per_row import rows_from
@@ -27,9 +25,9 @@ FILES = {"_refl.tif": (BANDS, "<f4"), "_scl.tif": ((SCL,), "u1")}
 
 _GRID = ["raster_height", "raster_width", "epsg", "origin_x", "origin_y"]
 _FILE_BAND = ["file_name", "band", "width", "height", "epsg", "origin_x", "origin_y", "pixel_size"]
-_TILES = """
+_TILE_COLUMNS = """
     file_name string, band string, width int, height int, epsg int, origin_x double,
-    origin_y double, pixel_size double, row0 int, col0 int, values array<float>"""
+    origin_y double, pixel_size double, row0 int, col0 int"""
 
 
 def export_geotiffs(
@@ -42,7 +40,7 @@ def export_geotiffs(
     """
     if tile % 16:
         raise ValueError("tile must be a multiple of 16")
-    tiles = cut_grid(split_windows(whole_rasters(scenes), tile), blocks, Cut(tile), carry=_GRID)
+    tiles = cut_scenes(scenes, blocks, Cut(tile), carry=_GRID)
     in_file_order = tiles.repartition("product_name").sortWithinPartitions("product_name", "row0", "col0")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,21 +56,25 @@ def export_geotiffs(
 
 
 def read_geotiffs(files: DataFrame, store: FileStore) -> DataFrame:
-    """Read exported files into one row per band and tile, with the file's georeference."""
-    return rows_from(spread(files.select("file_name")), partial(_read_tiles, store), _TILES)
+    """Read exported files into one row per band and tile, with NaN for missing ``values``."""
 
+    def values(image: np.ndarray) -> dict:
+        return {"values": image.astype(np.float32).ravel()}
+
+    return _scan_tiles(files, store, values, "values array<float>")
+
+
+def summarize_geotiffs(files: DataFrame, store: FileStore) -> DataFrame:
+    """Read exported files: per band, the georeference and the number and mean of its values."""
+
+    def totals(image: np.ndarray) -> dict:
+        present = image[~np.isnan(image)]
+        return {"n": present.size, "total": present.sum(dtype=np.float64)}
 
-def summarize_geotiffs(tiles: DataFrame) -> DataFrame:
-    """Per file and band, the number and the mean of the pixels that have a value."""
-    totals = """aggregate(values, struct(0L AS n, 0D AS total), (sums, value) ->
-        IF(isnan(value), sums, struct(sums.n + 1 AS n, sums.total + value AS total))) AS sums"""
     return (
-        tiles.selectExpr(*_FILE_BAND, totals)
+        _scan_tiles(files, store, totals, "n bigint, total double")
         .groupBy(_FILE_BAND)
-        .agg(
-            F.expr("sum(sums.n) AS n_values"),
-            F.expr("try_divide(sum(sums.total), sum(sums.n)) AS mean_value"),
-        )
+        .agg(F.expr("sum(n) AS n_values"), F.expr("try_divide(sum(total), sum(n)) AS mean_value"))
     )
 
 
@@ -109,13 +111,18 @@ def _write_scene(store: FileStore, tiles: Iterator[dict], tile: int) -> list[str
     return list(layouts)
 
 
-def _read_tiles(store: FileStore, file: dict) -> Iterator[dict]:
-    with store.open(file["file_name"]) as source:
-        layout, offsets = tiff.read_header(source)
-        for (row0, col0), offset in zip(layout.tile_corners, offsets):
-            data = source.read_at(layout.tile_bytes, offset)
-            padded = np.frombuffer(data, layout.dtype).reshape(layout.tile, layout.tile, -1)
-            for index, band in enumerate(layout.bands):
-                image = padded[: layout.height - row0, : layout.width - col0, index]
-                place = {"band": band, "row0": row0, "col0": col0}
-                yield file | vars(layout) | place | {"values": image.astype(np.float32).ravel()}
+def _scan_tiles(
+    files: DataFrame, store: FileStore, describe: Callable[[np.ndarray], dict], ddl: str
+) -> DataFrame:
+    def tiles(file: dict) -> Iterator[dict]:
+        with store.open(file["file_name"]) as source:
+            layout, offsets = tiff.read_header(source)
+            for (row0, col0), offset in zip(layout.tile_corners, offsets):
+                data = source.read_at(layout.tile_bytes, offset)
+                padded = np.frombuffer(data, layout.dtype).reshape(layout.tile, layout.tile, -1)
+                for index, band in enumerate(layout.bands):
+                    image = padded[: layout.height - row0, : layout.width - col0, index]
+                    place = {"band": band, "row0": row0, "col0": col0}
+                    yield file | vars(layout) | place | describe(image)
+
+    return rows_from(spread(files.select("file_name")), tiles, f"{_TILE_COLUMNS}, {ddl}")

@@ -1,4 +1,7 @@
-"""UTM from its definition: the meridian arc, continued to complex latitudes. No series is used."""
+"""UTM from its definition: the meridian arc, continued to complex latitudes. No series is used.
+
+The far side of the globe is the mirror image of the near side, continued beyond the pole.
+"""
 
 import numpy as np
 
@@ -9,18 +12,27 @@ NODES, WEIGHTS = np.polynomial.legendre.leggauss(12)
 
 def project(lon, lat, epsg):
     east = np.radians((np.asarray(lon, float) - (epsg % 100 * 6 - 183) + 180) % 360 - 180)
-    arc = _arc(_latitude(_isometric(np.radians(lat)) + 1j * east))
-    return 500_000 + arc.imag, arc.real + (10_000_000 if epsg > 32700 else 0)
+    far = np.abs(east) > np.pi / 2
+    near_east = np.where(far, np.copysign(np.pi, east) - east, east)
+    arc = _arc(_latitude(_isometric(np.radians(lat)) + 1j * near_east))
+    north = np.where(far, _mirrored(arc.real), arc.real)
+    return 500_000 + arc.imag, north + (10_000_000 if epsg > 32700 else 0)
 
 
 def unproject(x, y, epsg):
-    arc = np.asarray(y, float) - (10_000_000 if epsg > 32700 else 0) + 1j * (np.asarray(x) - 500_000)
+    north = np.asarray(y, float) - (10_000_000 if epsg > 32700 else 0)
+    far = np.abs(north) > _arc(np.pi / 2)
+    arc = np.where(far, _mirrored(north), north) + 1j * (np.asarray(x) - 500_000)
     latitude = arc / RADIUS
     for _ in range(4):
         latitude = latitude - (_arc(latitude) - arc) / _curvature(latitude)
     isometric = _isometric(latitude)
-    lon = epsg % 100 * 6 - 183 + np.degrees(isometric.imag)
-    return (lon + 180) % 360 - 180, np.degrees(_latitude(isometric.real))
+    east = np.degrees(np.where(far, np.pi - isometric.imag, isometric.imag))
+    return (epsg % 100 * 6 - 183 + east + 180) % 360 - 180, np.degrees(_latitude(isometric.real))
+
+
+def _mirrored(north):
+    return np.copysign(2 * _arc(np.pi / 2), north) - north
 
 
 def _curvature(latitude):
