@@ -7,16 +7,18 @@ import subprocess
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
+from pkgutil import resolve_name
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scenelake.jobs import discovery, harvest, ingestion, preparation, reset, tracking
+from scenelake.jobs import discovery, harvest, ingestion, preparation, reset, tracking, unpacking
 from scenelake.jobs.model_training import model_record, train_segmentation_model
 from scenelake.operators.aois import only_aoi
+from scenelake.operators.headers import sound_scenes
 from scenelake.operators.log_reports import status_summary
 from scenelake.operators.progress import qa_summary
-from scenelake.plans.inputs import imagery, mirror
+from scenelake.plans.inputs import mirror
 from scenelake.plans.lookup import all_plans
 from scenelake.session import configure
 from scenelake.settings import (
@@ -28,10 +30,11 @@ from scenelake.settings import (
     RasterSettings,
     RetryPolicy,
 )
+from scenelake.sources.archives import decode_npy
 from scenelake.sources.files import FileStore
 from scenelake.sources.geotiff import export_geotiffs
 from scenelake.sources.http import HttpTransport
-from scenelake.sources.lake import SCENE_CATALOG, Lake
+from scenelake.sources.lake import BAND_BLOCKS, SCENE_CATALOG, SCENE_HEADERS, Lake
 from scenelake.sources.pages import read_pages
 from scenelake.sources.providers import ODataProvider
 from scenelake.sources.snapshot import load
@@ -90,13 +93,16 @@ def build_parser() -> argparse.ArgumentParser:
     option("--batches", type=int, default=IngestSettings.batches)
     option("--run-id", help="resume this run, or name a new one")
 
+    option = command("unpack", _unpack, "lake")
+    option("--decoder", type=resolve_name, default=decode_npy, help="image decoder, as module:function")
+
     option = command("prepare", _prepare, "data", "lake", "aoi")
     option("--bands", nargs="+", default=RasterSettings.bands)
     option("--mask", action="store_true", help="blank pixels that are not clear ground or water")
     option("--resolution", type=int, default=RasterSettings.target_resolution_m)
     option("--batches", type=int, default=1)
 
-    option = command("export", _export, "data")
+    option = command("export", _export, "data", "lake")
     option("--output", required=True)
 
     option = command("dataset", _dataset, "data", "lake")
@@ -148,17 +154,26 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return status_summary(ingestion.ingest_pending(_lake(spark, args), provider, settings, args.run_id))
 
 
+def _unpack(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Decode the newly stored archives into the lake's header and block tables."""
+    lake = _lake(spark, args)
+    unpacking.unpack_ingested(lake, args.decoder)
+    n_scenes, n_damaged = (lake.read(t).count() for t in (SCENE_HEADERS, unpacking.UNREADABLE_ARCHIVES))
+    return f"The lake has {n_scenes} unpacked scenes and {n_damaged} unreadable archives"
+
+
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Crop pending scenes to their areas, store the rasters and log their quality."""
     settings = RasterSettings(tuple(args.bands), args.mask, args.resolution)
-    inputs = [load(spark, args.data, table) for table in ("aois", "scene_headers", "band_blocks")]
     lake = _lake(spark, args)
+    inputs = load(spark, args.data, "aois"), *_headers_and_blocks(lake, args.data)
     return qa_summary(preparation.prepare_scenes(lake, *inputs, settings, args.aoi, args.batches))
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> str:
     """Write every sound scene as GeoTIFF files."""
-    files = export_geotiffs(*imagery(spark, args.data), FileStore(args.output))
+    headers, blocks = _headers_and_blocks(_lake(spark, args), args.data)
+    files = export_geotiffs(sound_scenes(headers), blocks, FileStore(args.output))
     return f"{files.count()} files written"
 
 
@@ -166,7 +181,9 @@ def _dataset(spark: SparkSession, args: argparse.Namespace) -> str:
     """Build and record a training set, and print the id of the run."""
     patches = PatchSettings(args.patch_size, args.max_invalid)
     settings = DatasetSettings(args.start, args.end, args.max_cloud_cover, patches)
-    return tracking.build_recorded_dataset(_lake(spark, args), *imagery(spark, args.data), settings)
+    lake = _lake(spark, args)
+    headers, blocks = _headers_and_blocks(lake, args.data)
+    return tracking.build_recorded_dataset(lake, sound_scenes(headers), blocks, settings)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -192,5 +209,11 @@ def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
     return Lake(spark, args.schema, root, args.table_format)
 
 
+def _headers_and_blocks(lake: Lake, data_dir: str) -> list[DataFrame]:
+    """The lake's own imagery once it has unpacked any, and otherwise the data folder's."""
+    read = lake.read if lake.exists(SCENE_HEADERS) else partial(load, lake.spark, data_dir)
+    return [read(SCENE_HEADERS), read(BAND_BLOCKS)]
+
+
 def _printed_by(program: str) -> str:
     return subprocess.run([program], capture_output=True, text=True, check=True).stdout.strip()

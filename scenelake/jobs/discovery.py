@@ -12,6 +12,7 @@ from scenelake.operators.aois import check_aois, only_aoi
 from scenelake.operators.catalog import unindexed
 from scenelake.operators.items import (
     BAD_PAGE,
+    distinct_entries,
     latest_copies,
     page_entries,
     page_items,
@@ -53,23 +54,20 @@ def discover_scenes(
 ) -> DiscoveryReport:
     """Search the pages for every area, or only ``aoi_id``, and index what is new to that area."""
     aois = only_aoi(aois, aoi_id)
-    entries = checkpointed(page_entries(pages).drop("raw"))
-    items = latest_copies(entries).where(F.col("collection") == collection)
+    entries = checkpointed(distinct_entries(page_entries(pages)))
+    items = entries.where(F.col("id").isNotNull() & (F.col("collection") == collection)).drop("position")
     matches = search_scenes(items.select("id", "geometry", "acquisition_time"), aois)
     key = ["aoi_id", "id"]
-    new = checkpointed(unindexed(matches.select(key).distinct(), lake.read(table), key))
-
-    left_out = entries.where("id IS NULL").select("page_id", "item_index").distinct()
-    n_pages, n_items = left_out.selectExpr(
-        f"count_if(item_index = {BAD_PAGE})", f"count_if(item_index != {BAD_PAGE})"
-    ).first()
-    report = DiscoveryReport(
-        ingested_at=datetime.now(UTC),
-        n_added=new.count(),
-        n_unusable_aois=check_aois(aois).where("problem IS NOT NULL").count(),
-        n_unreadable_pages=n_pages,
-        n_items_without_id=n_items,
-    )
+    new = checkpointed(unindexed(matches.select(key).distinct(), lake.read(table, SCENE_CATALOG), key))
+
+    tallies = [
+        new,
+        check_aois(aois).where("problem IS NOT NULL"),
+        entries.where(f"position.item_index = {BAD_PAGE}"),
+        entries.where(f"position.item_index != {BAD_PAGE}"),
+    ]
+    counts = lake.spark.range(1).select(*(rows.groupBy().count().scalar() for rows in tallies))
+    report = DiscoveryReport(datetime.now(UTC), *counts.first())
     if report.n_added:
         stamped = _stamped(items, source_catalog, report.ingested_at)
         _append(lake, table, stamped.join(shuffled(new), "id"))
@@ -101,7 +99,8 @@ def append_with_properties(
 
     ``promoted`` maps each new column to its property. Old rows read null there.
     """
-    unseen = unindexed(latest_copies(page_items(pages)), lake.read(table), ["id"])
+    index = lake.read(table, SCENE_CATALOG)
+    unseen = unindexed(latest_copies(page_items(pages)), index, ["id"])
     columns = {name: F.col("properties")[key] for name, key in promoted.items()}
     rows = checkpointed(
         _stamped(unseen, source_catalog, datetime.now(UTC)).withColumns(
@@ -109,7 +108,7 @@ def append_with_properties(
         )
     )
     n_added = rows.count()
-    if n_added or not set(promoted) <= set(lake.read(table).columns):
+    if n_added or not set(promoted) <= set(index.columns):
         _append(lake, table, rows)
     return n_added
 

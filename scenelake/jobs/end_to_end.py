@@ -8,17 +8,17 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.functions.names import FOLDER_DATE_FORMAT, with_storage_paths
 from scenelake.jobs.ingestion import ingest_pending, new_run_id
 from scenelake.jobs.tracking import DATASET_SOURCES, record_dataset_run
 from scenelake.jobs.training_set import PATCHES, patch_table, upsert_patches
+from scenelake.jobs.unpacking import unpack_logged
 from scenelake.operators.downloads import successes
 from scenelake.operators.headers import sound_scenes
 from scenelake.operators.patches import score_patches
 from scenelake.scaling import checkpointed
 from scenelake.schemas import SUCCESS
 from scenelake.settings import DatasetSettings, IngestSettings, RetryPolicy
-from scenelake.sources.archives import Decoder, decode_npy, unpack_archives
+from scenelake.sources.archives import Decoder, decode_npy
 from scenelake.sources.lake import Lake
 from scenelake.sources.providers import Provider
 
@@ -59,7 +59,8 @@ def archives_to_dataset(
         return work()
 
     logged = stage("fetch", lambda: ingest_pending(lake, provider, ingest, run_id))
-    scenes, blocks = stage("unpack", lambda: _unpack_stored(lake, successes(logged), decoder))
+    unpacked = stage("unpack", lambda: unpack_logged(lake, successes(logged), decoder))
+    scenes, blocks = stage("check", lambda: checkpointed(sound_scenes(unpacked.headers))), unpacked.blocks
     version = stage("patch", lambda: upsert_patches(table, scenes, blocks, dataset.patches))
     scored, added = score_patches(scenes, blocks, dataset.patches), table.read_change(version)
     data_version = f"{PATCHES}@{version}"
@@ -73,14 +74,3 @@ def archives_to_dataset(
         "nvl(n_patches, 0) AS n_patches",
         "nvl(n_kept, 0) AS n_kept",
     )
-
-
-def _unpack_stored(lake: Lake, stored: DataFrame, decoder: Decoder) -> tuple[DataFrame, DataFrame]:
-    """The sound scenes and the blocks of logged archives, under the names that the log gives them."""
-    day = F.to_timestamp("acquisition_date", FOLDER_DATE_FORMAT)
-    manifest = with_storage_paths(stored.select("product_name", day.alias("acquisition_time")))
-    unpacked = unpack_archives(manifest, lake.archives, decoder=decoder)
-    headers = manifest.join(unpacked.headers.drop("product_name"), "zip_path")
-    scenes = sound_scenes(headers.withColumn("cloud_cover", F.lit(None).cast("double")))
-    logged_name = F.regexp_extract("zip_path", "([^/]*)[.]zip$", 1)
-    return checkpointed(scenes), unpacked.blocks.withColumn("product_name", logged_name)

@@ -82,7 +82,10 @@ def prepare_in_batches(
         "*", f"{_FIRST_PROBLEM} AS error_message"
     )
     stored = prepared_rasters(lake, settings)
-    for batch in in_batches(judged, hash_bucket(batches, "product_name")):
+    work = in_batches(judged, hash_bucket(batches, "product_name"))
+    if not work and not stored.version:
+        work = [judged.limit(0)]  # An empty batch still creates the output tables.
+    for batch in work:
         stored.upsert(_rasters(batch.where("error_message IS NULL"), blocks, settings))
         figures = _quality_figures(stored.read_change(), settings)
         yield _qa_rows(batch.join(figures, PAIR, "left"), settings)

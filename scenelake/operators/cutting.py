@@ -18,13 +18,7 @@ from scenelake.functions.spectral import BLOCK, BLOCK_M, PIXEL_M
 from scenelake.functions.values import hash_bucket
 from scenelake.kernels.cutting import Cut, cut_regions
 from scenelake.operators.headers import calibration_columns
-from scenelake.operators.windows import (
-    WINDOW,
-    clip_to_raster,
-    split_windows,
-    whole_rasters,
-    with_blocks,
-)
+from scenelake.operators.windows import WINDOW, clip_to_raster, split_windows, whole_rasters, with_blocks
 from scenelake.scaling import broadcast_if_small, checkpointed, shuffled
 
 BLOCK_KEY = ["product_name", "block_row", "block_col"]
@@ -100,8 +94,9 @@ def cut_windows(
     placed = checkpointed(_in_regions(salted, side))
 
     routes = with_blocks(clip_to_raster(placed)).select(*key, "block_row", "block_col").distinct()
-    routed = located_blocks(blocks, cut.layers).join(broadcast_if_small(routes), BLOCK_KEY)
-    parts = _gather_parts(routed, cut, key)
+    blocks_per_window = (math.ceil((cut.size - 1) / BLOCK) + 1) ** 2
+    routes = broadcast_if_small(routes, at_most=placed.count() * blocks_per_window)
+    parts = _gather_parts(located_blocks(blocks, cut.layers).join(routes, BLOCK_KEY), cut, key)
     wanted = _gather_windows(placed.repartition(*key), cut, carry, [*key, *owner])
     return _cut(wanted.join(shuffled(parts), key, "left"), cut, side + cut.size - 1)
 

@@ -5,13 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.functions.spectral import (
-    BANDS,
-    CLEAR_CLASSES,
-    LAND_CLASSES,
-    PATCH_VALID_CLASSES,
-    band_columns,
-)
+from scenelake.functions.spectral import BANDS, CLEAR_CLASSES, LAND_CLASSES, PATCH_VALID_CLASSES, band_columns
 from scenelake.functions.values import latest, rank_key
 from scenelake.operators.downloads import successes
 from scenelake.operators.patches import pixels_in

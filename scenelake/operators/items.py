@@ -62,11 +62,17 @@ def page_items(pages: DataFrame) -> DataFrame:
 
 def latest_copies(items: DataFrame) -> DataFrame:
     """One row per item id: its copy from the latest page, since catalogs revise their items."""
+    return distinct_entries(items.where("id IS NOT NULL")).drop("position")
+
+
+def distinct_entries(entries: DataFrame) -> DataFrame:
+    """The latest copy of each id, and each entry without an id once, with its ``position``."""
+    position = F.expr("IF(id IS NULL, struct(page_id, item_index), NULL) AS position")
     fields = [
         F.expr(f"max_by({field}, struct(page_id, item_index)) AS {field}")
         for field in ITEM_FIELDS + PROMOTED_FIELDS
     ]
-    return items.where("id IS NOT NULL").groupBy("id").agg(*fields)
+    return entries.groupBy("id", position).agg(*fields)
 
 
 def rejected_entries(entries: DataFrame) -> DataFrame:

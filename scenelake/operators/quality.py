@@ -6,14 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scenelake.functions.spectral import (
-    BANDS,
-    BLOCK,
-    CLOUD_CLASSES,
-    CLOUD_OR_SNOW_CLASSES,
-    NO_DATA,
-    SCL,
-)
+from scenelake.functions.spectral import BANDS, BLOCK, CLOUD_CLASSES, CLOUD_OR_SNOW_CLASSES, NO_DATA, SCL
 from scenelake.kernels import imaging
 from scenelake.kernels.arrays import lists_of
 from scenelake.kernels.cutting import Cut

@@ -51,16 +51,15 @@ def split_places(
     """
     places = with_window_box(patches.groupBy(PLACE).agg(F.count("*").alias("n_patches")))
     grouped = with_overlap_group(_grown(places, _FLOAT_SLACK_DEGREES))
-    total = F.sum("n_patches")
-    limit = grouped.agg(total * MAX_UNDIVIDED_SHARE).scalar()
-    sizes = grouped.groupBy("overlap_group").agg(total.alias("group_size"))
-    sized = grouped.join(sizes, "overlap_group").withColumn("divided", F.col("group_size") > limit)
-
-    # A group is named by its own south-west corner, which no row order can change.
-    corners = grouped.groupBy("overlap_group").agg(F.expr("array(min(west), min(south)) AS corner"))
+    limit = grouped.agg(F.sum("n_patches") * MAX_UNDIVIDED_SHARE).scalar()
+    # A group is known by its own south-west corner, which no row order can change.
+    groups = grouped.groupBy("overlap_group").agg(
+        F.sum("n_patches").alias("group_size"), F.expr("array(min(west), min(south)) AS corner")
+    )
+    sized = grouped.join(groups, "overlap_group").withColumn("divided", F.col("group_size") > limit)
     ground = "IF(divided, array(double(cell_x), double(cell_y)), corner)"
     in_lots = checkpointed(
-        with_cells(sized.join(corners, "overlap_group"), cell_patches * _degrees(patch_size))
+        with_cells(sized, cell_patches * _degrees(patch_size))
         .groupBy(*PLACE, "box", "n_patches")
         .agg(F.collect_set(hash_bucket(N_LOTS, ground, str(seed))).alias("lots"))
     )

@@ -19,6 +19,7 @@ from scenelake.plans.inputs import (
     STUDY,
     imagery,
     imagery_by_aoi,
+    indexed_lake,
     mirror,
     trial_lake,
 )
@@ -174,7 +175,7 @@ def record_dataset_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archives_to_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from pending scenes to stored patches and show what each product gave."""
-    lake = trial_lake(spark, data_dir, SCENE_CATALOG, INGESTION_LOG)
+    lake = indexed_lake(spark, data_dir, INGESTION_LOG)
     outcomes = end_to_end.archives_to_dataset(
         lake, mirror(spark, data_dir), STUDY, MIRROR_SETTINGS, stage_retry=MIRROR_SETTINGS.retry
     )

@@ -8,7 +8,7 @@ from scenelake.operators.items import find_collections, latest_copies, page_item
 from scenelake.operators.search import search_scenes
 from scenelake.plans.inputs import trial_lake
 from scenelake.session import scratch_folder
-from scenelake.settings import MAX_CLOUD_COVER
+from scenelake.settings import DEFAULT_COLLECTION, MAX_CLOUD_COVER
 from scenelake.sources.lake import SCENE_CATALOG
 from scenelake.sources.pages import land_pages, read_pages
 from scenelake.sources.snapshot import load
@@ -16,6 +16,8 @@ from scenelake.sources.snapshot import load
 LEVEL_2A = "S2MSI2A"
 PROMOTED_PROPERTIES = {"platform": "platform", "baseline": "processing:version"}
 
+_SEARCHED = ["id", "geometry", "acquisition_time", "cloud_cover"]
+
 
 def read_stac_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of the pages, read from JSON files, with its numbers of properties and assets."""
@@ -55,13 +57,22 @@ def filter_collections(spark: SparkSession, data_dir: str, text: str = "sentinel
     return find_collections(load(spark, data_dir, "stac_pages"), text)
 
 
+def search_scenes_by_box(
+    spark: SparkSession, data_dir: str, collection: str = DEFAULT_COLLECTION
+) -> DataFrame:
+    """All scenes of a collection that touch each area's box within its dates, indexed or not."""
+    items = latest_copies(page_items(load(spark, data_dir, "stac_pages")))
+    wanted = items.where(F.col("collection") == collection).select(_SEARCHED)
+    return search_scenes(wanted, load(spark, data_dir, "aois")).distinct()
+
+
 def search_scenes_by_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Level-2A scenes within the cloud limit that touch each area's exact outline."""
     wanted = (
         latest_copies(page_items(load(spark, data_dir, "stac_pages")))
         .where(F.col("properties")["product:type"] == LEVEL_2A)
         .where(F.col("cloud_cover") <= MAX_CLOUD_COVER)
-        .select("id", "geometry", "acquisition_time", "cloud_cover")
+        .select(_SEARCHED)
     )
     return search_scenes(wanted, load(spark, data_dir, "aois"), use_geometry=True).distinct()
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scenelake.jobs import ingestion, reset, store_upkeep
 from scenelake.operators import downloads
-from scenelake.plans.inputs import MIRROR_SETTINGS, mirror, trial_lake
+from scenelake.plans.inputs import MIRROR_SETTINGS, indexed_lake, mirror, trial_lake
 from scenelake.scaling import checkpointed
 from scenelake.schemas import SUCCESS
 from scenelake.settings import IngestSettings
@@ -71,7 +71,7 @@ def write_scene_sidecars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_pending_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingestion once and return its log rows, with paths relative to the archive store."""
-    lake = trial_lake(spark, data_dir, SCENE_CATALOG, INGESTION_LOG)
+    lake = indexed_lake(spark, data_dir, INGESTION_LOG)
     logged = ingestion.ingest_pending(lake, mirror(spark, data_dir), MIRROR_SETTINGS)
     return logged.selectExpr(
         "product_name",
@@ -90,7 +90,7 @@ def resume_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns each product's log rows from before and from the run, and its stored archives.
     """
-    lake = trial_lake(spark, data_dir, SCENE_CATALOG, INGESTION_LOG)
+    lake = indexed_lake(spark, data_dir, INGESTION_LOG)
     provider, run_id = mirror(spark, data_dir), ingestion.new_run_id()
     stored_batches = list(ingestion.fetch_in_batches(lake, provider, MIRROR_SETTINGS, run_id))
     for log_rows in stored_batches[:-1]:
@@ -119,7 +119,7 @@ def resume_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_until_settled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rerun ingestion until a run brings nothing new, and show how each product fared."""
-    lake = trial_lake(spark, data_dir, SCENE_CATALOG, INGESTION_LOG)
+    lake = indexed_lake(spark, data_dir, INGESTION_LOG)
     settings = IngestSettings(retry=MIRROR_SETTINGS.retry, batches=1)
     run_ids = ingestion.ingest_until_settled(lake, partial(mirror, spark, data_dir), settings)
     run_number = F.array_position(F.lit(run_ids), F.col("run_id"))

@@ -40,6 +40,13 @@ def trial_lake(spark: SparkSession, data_dir: str, *tables: str) -> Lake:
     return lake
 
 
+def indexed_lake(spark: SparkSession, data_dir: str, *tables: str) -> Lake:
+    """A :func:`trial_lake` for jobs that only read the scene index, which is not copied."""
+    lake = trial_lake(spark, data_dir, *tables)
+    lake.attach(SCENE_CATALOG, load(spark, data_dir, SCENE_CATALOG))
+    return lake
+
+
 def imagery(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The sound scenes and all decoded blocks."""
     return sound_scenes(load(spark, data_dir, "scene_headers")), load(spark, data_dir, "band_blocks")

@@ -5,16 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scenelake.plans import (
-    analysis,
-    catalog,
-    datasets,
-    discovery,
-    ingestion,
-    monitoring,
-    rasters,
-    streams,
-)
+from scenelake.plans import analysis, catalog, datasets, discovery, ingestion, monitoring, rasters, streams
 
 _MODULES = (discovery, catalog, ingestion, monitoring, rasters, analysis, datasets, streams)
 

@@ -19,6 +19,11 @@ def ingested_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_reports.ingested_products(load(spark, data_dir, INGESTION_LOG))
 
 
+def log_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows in the ingestion log."""
+    return log_reports.log_row_count(load(spark, data_dir, INGESTION_LOG))
+
+
 def logged_aois(spark: SparkSession, data_dir: str) -> DataFrame:
     """The areas that appear in the ingestion log, with the size of the log."""
     return log_reports.logged_aois(load(spark, data_dir, INGESTION_LOG))

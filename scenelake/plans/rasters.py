@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenelake.functions.spectral import BANDS
-from scenelake.jobs import preparation
+from scenelake.jobs import ingestion, preparation, unpacking
 from scenelake.operators import crops, headers, mosaic, rasters, resampling
 from scenelake.operators.downloads import successes
 from scenelake.operators.pixels import pixels
 from scenelake.operators.progress import PAIR
 from scenelake.operators.windows import aoi_windows
-from scenelake.plans.inputs import imagery, imagery_by_aoi, trial_lake
+from scenelake.plans.inputs import MIRROR_SETTINGS, imagery, imagery_by_aoi, indexed_lake, mirror
 from scenelake.session import scratch_folder
 from scenelake.settings import RasterSettings
 from scenelake.sources import geotiff
 from scenelake.sources.archives import unpack_archives
 from scenelake.sources.files import FileStore
-from scenelake.sources.lake import INGESTION_LOG, SCENE_CATALOG, SCENE_QA
+from scenelake.sources.lake import BAND_BLOCKS, INGESTION_LOG, SCENE_HEADERS, SCENE_QA
 from scenelake.sources.snapshot import load
 from scenelake.sources.transfer import write_all_files
 
@@ -52,6 +52,22 @@ def read_band_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unpack_ingested_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the pending scenes, unpack them into the lake's tables and count what each one gave."""
+    lake = indexed_lake(spark, data_dir, INGESTION_LOG)
+    ingestion.ingest_pending(lake, mirror(spark, data_dir), MIRROR_SETTINGS)
+    unpacking.unpack_ingested(lake)
+
+    opened = lake.read(SCENE_HEADERS).selectExpr("product_name", "true AS readable")
+    damaged = lake.read(unpacking.UNREADABLE_ARCHIVES).selectExpr("product_name", "false AS readable")
+    sizes = (
+        lake.read(BAND_BLOCKS)
+        .groupBy("product_name")
+        .agg(F.count_distinct("band").alias("n_bands"), F.expr("sum(height * width) AS n_values"))
+    )
+    return opened.union(damaged).join(sizes, "product_name", "left").fillna(0)
+
+
 def product_radiometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's quantification, offsets, special values and baseline, from its XML."""
     return headers.band_radiometry(load(spark, data_dir, "scene_headers"))
@@ -108,7 +124,7 @@ def export_geotiff_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run raster preparation with the default settings and return the QA rows that it logged."""
-    lake = trial_lake(spark, data_dir, SCENE_CATALOG, INGESTION_LOG, SCENE_QA)
+    lake = indexed_lake(spark, data_dir, INGESTION_LOG, SCENE_QA)
     return preparation.prepare_scenes(lake, *_preparation_inputs(spark, data_dir)).selectExpr(
         *PAIR,
         "config_hash",
@@ -126,7 +142,7 @@ def reprepare_after_config_change(spark: SparkSession, data_dir: str) -> DataFra
     Returns what is stored for each newly prepared pair and band, and the pair's logged successes.
     """
     settings = RasterSettings(mask_scl_in_raster=True)
-    lake = trial_lake(spark, data_dir, SCENE_CATALOG, INGESTION_LOG, SCENE_QA)
+    lake = indexed_lake(spark, data_dir, INGESTION_LOG, SCENE_QA)
     inputs = _preparation_inputs(spark, data_dir)
     stored_batches = list(preparation.prepare_in_batches(lake, *inputs, settings, batches=2))
     for qa_rows in stored_batches[:-1]:

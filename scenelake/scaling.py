@@ -1,14 +1,12 @@
 """Decisions about parallelism, lineage and join strategy that several operators share."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.session import checkpoint_folder
 
-# Rows of a few keys each; this many take some tens of megabytes on an executor.
-MAX_BROADCAST_ROWS = 500_000
+# Rows of a few keys each; this many take about 100 MB on an executor.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -17,11 +15,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def in_batches(work: DataFrame, batch_number: Column) -> Iterator[DataFrame]:
-    """Fix a work list, so that committing results cannot change it, and yield all its batches."""
+def in_batches(work: DataFrame, batch_number: Column) -> list[DataFrame]:
+    """Fix a work list, so that committing results cannot change it, and divide all of it up."""
     numbered = checkpointed(work.withColumn("batch_number", batch_number))
-    for (number,) in sorted(numbered.select("batch_number").distinct().collect()):
-        yield numbered.where(f"batch_number = {number}").drop("batch_number")
+    numbers = sorted(number for (number,) in numbered.select("batch_number").distinct().collect())
+    return [numbered.where(f"batch_number = {number}").drop("batch_number") for number in numbers]
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -38,12 +36,16 @@ def shuffled(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def broadcast_if_small(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a narrow, cheaply recomputed join side; broadcast it if it is small, else shuffle it.
+def broadcast_if_small(
+    keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, at_most: int | None = None
+) -> DataFrame:
+    """Broadcast a narrow join side if it has few enough rows, and shuffle it otherwise.
 
-    Broadcasting lets a join discard unwanted pixels or archives where they are scanned.
+    The rows are counted unless the caller knows that there are ``at_most`` so many. Broadcasting
+    lets a join discard unwanted pixels or archives where they are scanned.
     """
-    return F.broadcast(keys) if keys.count() <= max_rows else shuffled(keys)
+    n_rows = keys.count() if at_most is None else at_most
+    return F.broadcast(keys) if n_rows <= max_rows else shuffled(keys)
 
 
 def computed_once(rows: DataFrame, **formulas: str) -> DataFrame:

@@ -15,8 +15,9 @@ PACKAGE_DIR = Path(__file__).resolve().parent
 
 # Applied wherever the session has no value of its own.
 RECOMMENDED_CONF = {
-    # Pages and index rows compress fifty-fold, so even a small file is worth splitting.
+    # Pages and index rows compress fifty-fold, so even a small input is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A row can hold a megabyte of pixels or JSON.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",

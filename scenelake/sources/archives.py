@@ -37,7 +37,7 @@ def decode_npy(content: bytes) -> np.ndarray:
 
 @dataclass(frozen=True)
 class UnpackedArchives:
-    """What a set of archives held. Every frame has ``zip_path``."""
+    """What a set of archives held."""
 
     headers: DataFrame
     blocks: DataFrame
@@ -58,7 +58,8 @@ def unpack_archives(
 ) -> UnpackedArchives:
     """Open the archive at each ``zip_path`` once and take the finest image of each wanted band.
 
-    A damaged archive is reported and gives no blocks. A task holds one scene's images at a time.
+    Every frame of the result has ``zip_path``. A damaged archive is reported and gives no blocks.
+    A task holds one scene's images at a time.
     """
     contents = checkpointed(
         rows_from(

@@ -12,6 +12,8 @@ from scenelake.sources.versioned import VersionedTable
 
 SCENE_CATALOG = "scene_catalog"
 INGESTION_LOG = "ingestion_log"
+SCENE_HEADERS = "scene_headers"
+BAND_BLOCKS = "band_blocks"
 SCENE_QA = "scene_qa"
 
 CATALOG_PARTITIONS = ["collection"]
@@ -30,6 +32,11 @@ class Lake:
         self.root = root.rstrip("/")
         self.table_format = table_format
         self.archives = FileStore(f"{self.root}/archives")
+        self._attached: dict[str, DataFrame] = {}
+
+    def attach(self, table: str, rows: DataFrame) -> None:
+        """Let jobs read a table that is kept elsewhere. They cannot write to it."""
+        self._attached[table] = rows
 
     def create_schema(self) -> None:
         """Create the schema if it is missing."""
@@ -37,12 +44,14 @@ class Lake:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION '{location}'")
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self._qualified(table))
-
-    def read(self, table: str) -> DataFrame:
-        """Read a table. One of the standard tables reads as empty until its first write."""
-        if table in schemas.TABLES and not self.exists(table):
-            return self.spark.createDataFrame([], schemas.TABLES[table]).limit(0)
+        return table in self._attached or self.spark.catalog.tableExists(self._qualified(table))
+
+    def read(self, table: str, like: str | None = None) -> DataFrame:
+        """Read a table. A standard table, or one that is ``like`` one, is empty until written."""
+        if table in self._attached:
+            return self._attached[table]
+        if (schema := schemas.TABLES.get(like or table)) and not self.exists(table):
+            return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.table(self._qualified(table))
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
@@ -81,6 +90,8 @@ class Lake:
         return writer.partitionBy(*partition_by) if partition_by else writer
 
     def _qualified(self, table: str) -> str:
+        if table in self._attached:
+            raise PermissionError(f"{table} is attached to the lake for reading only")
         return f"{self.schema}.{_identifier(table)}"
 
 

@@ -1,9 +1,10 @@
 """Starting a stream, and feeding one from a table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,13 +24,9 @@ def start(
     ``every="1 minute"``. After a crash Spark repeats the last batch, which ``on_batch`` must allow.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(on_batch)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    with _state_partitions(updates.sparkSession):
+        return writer.foreachBatch(on_batch).trigger(**trigger).start()
 
 
 def keep_current(table: VersionedTable, updates: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -49,10 +46,24 @@ def backfill(
     checkpoint and stops, just as it would when run on a schedule.
     """
     inbox = scratch_folder(history.sparkSession, "inbox")
-    arrival = F.unix_seconds(arrival_time)
+    arrival = F.coalesce(F.unix_seconds(arrival_time), F.lit(0))
     shares = [index / deliveries for index in range(1, deliveries)]
     cuts = history.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
     for after, until in pairwise([float("-inf"), *cuts, float("inf")]):
         history.where((arrival > after) & (arrival <= until)).write.mode("append").parquet(inbox)
         arrivals = history.sparkSession.readStream.schema(history.schema).parquet(inbox)
         start_query(arrivals).awaitTermination()
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Give a new stream one state store per core unless the session asks for a number of its own.
+
+    Adaptive execution cannot merge them, and each one writes files in every batch.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    with ExitStack() as undo:
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+            undo.callback(spark.conf.unset, setting)
+        yield

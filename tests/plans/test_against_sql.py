@@ -1,4 +1,5 @@
 import os
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -25,3 +26,8 @@ def test_plan_agrees_with_its_sql(spark, data_dir, database, name):
     result, expected = all_plans()[name](spark, data_dir), database.sql(STATEMENTS[name])
     assert result.columns == expected.columns
     assert_rows(result, expected.fetchall())
+
+
+def test_every_plan_has_sql_or_a_test_of_its_own():
+    sources = "".join(path.read_text() for path in Path(__file__).parent.glob("test_*.py"))
+    assert not [name for name in all_plans() if name not in STATEMENTS and f"test_{name}(" not in sources]

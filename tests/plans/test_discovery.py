@@ -67,6 +67,12 @@ def test_discover_and_index_scenes(spark, data_dir, tables):
     assert_rows(discovery.discover_and_index_scenes(spark, data_dir), expected)
 
 
+def test_search_scenes_by_box(spark, data_dir, tables):
+    found = box_matches(tables, tables.latest_items)
+    expected = [(aoi_id, item["id"], item["time"], item["cloud"]) for aoi_id, item in found]
+    assert_rows(discovery.search_scenes_by_box(spark, data_dir), expected)
+
+
 def test_search_scenes_by_polygon(spark, data_dir, tables):
     wanted = [
         item

@@ -114,6 +114,16 @@ def test_read_band_blocks(spark, data_dir, tables):
     assert_rows(rasters.read_band_blocks(spark, data_dir), expected)
 
 
+def test_unpack_ingested_scenes(spark, data_dir, model):
+    expected = []
+    for name in model.pending:
+        if (content := model.outcome(name).content) is not None:
+            readable = zipfile.is_zipfile(io.BytesIO(content))
+            images = unzipped(content)[2].values() if readable else []
+            expected.append((name, readable, len(images), sum(image.size for _, image in images)))
+    assert_rows(rasters.unpack_ingested_scenes(spark, data_dir), expected)
+
+
 def test_archives_to_dataset(spark, data_dir, model):
     def scene_in(name, content):
         if not zipfile.is_zipfile(io.BytesIO(content)):

@@ -43,6 +43,13 @@ def test_reset_needs_the_exact_phrase_and_spares_the_archives(spark, lake):
     assert lake.archives.exists("a.zip")
 
 
+def test_an_attached_table_cannot_be_changed(spark, lake):
+    lake.attach(SCENE_CATALOG, pairs(spark, ("a", 1)))
+    assert_rows(lake.read(SCENE_CATALOG), [("a", 1)])
+    with pytest.raises(PermissionError):
+        reset_tables(lake, CONFIRMATION)
+
+
 def test_table_names_cannot_carry_sql(lake):
     with pytest.raises(ValueError):
         lake.truncate("log; DROP TABLE other")
