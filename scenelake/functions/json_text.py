@@ -29,8 +29,7 @@ def parse_whole(text: str, schema: str) -> str:
 
 def protect_numbers(text: str) -> str:
     """Turn the numbers whose spelling parsing would change into marked strings."""
-    marked = rf"""regexp_replace({text}, r'\G((?:{_OTHER_TOKEN})*+)({_RESPELLED})', '$1"{_MARK}$2"')"""
-    return rf"IF({text} RLIKE r'[:,\[]\s*+{_RESPELLED}', {marked}, {text})"
+    return rf"""regexp_replace({text}, r'\G((?:{_OTHER_TOKEN})*+)({_RESPELLED})', '$1"{_MARK}$2"')"""
 
 
 def restore_numbers(text: str) -> str:

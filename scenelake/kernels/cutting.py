@@ -45,8 +45,8 @@ class Cut:
 def cut_regions(regions: pa.RecordBatch, cut: Cut, n_blocks: int) -> Iterator[pa.RecordBatch]:
     """One row per window of each region: the window's own fields, then what ``cut`` asks for.
 
-    A region spans ``n_blocks`` blocks each way from the pixel at ``top`` and ``left``. It lists
-    its raw blocks in ``parts`` and what to cut in ``windows``.
+    A region spans ``n_blocks`` blocks each way from the one that holds its ``top`` and ``left``. It
+    lists its raw blocks in ``parts`` and what to cut in ``windows``.
     """
     n_layers = len(cut.layers)
     regions_at_once = max(1, VALUES_AT_ONCE // (n_layers * (n_blocks * BLOCK) ** 2))
@@ -55,8 +55,8 @@ def cut_regions(regions: pa.RecordBatch, cut: Cut, n_blocks: int) -> Iterator[pa
         some = regions.slice(first_region, regions_at_once)
         views = sliding_window_view(_paste(some, n_layers, n_blocks), (cut.size, cut.size), (2, 3))
         owners, windows = unnest(some["windows"])
-        down = numbers(windows["row0"]) - numbers(some["top"])[owners]
-        across = numbers(windows["col0"]) - numbers(some["left"])[owners]
+        down = numbers(windows["row0"]) - numbers(some["top"])[owners] // BLOCK * BLOCK
+        across = numbers(windows["col0"]) - numbers(some["left"])[owners] // BLOCK * BLOCK
         for first in range(0, len(windows), windows_at_once):
             chosen = slice(first, first + windows_at_once)
             raw = views[owners[chosen], :, down[chosen], across[chosen]]

@@ -3,17 +3,22 @@
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.functions.spectral import LAYERS, band_columns, clamp_unit
+from scenelake.functions.spectral import LAYERS, band_columns
 from scenelake.functions.values import clearest_first
 from scenelake.kernels import imaging
+from scenelake.kernels.arrays import lists_of
 from scenelake.kernels.imaging import Images
-from scenelake.operators.pixels import POSITION, clear, partial_pixel_totals
+from scenelake.operators.folding import Measure, partial_pixel_totals, partial_totals
+from scenelake.operators.pixels import POSITION
 from scenelake.scaling import spread
 from scenelake.settings import PatchSettings
 
+_PATCH_CORNER = ["tile_id", "quarter_start", "row0", "col0"]
+
 
 def composite(scenes: DataFrame, blocks: DataFrame, period: str | None = "quarter") -> DataFrame:
     """Mean clear reflectance per tile, period and pixel, with the number of observations.
@@ -21,17 +26,11 @@ def composite(scenes: DataFrame, blocks: DataFrame, period: str | None = "quarte
     ``period`` is ``week``, ``month``, ``quarter`` or ``year`` and gives the column
     ``{period}_start``. With None, all dates are averaged together.
     """
-
-    def measure(images: Images) -> Images:
-        clear = imaging.is_clear(images)
-        return images.select(n=clear, **{n: np.where(clear, band, 0) for n, band in images.bands.items()})
-
     starts = {f"{period}_start": F.trunc("acquisition_time", period)} if period else {}
     group = ["tile_id", *starts]
-    returns = ", ".join(["n array<bigint>", *(f"{column} array<double>" for column in band_columns())])
     means = [F.expr(f"sum({column}) / sum(n) AS {column}") for column in band_columns()]
     return (
-        partial_pixel_totals(scenes.withColumns(starts), blocks, group, measure, returns)
+        partial_pixel_totals(scenes.withColumns(starts), blocks, group, _clear_reflectance())
         .groupBy(*group, *POSITION)
         .agg(F.sum("n").alias("n_observations"), *means)
     )
@@ -42,12 +41,12 @@ def partial_ndvi_totals(
 ) -> DataFrame:
     """``n_observations`` and ``ndvi_sum`` of land that is clear in ``layers``, still to be summed."""
 
-    def measure(images: Images) -> Images:
+    def land_ndvi(images: Images) -> Images:
         land = imaging.is_land(images)
         return images.select(n_observations=land, ndvi_sum=np.where(land, imaging.ndvi(images), 0))
 
-    returns = "n_observations array<bigint>, ndvi_sum array<double>"
-    return partial_pixel_totals(scenes, blocks, group, measure, returns, layers)
+    measure = Measure(land_ndvi, "n_observations array<bigint>, ndvi_sum array<double>", layers)
+    return partial_pixel_totals(scenes, blocks, group, measure)
 
 
 def mean_land_ndvi(scenes: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -64,25 +63,51 @@ def clearest_per_day(scenes: DataFrame) -> DataFrame:
 
 
 def composite_patches(scenes: DataFrame, blocks: DataFrame, settings: PatchSettings) -> DataFrame:
-    """Patches of quarterly composites, clamped to [0, 1], that miss few enough pixels."""
-    size, n_pixels = settings.size, settings.n_pixels
-    key = ["tile_id", "quarter_start", "patch_row", "patch_col"]
-    values = ", ".join(f"float({clamp_unit(column)}) AS {column}" for column in band_columns())
-    blanks = ", ".join(f"float(NULL) AS {column}" for column in band_columns())
-    gaps = f"array_except(sequence(0, {n_pixels - 1}), seen.place)"
-    in_order = f"sort_array(concat(seen, transform({gaps}, gap -> struct(gap AS place, {blanks}))))"
+    """Patches of quarterly composites, clamped to [0, 1], that miss few enough pixels.
+
+    With one scene per day, the days of a quarter bound the partial totals that make up a patch.
+    """
+    daily = clearest_per_day(scenes).withColumn("quarter_start", F.trunc("acquisition_time", "quarter"))
+    totals = partial_totals(daily, blocks, _PATCH_CORNER[:2], _clear_reflectance(), settings.size)
+    arrays = ", ".join(f"{column} array<float>" for column in band_columns())
     return (
-        composite(clearest_per_day(scenes), blocks)
+        totals.groupBy(_PATCH_CORNER)
+        .applyInArrow(
+            lambda parts: _mean_patch(parts, settings.n_pixels),
+            f"tile_id string, quarter_start date, row0 int, col0 int, n_missing bigint, {arrays}",
+        )
+        .where(F.col("n_missing") <= settings.pixels_within(settings.max_invalid))
         .selectExpr(
             "tile_id",
             "quarter_start",
-            f"int(pixel_row DIV {size}) AS patch_row",
-            f"int(pixel_col DIV {size}) AS patch_col",
-            f"struct(pixel_row % {size} * {size} + pixel_col % {size} AS place, {values}) AS pixel",
+            f"int(row0 DIV {settings.size}) AS patch_row",
+            f"int(col0 DIV {settings.size}) AS patch_col",
+            "int(n_missing) AS n_missing",
+            *band_columns(),
         )
-        .groupBy(key)
-        .agg(F.collect_list("pixel").alias("seen"))
-        .where(f"{n_pixels} - size(seen) <= {settings.pixels_within(settings.max_invalid)}")
-        .selectExpr(*key, f"{n_pixels} - size(seen) AS n_missing", f"{in_order} AS filled")
-        .selectExpr(*key, "n_missing", *(f"filled.{column} AS {column}" for column in band_columns()))
+    )
+
+
+def _clear_reflectance() -> Measure:
+    def compute(images: Images) -> Images:
+        clear = imaging.is_clear(images)
+        return images.select(n=clear, **{name: np.where(clear, b, 0) for name, b in images.bands.items()})
+
+    sums = ", ".join(f"{column} array<double>" for column in band_columns())
+    return Measure(compute, f"n array<bigint>, {sums}")
+
+
+def _mean_patch(totals: pa.Table, n_pixels: int) -> pa.Table:
+    def summed(column: str) -> np.ndarray:
+        return totals[column].combine_chunks().flatten().to_numpy().reshape(-1, n_pixels).sum(axis=0)
+
+    counts = summed("n")
+    divisors = np.where(counts > 0, counts, np.nan)
+    means = {column: np.float32(np.clip(summed(column) / divisors, 0, 1)) for column in band_columns()}
+    return pa.table(
+        {
+            **{name: totals[name][:1] for name in _PATCH_CORNER},
+            "n_missing": [np.count_nonzero(counts == 0)],
+            **{column: lists_of(values, [n_pixels]) for column, values in means.items()},
+        }
     )

@@ -23,9 +23,9 @@ from scenelake.scaling import broadcast_if_small, checkpointed, shuffled
 
 BLOCK_KEY = ["product_name", "block_row", "block_col"]
 
-# Sides of a region in 10 m pixels: large enough to be worth a row, small enough for one.
+# The least side of a region in 10 m pixels. It is a multiple of the block and of common window
+# sizes, and otherwise grows only as far as one window needs.
 MIN_REGION = 96
-MAX_REGION = 768
 # Sets of windows on the same region are dealt over this many join keys, each with its own blocks.
 SALTS = 16
 
@@ -50,13 +50,10 @@ def cut_scenes(scenes: DataFrame, blocks: DataFrame, cut: Cut, carry: Sequence[s
 def cut_grid(windows: DataFrame, blocks: DataFrame, cut: Cut, carry: Sequence[str] = ()) -> DataFrame:
     """Read windows that start at multiples of ``cut.size`` and need most of ``blocks``.
 
-    Returns the product, the window, the ``carry`` columns and what ``cut`` asks for. Regions are
-    chosen so that neither a block nor a window straddles two; each block then finds its region
-    by arithmetic alone.
+    Returns the product, the window, the ``carry`` columns and what ``cut`` asks for. No window
+    straddles two regions, and blocks find their regions by arithmetic alone.
     """
-    if _aligned_side(cut) > MAX_REGION:
-        return cut_windows(windows, blocks, cut, carry=carry)
-    return _cut(_aligned_regions(windows, blocks, cut, carry, "left"), cut, _aligned_side(cut))
+    return _cut(_grid_regions(windows, blocks, cut, carry, "left"), cut, _grid_reach(cut))
 
 
 def cut_by_ground(windows: DataFrame, blocks: DataFrame, cut: Cut, group: Sequence[str]) -> DataFrame:
@@ -67,12 +64,12 @@ def cut_by_ground(windows: DataFrame, blocks: DataFrame, cut: Cut, group: Sequen
     """
     ground = [*group, "top", "left"]
     regions = (
-        _aligned_regions(windows, blocks, cut, group, "inner")
+        _grid_regions(windows, blocks, cut, group, "inner")
         .selectExpr("*", *(f"windows[0].{name} AS {name}" for name in group))
         .hint("rebalance", *ground)
         .sortWithinPartitions(ground)
     )
-    return _cut(regions, cut, _aligned_side(cut))
+    return _cut(regions, cut, _grid_reach(cut))
 
 
 def cut_windows(
@@ -87,7 +84,7 @@ def cut_windows(
     Only blocks that some window needs are shuffled. ``owner`` names the columns, returned too,
     that tell apart sets of windows on the same ground, such as the area.
     """
-    side = BLOCK * math.ceil(min(max(MIN_REGION, 2 * cut.size), MAX_REGION) / BLOCK)
+    side = BLOCK * math.ceil(max(MIN_REGION, cut.size) / BLOCK)
     key, carry = [*_REGION_KEY, "salt"], [*owner, *carry]
     needed = dict.fromkeys([*_window_fields(cut, carry), "raster_height", "raster_width"])
     salted = windows.select(*needed, hash_bucket(SALTS, "product_name", *owner).alias("salt"))
@@ -101,24 +98,29 @@ def cut_windows(
     return _cut(wanted.join(shuffled(parts), key, "left"), cut, side + cut.size - 1)
 
 
-def _aligned_side(cut: Cut) -> int:
-    period = math.lcm(BLOCK, cut.size)
-    return period * math.ceil(MIN_REGION / period)
+def _grid_side(cut: Cut) -> int:
+    return cut.size * math.ceil(MIN_REGION / cut.size)
 
 
-def _aligned_regions(
+def _grid_reach(cut: Cut) -> int:
+    """How far a region can extend from the corner of the block that it starts in."""
+    return _grid_side(cut) + BLOCK - math.gcd(_grid_side(cut), BLOCK)
+
+
+def _grid_regions(
     windows: DataFrame, blocks: DataFrame, cut: Cut, carry: Sequence[str], how: str
 ) -> DataFrame:
-    side, corner = _aligned_side(cut), (f"block_row * {BLOCK}", f"block_col * {BLOCK}")
-    located = _in_regions(located_blocks(blocks, cut.layers), side, *corner)
+    side, located = _grid_side(cut), located_blocks(blocks, cut.layers)
+    for corner, index in (("top", "block_row"), ("left", "block_col")):
+        first, last = (f"int(({index} * {BLOCK} + {pixel}) DIV {side} * {side})" for pixel in (0, BLOCK - 1))
+        touched = f"explode(sequence({first}, {last}, {side}))" if side % BLOCK else first
+        located = located.selectExpr("*", f"{touched} AS {corner}")
     wanted = _gather_windows(_in_regions(windows, side), cut, carry, _REGION_KEY)
     return wanted.join(shuffled(_gather_parts(located, cut, _REGION_KEY)), _REGION_KEY, how)
 
 
-def _in_regions(rows: DataFrame, side: int, row: str = "row0", col: str = "col0") -> DataFrame:
-    return rows.selectExpr(
-        "*", f"{row} - pmod({row}, {side}) AS top", f"{col} - pmod({col}, {side}) AS left"
-    )
+def _in_regions(windows: DataFrame, side: int) -> DataFrame:
+    return windows.selectExpr("*", f"row0 - pmod(row0, {side}) AS top", f"col0 - pmod(col0, {side}) AS left")
 
 
 def _window_fields(cut: Cut, carry: Sequence[str]) -> list[str]:

@@ -104,9 +104,15 @@ def find_collections(pages: DataFrame, text: str) -> DataFrame:
 
 
 def _parse_pages(pages: DataFrame) -> DataFrame:
-    """Add the texts of a body's ``features`` and ``collections``; null unless it is valid JSON."""
-    reply = json_text.parse_whole(json_text.protect_numbers("body"), _REPLY)
-    return computed_once(pages, reply=reply).selectExpr(
+    """Add the texts of a body's ``features`` and ``collections``; null unless it is valid JSON.
+
+    Most bodies come through the parser letter for letter. Only the others pay for a second pass
+    that keeps their numbers as written.
+    """
+    parsed = computed_once(pages, quick=json_text.parse_whole("body", _REPLY))
+    careful = json_text.parse_whole(json_text.protect_numbers("body"), _REPLY)
+    reply = f"IF(contains(body, concat_ws(',', quick.value.features)), quick, {careful})"
+    return computed_once(parsed, reply=reply).selectExpr(
         "page_id",
         "body",
         "IF(reply.whole, reply.value.features, NULL) AS features",

@@ -1,20 +1,11 @@
-"""Rasters as one row per pixel.
+"""Rasters as one row per pixel. Until a result needs them so, pixels travel as arrays."""
 
-Pixels cross the network as arrays and become rows only where a result needs them one by one.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Callable, Sequence
-
-import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from scenelake.functions import spectral
-from scenelake.functions.spectral import BANDS, BLOCK, LAYERS, band_columns
-from scenelake.kernels.cutting import Cut
-from scenelake.kernels.imaging import Images
-from scenelake.operators.cutting import cut_by_ground
-from scenelake.operators.windows import padded_squares
+from scenelake.functions.spectral import BANDS, LAYERS, band_columns
 
 POSITION = ["pixel_row", "pixel_col"]
 
@@ -32,28 +23,3 @@ def pixels(rasters: DataFrame, columns: Sequence[str] = tuple(band_columns(LAYER
 def clear(pixel_rows: DataFrame, bands: Sequence[str] = BANDS) -> DataFrame:
     """The pixels that show vegetation, soil or water and have a value in every band."""
     return pixel_rows.where(spectral.is_clear("scl", band_columns(bands)))
-
-
-def partial_pixel_totals(
-    scenes: DataFrame,
-    blocks: DataFrame,
-    group: Sequence[str],
-    measure: Callable[[Images], Images],
-    returns: str,
-    layers: Sequence[str] = LAYERS,
-    **reducers: np.ufunc,
-) -> DataFrame:
-    """Measure every pixel of every scene and add up the passes of each ``group`` of scenes.
-
-    ``measure`` gives the array columns of ``returns``, the first of which counts observations;
-    pixels that have none are left out. Passes are folded while they are still arrays, but a pixel
-    may come back in several rows, so the caller finishes with an aggregation.
-    """
-
-    def fold(images: Images) -> Images:
-        return measure(images).folded([*group, "row0", "col0"], **reducers)
-
-    cut = Cut(BLOCK, layers, double_precision=True, then=fold, returns=returns)
-    columns = StructType.fromDDL(returns).names
-    totals = pixels(cut_by_ground(padded_squares(scenes, BLOCK), blocks, cut, group), columns)
-    return totals.where(f"{columns[0]} > 0").select(*group, *POSITION, *columns)

@@ -12,7 +12,8 @@ from scenelake.kernels.arrays import lists_of
 from scenelake.kernels.cutting import Cut
 from scenelake.kernels.imaging import Images
 from scenelake.operators.cutting import cut_scenes
-from scenelake.operators.pixels import POSITION, clear, partial_pixel_totals
+from scenelake.operators.folding import Measure, partial_pixel_totals
+from scenelake.operators.pixels import POSITION
 from scenelake.scaling import checkpointed, spread
 
 # A scene reported with at most this cloud percentage passes for clear.
@@ -78,7 +79,7 @@ def persistently_masked(
     need no such settling and are summed straight away.
     """
 
-    def measure(images: Images) -> Images:
+    def sightings(images: Images) -> Images:
         seen = images["scl"] != NO_DATA
         flagged = imaging.in_classes(images, CLOUD_OR_SNOW_CLASSES)
         return images.select(seen=seen, flagged=flagged, b04=np.where(seen, images["b04"], np.nan))
@@ -86,15 +87,9 @@ def persistently_masked(
     dated = checkpointed(scenes.withColumn("day", F.to_date("acquisition_time")))
     days = dated.groupBy("tile_id", "day").agg(F.expr("IF(count(*) > 1, day, NULL) AS shared_day"))
     group = ["tile_id", "shared_day"]
-    partial = partial_pixel_totals(
-        spread(dated.join(days, ["tile_id", "day"])),
-        blocks,
-        group,
-        measure,
-        returns="seen array<bigint>, flagged array<bigint>, b04 array<double>",
-        layers=("B04", SCL),
-        b04=np.fmin,
-    )
+    returns = "seen array<bigint>, flagged array<bigint>, b04 array<double>"
+    measure = Measure(sightings, returns, layers=("B04", SCL), reducers={"b04": np.fmin})
+    partial = partial_pixel_totals(spread(dated.join(days, ["tile_id", "day"])), blocks, group, measure)
     return (
         partial.groupBy(*group, *POSITION)
         .agg(F.sum("seen").alias("seen"), F.sum("flagged").alias("flagged"), F.min("b04").alias("b04"))

@@ -28,8 +28,10 @@ PLACE = [*GEOREFERENCE, *WINDOW]
 N_LOTS = 2**16
 # Connected ground with more than this share of the patches is divided into cells.
 MAX_UNDIVIDED_SHARE = 0.25
-# The side of such a cell in patches. About 2 in 64 patches lie on a border between cells.
-CELL_PATCHES = 64
+# It gets about this many cells, of at least 8 and at most 64 patches a side. Smaller cells
+# would lose too many patches to the buffer on their borders.
+TARGET_CELLS = 40
+MIN_CELL_PATCHES, MAX_CELL_PATCHES = 8, 64
 
 _LOT_SCHEMA = pa.schema({"lot": pa.int32(), "split": pa.string()})
 _METRES_PER_DEGREE = 111_320
@@ -41,7 +43,6 @@ def split_places(
     patch_size: int,
     shares: Mapping[str, float] = HELD_OUT_SHARES,
     seed: int = 0,
-    cell_patches: int = CELL_PATCHES,
 ) -> DataFrame:
     """Give every ``PLACE`` that has patches its box and a ``split``.
 
@@ -52,16 +53,19 @@ def split_places(
     places = with_window_box(patches.groupBy(PLACE).agg(F.count("*").alias("n_patches")))
     grouped = with_overlap_group(_grown(places, _FLOAT_SLACK_DEGREES))
     limit = grouped.agg(F.sum("n_patches") * MAX_UNDIVIDED_SHARE).scalar()
+    side = f"least(greatest(sqrt(count(*) / {TARGET_CELLS}), {MIN_CELL_PATCHES}), {MAX_CELL_PATCHES})"
     # A group is known by its own south-west corner, which no row order can change.
     groups = grouped.groupBy("overlap_group").agg(
-        F.sum("n_patches").alias("group_size"), F.expr("array(min(west), min(south)) AS corner")
+        F.sum("n_patches").alias("group_size"),
+        F.expr("array(min(west), min(south)) AS corner"),
+        F.expr(f"{side} * {_degrees(patch_size)!r}D AS cell_degrees"),
     )
     sized = grouped.join(groups, "overlap_group").withColumn("divided", F.col("group_size") > limit)
-    ground = "IF(divided, array(double(cell_x), double(cell_y)), corner)"
+    lot = hash_bucket(N_LOTS, "corner", "IF(divided, struct(cell_x, cell_y), NULL)", str(seed))
     in_lots = checkpointed(
-        with_cells(sized, cell_patches * _degrees(patch_size))
+        with_cells(sized, "cell_degrees")
         .groupBy(*PLACE, "box", "n_patches")
-        .agg(F.collect_set(hash_bucket(N_LOTS, ground, str(seed))).alias("lots"))
+        .agg(F.collect_set(lot).alias("lots"))
     )
 
     shares_of_lots = in_lots.selectExpr("*", "explode(lots) AS lot")

@@ -84,7 +84,7 @@ class PatchSettings:
     max_nodata: float = 1.0
 
     def __post_init__(self) -> None:
-        _require(1 <= self.size <= 1024, "size must be between 1 and 1024 pixels")
+        _require(1 <= self.size <= 512, "size must be between 1 and 512 pixels")
         _require(0 <= self.max_invalid <= 1, "max_invalid must be a share between 0 and 1")
         _require(0 <= self.max_nodata <= 1, "max_nodata must be a share between 0 and 1")
 

@@ -1,4 +1,7 @@
-"""Jobs that follow decoded blocks: scene completeness and quarterly vegetation composites."""
+"""Jobs that follow decoded blocks: scene completeness and quarterly vegetation composites.
+
+Both take the sound scenes as a static table, so a header must be there before its blocks.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +15,7 @@ from scenelake.operators.windows import WINDOW
 from scenelake.scaling import checkpointed, shuffled
 from scenelake.sources.lake import Lake
 from scenelake.sources.versioned import VersionedTable
-from scenelake.streaming.runner import start
+from scenelake.streaming.runner import start, thinned
 
 _NDVI_LAYERS = (*NDVI_BANDS, SCL)
 _COMPOSITE_BLOCK = ["tile_id", "quarter_start", "block_row", "block_col"]
@@ -43,10 +46,10 @@ def follow_completeness(
     """Count each scene's blocks in :func:`completeness_table` and list it once when all are there."""
     n_blocks = f"{len(LAYERS)} * ceil(raster_height / {BLOCK}) * ceil(raster_width / {BLOCK})"
     expected = scenes.selectExpr("product_name", f"{n_blocks} AS blocks_expected")
+    block = ["product_name", "band", "row0", "col0"]
     seen = (
-        blocks.where(F.col("band").isin(*LAYERS))
-        .select("product_name", "band", "row0", "col0", "decoded_at")
-        .dropDuplicates(["product_name", "band", "row0", "col0"])
+        thinned(blocks.where(F.col("band").isin(*LAYERS)).select(*block, "decoded_at"))
+        .dropDuplicates(block)
         .groupBy("product_name")
         .agg(F.count("*").alias("blocks_seen"), F.max("decoded_at").alias("last_decoded_at"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scenelake.operators.log_reports import daily_health, product_states
 from scenelake.sources.lake import Lake
 from scenelake.sources.versioned import VersionedTable
-from scenelake.streaming.runner import keep_current
+from scenelake.streaming.runner import keep_current, thinned
 
 
 def product_state_table(lake: Lake) -> VersionedTable:
@@ -19,9 +19,9 @@ def health_table(lake: Lake) -> VersionedTable:
 
 def follow_product_states(lake: Lake, log: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep every product's current ingestion state in :func:`product_state_table`."""
-    return keep_current(product_state_table(lake), product_states(log), every)
+    return keep_current(product_state_table(lake), product_states(thinned(log)), every)
 
 
 def follow_health(lake: Lake, log: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each area's daily throughput and failures in :func:`health_table`."""
-    return keep_current(health_table(lake), daily_health(log), every)
+    return keep_current(health_table(lake), daily_health(thinned(log)), every)

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from itertools import pairwise
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,6 +35,20 @@ def keep_current(table: VersionedTable, updates: DataFrame, every: str | None =
     return start(updates, lambda rows, _: table.upsert(rows), table.store.uri("checkpoint"), every)
 
 
+def thinned(rows: DataFrame) -> DataFrame:
+    """Drop most repeated rows where they are read.
+
+    Streaming deduplication has no partial step, so a flood of copies would all reach one task.
+    """
+
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).cast(batch.schema).to_batches()
+
+    return rows.mapInArrow(distinct_per_batch, rows.schema)
+
+
 def backfill(
     history: DataFrame,
     arrival_time: str,

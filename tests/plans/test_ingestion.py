@@ -95,7 +95,7 @@ def test_write_scene_sidecars(spark, data_dir, tables, model):
                 + [hashlib.md5(content).hexdigest(), row["source_catalog"]]
                 for row in newest
             ]
-            assert list(sidecar.values())[:11] in allowed
+            assert repr(list(sidecar.values())[:11]) in map(repr, allowed)
             assert len(sidecar) == 14 and None not in list(sidecar.values())[11:]
 
 

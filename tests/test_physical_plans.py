@@ -52,9 +52,10 @@ def test_pixels_are_shuffled_once_and_never_broadcast(explained):
     assert "Broadcast" not in plan
 
 
-def test_documents_are_parsed_once(explained):
+def test_filters_do_not_repeat_parsing(explained):
     assert explained("scene_quality").count("from_xml(") == 1
-    assert explained("normalize_stac_items").count("from_json(") == 2
+    # The page, the page again if its numbers need protecting, and the item.
+    assert explained("normalize_stac_items").count("from_json(") == 3
 
 
 def test_only_a_counted_side_is_broadcast(spark, explained):
