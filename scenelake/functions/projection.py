@@ -1,93 +1,55 @@
-"""WGS84 to UTM and back, as column arithmetic with the series of :mod:`scenelake.kernels.utm`."""
+"""WGS84 to UTM and back as SQL formulas, with the series of :mod:`scenelake.kernels.utm`.
 
-from collections.abc import Sequence
+A projection is a list of steps. Each step defines columns that the next one uses several times,
+and the last defines the result. Written as one formula, it would repeat each term dozens of times.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
 from scenelake.kernels import utm
-from scenelake.scaling import computed_once
 
-Point = tuple[str, str]
+Steps = list[dict[str, str]]
 
+_RADIUS = f"{utm.GRID_RADIUS_M!r}D"
 
-def to_utm(rows: DataFrame, epsg: str, **points: Point) -> DataFrame:
-    """Project points, given as ``name=(lon, lat)`` SQL terms, adding ``name_x`` and ``name_y``."""
-    steps = [
-        {
-            "_{p}_lon": f"radians({{first}} - {_central_meridian(epsg)})",
-            "_{p}_lat": _latitude_series("radians({second})", utm.TO_CONFORMAL),
-        },
+
+def forward_steps(point: str, lon: str, lat: str, epsg: str) -> Steps:
+    """From degrees to the metres ``{point}_x`` and ``{point}_y``."""
+    east, north, xi, eta = (f"_{point}_{term}" for term in ("east", "north", "xi", "eta"))
+    along, across = _plane_series(xi, eta, utm.SPHERE_TO_GRID)
+    return [
         {
-            "_{p}_xi": "atan2(tan(_{p}_lat), cos(_{p}_lon))",
-            "_{p}_eta": "atanh(cos(_{p}_lat) * sin(_{p}_lon))",
+            east: f"radians(({lon}) - {_central_meridian(epsg)})",
+            north: _latitude_series(f"radians({lat})", utm.TO_CONFORMAL),
         },
+        {xi: f"atan2(tan({north}), cos({east}))", eta: f"atanh(cos({north}) * sin({east}))"},
         {
-            "{p}_x": f"{utm.FALSE_EASTING_M} + {utm.GRID_RADIUS_M!r}D * {_eta_series(utm.SPHERE_TO_GRID)}",
-            "{p}_y": f"{_false_northing(epsg)} + {utm.GRID_RADIUS_M!r}D * {_xi_series(utm.SPHERE_TO_GRID)}",
+            f"{point}_x": f"{utm.FALSE_EASTING_M} + {_RADIUS} * {across}",
+            f"{point}_y": f"{_false_northing(epsg)} + {_RADIUS} * {along}",
         },
     ]
-    return _apply_steps(rows, steps, points)
 
 
-def to_wgs84(rows: DataFrame, epsg: str, **points: Point) -> DataFrame:
-    """Unproject points, given as ``name=(x, y)`` SQL terms, adding ``name_lon`` and ``name_lat``."""
-    east_of_meridian = "degrees(atan2(sinh(_{p}_across), cos(_{p}_along)))"
-    steps = [
+def inverse_steps(point: str, x: str, y: str, epsg: str) -> Steps:
+    """From metres to the degrees ``{point}_lon`` and ``{point}_lat``."""
+    xi, eta, along, across, lon, north = (
+        f"_{point}_{term}" for term in ("xi", "eta", "along", "across", "lon", "north")
+    )
+    return [
         {
-            "_{p}_xi": f"({{second}} - {_false_northing(epsg)}) / {utm.GRID_RADIUS_M!r}D",
-            "_{p}_eta": f"({{first}} - {utm.FALSE_EASTING_M}) / {utm.GRID_RADIUS_M!r}D",
+            xi: f"(({y}) - {_false_northing(epsg)}) / {_RADIUS}",
+            eta: f"(({x}) - {utm.FALSE_EASTING_M}) / {_RADIUS}",
         },
-        {"_{p}_along": _xi_series(utm.GRID_TO_SPHERE), "_{p}_across": _eta_series(utm.GRID_TO_SPHERE)},
+        dict(zip((along, across), _plane_series(xi, eta, utm.GRID_TO_SPHERE))),
         {
-            "_{p}_lon": f"{_central_meridian(epsg)} + {east_of_meridian}",
-            "_{p}_lat": "asin(sin(_{p}_along) / cosh(_{p}_across))",
+            lon: f"{_central_meridian(epsg)} + degrees(atan2(sinh({across}), cos({along})))",
+            north: f"asin(sin({along}) / cosh({across}))",
         },
         {
-            "{p}_lon": "_{p}_lon - IF(abs(_{p}_lon) > 180, 360 * signum(_{p}_lon), 0)",
-            "{p}_lat": f"degrees({_latitude_series('_{p}_lat', utm.TO_GEOGRAPHIC)})",
+            f"{point}_lon": f"{lon} - IF(abs({lon}) > 180, 360 * signum({lon}), 0)",
+            f"{point}_lat": f"degrees({_latitude_series(north, utm.TO_GEOGRAPHIC)})",
         },
     ]
-    return _apply_steps(rows, steps, points)
-
-
-def with_wgs84_box(rows: DataFrame, left: str, bottom: str, right: str, top: str) -> DataFrame:
-    """Add ``west``, ``south``, ``east``, ``north``: the bounds of a UTM rectangle's four corners."""
-    corners = _corners(left, bottom, right, top)
-    lons, lats = ([f"{corner}_{axis}" for corner in corners] for axis in ("lon", "lat"))
-    bounds = _bounds(lons, "west", "east") + _bounds(lats, "south", "north")
-    return to_wgs84(rows, "epsg", **corners).selectExpr("*", *bounds).drop(*lons, *lats)
-
-
-def with_utm_box(rows: DataFrame, epsg: str = "epsg") -> DataFrame:
-    """Add ``min_x``, ``min_y``, ``max_x``, ``max_y``: the bounds of the row's four WGS84 corners."""
-    corners = _corners("west", "south", "east", "north")
-    xs, ys = ([f"{corner}_{axis}" for corner in corners] for axis in ("x", "y"))
-    bounds = _bounds(xs, "min_x", "max_x") + _bounds(ys, "min_y", "max_y")
-    return to_utm(rows, epsg, **corners).selectExpr("*", *bounds).drop(*xs, *ys)
-
-
-def _corners(left: str, bottom: str, right: str, top: str) -> dict[str, Point]:
-    return {"sw": (left, bottom), "se": (right, bottom), "nw": (left, top), "ne": (right, top)}
-
-
-def _bounds(values: Sequence[str], low: str, high: str) -> list[str]:
-    return [f"least({', '.join(values)}) AS {low}", f"greatest({', '.join(values)}) AS {high}"]
-
-
-def _apply_steps(rows: DataFrame, steps: list[dict[str, str]], points: dict[str, Point]) -> DataFrame:
-    """Run formula templates for every point, one projection per step so that terms are shared."""
-    filled = [
-        {
-            name.format(p=point): formula.format(p=point, first=f"({first})", second=f"({second})")
-            for point, (first, second) in points.items()
-            for name, formula in step.items()
-        }
-        for step in steps
-    ]
-    *working, results = filled
-    for step in working:
-        rows = rows.selectExpr("*", *(f"{formula} AS {name}" for name, formula in step.items()))
-    return computed_once(rows, **results).drop(*(name for step in working for name in step))
 
 
 def _central_meridian(epsg: str) -> str:
@@ -98,18 +60,17 @@ def _false_northing(epsg: str) -> str:
     return f"IF({epsg} > 32700, {utm.SOUTHERN_FALSE_NORTHING_M}, 0)"
 
 
-def _series(start: str, coefficients: Sequence[float], harmonic: str) -> str:
-    terms = (f"{c!r}D * {harmonic.replace('#', str(2 * j))}" for j, c in enumerate(coefficients, 1))
-    return f"({start} + {' + '.join(terms)})"
+def _harmonics(coefficients: Sequence[float]) -> list[tuple[str, int]]:
+    return [(f"{coefficient!r}D", 2 * order) for order, coefficient in enumerate(coefficients, 1)]
 
 
 def _latitude_series(latitude: str, coefficients: Sequence[float]) -> str:
-    return _series(latitude, coefficients, f"sin(# * {latitude})")
-
-
-def _xi_series(coefficients: Sequence[float]) -> str:
-    return _series("_{p}_xi", coefficients, "sin(# * _{p}_xi) * cosh(# * _{p}_eta)")
+    terms = (f"{c} * sin({k} * {latitude})" for c, k in _harmonics(coefficients))
+    return f"({latitude} + {' + '.join(terms)})"
 
 
-def _eta_series(coefficients: Sequence[float]) -> str:
-    return _series("_{p}_eta", coefficients, "cos(# * _{p}_xi) * sinh(# * _{p}_eta)")
+def _plane_series(xi: str, eta: str, coefficients: Sequence[float]) -> tuple[str, str]:
+    """The real and imaginary parts of the same series at the complex angle ``xi + i * eta``."""
+    real = (f"{c} * sin({k} * {xi}) * cosh({k} * {eta})" for c, k in _harmonics(coefficients))
+    imaginary = (f"{c} * cos({k} * {xi}) * sinh({k} * {eta})" for c, k in _harmonics(coefficients))
+    return f"({xi} + {' + '.join(real)})", f"({eta} + {' + '.join(imaginary)})"

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scenelake.functions.projection import to_wgs84
 from scenelake.functions.spectral import BLOCK, LAYERS, PIXEL_M, band_columns
 from scenelake.functions.values import clearest_first
 from scenelake.kernels.cutting import Cut
 from scenelake.kernels.warping import NO_SOURCE, WARP_COLUMNS, warp_blocks
 from scenelake.operators.cells import BOX
+from scenelake.operators.coordinates import to_wgs84
 from scenelake.operators.cutting import cut_windows
 from scenelake.operators.pixels import clear
 from scenelake.operators.windows import split_windows, whole_rasters
@@ -86,7 +86,7 @@ def _near_box(windows: DataFrame) -> DataFrame:
     reach = f"hypot(height, width) * {PIXEL_M} / 2 / {_LEAST_METRES_PER_DEGREE}"
     reach_across = f"{reach} / cos(radians(least(abs(centre_lat) + {reach}, 89.99D)))"
     return (
-        to_wgs84(windows, "epsg", centre=centre)
+        to_wgs84(windows, centre=centre)
         .where(f"centre_lat + {reach} >= south AND centre_lat - {reach} <= north")
         .where(
             f"""abs(pmod(centre_lon - (west + east) / 2 + 180, 360) - 180)

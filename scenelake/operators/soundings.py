@@ -5,11 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scenelake.functions.projection import to_utm
 from scenelake.functions.spectral import PIXEL_M, band_columns
 from scenelake.functions.values import hash_bucket, nan_to_null
 from scenelake.kernels.cutting import Cut
 from scenelake.operators.cells import CELL, cell_of, with_cells
+from scenelake.operators.coordinates import to_utm
 from scenelake.operators.cutting import cut_windows
 from scenelake.operators.pixels import clear, pixels
 from scenelake.operators.windows import whole_rasters
@@ -77,7 +77,7 @@ def _probes(soundings: DataFrame, scenes: DataFrame, gap: int) -> DataFrame:
         .join(F.broadcast(imaged), "epsg")
     )
     return (
-        to_utm(placed, "epsg", site=("lon", "lat"))
+        to_utm(placed, site=("lon", "lat"))
         .where("site_x BETWEEN min_x AND max_x AND site_y BETWEEN min_y AND max_y")
         .withColumn("timeline", hash_bucket(TIMELINES, "sounding_id"))
         .selectExpr(

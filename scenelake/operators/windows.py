@@ -7,10 +7,10 @@ reach beyond the raster.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.functions.projection import with_utm_box, with_wgs84_box
 from scenelake.functions.spectral import BLOCK, PIXEL_M
 from scenelake.operators.aois import usable_aois
 from scenelake.operators.cells import BOX
+from scenelake.operators.coordinates import with_utm_box, with_wgs84_box
 from scenelake.operators.progress import listed_pairs
 from scenelake.scaling import spread
 

@@ -16,7 +16,7 @@ def scene_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scl_class_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ground that each scene class takes per tile, to judge what masking it costs."""
+    """The ground that each scene class takes per tile, to show what masking it costs."""
     return quality.class_shares(load(spark, data_dir, "band_blocks"))
 
 

@@ -202,8 +202,6 @@ def assemble_scenes(headers, blocks):
 def _grids_agree(grids):
     if len(grids) != 5 or any(value is None or value != value for g in grids for value in g.values()):
         return False
-    extents = {
-        (g["epsg"], g["origin_x"], g["origin_y"], g["width"] * g["resolution_m"], g["height"] * g["resolution_m"])
-        for g in grids
-    }
-    return len(extents) == 1 and all(grid["pixel_size"] == grid["resolution_m"] for grid in grids)
+    origins = {(g["epsg"], g["origin_x"], g["origin_y"]) for g in grids}
+    extents = {(g["width"] * g["resolution_m"], g["height"] * g["resolution_m"]) for g in grids}
+    return len(origins) == len(extents) == 1 and all(g["pixel_size"] == g["resolution_m"] for g in grids)

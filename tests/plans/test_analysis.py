@@ -12,10 +12,10 @@ from tests.bruteforce.tables import grouped
 from tests.compare import assert_rows
 
 
-def per_pixel(scenes, group, selected, value):
+def per_pixel(tables, group, selected, value):
     """The values that the scenes of each group have at each pixel where they are selected."""
     seen = defaultdict(list)
-    for scene in scenes:
+    for scene in tables.scenes.values():
         values, key = value(scene), group(scene)
         for row, col in np.argwhere(selected(scene)).tolist():
             seen[(*key, row, col)].append(values[..., row, col])
@@ -55,7 +55,7 @@ def test_scene_quality(spark, data_dir, tables):
 
 def test_persistent_mask_pixels(spark, data_dir, tables):
     days = per_pixel(
-        tables.scenes.values(),
+        tables,
         lambda scene: (scene.time.date(), scene.tile),
         lambda scene: scene.classes != 0,
         lambda scene: np.stack([scene.classes, scene.values[0]]),
@@ -79,13 +79,13 @@ def test_band_quantiles(spark, data_dir, tables):
 
 
 def test_temporal_composite(spark, data_dir, tables):
-    seen = per_pixel(tables.scenes.values(), lambda s: (s.tile, s.quarter), lambda s: s.clear, lambda s: s.values)
+    seen = per_pixel(tables, lambda s: (s.tile, s.quarter), lambda s: s.clear, lambda s: s.values)
     expected = [(*key, len(values), *(sum(values) / len(values))) for key, values in seen.items()]
     assert_rows(analysis.temporal_composite(spark, data_dir), expected)
 
 
 def test_stream_ndvi_composite(spark, data_dir, tables):
-    seen = per_pixel(tables.scenes.values(), lambda s: (s.tile, s.quarter), lambda s: s.land, lambda s: s.ndvi)
+    seen = per_pixel(tables, lambda s: (s.tile, s.quarter), lambda s: s.land, lambda s: s.ndvi)
     expected = [(*key, len(values), sum(values) / len(values)) for key, values in seen.items()]
     assert_rows(streams.stream_ndvi_composite(spark, data_dir), expected)
 
@@ -110,13 +110,14 @@ def test_aoi_ndvi_series(spark, data_dir, tables):
     for (aoi_id, day), pixels in sorted(pooled.items()):
         if pixels:
             mean_ndvi, soil_share = np.mean(pixels, axis=0)
-            expected.append((aoi_id, day, len(pixels), mean_ndvi, soil_share, *previous.get(aoi_id, [None] * 2)))
+            before = previous.get(aoi_id, (None, None))
+            expected.append((aoi_id, day, len(pixels), mean_ndvi, soil_share, *before))
             previous[aoi_id] = day, mean_ndvi
     assert_rows(analysis.aoi_ndvi_series(spark, data_dir), expected)
 
 
 def test_arid_zones(spark, data_dir, tables):
-    seen = per_pixel(tables.scenes.values(), lambda s: (s.tile,), lambda s: s.clear & s.land, lambda s: s.ndvi)
+    seen = per_pixel(tables, lambda s: (s.tile,), lambda s: s.clear & s.land, lambda s: s.ndvi)
     means = {key: float(sum(values) / len(values)) for key, values in seen.items()}
     arid = {key for key, mean in means.items() if round(mean, 6) < 0.2}
     expected = []
@@ -125,7 +126,7 @@ def test_arid_zones(spark, data_dir, tables):
             zone = [first]
             arid.remove(first)
             for tile, row, col in zone:
-                beside = {(tile, row + 1, col), (tile, row - 1, col), (tile, row, col + 1), (tile, row, col - 1)}
+                beside = {(tile, row + r, col + c) for r, c in ((1, 0), (-1, 0), (0, 1), (0, -1))}
                 zone += beside & arid
                 arid -= beside
             expected.append((*first, len(zone), np.mean([means[key] for key in zone])))
@@ -168,7 +169,7 @@ def test_soil_vegetation_classifier(spark, data_dir, tables):
 
 def test_spectral_clusters(spark, data_dir, tables):
     result = analysis.spectral_clusters(spark, data_dir)
-    seen = per_pixel(tables.scenes.values(), lambda s: (s.tile,), lambda s: s.clear, lambda s: s.values)
+    seen = per_pixel(tables, lambda s: (s.tile,), lambda s: s.clear, lambda s: s.values)
     assert_rows(result.drop("cluster_id"), [(*key, *(sum(v) / len(v))) for key, v in seen.items()])
 
     clustered = result.toPandas()

@@ -102,7 +102,8 @@ def test_aoi_coverage(spark, data_dir, tables):
 
 
 def test_aoi_union_coverage(spark, data_dir, tables):
-    seen = [r for r in covering_rows(tables) if r["acquisition_time"] and within_cloud_limit(r["cloud_cover"])]
+    dated = [row for row in covering_rows(tables) if row["acquisition_time"]]
+    seen = [row for row in dated if within_cloud_limit(row["cloud_cover"])]
     expected = [
         (*key, len({name_of(row["id"]) for row in rows}), covered_share(tables, rows))
         for key, rows in grouped(seen, lambda r: (r["aoi_id"], r["acquisition_time"].date())).items()

@@ -107,10 +107,9 @@ def test_read_band_blocks(spark, data_dir, tables):
             grids = {grid["band"]: grid for grid in json.loads(members.get("grids.json", "[]"))}
             for band, (metres, image) in images.items():
                 origin = [grids.get(band, {}).get(field) for field in ("epsg", "origin_x", "origin_y")]
-                expected += [
-                    (archive["product_id"], name, band, metres, *origin, r, c, h, w, image[r : r + h, c : c + w])
-                    for r, c, h, w in pieces_of(0, 0, *image.shape, 240 // metres)
-                ]
+                for row, col, height, width in pieces_of(0, 0, *image.shape, 240 // metres):
+                    block = row, col, height, width, image[row : row + height, col : col + width]
+                    expected.append((archive["product_id"], name, band, metres, *origin, *block))
     assert_rows(rasters.read_band_blocks(spark, data_dir), expected)
 
 

@@ -144,7 +144,8 @@ def test_reproject_mosaic(spark, data_dir, tables):
         height, width = scene.classes.shape
         corners = scene.x + np.array([0, 10, 0, 10]) * width, scene.y - np.array([0, 0, 10, 10]) * height
         xs, ys = project(*unproject(*corners, scene.epsg), epsg)
-        x, y = np.meshgrid(*(np.arange(math.floor(v.min() / 10) * 10 - 15, v.max() + 20, 10, int) for v in (xs, ys)))
+        centres = (np.arange(math.floor(v.min() / 10) * 10 - 15, v.max() + 20, 10, int) for v in (xs, ys))
+        x, y = np.meshgrid(*centres)
         lon, lat = unproject(x, y, epsg)
         source_x, source_y = (x, y) if epsg == scene.epsg else project(lon, lat, scene.epsg)
         rows, cols = ((scene.y - source_y) // 10).astype(int), ((source_x - scene.x) // 10).astype(int)

@@ -6,10 +6,10 @@ from datetime import date
 import numpy as np
 import pytest
 
-from scenelake.functions.projection import to_utm, to_wgs84
 from scenelake.kernels import utm
 from scenelake.operators.aois import check_aois, pad_extents
 from scenelake.operators.components import connected_components
+from scenelake.operators.coordinates import to_utm, to_wgs84
 from scenelake.operators.coverage import daily_union_coverage, scene_coverage
 from scenelake.operators.items import page_items
 from scenelake.operators.overlaps import aoi_groups
@@ -166,8 +166,8 @@ def test_projections_agree_with_the_definition(spark, epsg, lon, lat):
     assert utm.to_utm(np.array(lon), np.array(lat), np.array(epsg)) == pytest.approx((x, y), abs=1e-5)
     assert utm.to_wgs84(np.array(x), np.array(y), np.array(epsg)) == pytest.approx((lon, lat), abs=1e-10)
 
-    projected = to_utm(spark.range(1), str(epsg), p=(f"{lon}D", f"{lat}D"))
-    row = to_wgs84(projected, str(epsg), q=(f"{x}D", f"{y}D")).first()
+    projected = to_utm(spark.sql(f"SELECT {epsg} AS epsg"), p=(f"{lon}D", f"{lat}D"))
+    row = to_wgs84(projected, q=(f"{x}D", f"{y}D")).first()
     assert (row.p_x, row.p_y) == pytest.approx((x, y), abs=1e-5)
     assert (row.q_lon, row.q_lat) == pytest.approx((lon, lat), abs=1e-10)
 

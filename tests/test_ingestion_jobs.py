@@ -2,6 +2,7 @@ import hashlib
 import io
 import json
 import sys
+from dataclasses import replace
 from pathlib import Path
 from urllib.parse import unquote_plus
 
@@ -98,7 +99,7 @@ def test_every_pending_product_gets_one_outcome_and_only_verified_files_stay(spa
     met += faults(n["refused"], ("lookup", 500), ("lookup", 404))
     met += faults(n["busy"], ("download", 404), ("download", 500), ("lookup", 502))
 
-    result = ingest_pending(lake, mirror(spark, records, met * 2), IngestSettings(retry=SETTINGS.retry, batches=3))
+    result = ingest_pending(lake, mirror(spark, records, met * 2), replace(SETTINGS, batches=3))
     day, failed = "2022_03_15", "failed_permanent"
     sly_path = f"T32TPT/{day}/{n['sly']}/{n['sly']}.zip"
     assert_rows(
@@ -111,7 +112,7 @@ def test_every_pending_product_gets_one_outcome_and_only_verified_files_stay(spa
             (n["forged"], failed, "T32TPT", day, f"Checksum mismatch: expected MD5 abc, got {MD5}"),
             (n["blank"], failed, "T32TPT", day, f"Checksum mismatch: expected MD5 , got {MD5}"),
             (n["unknown"], failed, None, None, "Product not found in OData: unknown_T32TPT.SAFE"),
-            (n["timeless"], failed, "T32TPT", None, f"Unable to extract acquisition date of: {n['timeless']}"),
+            (n["timeless"], failed, "T32TPT", None, "Unable to extract acquisition date of: timeless_T32TPT"),
             ("x", failed, None, None, "Unable to extract tile_id from: x"),
             (n["sly"], failed, "T32TPT", day, f"unexpected: Path leaves the store: {sly_path}"),
         ],

@@ -73,14 +73,15 @@ def test_properties_keep_their_text(spark):
         "object": '{"a":1E3,"b":"x:1.10,"}',
     }
     members = ",".join(f'"{key}":{text}' for key, text in written.items())
-    body = '{"features":[{"id":"a","bbox":[1.50,2e1],"properties":{%s,"note":"\\"ñ\\":1.10,雲","gone":null}}]}'
-    (parsed,) = rows_of(page_items(table(spark, "stac_pages", [page(1, body=body % members)])))
+    members += ',"note":"\\"ñ\\":1.10,雲","gone":null'
+    body = '{"features":[{"id":"a","bbox":[1.50,2e1],"properties":{' + members + "}}]}"
+    (parsed,) = rows_of(page_items(table(spark, "stac_pages", [page(1, body=body)])))
     assert parsed["properties"] == written | {"note": '"ñ":1.10,雲', "gone": None}
     assert parsed["bbox"] == [1.5, 20.0]
 
 
 def test_landed_pages_read_back_unchanged(spark, tmp_path):
-    rows = [page(1, body='{"a":\n"雲"'), page(2, item("a")), {"page_id": 3, "fetched_at": None, "body": None}]
+    rows = [page(1, body='{"a":\n"雲"'), page(2, item("a")), page(3) | {"body": None}]
     land_pages(table(spark, "stac_pages", rows), str(tmp_path))
     assert_rows(read_pages(spark, str(tmp_path)), rows)
 

@@ -77,9 +77,11 @@ def test_many_areas_on_one_scene_and_areas_far_from_it(spark, imagery):
 def test_only_well_formed_xml_with_a_divisor_is_readable(spark):
     # Deliberately corrupted metadata, made up for the test.
     good = metadata_xml(offset=" -7\n", quantification="\t100 ")
-    texts = [good, good + "<!-- end -->\n", good[:-2], good + "junk", good * 2, good.replace("</baseline>", "")]
+    texts = [good, good + "<!-- end -->\n", good[:-2], good + "junk", good * 2]
+    texts += [good.replace("</baseline>", "")]
     texts += [metadata_xml(quantification=0), metadata_xml(quantification="many"), "<product/>", "", None]
-    headers = table(spark, "scene_headers", [{"product_name": str(n), "metadata_xml": t} for n, t in enumerate(texts)])
+    rows = [{"product_name": str(number), "metadata_xml": text} for number, text in enumerate(texts)]
+    headers = table(spark, "scene_headers", rows)
     readable, unreadable = (True, 100, -7, 0, 65535, "04.00"), (False, *[None] * 5)
     expected = [(str(n), "B04", *(readable if n < 2 else unreadable)) for n in range(len(texts))]
     assert_rows(band_radiometry(headers, ["B04"]), expected)
@@ -99,7 +101,9 @@ def test_archives_give_only_their_finest_images_and_damage_is_reported(spark, tm
         archive.writestr("P.SAFE/IMG_DATA/B02_10m.npy", b"never decoded")
         archive.writestr("P.SAFE/IMG_DATA/SCL_60m.npy", image(4, 2))
     store, whole = FileStore(str(tmp_path)), content.getvalue()
-    files = {"whole": whole, "cut": whole[:-30], "altered": whole.replace(b"\1\1\1\1", b"\2\1\1\1", 1), "text": b"?"}
+    # Deliberately damaged archives, made up for the test.
+    altered = whole.replace(b"\1\1\1\1", b"\2\1\1\1", 1)
+    files = {"whole": whole, "cut": whole[:-30], "altered": altered, "text": b"?"}
     for name, data in files.items():
         store.write_bytes(name, data)
 
@@ -122,7 +126,8 @@ def test_geotiff_files_follow_the_format_and_read_back_exactly(spark, tmp_path):
         for band, image in zip(LAYERS, [*scene.values, scene.classes])
         for row, col, *size in scene.pieces(48)
     ]
-    tiles = read_geotiffs(files, store).selectExpr("band", "row0", "col0", "transform(values, v -> nanvl(v, NULL))")
+    with_nulls = "transform(values, value -> nanvl(value, NULL))"
+    tiles = read_geotiffs(files, store).selectExpr("band", "row0", "col0", with_nulls)
     assert_rows(tiles, expected, tolerance=0)
 
     data = store.read_bytes("scene_refl.tif")
@@ -135,7 +140,8 @@ def test_geotiff_files_follow_the_format_and_read_back_exactly(spark, tmp_path):
     assert struct.unpack_from("<16H", data, value[34735])[-4:] == (3072, 0, 1, 32632)
     last_tile = struct.unpack_from("<6I", data, value[324])[-1]
     assert len(data) == last_tile + 48 * 48 * 16
-    np.testing.assert_array_equal(struct.unpack_from("<4f", data, last_tile), np.float32(scene.values[:, 48, 96]))
+    first_pixel = struct.unpack_from("<4f", data, last_tile)
+    np.testing.assert_array_equal(first_pixel, np.float32(scene.values[:, 48, 96]))
 
 
 def test_the_nearest_pass_within_exactly_thirty_days(spark):

@@ -32,15 +32,20 @@ def test_pending_rules(spark):
 
 
 def test_the_finest_image_is_chosen_by_number_and_needs_a_link(spark):
-    links = {"B04_100m": "a", "B04_20m": "c", "B04_020m": "b", "B04_10m": None, "b08_10m": "d", "B11_20m\n": "e"}
+    links = {"B04_100m": "a", "B04_20m": "c", "B04_020m": "b", "B04_10m": None}
+    links |= {"b08_10m": "d", "B11_20m\n": "e"}
     rows = [indexed("a", assets={key: {"href": href} for key, href in links.items()})]
     chosen = catalog.native_bands(table(spark, "scene_catalog", rows), ["B04", "B08", "B11"])
-    assert_rows(chosen.drop("id"), [("B04", 20, "b", False), ("B08", None, None, True), ("B11", None, None, True)])
+    missing = None, None, True
+    assert_rows(chosen.drop("id"), [("B04", 20, "b", False), ("B08", *missing), ("B11", *missing)])
 
 
 def test_nan_cloud_cover_ties_with_null(spark):
     later = NOON + timedelta(hours=1)
-    rows = [indexed("a_T32TPT", cloud_cover=math.nan), indexed("b_T32TPT", cloud_cover=None, acquisition_time=later)]
+    rows = [
+        indexed("a_T32TPT", cloud_cover=math.nan),
+        indexed("b_T32TPT", cloud_cover=None, acquisition_time=later),
+    ]
     best = catalog.best_daily_scenes(table(spark, "scene_catalog", rows))
     assert_rows(best.select("id", "cloud_cover", "n_candidates"), [("b_T32TPT", None, 2)])
 
@@ -53,7 +58,11 @@ def test_gaps_at_the_ends_count_and_the_earliest_wins(spark):
     index = table(spark, "scene_catalog", [indexed("a", area["aoi_id"]) for area in aois])
     assert_rows(
         catalog.revisit_gaps(index, table(spark, "aois", aois)),
-        [("tie", 1, None, 2, date(2022, 3, 13)), ("full", 1, None, 0, None), ("never", 0, None, 10, date(2022, 3, 1))],
+        [
+            ("tie", 1, None, 2, date(2022, 3, 13)),
+            ("full", 1, None, 0, None),
+            ("never", 0, None, 10, date(2022, 3, 1)),
+        ],
     )
 
 
@@ -70,7 +79,8 @@ def test_estimates_are_close_and_ignore_repeats_and_order(spark):
 
 def test_a_sitting_ends_only_after_more_than_six_hours(spark):
     hours = {"a": 0, "b": 6, "c": 11.9, "d": 17.9001}
-    log = table(spark, "ingestion_log", [logged(name, "failed_retryable", h) for name, h in hours.items()] * 2)
+    rows = [logged(name, "failed_retryable", start) for name, start in hours.items()]
+    log = table(spark, "ingestion_log", rows * 2)
     assert_rows(log_reports.run_sittings(log).select("n_scenes", "first_failure"), [(3, "a"), (1, "d")])
 
 
