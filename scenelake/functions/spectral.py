@@ -51,11 +51,6 @@ def ndvi(red: str, nir: str) -> str:
     return f"try_divide({nir} - {red}, {nir} + {red})"
 
 
-def clamp_unit(value: str) -> str:
-    """Clamp to [0, 1]. ``least`` and ``greatest`` would turn a missing value into a bound."""
-    return f"CASE WHEN {value} < 0F THEN 0F WHEN {value} > 1F THEN 1F ELSE {value} END"
-
-
 def array_mean(values: str) -> str:
     """Mean of an array's non-null elements; null if there are none."""
     total = f"aggregate({values}, 0D, (total, value) -> total + coalesce(value, 0F))"

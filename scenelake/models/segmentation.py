@@ -19,8 +19,9 @@ from scenelake.kernels.imaging import Images
 from scenelake.operators.cutting import cut_windows
 from scenelake.operators.windows import WINDOW, clip_to_raster, padded_squares
 
+# Patches are loaded this many pixels at a time. Every load, however small, gets all its steps.
 PIXELS_AT_ONCE = 2**16
-PIXELS_PER_STEP = 1024
+STEPS_PER_LOAD = 40
 LEARNING_RATE = 0.2
 
 
@@ -133,8 +134,7 @@ def _descend(
     weights, n_pixels, random = start.copy(), 0, np.random.default_rng(seed)
     for _, land, soil, inputs in _examples(batches, size):
         labels, order = soil[land], random.permutation(len(inputs))
-        for first in range(0, len(order), PIXELS_PER_STEP):
-            chosen = order[first : first + PIXELS_PER_STEP]
+        for chosen in filter(len, np.array_split(order, STEPS_PER_LOAD)):
             weights -= LEARNING_RATE * network.gradient(weights, inputs[chosen], labels[chosen])
         n_pixels += len(order)
     if n_pixels:
