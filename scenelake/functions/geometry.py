@@ -42,6 +42,16 @@ def figure_edges(polygon_array: str) -> str:
     return f"flatten(transform({polygon_array}, polygon -> {polygon_edges('polygon')}))"
 
 
+def bounds(edges: str) -> list[str]:
+    """The columns ``west``, ``south``, ``east`` and ``north`` of the box around a figure."""
+    return [
+        f"array_min({edges}.x0) AS west",
+        f"array_min(concat({edges}.y0, {edges}.y1)) AS south",
+        f"array_max({edges}.x1) AS east",
+        f"array_max(concat({edges}.y0, {edges}.y1)) AS north",
+    ]
+
+
 def area(edges: str) -> str:
     """The area of a figure, holes left out."""
     return f"""aggregate({edges}, 0D,

@@ -38,11 +38,16 @@ def only_aoi(rows: DataFrame, aoi_id: str | None) -> DataFrame:
 
 
 def with_outline(usable: DataFrame, use_geometry: bool = True) -> DataFrame:
-    """Add ``outline``: the edges of the area's polygon if it has one, else those of its box."""
+    """Add ``outline``: the edges of the area's polygon if it has one, else those of its box.
+
+    The box becomes that of the outline, as a configured polygon need not lie within it.
+    """
     polygon = geometry.box_polygon("west", "south", "east", "north")
     if use_geometry:
         polygon = f"coalesce(get({geometry.polygons('geometry')}, 0), {polygon})"
-    return computed_once(usable, outline=geometry.polygon_edges(polygon)).drop("geometry")
+    return computed_once(usable, outline=geometry.polygon_edges(polygon)).selectExpr(
+        "* EXCEPT (geometry, west, south, east, north)", *geometry.bounds("outline")
+    )
 
 
 def pad_extents(boxes: DataFrame, factor: float = 2.0, min_padding: float = 0.5) -> DataFrame:

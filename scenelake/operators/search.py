@@ -28,10 +28,7 @@ def search_scenes(items: DataFrame, aois: DataFrame, use_geometry: bool = False)
     footprints = computed_once(parts, footprint=geometry.polygon_edges("polygon")).selectExpr(
         *carried,
         "footprint",
-        "array_min(footprint.x0) AS west",
-        "array_max(footprint.x1) AS east",
-        "array_min(concat(footprint.y0, footprint.y1)) AS south",
-        "array_max(concat(footprint.y0, footprint.y1)) AS north",
+        *geometry.bounds("footprint"),
         f"pmod({_month('acquisition_time')}, {MONTH_SLOTS}) AS slot",
     )
 

@@ -32,6 +32,7 @@ MAX_UNDIVIDED_SHARE = 0.25
 # would lose too many patches to the buffer on their borders.
 TARGET_CELLS = 40
 MIN_CELL_PATCHES, MAX_CELL_PATCHES = 8, 64
+MIN_DIVIDED_PLACES = 4 * MIN_CELL_PATCHES**2
 
 _LOT_SCHEMA = pa.schema({"lot": pa.int32(), "split": pa.string()})
 _METRES_PER_DEGREE = 111_320
@@ -57,10 +58,12 @@ def split_places(
     # A group is known by its own south-west corner, which no row order can change.
     groups = grouped.groupBy("overlap_group").agg(
         F.sum("n_patches").alias("group_size"),
+        F.expr(f"count(*) >= {MIN_DIVIDED_PLACES} AS divisible"),
         F.expr("array(min(west), min(south)) AS corner"),
         F.expr(f"{side} * {_degrees(patch_size)!r}D AS cell_degrees"),
     )
-    sized = grouped.join(groups, "overlap_group").withColumn("divided", F.col("group_size") > limit)
+    divided = F.col("divisible") & (F.col("group_size") > limit)
+    sized = grouped.join(groups, "overlap_group").withColumn("divided", divided)
     lot = hash_bucket(N_LOTS, "corner", "IF(divided, struct(cell_x, cell_y), NULL)", str(seed))
     in_lots = checkpointed(
         with_cells(sized, "cell_degrees")
@@ -86,7 +89,7 @@ def assign_lots(weights: Mapping[int, int], shares: Mapping[str, float]) -> dict
     """Fill each held-out split with lots, taken in their hashed order, and leave the rest to train.
 
     If the lots that fit make up less than a third of a split's share, it gets the smallest of the
-    others instead, so that few large lots still give a usable split.
+    others instead, provided that train keeps half of all patches.
     """
     total = sum(weights.values())
     assigned = dict.fromkeys(sorted(weights), TRAIN)
@@ -97,9 +100,10 @@ def assign_lots(weights: Mapping[int, int], shares: Mapping[str, float]) -> dict
             if weights[lot] <= room:
                 room -= weights[lot]
                 taken.add(lot)
-        too_large = [lot for lot in free if lot not in taken]
-        if room > share * total * 2 / 3 and len(too_large) > 1:
-            taken = {min(too_large, key=weights.get)}
+        smallest = min((lot for lot in free if lot not in taken), key=weights.get, default=None)
+        spare = sum(map(weights.get, free)) - total / 2
+        if room > share * total * 2 / 3 and smallest is not None and weights[smallest] <= spare:
+            taken = {smallest}
         assigned.update(dict.fromkeys(taken, split))
     return assigned
 

@@ -6,10 +6,11 @@ import uuid
 import weakref
 import zipfile
 from pathlib import Path
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
-from scenelake.sources.files import FileStore
+from scenelake.sources.control_files import ControlFiles
 
 PACKAGE_DIR = Path(__file__).resolve().parent
 
@@ -52,7 +53,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = context.getCheckpointDir()
-    if configured and configured.rpartition(":")[2].strip("/") not in (current or ""):
+    if configured and urlsplit(configured).path.strip("/") not in (current or ""):
         context.setCheckpointDir(configured)
     elif current is None:
         if context.master.partition("[")[0] != "local":
@@ -71,7 +72,7 @@ def _ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(PACKAGE_DIR.rglob("*.py")):
             archive.writestr(source.relative_to(PACKAGE_DIR.parent).as_posix(), source.read_bytes())
-    store = FileStore(checkpoint_folder(spark))
+    folder = ControlFiles(spark, checkpoint_folder(spark))
     name = f"scenelake-{uuid.uuid4().hex[:12]}.zip"
-    store.write_bytes(name, content.getvalue())
-    spark.sparkContext.addPyFile(store.uri(name))
+    folder.add(name, content.getvalue())
+    spark.sparkContext.addPyFile(folder.uri(name))

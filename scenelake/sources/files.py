@@ -1,4 +1,4 @@
-"""Single files on shared storage, written so that nobody ever sees half of one."""
+"""Files that tasks read and write on shared storage, so that nobody ever sees half of one."""
 
 import posixpath
 import uuid
@@ -38,12 +38,6 @@ class FileStore:
     def exists(self, path: str) -> bool:
         return self._filesystem.get_file_info(self._resolve(path)).is_file
 
-    def file_names(self, folder: str) -> list[str]:
-        """Sorted names of the finished files directly inside ``folder``."""
-        selector = fs.FileSelector(self._resolve(folder), allow_not_found=True)
-        names = (info.base_name for info in self._filesystem.get_file_info(selector) if info.is_file)
-        return sorted(name for name in names if not name.startswith("."))
-
     def open(self, path: str) -> pa.NativeFile:
         """Open a file for reading and seeking."""
         return self._filesystem.open_input_file(self._resolve(path))

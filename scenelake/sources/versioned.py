@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scenelake.sources.files import FileStore
+from scenelake.sources.control_files import ControlFiles
 
 # A version reads at most this many folders; the change that would exceed it rewrites them as one.
 MAX_FOLDERS = 32
@@ -32,14 +32,15 @@ class VersionedTable:
         partition_by: Sequence[str] = (),
     ):
         self.spark = spark
-        self.store = FileStore(root)
+        self.root = root.rstrip("/")
         self.key = list(key)
         self.partition_by = list(partition_by)
+        self._versions = ControlFiles(spark, f"{self.root}/versions")
 
     @property
     def version(self) -> int:
         """The latest version, counted from 1; 0 before the first write."""
-        names = self.store.file_names("versions")
+        names = self._versions.names()
         return int(names[-1].removesuffix(".json")) if names else 0
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -82,22 +83,20 @@ class VersionedTable:
         if len(description["folders"]) > MAX_FOLDERS:
             merged = self._rows(description).hint("rebalance", *self.partition_by)
             description["folders"] = [{"rows": self._write(merged, self.partition_by)}]
-        if self.version != version - 1:
-            raise RuntimeError(f"Another job changed {self.store.root} during this write")
-        self.store.write_bytes(_version_file(version), json.dumps(description).encode())
+        self._versions.add(_version_file(version), json.dumps(description).encode())
         return version
 
     def _write(self, rows: DataFrame, partition_by: list[str]) -> str:
         folder = f"data/{uuid.uuid4().hex}"
-        rows.write.parquet(self.store.uri(folder), partitionBy=partition_by or None)
+        rows.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by or None)
         return folder
 
     def _description(self, version: int) -> dict:
-        return json.loads(self.store.read_bytes(_version_file(version)))
+        return json.loads(self._versions.read(_version_file(version)))
 
     def _folder(self, folder: str, description: dict) -> DataFrame:
         schema = StructType.fromJson(description["schema"])
-        return self.spark.read.schema(schema).parquet(self.store.uri(folder)).select(schema.names)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}").select(schema.names)
 
     def _rows(self, description: dict) -> DataFrame:
         def stacked(role: str, position: str) -> DataFrame | None:
@@ -118,4 +117,4 @@ class VersionedTable:
 
 
 def _version_file(version: int) -> str:
-    return f"versions/{version:09d}.json"
+    return f"{version:09d}.json"

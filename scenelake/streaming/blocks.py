@@ -72,7 +72,7 @@ def follow_completeness(
             completed = completed.join(ready.read(), "product_name", "left_anti")
         ready.append(completed)
 
-    return start(seen, store, states.store.uri("checkpoint"), every)
+    return start(seen, store, f"{states.root}/checkpoint", every)
 
 
 def follow_ndvi(
@@ -93,7 +93,7 @@ def follow_ndvi(
             paired = pairing.read_change().where("paired")
             totals.upsert(_add_observations(paired, dated, totals))
 
-    return start(blocks, merge, totals.store.uri("checkpoint"), every)
+    return start(blocks, merge, f"{totals.root}/checkpoint", every)
 
 
 def _pair_bands(arrived: DataFrame, pairing: VersionedTable) -> DataFrame:

@@ -32,7 +32,7 @@ def start(
 
 def keep_current(table: VersionedTable, updates: DataFrame, every: str | None = None) -> StreamingQuery:
     """Upsert the changed rows of a streaming aggregate. A repeated batch writes the same values."""
-    return start(updates, lambda rows, _: table.upsert(rows), table.store.uri("checkpoint"), every)
+    return start(updates, lambda rows, _: table.upsert(rows), f"{table.root}/checkpoint", every)
 
 
 def thinned(rows: DataFrame) -> DataFrame:

@@ -77,6 +77,13 @@ def test_search_by_outline_honours_holes_notches_and_touching(spark):
     assert found(spark, items, aois) == {("frame", name) for name in touching | apart}
 
 
+def test_an_outline_counts_even_where_it_leaves_its_box(spark):
+    aois, footprint = [aoi("frame", [0, 0, 1, 1], FRAME)], box_geometry(7, -1, 10, 10)
+    assert found(spark, [item("east", footprint)], aois, use_geometry=True) == {("frame", "east")}
+    index = table(spark, "scene_catalog", [indexed("east", "frame", geometry=json.dumps(footprint))])
+    assert_rows(scene_coverage(index, table(spark, "aois", aois), 0), [("frame", "east", 18 / 68)])
+
+
 def test_search_spans_the_date_line_the_last_second_and_any_area(spark):
     halves = [plane.box_rings([179.5, 0, 180, 1]), plane.box_rings([-180, 0, -179.5, 1])]
     items = [

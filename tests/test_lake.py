@@ -4,6 +4,7 @@ from pyspark.errors import PySparkException
 from scenelake.jobs.reset import CONFIRMATION, ResetNotConfirmed, reset_tables
 from scenelake.session import checkpoint_folder, scratch_folder
 from scenelake.sources import versioned
+from scenelake.sources.control_files import ControlFiles
 from scenelake.sources.files import FileStore
 from scenelake.sources.lake import INGESTION_LOG, SCENE_CATALOG
 from tests.compare import assert_rows
@@ -80,6 +81,14 @@ def test_a_failed_write_makes_no_version(spark, lake):
     assert_rows(dataset.read(), [(0,), (1,)])
 
 
+def test_two_jobs_cannot_both_publish_the_same_version(spark, tmp_path):
+    versions = ControlFiles(spark, str(tmp_path / "versions"))
+    versions.add("1.json", b"first")
+    with pytest.raises(FileExistsError):
+        versions.add("1.json", b"second")
+    assert (versions.names(), versions.read("1.json")) == (["1.json"], b"first")
+
+
 def test_a_failed_file_leaves_the_old_one_and_no_draft(tmp_path):
     store = FileStore(f"file:{tmp_path}")
     store.write_bytes("a/b.txt", b"old")
