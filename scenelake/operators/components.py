@@ -27,11 +27,16 @@ def connected_components(edges: DataFrame, edges_per_merge: int = EDGES_PER_MERG
     edges at a time.
     """
     contractions = []
-    while not contractions or not edges.isEmpty():
+    while True:
         stars = checkpointed(_local_stars(edges, len(contractions), edges_per_merge))
-        parents = stars.groupBy("node").agg(F.expr("min(struct(priority, root)).root AS component"))
-        contractions.append(parents)
-        edges = _edges_between(stars, parents)
+        nodes = stars.groupBy("node").agg(
+            F.expr("min(struct(priority, root)).root AS component"),
+            F.expr("min(root) != max(root) AS in_several_stars"),
+        )
+        contractions.append(nodes.select("node", "component"))
+        if nodes.where("in_several_stars").isEmpty():
+            break
+        edges = _edges_between(stars, contractions[-1])
 
     labels = contractions.pop()
     for parents in reversed(contractions):

@@ -17,7 +17,9 @@ from scenelake.operators.pixels import POSITION
 from scenelake.scaling import spread
 from scenelake.settings import PatchSettings
 
-_PATCH_CORNER = ["tile_id", "quarter_start", "row0", "col0"]
+TILE_QUARTER = ["tile_id", "quarter_start"]
+
+_PATCH_CORNER = [*TILE_QUARTER, "row0", "col0"]
 
 
 def composite(scenes: DataFrame, blocks: DataFrame, period: str | None = "quarter") -> DataFrame:
@@ -68,7 +70,7 @@ def composite_patches(scenes: DataFrame, blocks: DataFrame, settings: PatchSetti
     With one scene per day, the days of a quarter bound the partial totals that make up a patch.
     """
     daily = clearest_per_day(scenes).withColumn("quarter_start", F.trunc("acquisition_time", "quarter"))
-    totals = partial_totals(daily, blocks, _PATCH_CORNER[:2], _clear_reflectance(), settings.size)
+    totals = partial_totals(daily, blocks, TILE_QUARTER, _clear_reflectance(), settings.size)
     arrays = ", ".join(f"{column} array<float>" for column in band_columns())
     return (
         totals.groupBy(_PATCH_CORNER)

@@ -22,8 +22,7 @@ def with_overlap_group(boxes: DataFrame) -> DataFrame:
     neighbouring piles are tested, and the test stops at the first two boxes that meet.
     """
     piled = checkpointed(boxes.withColumn("pile", F.expr(_pile())))
-    outlines = piled.select("pile", *BOX).distinct()
-    groups = connected_components(_touching_piles(outlines)).toDF("pile", "component")
+    groups = connected_components(_touching_piles(piled)).toDF("pile", "component")
     return piled.join(groups, "pile", "left").selectExpr(
         *boxes.columns, "coalesce(component, pile) AS overlap_group"
     )
@@ -47,10 +46,10 @@ def _pile() -> str:
     return f"concat_ws(':', {', '.join(f'string({part})' for part in parts)})"
 
 
-def _touching_piles(outlines: DataFrame) -> DataFrame:
+def _touching_piles(piled: DataFrame) -> DataFrame:
     """Pairs of piles, ``first`` and ``second``, in which some box of one meets one of the other."""
-    hulls = outlines.groupBy("pile").agg(*map(F.expr, _HULL))
-    neighbours = _meeting_hulls(hulls)
+    neighbours = _meeting_hulls(piled.groupBy("pile").agg(*map(F.expr, _HULL)))
+    outlines = piled.select("pile", *BOX).distinct()
     ours = neighbours.join(outlines.withColumnRenamed("pile", "first"), "first")
     theirs = neighbours.join(outlines.withColumnRenamed("pile", "second"), "second")
     theirs = nest_box(theirs.where(meets("first_hull")), "other").selectExpr(
@@ -61,7 +60,6 @@ def _touching_piles(outlines: DataFrame) -> DataFrame:
         ours.where(meets("second_hull"))
         .join(shuffled(theirs), F.expr(touching), "left_semi")
         .select("first", "second")
-        .distinct()
     )
 
 

@@ -95,6 +95,7 @@ def _probes(soundings: DataFrame, scenes: DataFrame, gap: int) -> DataFrame:
 def _clear_passes(timelines: DataFrame, scenes: DataFrame, blocks: DataFrame, gap: int) -> DataFrame:
     """The clear ``spectrum`` of each timeline's pixel in all passes of its own and adjacent slots."""
     slot = f"floor(unix_micros(acquisition_time) / {gap})"
+    # Boxes in ground pixels, whose rows grow southwards; "south" is the lesser bound as usual.
     extents = whole_rasters(scenes).selectExpr(
         "*",
         f"floor(origin_x / {PIXEL_M}) AS west",
@@ -112,8 +113,8 @@ def _clear_passes(timelines: DataFrame, scenes: DataFrame, blocks: DataFrame, ga
         probed.join(shuffled(with_cells(extents, SEARCH_SQUARE)), ["epsg", *CELL, "slot"])
         .where("ground_col BETWEEN west AND east AND ground_row BETWEEN south AND north")
         .selectExpr(
-            *scenes.columns,
-            *_TIMELINE[1:],
+            *scenes.drop("epsg").columns,
+            *_TIMELINE,
             "int(ground_row - south) AS row0",
             "int(ground_col - west) AS col0",
             "1 AS height",

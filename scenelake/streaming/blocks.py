@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scenelake.functions.spectral import BLOCK, LAYERS, NDVI_BANDS, SCL
-from scenelake.operators.composites import partial_ndvi_totals
+from scenelake.operators.composites import TILE_QUARTER, partial_ndvi_totals
 from scenelake.operators.cutting import BLOCK_KEY, located_blocks
 from scenelake.operators.pixels import POSITION
 from scenelake.operators.windows import WINDOW
@@ -18,7 +18,7 @@ from scenelake.sources.versioned import VersionedTable
 from scenelake.streaming.runner import start, thinned
 
 _NDVI_LAYERS = (*NDVI_BANDS, SCL)
-_COMPOSITE_BLOCK = ["tile_id", "quarter_start", "block_row", "block_col"]
+_COMPOSITE_BLOCK = [*TILE_QUARTER, "block_row", "block_col"]
 
 
 def completeness_table(lake: Lake) -> VersionedTable:
@@ -80,46 +80,46 @@ def follow_ndvi(
 ) -> StreamingQuery:
     """Add each block to :func:`ndvi_composite` once its red, near-infrared and class bands are in.
 
-    Bands wait for their partners in a table, not in the state store, as pixels would outgrow it.
-    Batch n writes version n + 1 of both tables, which tells a repeated batch what is done already.
+    Bands wait for their partners in a table, not in the state store, as pixels would outgrow it; of
+    a paired block only the key is kept. Batch n writes version n + 1 of both tables, which tells
+    a repeated batch what is done already.
     """
     pairing, totals = lake.dataset("ndvi_pairing"), ndvi_totals(lake)
     dated = scenes.withColumn("quarter_start", F.trunc("acquisition_time", "quarter"))
 
     def merge(arrived: DataFrame, batch_id: int) -> None:
-        if pairing.version <= batch_id:
-            pairing.append(_pair_bands(arrived, pairing))
+        if pairing.version > batch_id:
+            return
+        gathered = checkpointed(_pair_bands(arrived, pairing))
         if totals.version <= batch_id:
-            paired = pairing.read_change().where("paired")
-            totals.upsert(_add_observations(paired, dated, totals))
+            totals.upsert(_add_observations(gathered.where("paired"), dated, totals))
+        pairing.append(gathered.withColumn("bands", F.expr("IF(paired, NULL, bands)")))
 
     return start(blocks, merge, f"{totals.root}/checkpoint", every)
 
 
 def _pair_bands(arrived: DataFrame, pairing: VersionedTable) -> DataFrame:
     """New and still waiting blocks, ``paired`` if all bands are in, without those paired before."""
-    blocks = located_blocks(arrived, _NDVI_LAYERS)
-    blocks = blocks.select(*BLOCK_KEY, "band", "resolution_m", *WINDOW, "pixels")
+    band = F.struct("band", "resolution_m", *WINDOW, "pixels").alias("band")
+    bands = located_blocks(arrived, _NDVI_LAYERS).select(*BLOCK_KEY, band)
     if pairing.version:
-        blocks = blocks.unionByName(pairing.read_change().where("NOT paired").drop("paired"))
-    band = F.struct("band", "resolution_m", *WINDOW, "pixels")
-    gathered = blocks.groupBy(BLOCK_KEY).agg(F.collect_set(band).alias("bands"))
+        bands = bands.union(pairing.read_change().select(*BLOCK_KEY, F.explode("bands")))
+    gathered = bands.groupBy(BLOCK_KEY).agg(F.collect_set("band").alias("bands"))
     if pairing.version:
-        done = pairing.read().where(f"paired AND band = '{SCL}'").select(BLOCK_KEY)
+        done = pairing.read().where("paired").select(BLOCK_KEY)
         gathered = gathered.join(shuffled(done), BLOCK_KEY, "left_anti")
-    paired = f"size(bands) = {len(_NDVI_LAYERS)} AS paired"
-    return gathered.selectExpr(*BLOCK_KEY, paired, "inline(bands)")
+    return gathered.selectExpr("*", f"size(array_distinct(bands.band)) = {len(_NDVI_LAYERS)} AS paired")
 
 
 def _add_observations(paired: DataFrame, scenes: DataFrame, totals: VersionedTable) -> DataFrame:
     """The new sums and counts of all composite blocks that ``paired`` blocks touch."""
-    arrived = paired.where(f"band = '{SCL}'").select(BLOCK_KEY)
-    affected = scenes.join(arrived.select("product_name").distinct(), "product_name")
-    sums = partial_ndvi_totals(affected, paired, _COMPOSITE_BLOCK[:2], _NDVI_LAYERS).selectExpr(
+    blocks = paired.selectExpr("product_name", "inline(bands)")
+    affected = scenes.join(paired.select("product_name").distinct(), "product_name")
+    sums = partial_ndvi_totals(affected, blocks, TILE_QUARTER, _NDVI_LAYERS).selectExpr(
         "*", f"int(pixel_row DIV {BLOCK}) AS block_row", f"int(pixel_col DIV {BLOCK}) AS block_col"
     )
     if totals.version:
-        touched = arrived.join(scenes, "product_name").select(_COMPOSITE_BLOCK).distinct()
+        touched = paired.select(BLOCK_KEY).join(scenes, "product_name").select(_COMPOSITE_BLOCK).distinct()
         sums = sums.unionByName(totals.read().join(touched, _COMPOSITE_BLOCK, "left_semi"))
     return sums.groupBy(*_COMPOSITE_BLOCK, *POSITION).agg(
         F.sum("n_observations").alias("n_observations"), F.sum("ndvi_sum").alias("ndvi_sum")

@@ -7,7 +7,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from scenelake.operators import patches
+from scenelake.operators import composites, patches, quality
 from scenelake.operators.crops import crop
 from scenelake.operators.headers import band_radiometry
 from scenelake.operators.soundings import nearest_spectra
@@ -56,6 +56,16 @@ def test_a_patch_is_kept_up_to_exactly_its_limits(spark):
     assert PatchSettings().pixels_within(0.2) == 13_107
 
 
+def test_a_scene_under_cloud_gives_empty_results(spark):
+    made = Imagery().add("overcast", 24, 24)
+    made.blocks[-1]["pixels"] = [9] * 144
+    inputs, settings = made.frames(spark), PatchSettings(size=12)
+    for cut in (patches.training_patches, patches.model_inputs, composites.composite_patches):
+        assert_rows(cut(*inputs, settings), [])
+    assert_rows(quality.band_quantiles(*inputs), [])
+    assert_rows(arid_zones(composites.mean_land_ndvi(*inputs)), [])
+
+
 def test_many_areas_on_one_scene_and_areas_far_from_it(spark, imagery):
     scene = imagery.arrays()["wide"]
     boxes = [box_over(scene, 80.3 + k, 70.6 + k / 2, 30, 27) for k in range(40)]
