@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scenelake.batches import Batches, map_task
 from scenelake.functions.spectral import BARE_SOIL, LAND_CLASSES, LAYERS, band_columns
 from scenelake.kernels import imaging, network
 from scenelake.kernels.arrays import images, numbers, pixel_lists, unnest
@@ -24,6 +25,8 @@ PIXELS_AT_ONCE = 2**16
 STEPS_PER_LOAD = 40
 LEARNING_RATE = 0.2
 
+_MAP_PIECES = "product_name string, row0 int, col0 int, height int, width int, arid_probability array<float>"
+
 
 def train_network(patches: DataFrame, size: int, epochs: int = 4, seed: int = 0) -> np.ndarray:
     """Train on stored patches and return the weights.
@@ -35,7 +38,7 @@ def train_network(patches: DataFrame, size: int, epochs: int = 4, seed: int = 0)
     for epoch in range(epochs):
         descend = partial(_descend, start=weights, size=size, seed=seed + epoch)
         examples = patches.select(*band_columns(), "scl")
-        local = examples.mapInArrow(descend, "n_pixels bigint, weights array<float>")
+        local = map_task(examples, descend, "n_pixels bigint, weights array<float>")
         averaged = (
             local.selectExpr("n_pixels", "posexplode(weights) AS (place, weight)")
             .groupBy("place")
@@ -50,16 +53,16 @@ def train_network(patches: DataFrame, size: int, epochs: int = 4, seed: int = 0)
 def evaluate_network(weights: np.ndarray, patches: DataFrame, size: int) -> DataFrame:
     """Per ``split``, the labelled pixels, the accuracy and the intersection over union of soil."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         for some, land, soil, inputs in _examples(batches, size):
             called_soil = _probabilities(weights, land, inputs) > 0.5
             tallies = {"land": land, "both": soil & called_soil, "either": soil | called_soil}
             sums = {name: imaging.total(found) for name, found in tallies.items()}
             yield pa.record_batch({"split": some["split"], **sums})
 
+    examples = patches.select("split", *band_columns(), "scl")
     return (
-        patches.select("split", *band_columns(), "scl")
-        .mapInArrow(count, "split string, land bigint, both bigint, either bigint")
+        map_task(examples, count, "split string, land bigint, both bigint, either bigint")
         .groupBy("split")
         .agg(
             F.expr("count(*) AS n_patches"),
@@ -102,19 +105,15 @@ def segment(weights: np.ndarray, scenes: DataFrame, blocks: DataFrame, size: int
             }
         )
     )
-    return (
+    pieces = (
         clip_to_raster(quarters)
         .groupBy("product_name", *WINDOW)
         .agg(F.expr("collect_list(struct(quarter, values)) AS quarters"))
-        .mapInArrow(
-            partial(_blend, half=half),
-            """product_name string, row0 int, col0 int, height int, width int,
-            arid_probability array<float>""",
-        )
     )
+    return map_task(pieces, partial(_blend, half=half), _MAP_PIECES)
 
 
-def _blend(batches: Iterator[pa.RecordBatch], half: int) -> Iterator[pa.RecordBatch]:
+def _blend(batches: Batches, half: int) -> Batches:
     ramps = np.arange(half) + 0.5, np.arange(half)[::-1] + 0.5
     fades = np.float32([np.outer(down, across) for down in ramps for across in ramps])
     for pieces in batches:
@@ -128,9 +127,7 @@ def _blend(batches: Iterator[pa.RecordBatch], half: int) -> Iterator[pa.RecordBa
         yield pieces.drop_columns("quarters").append_column("arid_probability", lists)
 
 
-def _descend(
-    batches: Iterator[pa.RecordBatch], start: np.ndarray, size: int, seed: int
-) -> Iterator[pa.RecordBatch]:
+def _descend(batches: Batches, start: np.ndarray, size: int, seed: int) -> Batches:
     weights, n_pixels, random = start.copy(), 0, np.random.default_rng(seed)
     for _, land, soil, inputs in _examples(batches, size):
         labels, order = soil[land], random.permutation(len(inputs))
@@ -141,7 +138,7 @@ def _descend(
         yield pa.record_batch({"n_pixels": [n_pixels], "weights": [weights]})
 
 
-def _examples(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple]:
+def _examples(batches: Batches, size: int) -> Iterator[tuple]:
     """A few patches at a time: their rows, land and soil masks and the land pixels' inputs."""
     at_once = max(1, PIXELS_AT_ONCE // size**2)
     for batch in batches:

@@ -7,13 +7,12 @@ factor per pass even if tasks see only unrelated edges (Bögeholz, Brand and Tod
 many of them overloads no task.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scenelake.batches import Batches, map_task
 from scenelake.kernels.labels import least_connected
 from scenelake.scaling import checkpointed
 
@@ -61,7 +60,7 @@ def _edges_between(stars: DataFrame, parents: DataFrame) -> DataFrame:
 def _local_stars(edges: DataFrame, seed: int, edges_per_merge: int) -> DataFrame:
     """Replace each task's edges by one from every ``node`` to the ``root`` of its local group."""
 
-    def merge_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge_task(batches: Batches) -> Batches:
         held = []
         for batch in batches:
             held.append(batch)
@@ -77,7 +76,7 @@ def _local_stars(edges: DataFrame, seed: int, edges_per_merge: int) -> DataFrame
         f"xxhash64(first, {seed}) AS first_priority",
         f"xxhash64(second, {seed}) AS second_priority",
     )
-    return ranked.mapInArrow(merge_task, "node string, root string, priority bigint")
+    return map_task(ranked, merge_task, "node string, root string, priority bigint")
 
 
 def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:

@@ -1,16 +1,18 @@
 """Cloud-free composites: each pixel's clear observations averaged over time."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scenelake.batches import map_groups
 from scenelake.functions.spectral import LAYERS, band_columns
 from scenelake.functions.values import clearest_first
 from scenelake.kernels import imaging
-from scenelake.kernels.arrays import lists_of
+from scenelake.kernels.arrays import lists_of, numbers
 from scenelake.kernels.imaging import Images
 from scenelake.operators.folding import Measure, partial_pixel_totals, partial_totals
 from scenelake.operators.pixels import POSITION
@@ -72,12 +74,9 @@ def composite_patches(scenes: DataFrame, blocks: DataFrame, settings: PatchSetti
     daily = clearest_per_day(scenes).withColumn("quarter_start", F.trunc("acquisition_time", "quarter"))
     totals = partial_totals(daily, blocks, TILE_QUARTER, _clear_reflectance(), settings.size)
     arrays = ", ".join(f"{column} array<float>" for column in band_columns())
+    returns = f"tile_id string, quarter_start date, row0 int, col0 int, n_missing bigint, {arrays}"
     return (
-        totals.groupBy(_PATCH_CORNER)
-        .applyInArrow(
-            lambda parts: _mean_patch(parts, settings.n_pixels),
-            f"tile_id string, quarter_start date, row0 int, col0 int, n_missing bigint, {arrays}",
-        )
+        map_groups(totals, _PATCH_CORNER, partial(_mean_patches, n_pixels=settings.n_pixels), returns)
         .where(F.col("n_missing") <= settings.pixels_within(settings.max_invalid))
         .selectExpr(
             "tile_id",
@@ -99,17 +98,14 @@ def _clear_reflectance() -> Measure:
     return Measure(compute, f"n array<bigint>, {sums}")
 
 
-def _mean_patch(totals: pa.Table, n_pixels: int) -> pa.Table:
+def _mean_patches(totals: pa.RecordBatch, starts: np.ndarray, n_pixels: int) -> pa.RecordBatch:
     def summed(column: str) -> np.ndarray:
-        return totals[column].combine_chunks().flatten().to_numpy().reshape(-1, n_pixels).sum(axis=0)
+        return np.add.reduceat(numbers(totals[column].flatten()).reshape(-1, n_pixels), starts)
 
     counts = summed("n")
-    divisors = np.where(counts > 0, counts, np.nan)
-    means = {column: np.float32(np.clip(summed(column) / divisors, 0, 1)) for column in band_columns()}
-    return pa.table(
-        {
-            **{name: totals[name][:1] for name in _PATCH_CORNER},
-            "n_missing": [np.count_nonzero(counts == 0)],
-            **{column: lists_of(values, [n_pixels]) for column, values in means.items()},
-        }
-    )
+    patches = totals.select(_PATCH_CORNER).take(starts)
+    patches = patches.append_column("n_missing", pa.array((counts == 0).sum(axis=1)))
+    for column in band_columns():
+        means = np.float32(np.clip(summed(column) / np.where(counts > 0, counts, np.nan), 0, 1))
+        patches = patches.append_column(column, lists_of(means.ravel(), np.full(len(starts), n_pixels)))
+    return patches

@@ -7,13 +7,14 @@ block read as null and as class 0, and copies of a block count once.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scenelake.batches import map_batches
 from scenelake.functions.spectral import BLOCK, BLOCK_M, PIXEL_M
 from scenelake.functions.values import hash_bucket
 from scenelake.kernels.cutting import Cut, cut_regions
@@ -141,13 +142,8 @@ def _gather_parts(located: DataFrame, cut: Cut, key: list[str]) -> DataFrame:
 
 
 def _cut(regions: DataFrame, cut: Cut, reach: int) -> DataFrame:
-    n_blocks = math.ceil(reach / BLOCK)
-
-    def cut_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from cut_regions(batch, cut, n_blocks)
-
+    cut_batch = partial(cut_regions, cut=cut, n_blocks=math.ceil(reach / BLOCK))
     window_type = regions.schema["windows"].dataType.elementType
     schema = StructType([*window_type, *StructType.fromDDL(cut.ddl)]).toNullable()
-    rasters = regions.select("top", "left", "windows", "parts").mapInArrow(cut_task, schema)
+    rasters = map_batches(regions.select("top", "left", "windows", "parts"), cut_batch, schema)
     return rasters.drop(*calibration_columns(cut.bands))

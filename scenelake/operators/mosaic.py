@@ -1,12 +1,11 @@
 """Monthly cloud-free mosaics of an area across tiles and UTM zones."""
 
-from collections.abc import Iterator
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scenelake.batches import Batches, map_batches
 from scenelake.functions.spectral import BLOCK, LAYERS, PIXEL_M, band_columns
 from scenelake.functions.values import clearest_first
 from scenelake.kernels.cutting import Cut
@@ -71,13 +70,12 @@ def _warped_blocks(grids: DataFrame) -> DataFrame:
     squares = _near_box(split_windows(whole_rasters(grids), _SEARCH_SQUARE))
     nearby = _near_box(split_windows(spread(squares), BLOCK))
 
-    def warp(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _BLOCKS_AT_ONCE):
-                yield warp_blocks(batch.slice(start, _BLOCKS_AT_ONCE))
+    def warp(batch: pa.RecordBatch) -> Batches:
+        for start in range(0, len(batch), _BLOCKS_AT_ONCE):
+            yield warp_blocks(batch.slice(start, _BLOCKS_AT_ONCE))
 
     schema = StructType([*nearby.schema, *StructType.fromDDL(WARP_COLUMNS)])
-    return nearby.mapInArrow(warp, schema).drop(*BOX)
+    return map_batches(nearby, warp, schema).drop(*BOX)
 
 
 def _near_box(windows: DataFrame) -> DataFrame:

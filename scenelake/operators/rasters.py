@@ -1,14 +1,15 @@
 """Block-by-block raster arithmetic: reflectance, class masking and the vegetation index."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType
+from pyspark.sql.types import StructType
 
+from scenelake.batches import Batches, map_batches
 from scenelake.functions.spectral import BANDS, BLOCK, CLEAR_CLASSES, NDVI_BANDS
 from scenelake.kernels import imaging
 from scenelake.kernels.arrays import alike, images, lists_of, numbers
@@ -20,7 +21,6 @@ from scenelake.operators.windows import WINDOW
 from scenelake.scaling import broadcast_if_small, checkpointed
 
 _BLOCK = ["product_name", "band", "resolution_m", *WINDOW]
-_FLOATS = ArrayType(FloatType())
 
 
 def reflectance_blocks(
@@ -33,20 +33,15 @@ def reflectance_blocks(
         .select("product_name", *calibration_columns(bands))
     )
     offset = " ".join(f"WHEN '{band}' THEN {band.lower()}_offset" for band in bands)
-    return (
+    raw = (
         blocks.where(F.col("band").isin(*bands))
         .dropDuplicates(["product_name", "band", "row0", "col0"])
         .join(broadcast_if_small(calibration), "product_name")
-        .selectExpr(
-            *_BLOCK,
-            "pixels",
-            "quantification",
-            "nodata",
-            "saturated",
-            f"CASE band {offset} END AS add_offset",
-        )
-        .mapInArrow(_calibrate_blocks, blocks.select(_BLOCK).schema.add("reflectance", _FLOATS))
+        .withColumn("add_offset", F.expr(f"CASE band {offset} END"))
+        .select(*_BLOCK, "pixels", "add_offset", "quantification", "nodata", "saturated")
     )
+    schema = StructType([*raw.select(_BLOCK).schema, *StructType.fromDDL("reflectance array<float>")])
+    return map_batches(raw, _calibrate_blocks, schema)
 
 
 def masked_blocks(
@@ -66,10 +61,9 @@ def ndvi_blocks(scenes: DataFrame, blocks: DataFrame) -> DataFrame:
     return cut_scenes(scenes, blocks, cut)
 
 
-def _calibrate_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for (height, width), rows in alike(numbers(batch["height"]), numbers(batch["width"])):
-            same = batch.take(rows)
-            values = calibrate(images(same["pixels"], height, width), same, "add_offset", np.float32)
-            lists = lists_of(values.ravel(), np.full(len(same), height * width))
-            yield same.select(_BLOCK).append_column("reflectance", lists)
+def _calibrate_blocks(batch: pa.RecordBatch) -> Batches:
+    for (height, width), rows in alike(numbers(batch["height"]), numbers(batch["width"])):
+        same = batch.take(rows)
+        values = calibrate(images(same["pixels"], height, width), same, "add_offset", np.float32)
+        lists = lists_of(values.ravel(), np.full(len(same), height * width))
+        yield same.select(_BLOCK).append_column("reflectance", lists)

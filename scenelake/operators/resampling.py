@@ -1,12 +1,12 @@
 """Changing resolution: smooth interpolation to 10 m, and averaging down to a coarser grid."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scenelake.batches import map_batches
 from scenelake.functions.spectral import BANDS, BLOCK, BLOCK_M, PIXEL_M, band_columns
 from scenelake.kernels import imaging
 from scenelake.kernels.bilinear import RESULT_COLUMNS, interpolate_blocks
@@ -16,6 +16,10 @@ from scenelake.operators.pixels import pixels
 from scenelake.operators.windows import split_windows, whole_rasters, with_blocks
 from scenelake.scaling import shuffled
 
+_INTERPOLATED = """
+    product_name string, band string, row0 int, col0 int, height int, width int,
+    reflectance array<float>"""
+
 
 def upsample_bilinear(scenes: DataFrame, blocks: DataFrame, bands: Sequence[str] = BANDS) -> DataFrame:
     """Interpolate the bands that are coarser than 10 m, one row per band and block.
@@ -34,21 +38,12 @@ def upsample_bilinear(scenes: DataFrame, blocks: DataFrame, bands: Sequence[str]
     )
     parts = _blocks_and_rims(located_blocks(blocks, bands).where(f"resolution_m > {PIXEL_M}"))
     gathered = parts.groupBy(key).agg(F.collect_set("part").alias("parts"))
-
-    def interpolate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from interpolate_blocks(batch)
-
-    return (
+    targets = (
         with_blocks(split_windows(whole_rasters(coarse_bands), BLOCK))
         .join(shuffled(gathered), key, "left")
         .select(*RESULT_COLUMNS, "step", "parts", "add_offset", "quantification", "nodata", "saturated")
-        .mapInArrow(
-            interpolate,
-            """product_name string, band string, row0 int, col0 int, height int, width int,
-            reflectance array<float>""",
-        )
     )
+    return map_batches(targets, interpolate_blocks, _INTERPOLATED)
 
 
 def coarsen(scenes: DataFrame, blocks: DataFrame, resolution_m: int = 60) -> DataFrame:

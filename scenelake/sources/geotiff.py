@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scenelake.batches import Batches, map_task
 from scenelake.functions.spectral import BANDS, PIXEL_M, SCL, band_columns
 from scenelake.kernels import tiff
 from scenelake.kernels.arrays import numbers
@@ -43,7 +44,7 @@ def export_geotiffs(
     tiles = cut_scenes(scenes, blocks, Cut(tile), carry=_GRID)
     in_file_order = tiles.repartition("product_name").sortWithinPartitions("product_name", "row0", "col0")
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Batches) -> Batches:
         rows = chain.from_iterable(map(_tile_rows, batches))
         names = [
             name
@@ -52,7 +53,7 @@ def export_geotiffs(
         ]
         yield pa.record_batch({"file_name": pa.array(names, pa.string())})
 
-    return checkpointed(in_file_order.mapInArrow(write, "file_name string"))
+    return checkpointed(map_task(in_file_order, write, "file_name string"))
 
 
 def read_geotiffs(files: DataFrame, store: FileStore) -> DataFrame:

@@ -1,6 +1,6 @@
 """The bridge between DataFrames and the I/O that tasks do one file or request at a time."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import islice
 
 import pyarrow as pa
@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from scenelake.batches import Batches, map_task
+
 
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow form of a Spark schema given as DDL."""
@@ -29,14 +31,14 @@ def with_io_result(
     result_schema = arrow_schema(result_ddl)
     inputs = list(reads or rows.columns)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for batch in batches:
             results = [action(row) for row in batch.select(inputs).to_pylist()]
             added = pa.RecordBatch.from_pylist(results, result_schema)
             columns = batch.select(kept.names).columns + added.columns
             yield pa.record_batch(columns, kept.names + result_schema.names)
 
-    return rows.mapInArrow(run, StructType([*kept, *StructType.fromDDL(result_ddl)]))
+    return map_task(rows, run, StructType([*kept, *StructType.fromDDL(result_ddl)]))
 
 
 def rows_from(
@@ -45,9 +47,9 @@ def rows_from(
     """All the rows that ``read`` yields for each input row, of which a task holds few at a time."""
     schema = arrow_schema(ddl)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         results = (result for batch in batches for row in batch.to_pylist() for result in read(row))
         while some := list(islice(results, rows_at_once)):
             yield pa.RecordBatch.from_pylist(some, schema)
 
-    return rows.mapInArrow(run, ddl)
+    return map_task(rows, run, ddl)

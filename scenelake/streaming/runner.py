@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from scenelake.batches import map_batches
 from scenelake.session import scratch_folder
 from scenelake.sources.versioned import VersionedTable
 
@@ -41,12 +42,11 @@ def thinned(rows: DataFrame) -> DataFrame:
     Streaming deduplication has no partial step, so a flood of copies would all reach one task.
     """
 
-    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).cast(batch.schema).to_batches()
+    def distinct(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        return groups.aggregate([]).cast(batch.schema).to_batches()
 
-    return rows.mapInArrow(distinct_per_batch, rows.schema)
+    return map_batches(rows, distinct, rows.schema)
 
 
 def backfill(
