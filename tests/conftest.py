@@ -47,3 +47,18 @@ def tables(data_dir):
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def session_conf(spark):
+    """Change settings of the shared session until the test ends."""
+    earlier = {}
+
+    def change(settings):
+        for key, value in settings.items():
+            earlier.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in earlier.items():
+        spark.conf.set(key, value)
