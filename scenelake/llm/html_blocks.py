@@ -28,6 +28,8 @@ FURNITURE_WORDS = frozenset(
 IMPLIED_ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 
 _HIDDEN, _LINK, _HEADING, _ARTICLE, _FURNITURE, _FORM = (1 << bit for bit in range(6))
+_LONG_NUMBER = re.compile("&#([0-9]{9,})")
+_TAG_START = re.compile("<[a-zA-Z/!?]")
 _STYLED_AWAY = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Class names such as "has-sidebar" or "tag-social" describe an element without being furniture.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
@@ -49,8 +51,7 @@ def text_blocks(html: str | None) -> list[Block]:
     Unclosed and stray tags are tolerated, and a page that breaks off keeps the text it has.
     """
     parser = _Flattener()
-    # Outside XML a marked section is only a bogus comment, but the parser rejects unknown ones.
-    parser.feed((html or "").replace("<![", "<!-["))
+    parser.feed(_defused(html or ""))
     parser.close()
     parser.end_block()
     return parser.blocks
@@ -111,6 +112,16 @@ class _Flattener(HTMLParser):
             self._n_open[closed] -= 1
 
 
+def _defused(html: str) -> str:
+    """Rewrite what browsers accept but the parser fails on or mistakes for text.
+
+    That is marked sections, endless numeric references, and a tag in which the page breaks off.
+    """
+    html = _LONG_NUMBER.sub(lambda found: f"&#{found[1].lstrip('0')[:8] or 0}", html.replace("<![", "<!-["))
+    unfinished = _TAG_START.search(html, html.rfind(">") + 1)
+    return html[: unfinished.start()] if unfinished else html
+
+
 def _context_inside(tag: str, attributes: dict, context: int) -> int:
     if tag in UNSEEN or "hidden" in attributes or _STYLED_AWAY.search(attributes.get("style") or ""):
         return context | _HIDDEN

@@ -104,7 +104,8 @@ def _starts(points: DataFrame, floors: Sequence[float]) -> DataFrame:
         return f"1 / (pow((q[{i}][2] - q[{i}][0]) / {_NORMAL_IQR}, 2) + {floors[i] ** 2})" if i == j else "0D"
 
     plain = _fitted(summary, floors, 1.0).selectExpr("scope", "0 AS start", "center", "precision")
-    robust = summary.select("scope", F.lit(1), F.expr("transform(q, three -> three[1])"), _matrix(size, inverse_variance))
+    medians = F.expr("transform(q, three -> three[1])")
+    robust = summary.select("scope", F.lit(1), medians, _matrix(size, inverse_variance))
     return plain.union(robust).withColumn("log_determinant", F.lit(math.inf))
 
 
