@@ -3,14 +3,14 @@
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 # Numbers that the parser would spell differently when it returns them as text: those with an
-# exponent or trailing zeros, and very small, large or long ones.
+# exponent or trailing zeros, and very small, large or long ones, and minus zero.
 _RESPELLED = (
-    r"-?(?!0\d)(?:\d++(?:\.\d++)?[eE][-+]?\d++|\d++\.\d+0|0\.000\d++|\d{8,}+\.\d++"
-    r"|(?=[\d.]{17})\d++\.\d++)(?=[\s,}\]])"
+    r"(?:-0|-?(?!0\d)(?:\d++(?:\.\d++)?[eE][-+]?\d++|\d++\.\d+0|0\.000\d++|\d{8,}+\.\d++"
+    r"|(?=[\d.]{17})\d++\.\d++))(?=[\s,}\]])"
 )
 _OTHER_TOKEN = rf'"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{_RESPELLED})[-+.\deE]++'
-# A Unicode noncharacter, reserved for uses such as this.
-_MARK = "\uffff"
+# Unicode noncharacters, reserved for uses such as this.
+_MARK, _BACKSLASH = "\uffff", "\ufdd0"
 
 _UTC_OFFSET = r"(Z|[+-]([01]\d|2[0-3]):[0-5]\d)\z"
 _RFC_3339 = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?" + _UTC_OFFSET
@@ -38,6 +38,36 @@ def restore_numbers(text: str) -> str:
     return f"IF(contains({text}, '{_MARK}'), {unquoted}, {text})"
 
 
+def protect_escapes(text: str) -> str:
+    """Hide the optional escapes, of slashes and by code, which the parser would not write back."""
+    return rf"regexp_replace({text}, r'(?<!\\)((?:\\\\)*+)\\(?=/|u\p{{XDigit}}{{4}})', '$1{_BACKSLASH}')"
+
+
+def has_surrogate_escapes(text: str) -> str:
+    """Whether a text spells a character beyond U+FFFF in the way that the parser writes them all."""
+    return rf"contains({text}, r'\uD')"
+
+
+def needs_respelling(parsed: str) -> str:
+    return f"(contains({parsed}, '{_BACKSLASH}') OR {has_surrogate_escapes(parsed)})"
+
+
+def respelled(parsed: str) -> str:
+    """An array or object parsed after :func:`protect_escapes`, with its strings spelled as at first.
+
+    The parser's own escapes of characters beyond U+FFFF are decoded by reading it all as one string.
+    """
+    hidden = f"replace({parsed}, repeat(chr(92), 2), '{_BACKSLASH * 2}')"
+    hidden = rf"regexp_replace({hidden}, r'\\(?!uD[89A-F])', '{_BACKSLASH}')"
+    quoted = f"""concat('["', replace({hidden}, '"', concat(chr(92), '"')), '"]')"""
+    return restore_escapes(f"get_json_object({quoted}, '$[0]')")
+
+
+def restore_escapes(text: str) -> str:
+    """Undo :func:`protect_escapes`."""
+    return f"replace({text}, '{_BACKSLASH}', chr(92))"
+
+
 def timestamp(text: str) -> str:
     """An RFC 3339 time, or null. The offset is applied by hand, as Spark stops at 18 hours."""
     text = f"upper({text})"

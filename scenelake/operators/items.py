@@ -30,19 +30,28 @@ def page_entries(pages: DataFrame) -> DataFrame:
         "posexplode(nvl(features, IF(collections IS NULL, array(body), NULL))) AS (place, text)",
     )
     restored = json_text.restore_numbers
+    as_written = json_text.restore_escapes("text")
+    escaped = f"IF(NOT bad_page AND {json_text.needs_respelling('text')}, text, NULL)"
+    # A string's escapes are decoded, but those inside an array or an object stay as written.
+    nested = "left(v, 1) IN ('[', '{') AND contains(text, concat('\":', verbatim.properties[k]))"
+    value = restored(f"IF({nested}, {json_text.respelled('verbatim.properties[k]')}, v)")
     return (
-        computed_once(texts, item=f"from_json(IF(bad_page, NULL, text), '{_ITEM}')")
+        computed_once(
+            texts,
+            item=f"from_json(IF(bad_page, NULL, {as_written}), '{_ITEM}')",
+            verbatim=f"from_json({escaped}, 'properties map<string,string>')",
+        )
         .selectExpr(
             "page_id",
             f"IF(bad_page, {BAD_PAGE}, place) AS item_index",
-            f"{restored('text')} AS raw",
+            f"{restored(as_written)} AS raw",
             "item.id",
             "item.type",
             "item.stac_version",
             "item.collection",
             f"transform(nvl(item.bbox, array()), v -> try_cast({restored('v')} AS double)) AS bbox",
             f"{restored('item.geometry')} AS geometry",
-            f"transform_values(nvl(item.properties, map()), (k, v) -> {restored('v')}) AS properties",
+            f"transform_values(nvl(item.properties, map()), (k, v) -> {value}) AS properties",
             "nvl(item.assets, map()) AS assets",
             f"""{restored("item.properties['eo:cloud_cover']")} AS cloud_text""",
             "item.properties['datetime'] AS time_text",
@@ -107,11 +116,12 @@ def _parse_pages(pages: DataFrame) -> DataFrame:
     """Add the texts of a body's ``features`` and ``collections``; null unless it is valid JSON.
 
     Most bodies come through the parser letter for letter. Only the others pay for a second pass
-    that keeps their numbers as written.
+    that keeps their numbers and escapes as written.
     """
     parsed = computed_once(pages, quick=json_text.parse_whole("body", _REPLY))
-    careful = json_text.parse_whole(json_text.protect_numbers("body"), _REPLY)
-    reply = f"IF(contains(body, concat_ws(',', quick.value.features)), quick, {careful})"
+    careful = json_text.parse_whole(json_text.protect_escapes(json_text.protect_numbers("body")), _REPLY)
+    intact = f"contains(body, concat_ws(',', quick.value.features)) AND NOT {json_text.has_surrogate_escapes('body')}"
+    reply = f"IF({intact}, quick, {careful})"
     return computed_once(parsed, reply=reply).selectExpr(
         "page_id",
         "body",

@@ -96,3 +96,17 @@ def test_pages_and_items_saved_by_other_tools(spark, tmp_path):
     from_pages = page_items(read_page_files(spark, str(pages)))
     assert_rows(from_pages.select("page_id", "id"), [(7, "a"), (7, "b")])
     assert_rows(page_items(read_item_lines(spark, str(lines))).select("id"), [("c",), ("d",)])
+
+
+def test_escapes_are_decoded_in_strings_and_kept_in_arrays_and_objects(spark):
+    written = {
+        "list": r'["a\/b","\u00e9","\\u0041","é😀\n",-0]',
+        "object": r'{"k\/":"\ud83d\ude00"}',
+        "zero": "-0",
+        "text": r'"a\/b\u00e9\\/"',
+        "bracket": r'"[\"\/\"]"',
+    }
+    properties = ",".join(f'"{key}":{value}' for key, value in written.items())
+    body = rf'{{"features":[{{"id":"\u0041","properties":{{{properties}}}}}]}}'
+    (found,) = rows_of(page_items(table(spark, "stac_pages", [page(1, body=body)])))
+    assert (found["id"], found["properties"]) == ("A", written | {"text": "a/bé\\/", "bracket": '["/"]'})

@@ -54,8 +54,8 @@ def test_pixels_are_shuffled_once_and_never_broadcast(explained):
 
 def test_filters_do_not_repeat_parsing(explained):
     assert explained("scene_quality").count("from_xml(") == 1
-    # The page, the page again if its numbers need protecting, and the item.
-    assert explained("normalize_stac_items").count("from_json(") == 3
+    # The page and the item, each again only if it has numbers or escapes that need protecting.
+    assert explained("normalize_stac_items").count("from_json(") == 4
 
 
 def test_only_a_counted_side_is_broadcast(spark, explained):
