@@ -175,18 +175,17 @@ def distinct_counts(catalog: DataFrame) -> DataFrame:
     Only fixed-size sketches are shuffled, and the total is merged from those of the months.
     """
     measures = {"n_products": "product_name", "n_tiles": "tile_id", "n_aois": "aoi_id"}
-    month = "coalesce(date_format(acquisition_time, 'yyyy-MM'), 'unknown') AS month"
+    month = "coalesce(date_format(acquisition_time, 'yyyy-MM'), 'unknown') AS period"
     sketches = [
         F.theta_sketch_agg(column, SKETCH_BITS).alias(name) for name, column in measures.items()
     ]
     estimates = [
         F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_BITS)).alias(name) for name in measures
     ]
-    return (
+    months = (
         catalog.select(F.expr(month), product_name(), tile_id("id"), "aoi_id")
-        .groupBy("month")
-        .agg(F.count("*").alias("n_rows"), *sketches)
-        .withColumn("period", F.expr("explode(array(month, 'all'))"))
         .groupBy("period")
-        .agg(F.sum("n_rows").alias("n_rows"), *estimates)
+        .agg(F.count("*").alias("n_rows"), *sketches)
     )
+    figures = F.expr("nvl(sum(n_rows), 0) AS n_rows"), *estimates
+    return months.groupBy("period").agg(*figures).union(months.agg(F.lit("all"), *figures))
