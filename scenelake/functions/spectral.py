@@ -23,8 +23,8 @@ PATCH_VALID_CLASSES = (4, 5, 6, 7)
 CLOUD_CLASSES = (8, 9, 10)
 CLOUD_OR_SNOW_CLASSES = (8, 9, 10, 11)
 
-# All bands are brought to 10 m pixels. A block covers 240 m in every band, so that pixels of
-# 10, 20 and 60 m never straddle two blocks.
+# All bands are brought to 10 m pixels. A block covers a multiple of 240 m in every band, so that
+# pixels of 10, 20 and 60 m never straddle two blocks.
 PIXEL_M = 10
 BLOCK_M = 240
 BLOCK = BLOCK_M // PIXEL_M

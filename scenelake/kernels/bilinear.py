@@ -6,18 +6,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from scenelake.functions.spectral import BLOCK
 from scenelake.kernels.arrays import alike, images, numbers, pixel_lists, unnest
 from scenelake.kernels.cutting import ABSENT, calibrate
 
 RESULT_COLUMNS = ["product_name", "band", "row0", "col0", "height", "width"]
 
 
-def interpolate_blocks(blocks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def interpolate_blocks(blocks: pa.RecordBatch, side: int) -> Iterator[pa.RecordBatch]:
     """Add 10 m ``reflectance`` to blocks that list their own and their rim's raw ``parts``."""
     for (step,), rows in alike(numbers(blocks["step"])):
         same = blocks.take(rows)
-        source = calibrate(_with_rim(same["parts"], BLOCK // step), same, "add_offset", np.float64)
+        source = calibrate(_with_rim(same["parts"], side // step), same, "add_offset", np.float64)
         values = pixel_lists(_interpolate(source, step), numbers(same["height"]), numbers(same["width"]))
         yield same.select(RESULT_COLUMNS).append_column("reflectance", values)
 
@@ -36,7 +35,7 @@ def _with_rim(part_lists: pa.ListArray, side: int) -> np.ndarray:
 
 def _interpolate(source: np.ndarray, step: int) -> np.ndarray:
     """Weights are rescaled over the neighbours that exist, which also clamps at raster edges."""
-    positions = (np.arange(BLOCK) + 0.5) / step + 0.5
+    positions = (np.arange((source.shape[1] - 2) * step) + 0.5) / step + 0.5
     weights = np.maximum(1 - np.abs(positions[:, None] - np.arange(source.shape[1])), 0)
     present = ~np.isnan(source)
     with np.errstate(invalid="ignore"):

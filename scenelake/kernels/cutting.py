@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from scenelake.functions.spectral import BLOCK, LAYERS, NO_DATA, SCL
+from scenelake.functions.spectral import LAYERS, NO_DATA, SCL
 from scenelake.kernels.arrays import alike, lists_of, numbers, pixel_lists, unnest, upper_left
 from scenelake.kernels.imaging import Images
 
@@ -42,21 +42,21 @@ class Cut:
         )
 
 
-def cut_regions(regions: pa.RecordBatch, cut: Cut, n_blocks: int) -> Iterator[pa.RecordBatch]:
+def cut_regions(regions: pa.RecordBatch, cut: Cut, block: int, n_blocks: int) -> Iterator[pa.RecordBatch]:
     """One row per window of each region: the window's own fields, then what ``cut`` asks for.
 
-    A region spans ``n_blocks`` blocks each way from the one that holds its ``top`` and ``left``. It
-    lists its raw blocks in ``parts`` and what to cut in ``windows``.
+    A region spans ``n_blocks`` blocks of ``block`` pixels each way, from the one that holds its ``top``
+    and ``left``. It lists its raw blocks in ``parts`` and what to cut in ``windows``.
     """
     n_layers = len(cut.layers)
-    regions_at_once = max(1, VALUES_AT_ONCE // (n_layers * (n_blocks * BLOCK) ** 2))
+    regions_at_once = max(1, VALUES_AT_ONCE // (n_layers * (n_blocks * block) ** 2))
     windows_at_once = max(1, VALUES_AT_ONCE // (n_layers * cut.size**2))
     for first_region in range(0, len(regions), regions_at_once):
         some = regions.slice(first_region, regions_at_once)
-        views = sliding_window_view(_paste(some, n_layers, n_blocks), (cut.size, cut.size), (2, 3))
+        views = sliding_window_view(_paste(some, n_layers, block, n_blocks), (cut.size, cut.size), (2, 3))
         owners, windows = unnest(some["windows"])
-        down = numbers(windows["row0"]) - numbers(some["top"])[owners] // BLOCK * BLOCK
-        across = numbers(windows["col0"]) - numbers(some["left"])[owners] // BLOCK * BLOCK
+        down = numbers(windows["row0"]) - numbers(some["top"])[owners] // block * block
+        across = numbers(windows["col0"]) - numbers(some["left"])[owners] // block * block
         for first in range(0, len(windows), windows_at_once):
             chosen = slice(first, first + windows_at_once)
             raw = views[owners[chosen], :, down[chosen], across[chosen]]
@@ -75,22 +75,22 @@ def calibrate(raw: np.ndarray, rows: pa.RecordBatch, offset: str, dtype: type) -
     return values
 
 
-def _paste(regions: pa.RecordBatch, n_layers: int, n_blocks: int) -> np.ndarray:
+def _paste(regions: pa.RecordBatch, n_layers: int, block: int, n_blocks: int) -> np.ndarray:
     """Raw values on the 10 m grid as (region, layer, row, column); ``ABSENT`` without a block."""
     owners, parts = unnest(regions["parts"])
     layers = numbers(parts["layer"])
-    down = numbers(parts["block_row"]) - numbers(regions["top"])[owners] // BLOCK
-    across = numbers(parts["block_col"]) - numbers(regions["left"])[owners] // BLOCK
+    down = numbers(parts["block_row"]) - numbers(regions["top"])[owners] // block
+    across = numbers(parts["block_col"]) - numbers(regions["left"])[owners] // block
     starts, values = numbers(parts["pixels"].offsets), numbers(parts["pixels"].values)
 
-    canvas = np.full((len(regions), n_layers, n_blocks, BLOCK, n_blocks, BLOCK), ABSENT, np.int32)
+    canvas = np.full((len(regions), n_layers, n_blocks, block, n_blocks, block), ABSENT, np.int32)
     shapes = (numbers(parts[name]) for name in ("step", "height", "width"))
     for (step, height, width), same in alike(*shapes):
         raw = sliding_window_view(values, height * width)[starts[same]].reshape(-1, height, width)
         fine = raw.repeat(step, axis=2).repeat(step, axis=1) if step > 1 else raw
         rows, cols = slice(height * step), slice(width * step)
         canvas[owners[same], layers[same], down[same], rows, across[same], cols] = fine
-    return canvas.reshape(len(regions), n_layers, n_blocks * BLOCK, n_blocks * BLOCK)
+    return canvas.reshape(len(regions), n_layers, n_blocks * block, n_blocks * block)
 
 
 def _finish(windows: pa.RecordBatch, raw: np.ndarray, cut: Cut) -> pa.RecordBatch:

@@ -3,7 +3,7 @@
 Windows are grouped into regions of a few blocks. Spark brings each region the raw blocks of all
 bands in a single shuffle, at their native resolution, and NumPy pastes them and cuts the windows
 out. A region has a fixed size, so no group grows with the scene or the tile. Pixels without a
-block read as null and as class 0, and copies of a block count once.
+well-formed block read as null and as class 0, and copies of a block count once.
 """
 
 import math
@@ -15,34 +15,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scenelake.batches import map_batches
-from scenelake.functions.spectral import BLOCK, BLOCK_M, PIXEL_M
-from scenelake.functions.values import hash_bucket
+from scenelake.functions.spectral import PIXEL_M
 from scenelake.kernels.cutting import Cut, cut_regions
+from scenelake.operators.blocks import block_side, located_blocks
 from scenelake.operators.headers import calibration_columns
 from scenelake.operators.windows import WINDOW, clip_to_raster, split_windows, whole_rasters, with_blocks
-from scenelake.scaling import broadcast_if_small, checkpointed, shuffled
+from scenelake.scaling import Salts, checkpointed, shuffled, sieved
 
-BLOCK_KEY = ["product_name", "block_row", "block_col"]
-
-# The least side of a region in 10 m pixels. It is a multiple of the block and of common window
-# sizes, and otherwise grows only as far as one window needs.
+# The least side of a region in 10 m pixels. It is a multiple of common window sizes, and otherwise
+# grows only as far as one block or one window needs.
 MIN_REGION = 96
-# Sets of windows on the same region are dealt over this many join keys, each with its own blocks.
-SALTS = 16
+# A region whose windows cover it more often than this is shared among tasks, each with its own blocks.
+MAX_COVERS = 8
 
 _REGION_KEY = ["product_name", "top", "left"]
 
 
-def located_blocks(blocks: DataFrame, layers: Sequence[str]) -> DataFrame:
-    """The blocks of the given bands with ``block_row`` and ``block_col``, alike for all bands."""
-    return blocks.where(F.col("band").isin(*layers)).withColumns(
-        {
-            "block_row": F.expr(f"int(row0 * resolution_m DIV {BLOCK_M})"),
-            "block_col": F.expr(f"int(col0 * resolution_m DIV {BLOCK_M})"),
-        }
-    )
-
-
 def cut_scenes(scenes: DataFrame, blocks: DataFrame, cut: Cut, carry: Sequence[str] = ()) -> DataFrame:
     """Read whole rasters in squares of ``cut.size``, smaller at the right and bottom edges."""
     return cut_grid(split_windows(whole_rasters(scenes), cut.size), blocks, cut, carry)
@@ -52,9 +40,10 @@ def cut_grid(windows: DataFrame, blocks: DataFrame, cut: Cut, carry: Sequence[st
     """Read windows that start at multiples of ``cut.size`` and need most of ``blocks``.
 
     Returns the product, the window, the ``carry`` columns and what ``cut`` asks for. No window
-    straddles two regions, and blocks find their regions by arithmetic alone.
+    straddles two regions, and blocks find their regions by arithmetic alone. To read few of a table's
+    scenes, narrow it with ``blocks_of`` first.
     """
-    return _cut(_grid_regions(windows, blocks, cut, carry, "left"), cut, _grid_reach(cut))
+    return _cut(_grid_regions(windows, blocks, cut, carry, "left"), cut, _grid_reach(cut, blocks), blocks)
 
 
 def cut_by_ground(windows: DataFrame, blocks: DataFrame, cut: Cut, group: Sequence[str]) -> DataFrame:
@@ -70,7 +59,7 @@ def cut_by_ground(windows: DataFrame, blocks: DataFrame, cut: Cut, group: Sequen
         .hint("rebalance", *ground)
         .sortWithinPartitions(ground)
     )
-    return _cut(regions, cut, _grid_reach(cut))
+    return _cut(regions, cut, _grid_reach(cut, blocks), blocks)
 
 
 def cut_windows(
@@ -82,42 +71,55 @@ def cut_windows(
 ) -> DataFrame:
     """Like :func:`cut_grid`, for windows that lie anywhere and may overlap.
 
-    Only blocks that some window needs are shuffled. ``owner`` names the columns, returned too,
-    that tell apart sets of windows on the same ground, such as the area.
+    Blocks that no window needs are sieved out where they are scanned, and the rest are shuffled once.
+    ``owner`` names the columns, returned too, that tell apart sets of windows on the same ground, such
+    as the area.
     """
-    side = BLOCK * math.ceil(max(MIN_REGION, cut.size) / BLOCK)
-    key, carry = [*_REGION_KEY, "salt"], [*owner, *carry]
+    block = block_side(blocks)
+    side = block * math.ceil(max(MIN_REGION, cut.size) / block)
+    reach, key, carry = side + cut.size - 1, [*_REGION_KEY, "salt"], [*owner, *carry]
     needed = dict.fromkeys([*_window_fields(cut, carry), "raster_height", "raster_width"])
-    salted = windows.select(*needed, hash_bucket(SALTS, "product_name", *owner).alias("salt"))
-    placed = checkpointed(_in_regions(salted, side))
+    placed = checkpointed(_in_regions(windows.select(*needed), side))
+    per_salt = MAX_COVERS * math.ceil(side / cut.size) ** 2
+    salts = Salts(placed.groupBy(_REGION_KEY).count(), _REGION_KEY, rows_per_salt=per_salt)
 
-    routes = with_blocks(clip_to_raster(placed)).select(*key, "block_row", "block_col").distinct()
-    blocks_per_window = (math.ceil((cut.size - 1) / BLOCK) + 1) ** 2
-    routes = broadcast_if_small(routes, at_most=placed.count() * blocks_per_window)
-    parts = _gather_parts(located_blocks(blocks, cut.layers).join(routes, BLOCK_KEY), cut, key)
-    wanted = _gather_windows(placed.repartition(*key), cut, carry, [*key, *owner])
-    return _cut(wanted.join(shuffled(parts), key, "left"), cut, side + cut.size - 1)
+    routes = with_blocks(clip_to_raster(placed), block)
+    routed = sieved(_to_regions(blocks, cut, side, reach), routes, [*_REGION_KEY, "block_row", "block_col"])
+    parts = _gather_parts(salts.copied(routed), cut, key)
+    dealt = salts.dealt(placed, *(owner or WINDOW)).repartition(*key)
+    wanted = _gather_windows(dealt, cut, carry, [*key, *owner])
+    return _cut(wanted.join(shuffled(parts), key, "left"), cut, reach, blocks)
 
 
-def _grid_side(cut: Cut) -> int:
-    return cut.size * math.ceil(MIN_REGION / cut.size)
+def _grid_side(cut: Cut, blocks: DataFrame) -> int:
+    return cut.size * math.ceil(max(MIN_REGION, block_side(blocks)) / cut.size)
 
 
-def _grid_reach(cut: Cut) -> int:
+def _grid_reach(cut: Cut, blocks: DataFrame) -> int:
     """How far a region can extend from the corner of the block that it starts in."""
-    return _grid_side(cut) + BLOCK - math.gcd(_grid_side(cut), BLOCK)
+    side, block = _grid_side(cut, blocks), block_side(blocks)
+    return side + block - math.gcd(side, block)
 
 
-def _grid_regions(
-    windows: DataFrame, blocks: DataFrame, cut: Cut, carry: Sequence[str], how: str
-) -> DataFrame:
-    side, located = _grid_side(cut), located_blocks(blocks, cut.layers)
+def _grid_regions(windows: DataFrame, blocks: DataFrame, cut: Cut, carry: Sequence[str], how: str) -> DataFrame:
+    side = _grid_side(cut, blocks)
+    wanted = _gather_windows(_in_regions(windows, side), cut, carry, _REGION_KEY)
+    parts = _gather_parts(_to_regions(blocks, cut, side, side), cut, _REGION_KEY)
+    return wanted.join(shuffled(parts), _REGION_KEY, how)
+
+
+def _to_regions(blocks: DataFrame, cut: Cut, side: int, reach: int) -> DataFrame:
+    """Each block once for every region from whose corner it lies within ``reach``."""
+    block, located = block_side(blocks), located_blocks(blocks, cut.layers)
     for corner, index in (("top", "block_row"), ("left", "block_col")):
-        first, last = (f"int(({index} * {BLOCK} + {pixel}) DIV {side} * {side})" for pixel in (0, BLOCK - 1))
-        touched = f"explode(sequence({first}, {last}, {side}))" if side % BLOCK else first
+        first, last = (
+            f"int(greatest({index} * {block} + {pixel}, 0) DIV {side} * {side})" for pixel in (side - reach, block - 1)
+        )
+        if reach > side:
+            first = f"IF({index} * {block} < {reach - side}, -{side}, {first})"
+        touched = f"explode(sequence({first}, {last}, {side}))" if side % block or reach > side else first
         located = located.selectExpr("*", f"{touched} AS {corner}")
-    wanted = _gather_windows(_in_regions(windows, side), cut, carry, _REGION_KEY)
-    return wanted.join(shuffled(_gather_parts(located, cut, _REGION_KEY)), _REGION_KEY, how)
+    return located
 
 
 def _in_regions(windows: DataFrame, side: int) -> DataFrame:
@@ -141,8 +143,9 @@ def _gather_parts(located: DataFrame, cut: Cut, key: list[str]) -> DataFrame:
     return located.groupBy(key).agg(F.expr(f"collect_set({part}) AS parts"))
 
 
-def _cut(regions: DataFrame, cut: Cut, reach: int) -> DataFrame:
-    cut_batch = partial(cut_regions, cut=cut, n_blocks=math.ceil(reach / BLOCK))
+def _cut(regions: DataFrame, cut: Cut, reach: int, blocks: DataFrame) -> DataFrame:
+    block = block_side(blocks)
+    cut_batch = partial(cut_regions, cut=cut, block=block, n_blocks=math.ceil(reach / block))
     window_type = regions.schema["windows"].dataType.elementType
     schema = StructType([*window_type, *StructType.fromDDL(cut.ddl)]).toNullable()
     rasters = map_batches(regions.select("top", "left", "windows", "parts"), cut_batch, schema)

@@ -10,11 +10,11 @@ from scenelake.functions.spectral import BLOCK, LAYERS, PIXEL_M, band_columns
 from scenelake.functions.values import clearest_first
 from scenelake.kernels.cutting import Cut
 from scenelake.kernels.warping import NO_SOURCE, WARP_COLUMNS, warp_blocks
-from scenelake.operators.cells import BOX
+from scenelake.operators.cells import BOX, meets, nest_box
 from scenelake.operators.coordinates import to_wgs84
 from scenelake.operators.cutting import cut_windows
 from scenelake.operators.pixels import clear
-from scenelake.operators.windows import split_windows, whole_rasters
+from scenelake.operators.windows import split_windows, whole_rasters, with_window_box
 from scenelake.scaling import broadcast_if_small, checkpointed, shuffled, spread
 
 _GRID = ["epsg", "origin_x", "origin_y", "raster_height", "raster_width"]
@@ -26,11 +26,12 @@ _LEAST_METRES_PER_DEGREE = 110_000
 
 
 def monthly_mosaics(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Merge the scenes of each area and month on one 10 m grid in the area's least UTM system.
+    """Merge the scenes of each area and month on one 10 m grid in one UTM system.
 
-    ``pairs`` are scenes with an area's id and box. Every target pixel inside the box takes its
-    values from the clearest scene that is clear there. The reprojection depends only on the grid,
-    so it is worked out once for all passes over a tile.
+    ``pairs`` are scenes with an area's id and box. The system is the least of those whose rasters
+    meet the box, so a misfiled scene cannot choose it. Every target pixel inside the box
+    takes its values from the clearest scene that is clear there. The reprojection depends only on the
+    grid, so it is worked out once for all passes over a tile.
     """
     # Numbered from best to worst, so that pixels compete by one integer and carry no name.
     ranked = pairs.orderBy(clearest_first("product_name")).selectExpr(
@@ -39,9 +40,14 @@ def monthly_mosaics(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
         "date_format(acquisition_time, 'yyyy-MM') AS year_month",
     )
     pairs = checkpointed(ranked)
-    targets = pairs.groupBy("aoi_id").agg(F.min("epsg").alias("target"))
-    grids = pairs.select("aoi_id", *BOX, *_GRID).distinct().join(targets, "aoi_id")
-    windows = pairs.drop(*BOX).join(shuffled(_warped_blocks(grids)), ["aoi_id", *_GRID])
+    grids = whole_rasters(pairs.select("aoi_id", *BOX, *_GRID).distinct())
+    meeting = with_window_box(nest_box(grids, "area")).where(meets("area"))
+    targets = meeting.groupBy("aoi_id").agg(F.min("epsg").alias("target"))
+    squares = _near_box(split_windows(grids.join(targets, "aoi_id"), _SEARCH_SQUARE))
+    squares = checkpointed(squares.selectExpr("*", "struct(row0, col0) AS square"))
+    # With the square in the key, no key holds all passes over a tile times all its blocks.
+    passes = pairs.drop(*BOX).join(squares.select("aoi_id", *_GRID, "square"), ["aoi_id", *_GRID])
+    windows = passes.join(shuffled(_warped_blocks(squares)), ["aoi_id", *_GRID, "square"])
 
     carry = ["year_month", "target", "rank", *_WARP]
     offers = (
@@ -65,9 +71,8 @@ def monthly_mosaics(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
-def _warped_blocks(grids: DataFrame) -> DataFrame:
-    """The blocks of each grid that hold some of the area, with their map to the target grid."""
-    squares = _near_box(split_windows(whole_rasters(grids), _SEARCH_SQUARE))
+def _warped_blocks(squares: DataFrame) -> DataFrame:
+    """The blocks of each square that hold some of the area, with their map to the target grid."""
     nearby = _near_box(split_windows(spread(squares), BLOCK))
 
     def warp(batch: pa.RecordBatch) -> Batches:

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.batches import map_batches
-from scenelake.functions.spectral import BANDS, BLOCK, BLOCK_M, PIXEL_M, band_columns
+from scenelake.functions.spectral import BANDS, BLOCK, PIXEL_M, band_columns
 from scenelake.kernels import imaging
 from scenelake.kernels.bilinear import RESULT_COLUMNS, interpolate_blocks
 from scenelake.kernels.cutting import Cut
-from scenelake.operators.cutting import BLOCK_KEY, cut_scenes, located_blocks
+from scenelake.operators.blocks import BLOCK_KEY, block_side, located_blocks
+from scenelake.operators.cutting import cut_scenes
 from scenelake.operators.pixels import pixels
 from scenelake.operators.windows import split_windows, whole_rasters, with_blocks
 from scenelake.scaling import shuffled
@@ -36,14 +37,15 @@ def upsample_bilinear(scenes: DataFrame, blocks: DataFrame, bands: Sequence[str]
             "*", f"int(resolution_m DIV {PIXEL_M}) AS step", f"CASE band {offset} END AS add_offset"
         )
     )
+    side = block_side(blocks)
     parts = _blocks_and_rims(located_blocks(blocks, bands).where(f"resolution_m > {PIXEL_M}"))
     gathered = parts.groupBy(key).agg(F.collect_set("part").alias("parts"))
     targets = (
-        with_blocks(split_windows(whole_rasters(coarse_bands), BLOCK))
+        with_blocks(split_windows(whole_rasters(coarse_bands), side), side)
         .join(shuffled(gathered), key, "left")
         .select(*RESULT_COLUMNS, "step", "parts", "add_offset", "quantification", "nodata", "saturated")
     )
-    return map_batches(targets, interpolate_blocks, _INTERPOLATED)
+    return map_batches(targets, partial(interpolate_blocks, side=side), _INTERPOLATED)
 
 
 def coarsen(scenes: DataFrame, blocks: DataFrame, resolution_m: int = 60) -> DataFrame:
@@ -63,7 +65,7 @@ def _blocks_and_rims(located: DataFrame) -> DataFrame:
 
     A ``part`` says where its pixels belong in the receiving block, counted from the rim.
     """
-    far_rim = f"int({BLOCK_M} DIV resolution_m) + 1"
+    far_rim = f"int({block_side(located) * PIXEL_M} DIV resolution_m) + 1"
 
     def along(shift: str, length: str) -> tuple[str, str, str]:
         first, count = f"IF({shift} = 1, {length} - 1, 0)", f"IF({shift} = 0, {length}, 1)"

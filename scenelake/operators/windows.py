@@ -7,7 +7,7 @@ reach beyond the raster.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.functions.spectral import BLOCK, PIXEL_M
+from scenelake.functions.spectral import PIXEL_M
 from scenelake.operators.aois import usable_aois
 from scenelake.operators.cells import BOX
 from scenelake.operators.coordinates import with_utm_box, with_wgs84_box
@@ -97,11 +97,11 @@ def padded_squares(scenes: DataFrame, size: int, stride: int | None = None) -> D
     return squares.withColumns({"height": F.lit(size), "width": F.lit(size)})
 
 
-def with_blocks(windows: DataFrame) -> DataFrame:
+def with_blocks(windows: DataFrame, block: int) -> DataFrame:
     """One row per window inside the raster and block it touches: ``block_row``, ``block_col``."""
 
     def touched(start: str, length: str) -> str:
-        return f"sequence(int({start} DIV {BLOCK}), int(({start} + {length} - 1) DIV {BLOCK}))"
+        return f"sequence(int({start} DIV {block}), int(({start} + {length} - 1) DIV {block}))"
 
     by_row = windows.selectExpr("*", f"explode({touched('row0', 'height')}) AS block_row")
     return by_row.selectExpr("*", f"explode({touched('col0', 'width')}) AS block_col")

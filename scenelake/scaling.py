@@ -1,12 +1,22 @@
 """Decisions about parallelism, lineage and join strategy that several operators share."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scenelake.session import checkpoint_folder
+from scenelake.session import checkpoint_folder, scratch_folder
 
 # Rows of a few keys each; this many take about 100 MB on an executor.
 MAX_BROADCAST_ROWS = 1_000_000
+# A sieve has at most this many words of 64 bits. With five million keys it lets one stranger in 80 pass.
+SIEVE_WORDS = 1_000_000
+# Only the most frequent keys are salted. Every other key then has under 1/MAX_HOT_KEYS of the rows.
+MAX_HOT_KEYS = 20_000
+ROWS_PER_SALT = 100
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -15,6 +25,27 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`checkpointed`, as a Parquet table whose readers can skip columns and partitions.
+
+    The shuffle files behind the table are released as soon as it is written.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "stage")
+    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def stacked(spark: SparkSession, frames: Sequence[DataFrame], ddl: str) -> DataFrame:
+    """The rows of any number of frames that have the columns of ``ddl``."""
+    return reduce(DataFrame.unionByName, frames) if frames else spark.createDataFrame([], ddl).limit(0)
+
+
 def in_batches(work: DataFrame, batch_number: Column) -> list[DataFrame]:
     """Fix a work list, so that committing results cannot change it, and divide all of it up."""
     numbered = checkpointed(work.withColumn("batch_number", batch_number))
@@ -36,16 +67,74 @@ def shuffled(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def broadcast_if_small(
-    keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, at_most: int | None = None
+def broadcast_if_small(keys: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Broadcast a narrow join side if it is counted to have few enough rows, and shuffle it otherwise."""
+    return F.broadcast(keys) if keys.count() <= (max_rows or MAX_BROADCAST_ROWS) else shuffled(keys)
+
+
+def sieved(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose ``key`` is in ``wanted``, and a few others, without shuffling any of them.
+
+    The wanted keys are hashed into a Bloom filter of bounded size, which is broadcast. More keys make
+    it let more strangers pass, but never change the plan. Key columns must have the same types.
+    """
+    hashed = f"xxhash64({', '.join(key)})"
+    word = F.expr(f"pmod({hashed} >> 18, {SIEVE_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int({hashed} >> {shift} & 63))" for shift in (0, 6, 12)))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+class Salts:
+    """Deals the rows of frequent keys over several tasks, given a ``count`` of rows for each key."""
+
+    def __init__(
+        self, key_counts: DataFrame, key: Sequence[str], column: str = "salt", rows_per_salt: int = ROWS_PER_SALT
+    ):
+        self.key, self.column = list(key), column
+        wanted = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(shuffle_partitions(key_counts)))
+        hottest = key_counts.where(F.col("count") > rows_per_salt).orderBy(F.desc("count"), *key).limit(MAX_HOT_KEYS)
+        self._hot = F.broadcast(hottest.select(*key, wanted.alias(column)))
+        self._n_salts = F.coalesce(column, F.lit(1))
+
+    def dealt(self, rows: DataFrame, *spread_by: str | Column) -> DataFrame:
+        """Give each row one of its key's salts, by the hash of ``spread_by``."""
+        salt = F.pmod(F.xxhash64(*spread_by), self._n_salts)
+        return rows.join(self._hot, self.key, "left").withColumn(self.column, salt)
+
+    def copied(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row with all of its key's salts."""
+        salts = F.explode(F.sequence(F.lit(0), self._n_salts - 1))
+        return rows.join(self._hot, self.key, "left").withColumn(self.column, salts)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    spread_by: str | Column,
+    how: str = "inner",
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Broadcast a narrow join side if it has few enough rows, and shuffle it otherwise.
+    """An inner or left join in which one key may hold any share of ``rows``.
 
-    The rows are counted unless the caller knows that there are ``at_most`` so many. Broadcasting
-    lets a join discard unwanted pixels or archives where they are scanned.
+    ``rows`` is read a second time to count its keys, unless ``key_counts`` already gives each a ``count``.
     """
-    n_rows = keys.count() if at_most is None else at_most
-    return F.broadcast(keys) if n_rows <= max_rows else shuffled(keys)
+    salts = Salts(rows.groupBy(*key).count() if key_counts is None else key_counts, key, unused_name(rows, "salt"))
+    return salts.dealt(rows, spread_by).join(salts.copied(table), [*key, salts.column], how).drop(salts.column)
 
 
 def computed_once(rows: DataFrame, **formulas: str) -> DataFrame:

@@ -11,10 +11,15 @@ def rows_of(frame):
     return frame.toArrow().to_pylist(maps_as_pydicts="strict")
 
 
-def assert_rows(frame, expected, tolerance=1e-9):
+def physical_plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_rows(frame, expected, tolerance=1e-9, may_be_empty=False):
     """Assert that a DataFrame holds the expected tuples. NaN in an expected value stands for null."""
     actual = sorted((_plain(tuple(row.values())) for row in rows_of(frame)), key=_order)
     wanted = sorted((_plain(row, nan_is_null=True) for row in expected), key=_order)
+    assert wanted or may_be_empty, "nothing is expected, so the comparison would prove nothing"
     for got, want in zip(actual, wanted):
         assert _close(got, want, tolerance), f"got {str(got)[:700]}\nexpected {str(want)[:700]}"
     assert len(actual) == len(wanted), f"got {len(actual)} rows, expected {len(wanted)}"
