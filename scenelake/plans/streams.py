@@ -1,6 +1,7 @@
 """The streaming jobs, fed with a table's history in several deliveries and restarted for each."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scenelake.plans.inputs import imagery, trial_lake
 from scenelake.scaling import checkpointed
@@ -37,7 +38,7 @@ def stream_ingestion_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_scene_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which scenes are complete, and since when, after all blocks have streamed in."""
     lake, (scenes, blocks) = trial_lake(spark, data_dir), imagery(spark, data_dir)
-    scenes, arrivals = checkpointed(scenes), blocks.drop("pixels")
+    scenes, arrivals = checkpointed(scenes), blocks.withColumn("pixels", F.lit(None).cast("array<int>"))
     backfill(arrivals, "decoded_at", lambda rows: block_streams.follow_completeness(lake, rows, scenes))
     return block_streams.completeness_table(lake).read()
 

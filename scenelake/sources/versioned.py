@@ -2,8 +2,8 @@
 
 import json
 import uuid
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,30 +11,25 @@ from pyspark.sql.types import StructType
 
 from scenelake.sources.control_files import ControlFiles
 
-# A version reads at most this many folders; the change that would exceed it rewrites them as one.
-MAX_FOLDERS = 32
+# Each write has a folder of this name plus an id, which Spark reads as one more partition column.
+_WRITE = "written_as=w"
 
 
 class VersionedTable:
-    """A dataset whose versions are lists of Parquet folders.
+    """A dataset whose versions are pointers to plain Parquet folders and files.
 
     Spark writes each change to a new folder; a small JSON file, written last, makes it the next
     version. A failed write is therefore never visible, and nothing is deleted or edited in place.
-    ``key`` names the columns by which :meth:`upsert` replaces rows. Many rows may share
-    a key, as all patches of a product do.
+    ``key`` names the columns by which :meth:`upsert` replaces rows. Many rows may share a key, as all
+    patches of a product do.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-    ):
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = list(key)
         self.partition_by = list(partition_by)
+        self._data = f"{self.root}/data"
         self._versions = ControlFiles(spark, f"{self.root}/versions")
 
     @property
@@ -43,77 +38,84 @@ class VersionedTable:
         names = self._versions.names()
         return int(names[-1].removesuffix(".json")) if names else 0
 
+    @property
+    def notes(self) -> dict:
+        """What writers have published together with the rows, as of the latest version."""
+        return self._pointer()["notes"]
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the latest."""
-        return self._rows(self._description(version or self.version))
+        pointer = self._pointer(version)
+        return self._scan(pointer["paths"], pointer["schema"])
 
     def read_change(self, version: int | None = None) -> DataFrame:
-        """Only the rows that were written for a version, by default the latest."""
-        description = self._description(version or self.version)
-        return self._folder(description["change"], description)
+        """Only the rows that were new in a version, by default the latest."""
+        pointer = self._pointer(version)
+        return self._scan(pointer["paths"][-1:], pointer["schema"])
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame, notes: Mapping | None = None) -> int:
         """Make ``rows`` the whole next version and return its number."""
-        return self._commit(rows, keep_earlier=False)
+        return self._publish([self._write(rows)], rows.schema, notes)
 
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` and return the new version."""
-        return self._commit(rows, keep_earlier=True)
+        return self._publish([*self._pointer()["paths"], self._write(rows)], rows.schema)
 
-    def upsert(self, rows: DataFrame, keys: DataFrame | None = None) -> int:
+    def upsert(self, rows: DataFrame, keys: DataFrame | None = None, notes: Mapping | None = None) -> int:
         """Add ``rows`` in place of all earlier rows with their keys, and return the new version.
 
-        Pass ``keys`` if some of the keys to replace may have no rows any more.
+        Pass ``keys`` if some of the keys to replace may have no rows any more. Only the key columns of
+        the table are searched, and only files that hold a replaced row are written again.
         """
-        return self._commit(rows, keep_earlier=True, replacing=rows if keys is None else keys)
+        paths, schema, change = self._pointer()["paths"], rows.schema.jsonValue(), self._write(rows)
+        if paths:
+            paths = self._without(paths, schema, self._scan([change], schema) if keys is None else keys)
+        return self._publish([*paths, change], rows.schema, notes)
+
+    def _without(self, paths: list[str], schema: dict, keys: DataFrame) -> list[str]:
+        """Paths that hold the same rows, less those with the given keys."""
+        stored, replaced = self._scan(paths, schema), keys.select(F.struct(*self.key).alias("_replaced")).distinct()
+        same_key = F.struct(*self.key) == F.col("_replaced")
+        holders = stored.select(*self.key, "_metadata.file_path").join(replaced, same_key, "left_semi")
+        touched = {_relative(row.file_path) for row in holders.select("file_path").distinct().collect()}
+        if not touched:
+            return paths
+        folders = set(map(_folder_of, touched))
+        spared = [file for file in map(_relative, stored.inputFiles()) if _folder_of(file) in folders]
+        survivors = self._write(self._scan(sorted(touched), schema).join(replaced, same_key, "left_anti"))
+        rewritten = [survivors] if not self._scan([survivors], schema).isEmpty() else []
+        return [*(path for path in paths if _folder_of(path) not in folders), *sorted({*spared} - touched), *rewritten]
+
+    def _write(self, rows: DataFrame) -> str:
+        folder = _WRITE + uuid.uuid4().hex
+        rows.write.parquet(f"{self._data}/{folder}", partitionBy=self.partition_by or None)
+        return folder
+
+    def _scan(self, paths: list[str], schema: dict | None) -> DataFrame:
+        if schema is None:
+            raise FileNotFoundError(f"Nothing has been written to {self.root}")
+        columns = StructType.fromJson(schema)
+        locations = (f"{self._data}/{path}" for path in paths)
+        return self.spark.read.schema(columns).option("basePath", self._data).parquet(*locations).select(columns.names)
 
-    def _commit(self, rows: DataFrame, keep_earlier: bool, replacing: DataFrame | None = None) -> int:
+    def _pointer(self, version: int | None = None) -> dict:
+        if version := version or self.version:
+            return json.loads(self._versions.read(_version_file(version)))
+        return {"schema": None, "paths": [], "notes": {}}
+
+    def _publish(self, paths: list[str], schema: StructType, notes: Mapping | None = None) -> int:
         version = self.version + 1
-        earlier = self._description(version - 1)["folders"] if keep_earlier and version > 1 else []
-        change = {"rows": self._write(rows, self.partition_by)}
-        if earlier and replacing is rows:
-            change["replaces"] = change["rows"]
-        elif earlier and replacing is not None:
-            change["replaces"] = self._write(replacing.select(self.key), [])
-        description = {
-            "schema": rows.schema.jsonValue(),
-            "change": change["rows"],
-            "folders": [*earlier, change],
-        }
-        if len(description["folders"]) > MAX_FOLDERS:
-            merged = self._rows(description).hint("rebalance", *self.partition_by)
-            description["folders"] = [{"rows": self._write(merged, self.partition_by)}]
-        self._versions.add(_version_file(version), json.dumps(description).encode())
+        pointer = {"schema": schema.jsonValue(), "paths": paths, "notes": {**self.notes, **(notes or {})}}
+        self._versions.add(_version_file(version), json.dumps(pointer).encode())
         return version
 
-    def _write(self, rows: DataFrame, partition_by: list[str]) -> str:
-        folder = f"data/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by or None)
-        return folder
 
-    def _description(self, version: int) -> dict:
-        return json.loads(self._versions.read(_version_file(version)))
-
-    def _folder(self, folder: str, description: dict) -> DataFrame:
-        schema = StructType.fromJson(description["schema"])
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}").select(schema.names)
-
-    def _rows(self, description: dict) -> DataFrame:
-        def stacked(role: str, position: str) -> DataFrame | None:
-            frames = [
-                self._folder(folder[role], description).withColumn(position, F.lit(index))
-                for index, folder in enumerate(description["folders"])
-                if role in folder
-            ]
-            return reduce(DataFrame.unionByName, frames) if frames else None
-
-        rows, replaced = stacked("rows", "_written"), stacked("replaces", "_replaced")
-        if replaced is None:
-            return rows.drop("_written")
-        last_replaced = replaced.groupBy(self.key).agg(F.max("_replaced").alias("_replaced"))
-        same_key = " AND ".join(f"old.{column} <=> new.{column}" for column in self.key)
-        superseded = F.expr(f"{same_key} AND _written < _replaced")
-        return rows.alias("old").join(last_replaced.alias("new"), superseded, "left_anti").drop("_written")
+def _relative(uri: str) -> str:
+    return _WRITE + unquote(uri).rpartition(f"/{_WRITE}")[2]
+
+
+def _folder_of(path: str) -> str:
+    return path.partition("/")[0]
 
 
 def _version_file(version: int) -> str:

@@ -1,21 +1,22 @@
 """Jobs that follow decoded blocks: scene completeness and quarterly vegetation composites.
 
-Both take the sound scenes as a static table, so a header must be there before its blocks.
+Both take the sound scenes as a static table. A scene's completeness is reported from the first block
+that arrives after its header; the composite keeps blocks waiting until their header is there.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scenelake.functions.spectral import BLOCK, LAYERS, NDVI_BANDS, SCL
+from scenelake.functions.spectral import LAYERS, NDVI_BANDS, SCL
+from scenelake.operators.blocks import BLOCK_KEY, block_indexes, block_side, located_blocks, with_block_side
 from scenelake.operators.composites import TILE_QUARTER, partial_ndvi_totals
-from scenelake.operators.cutting import BLOCK_KEY, located_blocks
 from scenelake.operators.pixels import POSITION
 from scenelake.operators.windows import WINDOW
-from scenelake.scaling import checkpointed, shuffled
+from scenelake.scaling import checkpointed, shuffled, sieved
 from scenelake.sources.lake import Lake
 from scenelake.sources.versioned import VersionedTable
-from scenelake.streaming.runner import start, thinned
+from scenelake.streaming.runner import start
 
 _NDVI_LAYERS = (*NDVI_BANDS, SCL)
 _COMPOSITE_BLOCK = [*TILE_QUARTER, "block_row", "block_col"]
@@ -43,21 +44,35 @@ def ndvi_composite(lake: Lake) -> DataFrame:
 def follow_completeness(
     lake: Lake, blocks: DataFrame, scenes: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Count each scene's blocks in :func:`completeness_table` and list it once when all are there."""
-    n_blocks = f"{len(LAYERS)} * ceil(raster_height / {BLOCK}) * ceil(raster_width / {BLOCK})"
+    """Count each scene's blocks in :func:`completeness_table` and list it once when all are there.
+
+    The state is one bit per block, in bitmaps of 32,768 blocks of a product.
+    """
+    side = block_side(blocks)
+    n_blocks = f"{len(LAYERS)} * ceil(raster_height / {side}) * ceil(raster_width / {side})"
     expected = scenes.selectExpr("product_name", f"{n_blocks} AS blocks_expected")
-    block = ["product_name", "band", "row0", "col0"]
+    # Blocks are numbered from 1 in growing squares, which needs no header and leaves few gaps.
+    place = "IF(block_row < block_col, block_col * block_col, block_row * block_row + block_col) + block_row"
+    number = F.expr(place) * len(LAYERS) + F.array_position(F.lit(list(LAYERS)), F.col("band"))
     seen = (
-        thinned(blocks.where(F.col("band").isin(*LAYERS)).select(*block, "decoded_at"))
-        .dropDuplicates(block)
-        .groupBy("product_name")
-        .agg(F.count("*").alias("blocks_seen"), F.max("decoded_at").alias("last_decoded_at"))
+        blocks.where(F.col("band").isin(*LAYERS))
+        .withColumns(block_indexes(blocks))
+        .groupBy("product_name", F.bitmap_bucket_number(number).alias("bitmap"))
+        .agg(
+            F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(number))).alias("n_blocks"),
+            F.max("decoded_at").alias("decoded_at"),
+        )
     )
+    counts = lake.dataset("blocks_seen", key=["product_name", "bitmap"])
     states, ready = completeness_table(lake), ready_scenes(lake)
 
     def store(changed: DataFrame, batch_id: int) -> None:
+        counts.upsert(changed)
         states.upsert(
-            checkpointed(changed)
+            counts.read()
+            .join(counts.read_change(), "product_name", "left_semi")
+            .groupBy("product_name")
+            .agg(F.sum("n_blocks").alias("blocks_seen"), F.max("decoded_at").alias("last_decoded_at"))
             .join(expected, "product_name")
             .selectExpr(
                 "product_name",
@@ -86,37 +101,40 @@ def follow_ndvi(
     """
     pairing, totals = lake.dataset("ndvi_pairing"), ndvi_totals(lake)
     dated = scenes.withColumn("quarter_start", F.trunc("acquisition_time", "quarter"))
+    side = block_side(blocks)
 
     def merge(arrived: DataFrame, batch_id: int) -> None:
         if pairing.version > batch_id:
             return
-        gathered = checkpointed(_pair_bands(arrived, pairing))
+        gathered = checkpointed(_pair_bands(with_block_side(arrived, side), scenes, pairing))
         if totals.version <= batch_id:
-            totals.upsert(_add_observations(gathered.where("paired"), dated, totals))
+            totals.upsert(_add_observations(gathered.where("paired"), dated, totals, side))
         pairing.append(gathered.withColumn("bands", F.expr("IF(paired, NULL, bands)")))
 
     return start(blocks, merge, f"{totals.root}/checkpoint", every)
 
 
-def _pair_bands(arrived: DataFrame, pairing: VersionedTable) -> DataFrame:
-    """New and still waiting blocks, ``paired`` if all bands are in, without those paired before."""
+def _pair_bands(arrived: DataFrame, scenes: DataFrame, pairing: VersionedTable) -> DataFrame:
+    """New and still waiting blocks, ``paired`` if all bands and the header are in, without those paired before."""
     band = F.struct("band", "resolution_m", *WINDOW, "pixels").alias("band")
     bands = located_blocks(arrived, _NDVI_LAYERS).select(*BLOCK_KEY, band)
     if pairing.version:
         bands = bands.union(pairing.read_change().select(*BLOCK_KEY, F.explode("bands")))
     gathered = bands.groupBy(BLOCK_KEY).agg(F.collect_set("band").alias("bands"))
     if pairing.version:
-        done = pairing.read().where("paired").select(BLOCK_KEY)
+        done = sieved(pairing.read().where("paired").select(BLOCK_KEY), bands, BLOCK_KEY)
         gathered = gathered.join(shuffled(done), BLOCK_KEY, "left_anti")
-    return gathered.selectExpr("*", f"size(array_distinct(bands.band)) = {len(_NDVI_LAYERS)} AS paired")
+    paired = f"size(array_distinct(bands.band)) = {len(_NDVI_LAYERS)} AND epsg IS NOT NULL AS paired"
+    with_header = gathered.join(scenes.select("product_name", "epsg"), "product_name", "left")
+    return with_header.selectExpr(*BLOCK_KEY, "bands", paired)
 
 
-def _add_observations(paired: DataFrame, scenes: DataFrame, totals: VersionedTable) -> DataFrame:
+def _add_observations(paired: DataFrame, scenes: DataFrame, totals: VersionedTable, side: int) -> DataFrame:
     """The new sums and counts of all composite blocks that ``paired`` blocks touch."""
-    blocks = paired.selectExpr("product_name", "inline(bands)")
+    blocks = with_block_side(paired.selectExpr("product_name", "inline(bands)"), side)
     affected = scenes.join(paired.select("product_name").distinct(), "product_name")
     sums = partial_ndvi_totals(affected, blocks, TILE_QUARTER, _NDVI_LAYERS).selectExpr(
-        "*", f"int(pixel_row DIV {BLOCK}) AS block_row", f"int(pixel_col DIV {BLOCK}) AS block_col"
+        "*", f"int(pixel_row DIV {side}) AS block_row", f"int(pixel_col DIV {side}) AS block_col"
     )
     if totals.version:
         touched = paired.select(BLOCK_KEY).join(scenes, "product_name").select(_COMPOSITE_BLOCK).distinct()

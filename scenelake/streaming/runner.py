@@ -4,12 +4,10 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scenelake.batches import map_batches
 from scenelake.session import scratch_folder
 from scenelake.sources.versioned import VersionedTable
 
@@ -36,19 +34,6 @@ def keep_current(table: VersionedTable, updates: DataFrame, every: str | None =
     return start(updates, lambda rows, _: table.upsert(rows), f"{table.root}/checkpoint", every)
 
 
-def thinned(rows: DataFrame) -> DataFrame:
-    """Drop most repeated rows where they are read.
-
-    Streaming deduplication has no partial step, so a flood of copies would all reach one task.
-    """
-
-    def distinct(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
-        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-        return groups.aggregate([]).cast(batch.schema).to_batches()
-
-    return map_batches(rows, distinct, rows.schema)
-
-
 def backfill(
     history: DataFrame,
     arrival_time: str,

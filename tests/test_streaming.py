@@ -14,7 +14,7 @@ from tests.rows import NOON, Imagery, aoi, item, logged, page, table
 @pytest.fixture
 def deliver(spark, tmp_path, monkeypatch):
     """Land rows and run a job on them; optionally crash once right after its n-th table write."""
-    inbox, commit = str(tmp_path / "inbox"), VersionedTable._commit
+    inbox, commit = str(tmp_path / "inbox"), VersionedTable._publish
 
     def run(name, rows, follow, crash_after=None):
         table(spark, name, rows).write.mode("append").parquet(inbox)
@@ -27,7 +27,7 @@ def deliver(spark, tmp_path, monkeypatch):
 
         if crash_after:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-                patch.setattr(VersionedTable, "_commit", commit_then_crash)
+                patch.setattr(VersionedTable, "_publish", commit_then_crash)
                 follow(stream).awaitTermination()
         follow(stream).awaitTermination()
 
@@ -88,3 +88,24 @@ def test_bands_are_paired_once_whenever_they_arrive(spark, lake, deliver):
             seen.setdefault((row, col), []).append(scene.ndvi[row, col])
     expected = [(*pixel, len(values), np.mean(values)) for pixel, values in seen.items()]
     assert_rows(blocks.ndvi_composite(lake).drop("tile_id", "quarter_start"), expected)
+
+
+def test_product_states_survive_a_crash_and_a_success_outweighs_later_failures(lake, deliver):
+    def follow(stream):
+        return log.follow_product_states(lake, stream)
+
+    first = [logged("a", hours=1), logged("b", "failed_retryable", hours=5)]
+    later = [logged("a", "failed_permanent", hours=9), logged("b", "failed_permanent", hours=5), logged("a")]
+    deliver("ingestion_log", first, follow, crash_after=1)
+    deliver("ingestion_log", first + later * 2, follow, crash_after=1)
+    at = {hours: NOON + timedelta(hours=hours, seconds=1) for hours in (0, 5, 9)}
+    expected = [("a", "success", 3, 1, at[9], at[0]), ("b", "failed_permanent", 2, 2, at[5], None)]
+    assert_rows(log.product_state_table(lake).read(), expected)
+
+
+def test_blocks_wait_for_a_late_header(spark, lake, deliver):
+    made = Imagery().add("scene", 24, 24)
+    scenes, _ = made.frames(spark)
+    deliver("band_blocks", made.blocks, lambda stream: blocks.follow_ndvi(lake, stream, scenes.limit(0)))
+    deliver("band_blocks", made.blocks[:1], lambda stream: blocks.follow_ndvi(lake, stream, scenes))
+    assert blocks.ndvi_composite(lake).count() == made.arrays()["scene"].land.sum()
