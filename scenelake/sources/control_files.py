@@ -6,6 +6,12 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address that Spark resolves a path to, which means the same to tasks on any machine."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
+
+
 class ControlFiles:
     """A folder that works wherever ``spark.read`` does, with no further libraries or credentials."""
 

@@ -13,7 +13,8 @@ from pyarrow import fs
 class FileStore:
     """A folder on any file system that Arrow can reach: a mount, HDFS, S3, GCS or ABFS.
 
-    Paths are relative to the root and cannot leave it. A store can be passed to tasks.
+    Paths are relative to the root and cannot leave it. A store can be passed to tasks. A root without
+    a scheme is a local path, so pass what users type through ``control_files.qualified`` first.
     """
 
     def __init__(self, root: str):
@@ -31,9 +32,12 @@ class FileStore:
         """The address under which Spark and other tools find ``path``."""
         return f"{self.root}/{path}"
 
-    def create_root(self) -> None:
-        """Make sure that the root exists, so that an unused store reads as empty."""
-        self._filesystem.create_dir(self._mount[1])
+    def entries(self, folder: str, recursive: bool) -> Iterator[tuple[str, fs.FileInfo]]:
+        """The path and status of all in a folder that is not hidden. A missing folder is empty."""
+        selector = fs.FileSelector(self._resolve(folder).rstrip("/"), allow_not_found=True, recursive=recursive)
+        for info in self._filesystem.get_file_info(selector):
+            if not info.base_name.startswith("."):
+                yield posixpath.relpath(info.path, self._mount[1]), info
 
     def exists(self, path: str) -> bool:
         return self._filesystem.get_file_info(self._resolve(path)).is_file

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from scenelake import schemas
 from scenelake.session import configure
+from scenelake.sources.control_files import qualified
 from scenelake.sources.files import FileStore
 from scenelake.sources.versioned import VersionedTable
 
@@ -23,13 +24,14 @@ class Lake:
     """Where the jobs keep their results. One job at a time may write to each table.
 
     ``schema`` names a schema of the session's catalog, optionally as ``catalog.schema``. ``root``
-    is a folder that all executors share. ``table_format`` is any table format the cluster has.
+    is a folder that all executors share; without a scheme it lies on Spark's default file system.
+    ``table_format`` is any table format the cluster has.
     """
 
     def __init__(self, spark: SparkSession, schema: str, root: str, table_format: str = "parquet"):
         self.spark = configure(spark)
         self.schema = _identifier(schema)
-        self.root = root.rstrip("/")
+        self.root = qualified(spark, root).rstrip("/")
         self.table_format = table_format
         self.archives = FileStore(f"{self.root}/archives")
         self._attached: dict[str, DataFrame] = {}

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from scenelake import schemas
 from scenelake.functions.names import SIDECAR_FILE
 from scenelake.sources.files import FileStore
+from scenelake.sources.listing import list_files
+from scenelake.sources.per_row import rows_from
 
 _JSON_OPTIONS = {
     "ignoreNullFields": "false",
@@ -36,24 +38,13 @@ def sidecar_json(provider_url: str, store: FileStore) -> Column:
 
 
 def read_sidecars(spark: SparkSession, store: FileStore) -> DataFrame:
-    """All sidecars of an archive store as a table."""
-    store.create_root()
-    return spark.read.schema(schemas.SIDECAR).json(
-        store.root, multiLine=True, recursiveFileLookup=True, pathGlobFilter=SIDECAR_FILE
-    )
+    """All sidecars of an archive store as a table. Tasks list and read them."""
+    files = list_files(spark, store).where(F.col("path").endswith(f"/{SIDECAR_FILE}")).select("path")
+    texts = rows_from(files, lambda file: [{"text": store.read_bytes(file["path"]).decode()}], "text string")
+    return texts.select(F.inline(F.array(F.from_json("text", schemas.SIDECAR))))
 
 
 def list_stored_files(spark: SparkSession, store: FileStore) -> DataFrame:
-    """Path, size and time of every file in a store, spelled as the log spells them.
-
-    No file is opened. Spark reports qualified, URL-encoded paths, so each is rebuilt from the
-    store's root and its last four parts: tile, date, product and file name.
-    """
-    store.create_root()
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(store.root)
-    relative = "url_decode(replace(substring_index(_metadata.file_path, '/', -4), '+', '%2B'))"
-    return files.select(
-        F.concat(F.lit(store.uri("")), F.expr(relative)).alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
+    """Path, size and time of every file in a store, spelled as the log spells them."""
+    file_path = F.concat(F.lit(store.uri("")), "path").alias("file_path")
+    return list_files(spark, store).select(file_path, "size_bytes", "modified_at")

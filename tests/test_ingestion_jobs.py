@@ -48,8 +48,12 @@ def faults(name, *met, message="oops"):
     ]
 
 
+def local_path(uri, *parts):
+    return Path(uri.removeprefix("file:"), *parts)
+
+
 def stored_names(lake):
-    return sorted(path.name for path in Path(lake.archives.root).rglob("*") if path.is_file())
+    return sorted(path.name for path in local_path(lake.archives.root).rglob("*") if path.is_file())
 
 
 class StandInService(requests.adapters.BaseAdapter):
@@ -122,8 +126,8 @@ def test_every_pending_product_gets_one_outcome_and_only_verified_files_stay(spa
     assert stored_names(lake) == sorted(zips + ["metadata.json"] * 3)
 
     done = result.where("product_name = 'ok_T32TPT'").first()
-    sidecar = json.loads(Path(done.storage_path, "metadata.json").read_text())
-    assert Path(done.storage_path, "ok_T32TPT.zip").read_bytes() == CONTENT
+    sidecar = json.loads(local_path(done.storage_path, "metadata.json").read_text())
+    assert local_path(done.storage_path, "ok_T32TPT.zip").read_bytes() == CONTENT
     assert (done.aoi_id, json.loads(done.checksum)) == ("another", [{"Algorithm": "MD5", "Value": MD5}])
     assert len(sidecar) == 14 and sidecar["acquisition_time"] == "2022-03-15T12:00:00.000000Z"
     findings = reconcile_storage(result, list_stored_files(spark, lake.archives))

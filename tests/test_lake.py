@@ -3,11 +3,11 @@ from pyspark.errors import PySparkException
 
 from scenelake.jobs.reset import CONFIRMATION, ResetNotConfirmed, reset_tables
 from scenelake.session import checkpoint_folder, scratch_folder
-from scenelake.sources import versioned
 from scenelake.sources.control_files import ControlFiles
 from scenelake.sources.files import FileStore
-from scenelake.sources.lake import INGESTION_LOG, SCENE_CATALOG
-from tests.compare import assert_rows
+from scenelake.sources.lake import INGESTION_LOG, SCENE_CATALOG, Lake
+from scenelake.sources.listing import list_files
+from tests.compare import assert_rows, physical_plan
 from tests.rows import frame, logged, table
 
 
@@ -56,20 +56,54 @@ def test_table_names_cannot_carry_sql(lake):
         lake.truncate("log; DROP TABLE other")
 
 
-def test_versions_stay_readable_through_upserts_and_compaction(spark, lake, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_FOLDERS", 3)
+def test_versions_stay_readable_through_upserts(spark, lake):
     dataset = lake.dataset("numbers", key=["key"], partition_by=["value"])
-    first = [("a", 1), ("a", 2), ("b", 3), (None, 4)]
-    dataset.upsert(pairs(spark, *first))
+    first = [("a", 1), ("a", 2), ("b", 2), (None, 4)]
+    dataset.upsert(pairs(spark, *first).coalesce(1))
     dataset.upsert(pairs(spark, ("a", 5), (None, 6)))
     dataset.upsert(pairs(spark), keys=pairs(spark, ("b", 0)))
     dataset.append(pairs(spark, ("a", 7)))
 
     assert_rows(dataset.read(1), first)
-    assert_rows(dataset.read(2), [("a", 5), ("b", 3), (None, 6)])
+    assert_rows(dataset.read(2), [("a", 5), ("b", 2), (None, 6)])
     assert_rows(dataset.read(), [("a", 5), ("a", 7), (None, 6)])
     assert_rows(dataset.read_change(), [("a", 7)])
-    assert len({path.split("/value=")[0] for path in dataset.read().inputFiles()}) == 1
+
+
+def test_forty_upserts_leave_other_partitions_alone_and_reads_need_no_join(spark, lake):
+    dataset, busy = lake.dataset("numbers", key=["value"], partition_by=["key"]), "50% [busy]/é+"
+    first = [("quiet", 1), (busy, 2), (busy, 3)]
+    dataset.upsert(pairs(spark, *first).coalesce(1))
+    (quiet,) = [path for path in dataset.read().inputFiles() if "quiet" in path]
+    for _ in range(40):
+        dataset.upsert(pairs(spark, (busy, 2)))
+
+    latest = dataset.read()
+    assert_rows(latest, first)
+    assert_rows(dataset.read(1), first)
+    assert quiet in latest.inputFiles() and len(latest.inputFiles()) == 3 and "Join" not in physical_plan(latest)
+
+
+def test_a_bare_root_means_the_same_folder_to_spark_and_to_tasks(spark, tmp_path):
+    assert Lake(spark, "unused", str(tmp_path)).archives.root == f"file:{tmp_path}/archives"
+    hadoop = spark._jsc.hadoopConfiguration()
+    usual = hadoop.get("fs.defaultFS")
+    hadoop.set("fs.viewfs.mounttable.cluster.link./lake", tmp_path.as_uri())
+    hadoop.set("fs.defaultFS", "viewfs://cluster")
+    try:
+        assert Lake(spark, "unused", "/lake").archives.root == "viewfs://cluster/lake/archives"
+    finally:
+        hadoop.set("fs.defaultFS", usual)
+
+
+def test_tasks_list_a_store_at_any_depth(spark, lake):
+    assert list_files(spark, lake.archives).isEmpty()
+    paths = ["top.zip", "a/b c+é.zip", "a/b/c/d/e.zip"]
+    for path in [*paths, "a/.hidden.part"]:
+        lake.archives.write_bytes(path, b"123")
+    listed = list_files(spark, lake.archives)
+    assert_rows(listed.drop("modified_at"), [(path, 3) for path in paths])
+    assert listed.inputFiles() == []
 
 
 def test_a_failed_write_makes_no_version(spark, lake):
