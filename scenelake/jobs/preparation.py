@@ -1,30 +1,31 @@
 """Raster preparation: crop each pending scene to its area, store it and log its quality."""
 
-from collections.abc import Iterator
-from datetime import UTC, datetime
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.functions.spectral import PIXEL_M, SCL, band_columns, is_clear
+from scenelake import schemas
+from scenelake.functions.spectral import PIXEL_M, SCL, band_columns
 from scenelake.functions.values import hash_bucket
 from scenelake.kernels import imaging
 from scenelake.kernels.cutting import Cut
 from scenelake.kernels.imaging import Images
 from scenelake.operators.aois import only_aoi, usable_aois
+from scenelake.operators.blocks import blocks_of, malformed_products
 from scenelake.operators.cells import BOX
 from scenelake.operators.cutting import cut_windows
 from scenelake.operators.headers import sound_scenes
-from scenelake.operators.pixels import pixels
 from scenelake.operators.progress import PAIR, pending_preparation
 from scenelake.operators.windows import FITS, WINDOW, aoi_windows, split_windows
-from scenelake.scaling import in_batches, spread
+from scenelake.scaling import checkpointed, in_batches, spread, stacked
 from scenelake.schemas import FAILED_PERMANENT, SUCCESS
 from scenelake.settings import RasterSettings
 from scenelake.sources.lake import INGESTION_LOG, SCENE_CATALOG, SCENE_QA, Lake
 from scenelake.sources.versioned import VersionedTable
 
-# The side, in 10 m pixels, of the pieces in which a window is stored.
+# The side, in pixels of the target resolution, of the pieces in which a window is stored.
 PIECE = 48
 
 # A QA row's error message is one of these: a reason, a colon and an explanation.
@@ -32,6 +33,7 @@ _FIRST_PROBLEM = f"""CASE
     WHEN NOT usable THEN 'bad_aoi: the area is unknown or has no proper box or dates'
     WHEN epsg IS NULL THEN 'bad_product: no header, unreadable metadata or grids that disagree'
     WHEN NOT ({FITS}) THEN 'outside_raster: the window of the area leaves the scene' END"""
+_MALFORMED = "bad_product: a block does not have the shape that it states"
 
 
 def prepared_rasters(lake: Lake, settings: RasterSettings = RasterSettings()) -> VersionedTable:
@@ -54,10 +56,11 @@ def prepare_scenes(
     ``batches`` steps, each of which scans ``blocks``. After a stop, just run the job again: pairs
     without a logged success are redone and replace whatever was stored for them.
     """
-    started_at = datetime.now(UTC)
+    logged = []
     for qa_rows in prepare_in_batches(lake, aois, headers, blocks, settings, aoi_id, batches):
         lake.append(SCENE_QA, qa_rows)
-    return lake.read(SCENE_QA).where(F.col("processed_at").between(started_at, datetime.now(UTC)))
+        logged.append(qa_rows)
+    return stacked(lake.spark, logged, schemas.SCENE_QA)
 
 
 def prepare_in_batches(
@@ -86,37 +89,58 @@ def prepare_in_batches(
     if not work and not stored.version:
         work = [judged.limit(0)]  # An empty batch still creates the output tables.
     for batch in work:
-        stored.upsert(_rasters(batch.where("error_message IS NULL"), blocks, settings))
+        own_blocks = blocks_of(batch.where("error_message IS NULL"), blocks)
+        damaged = malformed_products(own_blocks, (*settings.bands, SCL)).withColumn("damage", F.lit(_MALFORMED))
+        marked = batch.join(damaged, "product_name", "left")
+        checked = checkpointed(marked.withColumn("error_message", F.coalesce("error_message", "damage")))
+        stored.upsert(prepared_pieces(checked.where("error_message IS NULL"), own_blocks, settings, ["aoi_id"]))
         figures = _quality_figures(stored.read_change(), settings)
-        yield _qa_rows(batch.join(figures, PAIR, "left"), settings)
+        yield checkpointed(_qa_rows(checked.join(figures, PAIR, "left"), settings))
 
 
-def _rasters(windows: DataFrame, blocks: DataFrame, settings: RasterSettings) -> DataFrame:
+def prepared_pieces(
+    windows: DataFrame, blocks: DataFrame, settings: RasterSettings, owner: Sequence[str] = ()
+) -> DataFrame:
+    """The windows as pieces of reflectance and classes, placed in pixels of the target resolution.
+
+    Each piece also has ``n_clear`` and each band's ``clear_sums``, so that quality figures need no pixels.
+    """
+    step = settings.target_resolution_m // PIXEL_M
+
     def finish(images: Images) -> Images:
-        images = imaging.masked(images) if settings.mask_scl_in_raster else images
-        return imaging.coarsened(images, settings.target_resolution_m // PIXEL_M)
+        images = imaging.coarsened(imaging.masked(images) if settings.mask_scl_in_raster else images, step)
+        clear = imaging.is_clear(images)
+        sums = [band.sum(axis=(1, 2), where=clear, dtype=np.float64) for band in images.bands.values()]
+        return images.with_columns(n_clear=imaging.total(clear), clear_sums=np.column_stack(sums))
 
-    cut = Cut(PIECE, (*settings.bands, SCL), then=finish)
+    plain = Cut(PIECE * step, (*settings.bands, SCL))
+    cut = Cut(plain.size, plain.layers, then=finish, returns=f"{plain.ddl}, n_clear bigint, clear_sums array<double>")
     georeference = ["epsg", "origin_x", "origin_y"]
-    pieces = cut_windows(split_windows(windows, PIECE), blocks, cut, ["aoi_id"], georeference)
-    return pieces.selectExpr(
-        *PAIR,
+    return cut_windows(split_windows(windows, cut.size), blocks, cut, owner, georeference).selectExpr(
+        "product_name",
+        *owner,
         *georeference,
         f"{settings.target_resolution_m} AS resolution_m",
         *_window_in_target_pixels(settings),
         *band_columns(settings.bands),
         "scl",
+        "n_clear",
+        "clear_sums",
     )
 
 
-def _quality_figures(rasters: DataFrame, settings: RasterSettings) -> DataFrame:
-    columns = band_columns(settings.bands)
-    means = ", ".join(f"'{band}', avg({band.lower()}) FILTER (WHERE clear)" for band in settings.bands)
-    return (
-        pixels(rasters, [*columns, "scl"])
-        .selectExpr("*", f"{is_clear('scl', columns)} AS clear")
-        .groupBy(PAIR)
-        .agg(F.expr("count_if(clear) / count(*) AS valid_fraction"), F.expr(f"map({means}) AS band_means"))
+def applied_offsets(settings: RasterSettings) -> str:
+    """A sound scene's offsets as a map by band."""
+    entries = ", ".join(f"'{band}', {band.lower()}_offset" for band in settings.bands)
+    return f"map({entries})"
+
+
+def _quality_figures(pieces: DataFrame, settings: RasterSettings) -> DataFrame:
+    means = ", ".join(
+        f"'{band}', try_divide(sum(clear_sums[{index}]), sum(n_clear))" for index, band in enumerate(settings.bands)
+    )
+    return pieces.groupBy(PAIR).agg(
+        F.expr("sum(n_clear) / sum(height * width) AS valid_fraction"), F.expr(f"map({means}) AS band_means")
     )
 
 
@@ -125,7 +149,6 @@ def _qa_rows(measured: DataFrame, settings: RasterSettings) -> DataFrame:
         return f"IF(error_message IS NULL, {value}, NULL)"
 
     window = f"struct({', '.join(_window_in_target_pixels(settings))})"
-    offsets = ", ".join(f"'{band}', {band.lower()}_offset" for band in settings.bands)
     return measured.selectExpr(
         *PAIR,
         f"'{settings.config_hash}' AS config_hash",
@@ -133,7 +156,7 @@ def _qa_rows(measured: DataFrame, settings: RasterSettings) -> DataFrame:
         "error_message",
         f"{on_success(window)} AS pixel_window",
         f"{on_success(str(settings.target_resolution_m))} AS resolution_m",
-        f"{on_success(f'map({offsets})')} AS offsets",
+        f"{on_success(applied_offsets(settings))} AS offsets",
         f"{on_success('baseline')} AS baseline",
         "valid_fraction",
         "1 - valid_fraction AS invalid_fraction",

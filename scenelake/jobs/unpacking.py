@@ -1,44 +1,59 @@
 """Unpacking: from stored archives to the header and block tables that raster jobs read."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.functions.names import FOLDER_DATE_FORMAT, product_name
+from scenelake.functions.spectral import PIXEL_M
+from scenelake.operators.blocks import block_side
 from scenelake.operators.downloads import successes
-from scenelake.sources.archives import Decoder, UnpackedArchives, decode_npy, unpack_archives
+from scenelake.sources.archives import UnpackedArchives, Unpacking, unpack_archives
 from scenelake.sources.lake import BAND_BLOCKS, INGESTION_LOG, SCENE_CATALOG, SCENE_HEADERS, Lake
 
 UNREADABLE_ARCHIVES = "unreadable_archives"
+BLOCK_PARTITIONS = ["tile_id", "year_month"]
+
+logger = logging.getLogger(__name__)
 
 
-def unpack_ingested(lake: Lake, decoder: Decoder = decode_npy) -> None:
+def unpack_ingested(lake: Lake, unpacking: Unpacking = Unpacking()) -> None:
     """Add the headers and blocks of all archives in the lake's store that were not opened yet.
 
-    Damaged archives are listed in ``UNREADABLE_ARCHIVES``. Blocks are written before headers, so
-    a stop in between costs only copies of blocks, which count once everywhere.
+    Damaged and lost archives are listed in ``UNREADABLE_ARCHIVES``. Blocks are written before headers,
+    so a stop in between costs only copies of blocks, which count once everywhere. They are partitioned
+    by tile and month, and sorted by band and product within a file.
     """
+    if lake.exists(BAND_BLOCKS) and block_side(lake.read(BAND_BLOCKS)) * PIXEL_M != unpacking.block_m:
+        raise ValueError(f"The lake's blocks are {block_side(lake.read(BAND_BLOCKS)) * PIXEL_M} m a side")
     stored = successes(lake.read(INGESTION_LOG))
     for table in filter(lake.exists, (SCENE_HEADERS, UNREADABLE_ARCHIVES)):
         stored = stored.join(lake.read(table), "product_name", "left_anti")
-    unpacked = unpack_logged(lake, stored, decoder)
-    lake.append(BAND_BLOCKS, unpacked.blocks, partition_by=["band"])
+    unpacked = unpack_logged(lake, stored, unpacking)
+    blocks = unpacked.blocks.sortWithinPartitions(*BLOCK_PARTITIONS, "band", "product_name")
+    lake.append(BAND_BLOCKS, blocks, BLOCK_PARTITIONS)
     lake.append(SCENE_HEADERS, unpacked.headers)
     lake.append(UNREADABLE_ARCHIVES, unpacked.unreadable)
 
 
-def unpack_logged(lake: Lake, stored: DataFrame, decoder: Decoder = decode_npy) -> UnpackedArchives:
-    """Open the archives that success rows of the log place in the lake's store.
+def unpack_logged(lake: Lake, stored: DataFrame, unpacking: Unpacking = Unpacking()) -> UnpackedArchives:
+    """Open the archives that success rows of the log place in the lake's store, and warn of others.
 
     Products go by the log's names, whatever the folder inside an archive is called. Time and cloud
-    cover come from the index, or the time from the log's date if the index has been reset.
+    cover come from the index. The log's date stands in for a time that is missing or in another month.
     """
     root = lake.archives.uri("")
     zip_path = F.expr(f"concat(substr(storage_path, {len(root) + 1}), '/', product_name, '.zip')")
+    in_store = F.coalesce(F.col("storage_path").startswith(root), F.lit(False))
+    if n_elsewhere := stored.groupBy("product_name").agg(F.bool_or(in_store).alias("here")).where("NOT here").count():
+        logger.warning("%d ingested products are not unpacked, as the log places them outside %s", n_elsewhere, root)
     manifest = (
-        stored.where(F.col("storage_path").startswith(root))
+        stored.where(in_store)
         .groupBy("product_name", "tile_id")
         .agg(
             F.max(zip_path).alias("zip_path"),
+            F.max("file_size_bytes").alias("size_bytes"),
             F.to_timestamp(F.max("acquisition_date"), FOLDER_DATE_FORMAT).alias("day"),
         )
     )
@@ -47,16 +62,20 @@ def unpack_logged(lake: Lake, stored: DataFrame, decoder: Decoder = decode_npy)
         .groupBy(product_name())
         .agg(F.min("acquisition_time").alias("time"), F.min("cloud_cover").alias("cloud_cover"))
     )
-    contents = unpack_archives(manifest, lake.archives, decoder=decoder)
+    contents = unpack_archives(manifest, lake.archives, unpacking)
     named = {"product_name": F.regexp_extract("zip_path", "([^/]*)[.]zip$", 1)}
-    stamped = {"tile_id": F.substring_index("zip_path", "/", 1), "decoded_at": F.current_timestamp()}
+    stamped = {
+        "tile_id": F.expr("split_part(zip_path, '/', 1)"),
+        "year_month": F.expr("replace(left(split_part(zip_path, '/', 2), 7), '_', '-')"),
+        "decoded_at": F.current_timestamp(),
+    }
     return UnpackedArchives(
         headers=manifest.join(contents.headers.drop("product_name"), "zip_path")
         .join(listed, "product_name", "left")
         .selectExpr(
             "product_name",
             "tile_id",
-            "coalesce(time, day) AS acquisition_time",
+            "IF(trunc(time, 'month') = trunc(day, 'month'), time, day) AS acquisition_time",
             "cloud_cover",
             "metadata_xml",
             "coalesce(grids, array()) AS grids",

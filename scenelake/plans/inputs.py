@@ -9,15 +9,18 @@ from scenelake.operators.headers import sound_scenes
 from scenelake.operators.windows import listed_scenes
 from scenelake.session import scratch_folder
 from scenelake.settings import DatasetSettings, IngestSettings, PatchSettings, RetryPolicy
+from scenelake.sources.files import FileStore
 from scenelake.sources.lake import CATALOG_PARTITIONS, SCENE_CATALOG, Lake
 from scenelake.sources.providers import MirrorProvider
 from scenelake.sources.snapshot import load
+from scenelake.sources.transfer import write_all_files
 
 # A data folder holds small cut-outs of scenes, so patches are 16 pixels a side instead of 256.
 SMALL_PATCHES = PatchSettings(size=16)
 STUDY = DatasetSettings(date(2021, 7, 1), date(2023, 6, 30), patches=SMALL_PATCHES)
 # Waiting lets a live service recover; a mirror answers the same however long one waits.
 MIRROR_SETTINGS = IngestSettings(retry=RetryPolicy(base_wait_seconds=0), batches=2)
+PRODUCT_ID_OF_PATH = "url_decode(regexp_extract(zip_path, '^product-(.*)[.]zip$', 1)) AS product_id"
 
 
 def mirror(spark: SparkSession, data_dir: str, run_number: int = 1) -> MirrorProvider:
@@ -47,6 +50,16 @@ def indexed_lake(spark: SparkSession, data_dir: str, *tables: str) -> Lake:
     return lake
 
 
+def archive_folder(spark: SparkSession, data_dir: str) -> tuple[FileStore, DataFrame]:
+    """The provider's archives as zip files in the scratch space, and their manifest."""
+    store = FileStore(scratch_folder(spark, "archives"))
+    files = load(spark, data_dir, "scene_archives").selectExpr(
+        "concat('product-', url_encode(product_id), '.zip') AS zip_path", "content"
+    )
+    write_all_files(files, store, "zip_path", "content")
+    return store, files.selectExpr("zip_path", "length(content) AS size_bytes")
+
+
 def imagery(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The sound scenes and all decoded blocks."""
     return sound_scenes(load(spark, data_dir, "scene_headers")), load(spark, data_dir, "band_blocks")

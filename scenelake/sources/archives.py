@@ -1,6 +1,10 @@
-"""Reading scene archives: only the needed members, cut into blocks."""
+"""Reading scene archives: only the needed members, cut into blocks.
+
+An archive describes its grids in the provider's tile file, or in a ``grids.json`` like a header's.
+"""
 
 import io
+import math
 import re
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
@@ -8,26 +12,34 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from scenelake.functions import provider_metadata
 from scenelake.functions.names import SAFE_SUFFIX
-from scenelake.functions.spectral import BLOCK_M, LAYERS
-from scenelake.scaling import broadcast_if_small, checkpointed, spread
+from scenelake.functions.spectral import BANDS, BLOCK_M, PIXEL_M, SCL
+from scenelake.operators.blocks import with_block_side
+from scenelake.scaling import broadcast_if_small, checkpointed, computed_once, staged
 from scenelake.schemas import GRIDS
 from scenelake.sources.files import FileStore
 from scenelake.sources.per_row import rows_from
 
-METADATA_MEMBER = "MTD_MSIL2A.xml"
-GRIDS_MEMBER = "grids.json"
+TEXT_MEMBERS = {
+    "metadata_xml": re.compile(r"[^/]*/MTD_MSIL2A\.xml"),
+    "tile_xml": re.compile(r"[^/]*/GRANULE/[^/]*/MTD_TL\.xml"),
+    "grids_json": re.compile(r"[^/]*/grids\.json"),
+}
 IMAGE_MEMBER = re.compile(r"/IMG_DATA/(?:.*[/_])?(?P<band>[A-Z0-9]{3})_(?P<metres>10|20|60)m\.\w+$")
 
+# About one full scene, so that a lost task repeats little. An archive of unknown size counts as this much.
+BYTES_PER_TASK = 1 << 30
+
 Decoder = Callable[[bytes], np.ndarray]
 
+_VALUES_AT_ONCE = 1 << 20
 _BLOCK_COLUMNS = ["band", "resolution_m", "row0", "col0", "height", "width", "pixels"]
 _CONTENTS = """
-    zip_path string, product_name string, error_message string, metadata_xml string,
-    grids_json string, band string, resolution_m int, row0 int, col0 int, height int, width int,
-    pixels array<int>"""
+    zip_path string, product_name string, error_message string, metadata_xml string, tile_xml string,
+    grids_json string, images array<struct<band:string,resolution_m:int>>, band string, resolution_m int,
+    row0 int, col0 int, height int, width int, pixels array<int>, kind string"""
 
 
 def decode_npy(content: bytes) -> np.ndarray:
@@ -35,6 +47,22 @@ def decode_npy(content: bytes) -> np.ndarray:
     return np.load(io.BytesIO(content), allow_pickle=False)
 
 
+@dataclass(frozen=True)
+class Unpacking:
+    """The ``bands`` to take besides the classes, how to decode an image, and the side of a block in metres.
+
+    Full scenes are best stored in blocks of about 1,920 m, which gives 17,000 rows for each.
+    """
+
+    bands: Sequence[str] = BANDS
+    decoder: Decoder = decode_npy
+    block_m: int = BLOCK_M
+
+    def __post_init__(self) -> None:
+        if self.block_m <= 0 or self.block_m % BLOCK_M:
+            raise ValueError(f"block_m must be a multiple of {BLOCK_M}")
+
+
 @dataclass(frozen=True)
 class UnpackedArchives:
     """What a set of archives held."""
@@ -50,76 +78,86 @@ class UnpackedArchives:
         return self.blocks.join(broadcast_if_small(origins), ["zip_path", "band"], "left")
 
 
-def unpack_archives(
-    manifest: DataFrame,
-    store: FileStore,
-    layers: Sequence[str] = LAYERS,
-    decoder: Decoder = decode_npy,
-) -> UnpackedArchives:
-    """Open the archive at each ``zip_path`` once and take the finest image of each wanted band.
+def unpack_archives(manifest: DataFrame, store: FileStore, unpacking: Unpacking = Unpacking()) -> UnpackedArchives:
+    """Open each archive of a ``manifest`` (``zip_path``, ``size_bytes``) once, for its finest wanted images.
 
-    Every frame of the result has ``zip_path``. A damaged archive is reported and gives no blocks.
-    A task holds one scene's images at a time.
+    Every frame of the result has ``zip_path``. A damaged or missing archive is reported and gives no
+    blocks. A header lists only grids whose image is there. A task holds one scene's images at a time,
+    and headers are staged apart from blocks, so reading them touches no pixels.
     """
-    contents = checkpointed(
-        rows_from(
-            spread(manifest.select("zip_path")),
-            lambda entry: _contents(store, entry["zip_path"], layers, decoder),
-            _CONTENTS,
-        )
+    manifest = checkpointed(manifest.select("zip_path", "size_bytes"))
+    n_archives, n_bytes = manifest.selectExpr("count(*)", f"sum(nvl(size_bytes, {BYTES_PER_TASK}))").first()
+    n_cores = manifest.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(1, min(n_archives, max(n_cores, math.ceil((n_bytes or 0) / BYTES_PER_TASK))))
+    side = unpacking.block_m // PIXEL_M
+    opened = rows_from(
+        manifest.repartition(n_tasks),
+        lambda entry: _contents(store, entry["zip_path"], unpacking),
+        _CONTENTS,
+        rows_at_once=math.ceil(_VALUES_AT_ONCE / side**2),
     )
+    contents = staged(opened, partition_by=["kind"])
+    blocks = contents.where("kind = 'block'").select("zip_path", "product_name", *_BLOCK_COLUMNS)
     return UnpackedArchives(
-        headers=contents.where("band IS NULL AND error_message IS NULL").select(
-            "zip_path", "product_name", "metadata_xml", F.from_json("grids_json", GRIDS).alias("grids")
-        ),
-        blocks=contents.where("band IS NOT NULL").select("zip_path", "product_name", *_BLOCK_COLUMNS),
-        unreadable=contents.where("error_message IS NOT NULL").select("zip_path", "error_message"),
+        headers=_headers(contents.where("kind = 'header'")),
+        blocks=with_block_side(blocks, side),
+        unreadable=contents.where("kind = 'error'").select("zip_path", "error_message"),
     )
 
 
-def _contents(store: FileStore, path: str, layers: Sequence[str], decoder: Decoder) -> Iterator[dict]:
+def _headers(texts: DataFrame) -> DataFrame:
+    parsed = computed_once(
+        texts, product=provider_metadata.parse_product("metadata_xml"), tile=provider_metadata.parse_tile("tile_xml")
+    )
+    listed = f"filter(from_json(grids_json, '{GRIDS}'), grid -> array_contains(images.band, grid.band))"
+    return parsed.selectExpr(
+        "zip_path",
+        "product_name",
+        f"coalesce({provider_metadata.header_xml('product')}, metadata_xml) AS metadata_xml",
+        f"coalesce({provider_metadata.header_grids('tile', 'images')}, {listed}) AS grids",
+    )
+
+
+def _contents(store: FileStore, path: str, unpacking: Unpacking) -> Iterator[dict]:
     """One header row and the block rows of an archive, or one error row.
 
-    Failing to open the file is not the archive's fault, so that fails the task and is retried.
+    Failing to open a file that exists is not the archive's fault, so that fails the task and is retried.
     """
-    with store.open(path) as source:
+    try:
+        source = store.open(path)
+    except FileNotFoundError:
+        yield {"kind": "error", "zip_path": path, "error_message": "The file is not in the store"}
+        return
+    with source:
         try:
-            header, images = _read_members(zipfile.ZipFile(source), layers, decoder)
+            header, images = _read_members(zipfile.ZipFile(source), unpacking)
         except Exception as error:
-            yield {"zip_path": path, "error_message": f"{type(error).__name__}: {error}"}
+            yield {"kind": "error", "zip_path": path, "error_message": f"{type(error).__name__}: {error}"}
             return
-    yield {"zip_path": path, **header}
+    yield {"kind": "header", "zip_path": path, "images": list(images), **header}
+    origin = {"kind": "block", "zip_path": path, "product_name": header["product_name"]}
     for (band, metres), image in images.items():
-        side = BLOCK_M // metres
+        side = unpacking.block_m // metres
         for row0 in range(0, image.shape[0], side):
             for col0 in range(0, image.shape[1], side):
                 block = image[row0 : row0 + side, col0 : col0 + side].astype(np.int32)
-                values = (band, metres, row0, col0, *block.shape, block.ravel())
-                yield dict(zip(_BLOCK_COLUMNS, values), zip_path=path, product_name=header["product_name"])
+                yield origin | dict(zip(_BLOCK_COLUMNS, (band, metres, row0, col0, *block.shape, block.ravel())))
 
 
-def _read_members(
-    archive: zipfile.ZipFile, layers: Sequence[str], decoder: Decoder
-) -> tuple[dict, dict[tuple[str, int], np.ndarray]]:
+def _read_members(archive: zipfile.ZipFile, unpacking: Unpacking) -> tuple[dict, dict[tuple[str, int], np.ndarray]]:
     names = archive.namelist()
-    top = names[0].partition("/")[0]
-
-    def text(member: str) -> str | None:
-        name = f"{top}/{member}"
-        return archive.read(name).decode(errors="replace") if name in names else None
+    header = {"product_name": names[0].partition("/")[0].removesuffix(SAFE_SUFFIX)}
+    for column, pattern in TEXT_MEMBERS.items():
+        if name := next(filter(pattern.fullmatch, names), None):
+            header[column] = archive.read(name).decode(errors="replace")
 
     images = {}
     offered = [found for found in map(IMAGE_MEMBER.search, names) if found]
-    for band in layers:
+    for band in (*unpacking.bands, SCL):
         choices = [(int(found["metres"]), found.string) for found in offered if found["band"] == band]
         if choices:
             metres, name = min(choices)
-            images[band, metres] = image = decoder(archive.read(name))
+            images[band, metres] = image = unpacking.decoder(archive.read(name))
             if image.ndim != 2:
                 raise ValueError(f"{name} is not a two-dimensional image")
-    header = {
-        "product_name": top.removesuffix(SAFE_SUFFIX),
-        "metadata_xml": text(METADATA_MEMBER),
-        "grids_json": text(GRIDS_MEMBER),
-    }
     return header, images

@@ -14,7 +14,7 @@ from scenelake.operators.soundings import nearest_spectra
 from scenelake.operators.windows import aoi_windows, listed_scenes
 from scenelake.operators.zones import arid_zones
 from scenelake.settings import PatchSettings
-from scenelake.sources.archives import decode_npy, unpack_archives
+from scenelake.sources.archives import Unpacking, decode_npy, unpack_archives
 from scenelake.sources.files import FileStore
 from scenelake.sources.geotiff import export_geotiffs, read_geotiffs
 from tests.bruteforce.mercator import unproject
@@ -61,9 +61,9 @@ def test_a_scene_under_cloud_gives_empty_results(spark):
     made.blocks[-1]["pixels"] = [9] * 144
     inputs, settings = made.frames(spark), PatchSettings(size=12)
     for cut in (patches.training_patches, patches.model_inputs, composites.composite_patches):
-        assert_rows(cut(*inputs, settings), [])
-    assert_rows(quality.band_quantiles(*inputs), [])
-    assert_rows(arid_zones(composites.mean_land_ndvi(*inputs)), [])
+        assert_rows(cut(*inputs, settings), [], may_be_empty=True)
+    assert_rows(quality.band_quantiles(*inputs), [], may_be_empty=True)
+    assert_rows(arid_zones(composites.mean_land_ndvi(*inputs)), [], may_be_empty=True)
 
 
 def test_many_areas_on_one_scene_and_areas_far_from_it(spark, imagery):
@@ -117,8 +117,8 @@ def test_archives_give_only_their_finest_images_and_damage_is_reported(spark, tm
     for name, data in files.items():
         store.write_bytes(name, data)
 
-    manifest = frame(spark, "zip_path string", [{"zip_path": name} for name in files])
-    unpacked = unpack_archives(manifest, store, decoder=lambda data: decode_npy(data) + 1)
+    manifest = frame(spark, "zip_path string, size_bytes bigint", [{"zip_path": name} for name in files])
+    unpacked = unpack_archives(manifest, store, Unpacking(decoder=lambda data: decode_npy(data) + 1))
     assert_rows(unpacked.unreadable.select("zip_path"), [("cut",), ("altered",), ("text",)])
     expected = [("P", "B04", 32632, r, c, [258] * (h * w)) for r, c, h, w in pieces_of(0, 0, 15, 15, 12)]
     blocks = unpacked.georeferenced_blocks().select("product_name", "band", "epsg", "row0", "col0", "pixels")
