@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenelake.functions.spectral import BANDS
-from scenelake.jobs import ingestion, preparation, unpacking
+from scenelake.jobs import ingestion, preparation, unpacking, window_export
 from scenelake.operators import crops, headers, mosaic, rasters, resampling
 from scenelake.operators.downloads import successes
 from scenelake.operators.pixels import pixels
 from scenelake.operators.progress import PAIR
 from scenelake.operators.windows import aoi_windows
-from scenelake.plans.inputs import MIRROR_SETTINGS, imagery, imagery_by_aoi, indexed_lake, mirror
+from scenelake.plans.inputs import (
+    MIRROR_SETTINGS,
+    PRODUCT_ID_OF_PATH,
+    archive_folder,
+    imagery,
+    imagery_by_aoi,
+    indexed_lake,
+    mirror,
+)
 from scenelake.session import scratch_folder
 from scenelake.settings import RasterSettings
 from scenelake.sources import geotiff
@@ -20,24 +28,19 @@ from scenelake.sources.archives import unpack_archives
 from scenelake.sources.files import FileStore
 from scenelake.sources.lake import BAND_BLOCKS, INGESTION_LOG, SCENE_HEADERS, SCENE_QA
 from scenelake.sources.snapshot import load
-from scenelake.sources.transfer import write_all_files
 
 logger = logging.getLogger(__name__)
 
 
 def read_band_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finest image of each wanted band in every archive, as georeferenced blocks."""
-    store = FileStore(scratch_folder(spark, "archives"))
-    files = load(spark, data_dir, "scene_archives").selectExpr(
-        "concat('product-', url_encode(product_id), '.zip') AS zip_path", "content"
-    )
-    write_all_files(files, store, "zip_path", "content")
-    unpacked = unpack_archives(files, store)
+    store, manifest = archive_folder(spark, data_dir)
+    unpacked = unpack_archives(manifest, store)
     n_unreadable, example = unpacked.unreadable.selectExpr("count(*)", "min(struct(*))").first()
     if n_unreadable:
         logger.warning("%d archives are unreadable, such as %s: %s", n_unreadable, *example)
     return unpacked.georeferenced_blocks().selectExpr(
-        "url_decode(regexp_extract(zip_path, '^product-(.*)[.]zip$', 1)) AS product_id",
+        PRODUCT_ID_OF_PATH,
         "product_name",
         "band",
         "resolution_m",
@@ -164,5 +167,29 @@ def reprepare_after_config_change(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def export_prepared_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare and export all pending windows, unmasked and masked, and describe each band as read back."""
+    lake, store = indexed_lake(spark, data_dir, INGESTION_LOG, SCENE_QA), FileStore(scratch_folder(spark, "windows"))
+    plain, masked = (
+        window_export.export_prepared_windows(lake, *_preparation_inputs(spark, data_dir), store, settings)
+        for settings in (RasterSettings(), RasterSettings(mask_scl_in_raster=True))
+    )
+    files = plain.union(masked)
+    return files.join(geotiff.summarize_geotiffs(files, store), "file_name").selectExpr(
+        *PAIR,
+        "config_hash",
+        "band",
+        "substring_index(file_name, '/', -1) AS file_name",
+        "width",
+        "height",
+        "epsg",
+        "bigint(origin_x) AS origin_x",
+        "bigint(origin_y) AS origin_y",
+        "pixel_size",
+        "n_values",
+        "mean_value",
+    )
+
+
 def _preparation_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [load(spark, data_dir, table) for table in ("aois", "scene_headers", "band_blocks")]

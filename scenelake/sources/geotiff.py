@@ -1,6 +1,6 @@
 """Scenes as GeoTIFF files for mapping tools."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack
 from itertools import chain, groupby
 
@@ -15,14 +15,13 @@ from scenelake.kernels import tiff
 from scenelake.kernels.arrays import numbers
 from scenelake.kernels.cutting import Cut
 from scenelake.operators.cutting import cut_scenes
+from scenelake.operators.windows import WINDOW
 from scenelake.scaling import checkpointed, spread
 from scenelake.sources.files import FileStore
 from scenelake.sources.per_row import rows_from
 
 # The side of a TIFF tile must be a multiple of 16; this is also two blocks.
 TILE = 48
-# The ending of each file's name, its bands and its sample type.
-FILES = {"_refl.tif": (BANDS, "<f4"), "_scl.tif": ((SCL,), "u1")}
 
 _GRID = ["raster_height", "raster_width", "epsg", "origin_x", "origin_y"]
 _FILE_BAND = ["file_name", "band", "width", "height", "epsg", "origin_x", "origin_y", "pixel_size"]
@@ -31,29 +30,34 @@ _TILE_COLUMNS = """
     origin_y double, pixel_size double, row0 int, col0 int"""
 
 
-def export_geotiffs(
-    scenes: DataFrame, blocks: DataFrame, store: FileStore, tile: int = TILE
+def export_geotiffs(scenes: DataFrame, blocks: DataFrame, store: FileStore, tile: int = TILE) -> DataFrame:
+    """Write each scene's reflectance and classes as two files and return their ``file_name``."""
+    tiles = cut_scenes(scenes, blocks, Cut(tile), carry=_GRID).withColumn("stem", F.col("product_name"))
+    return write_geotiffs(tiles, ["product_name"], store, BANDS, tile, PIXEL_M).select("file_name")
+
+
+def write_geotiffs(
+    tiles: DataFrame, key: Sequence[str], store: FileStore, bands: Sequence[str], tile: int, pixel_size: int
 ) -> DataFrame:
-    """Write each scene's reflectance and classes as two files and return their ``file_name``.
+    """Write the raster of each ``key`` as ``{stem}_refl.tif`` and ``{stem}_scl.tif``.
 
-    Tiles are computed in parallel. A file has one writer, but its tiles reach that task through
-    a spilling sort and are streamed out, so no scene is ever held in memory.
+    ``tiles`` are its squares of ``tile`` pixels, each with the raster's size and georeference. Returns
+    ``stem`` and ``file_name``. A file has one writer, but its tiles reach that task through a spilling
+    sort and are streamed out, so no raster is ever held in memory.
     """
     if tile % 16:
         raise ValueError("tile must be a multiple of 16")
-    tiles = cut_scenes(scenes, blocks, Cut(tile), carry=_GRID)
-    in_file_order = tiles.repartition("product_name").sortWithinPartitions("product_name", "row0", "col0")
+    layers, files = band_columns([*bands, SCL]), {"_refl.tif": (bands, "<f4"), "_scl.tif": ((SCL,), "u1")}
+    in_file_order = tiles.repartition(*key).sortWithinPartitions(*key, "row0", "col0")
 
     def write(batches: Batches) -> Batches:
-        rows = chain.from_iterable(map(_tile_rows, batches))
-        names = [
-            name
-            for _, scene_tiles in groupby(rows, key=lambda row: row["product_name"])
-            for name in _write_scene(store, scene_tiles, tile)
-        ]
-        yield pa.record_batch({"file_name": pa.array(names, pa.string())})
+        rows = chain.from_iterable(_tile_rows(batch, layers) for batch in batches)
+        for stem, own_tiles in groupby(rows, key=lambda row: row["stem"]):
+            names = _write_raster(store, own_tiles, files, tile, pixel_size)
+            yield pa.record_batch({"stem": [stem] * len(names), "file_name": names})
 
-    return checkpointed(map_task(in_file_order, write, "file_name string"))
+    needed = in_file_order.select("stem", *_GRID, *WINDOW, *layers)
+    return checkpointed(map_task(needed, write, "stem string, file_name string"))
 
 
 def read_geotiffs(files: DataFrame, store: FileStore) -> DataFrame:
@@ -79,9 +83,8 @@ def summarize_geotiffs(files: DataFrame, store: FileStore) -> DataFrame:
     )
 
 
-def _tile_rows(batch: pa.RecordBatch) -> list[dict]:
+def _tile_rows(batch: pa.RecordBatch, layers: list[str]) -> list[dict]:
     """A batch's rows with their pixel arrays as NumPy views instead of Python lists."""
-    layers = band_columns([*BANDS, SCL])
     rows = batch.drop_columns(layers).to_pylist()
     for layer in layers:
         offsets, values = numbers(batch[layer].offsets), numbers(batch[layer].values)
@@ -90,14 +93,15 @@ def _tile_rows(batch: pa.RecordBatch) -> list[dict]:
     return rows
 
 
-def _write_scene(store: FileStore, tiles: Iterator[dict], tile: int) -> list[str]:
+def _write_raster(store: FileStore, tiles: Iterator[dict], files: dict, tile: int, pixel_size: int) -> list[str]:
+    """``files`` gives the bands and the sample type for each ending of the name."""
     first = next(tiles)
     height, width, epsg, origin_x, origin_y = (first[name] for name in _GRID)
     layouts = {
-        first["product_name"] + ending: tiff.Layout(
-            bands, np.dtype(dtype), height, width, tile, epsg, origin_x, origin_y, PIXEL_M
+        first["stem"] + ending: tiff.Layout(
+            bands, np.dtype(dtype), height, width, tile, epsg, origin_x, origin_y, pixel_size
         )
-        for ending, (bands, dtype) in FILES.items()
+        for ending, (bands, dtype) in files.items()
     }
     with ExitStack() as drafts:
         sinks = {name: drafts.enter_context(store.create(name)) for name in layouts}

@@ -6,6 +6,7 @@ import numpy as np
 
 from scenelake.plans import monitoring, rasters
 from tests.bruteforce.mercator import project, unproject
+from tests.bruteforce.plane import boxes_meet
 from tests.bruteforce.scenes import BANDS, mean_of, pieces_of, radiometry_of
 from tests.bruteforce.tables import grouped
 from tests.compare import assert_rows
@@ -140,10 +141,17 @@ def test_crop_to_aoi(spark, data_dir, tables):
 
 
 def test_reproject_mosaic(spark, data_dir, tables):
-    def offers(scene, box, epsg):
+    def corners_of(scene):
         height, width = scene.classes.shape
         corners = scene.x + np.array([0, 10, 0, 10]) * width, scene.y - np.array([0, 0, 10, 10]) * height
-        xs, ys = project(*unproject(*corners, scene.epsg), epsg)
+        return unproject(*corners, scene.epsg)
+
+    def box_of(scene):
+        return [*np.min(corners_of(scene), axis=1), *np.max(corners_of(scene), axis=1)]
+
+    def offers(scene, box, epsg):
+        height, width = scene.classes.shape
+        xs, ys = project(*corners_of(scene), epsg)
         centres = (np.arange(math.floor(v.min() / 10) * 10 - 15, v.max() + 20, 10, int) for v in (xs, ys))
         x, y = np.meshgrid(*centres)
         lon, lat = unproject(x, y, epsg)
@@ -157,8 +165,8 @@ def test_reproject_mosaic(spark, data_dir, tables):
 
     expected = []
     for aoi_id, pairs in grouped(tables.scene_aois, lambda pair: pair[1]["aoi_id"]).items():
-        epsg = min(scene.epsg for scene, _ in pairs)
-        offered = [offer for scene, aoi in pairs for offer in offers(scene, aoi["bbox"], epsg)]
+        epsg = min((scene.epsg for scene, aoi in pairs if boxes_meet(box_of(scene), aoi["bbox"])), default=None)
+        offered = [offer for scene, aoi in pairs if epsg for offer in offers(scene, aoi["bbox"], epsg)]
         for pixel, rivals in grouped(offered, lambda offer: offer[0]).items():
             _, scene, values = min(rivals, key=lambda offer: offer[1].preference)
             expected.append((aoi_id, *pixel, epsg, scene.name, *values, len(rivals)))
@@ -188,6 +196,23 @@ def test_prepare_scenes(spark, data_dir, tables):
     assert_rows(rasters.prepare_scenes(spark, data_dir), expected, FLOAT32)
 
 
+def test_export_prepared_windows(spark, data_dir, tables):
+    expected = []
+    for masked, visible in (("false", range(12)), ("true", (4, 5, 6))):
+        for name, aoi_id, scene, window, reason in pending_pairs(tables, settings_hash(masked)):
+            if reason:
+                continue
+            values, classes = scene.cut(*window)
+            images = [("refl", *band) for band in zip(BANDS, np.where(np.isin(classes, visible), values, np.nan))]
+            origin = int(scene.x + 10 * window[1]), int(scene.y - 10 * window[0])
+            expected += [
+                (name, aoi_id, settings_hash(masked), band, f"{name}_{kind}.tif", window[3], window[2], scene.epsg)
+                + (*origin, 10.0, np.count_nonzero(~np.isnan(image)), mean_of(image))
+                for kind, band, image in [*images, ("scl", "SCL", classes)]
+            ]
+    assert_rows(rasters.export_prepared_windows(spark, data_dir), expected, FLOAT32)
+
+
 def test_reprepare_after_config_change(spark, data_dir, tables):
     expected = []
     for name, aoi_id, scene, window, reason in pending_pairs(tables, settings_hash("true")):
