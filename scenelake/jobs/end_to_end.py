@@ -14,11 +14,10 @@ from scenelake.jobs.training_set import PATCHES, patch_table, upsert_patches
 from scenelake.jobs.unpacking import unpack_logged
 from scenelake.operators.downloads import successes
 from scenelake.operators.headers import sound_scenes
-from scenelake.operators.patches import score_patches
 from scenelake.scaling import checkpointed
 from scenelake.schemas import SUCCESS
 from scenelake.settings import DatasetSettings, IngestSettings, RetryPolicy
-from scenelake.sources.archives import Decoder, decode_npy
+from scenelake.sources.archives import Decoder, Unpacking, decode_npy
 from scenelake.sources.lake import Lake
 from scenelake.sources.providers import Provider
 
@@ -59,12 +58,11 @@ def archives_to_dataset(
         return work()
 
     logged = stage("fetch", lambda: ingest_pending(lake, provider, ingest, run_id))
-    unpacked = stage("unpack", lambda: unpack_logged(lake, successes(logged), decoder))
+    unpacked = stage("unpack", lambda: unpack_logged(lake, successes(logged), Unpacking(decoder=decoder)))
     scenes, blocks = stage("check", lambda: checkpointed(sound_scenes(unpacked.headers))), unpacked.blocks
-    version = stage("patch", lambda: upsert_patches(table, scenes, blocks, dataset.patches))
-    scored, added = score_patches(scenes, blocks, dataset.patches), table.read_change(version)
-    data_version = f"{PATCHES}@{version}"
-    stage("record", lambda: record_dataset_run(lake, run_id, dataset, scored, added, data_version))
+    cut = stage("patch", lambda: upsert_patches(table, scenes, blocks, dataset.patches))
+    added, data_version = table.read_change(cut.version), f"{PATCHES}@{cut.version}"
+    stage("record", lambda: record_dataset_run(lake, run_id, dataset, cut.scored, added, data_version))
 
     sources = lake.read(DATASET_SOURCES).where(F.col("run_id") == run_id)
     return logged.join(sources, "product_name", "left").selectExpr(

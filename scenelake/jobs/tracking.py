@@ -10,11 +10,12 @@ import scenelake
 from scenelake.jobs.ingestion import new_run_id
 from scenelake.jobs.training_set import TILE_AND_MONTH, TRAINING_SET, build_training_set, patch_table
 from scenelake.operators import dataset_reports
-from scenelake.operators.patches import score_patches
+from scenelake.operators.blocks import blocks_of
+from scenelake.operators.patches import score_patches, training_patches
 from scenelake.scaling import checkpointed
 from scenelake.session import PACKAGE_DIR
 from scenelake.settings import DatasetSettings
-from scenelake.sources.lake import Lake
+from scenelake.sources.lake import INGESTION_LOG, SCENE_CATALOG, Lake
 
 DATASET_RUNS = "dataset_runs"
 DATASET_SOURCES = "dataset_sources"
@@ -44,11 +45,18 @@ def build_recorded_dataset(
     partition_by: tuple[str, ...] = TILE_AND_MONTH,
 ) -> str:
     """Build the training set from the scenes within ``settings``, record it and return the run id."""
-    scenes = checkpointed(scenes_within(scenes, settings))
-    table = patch_table(lake, TRAINING_SET, partition_by)
-    version = build_training_set(table, scenes, blocks, settings.patches)
-    run_id, scored = new_run_id(), score_patches(scenes, blocks, settings.patches)
-    record_dataset_run(lake, run_id, settings, scored, table.read(version), f"{TRAINING_SET}@{version}")
+    name = f"{TRAINING_SET}_{settings.patches.size}"
+    table, run_id = patch_table(lake, name, partition_by), new_run_id()
+    built = build_training_set(table, scenes_within(scenes, settings), blocks, settings.patches)
+    record_dataset_run(lake, run_id, settings, built.scored, table.read(built.version), f"{name}@{built.version}")
+    return run_id
+
+
+def record_unstored_dataset(lake: Lake, scenes: DataFrame, blocks: DataFrame, settings: DatasetSettings) -> str:
+    """Record the dataset that the scenes give, without writing its patches, and return the run id."""
+    scenes, run_id = checkpointed(scenes), new_run_id()
+    inputs = scenes, blocks_of(scenes, blocks), settings.patches
+    record_dataset_run(lake, run_id, settings, score_patches(*inputs), training_patches(*inputs))
     return run_id
 
 
@@ -60,7 +68,7 @@ def record_dataset_run(
     patches: DataFrame,
     data_version: str | None = None,
 ) -> DataFrame:
-    """Append a run's sources, then its record of parameters and metrics, and return the record.
+    """Append a run's sources and lineage, then its record of parameters and metrics, and return the record.
 
     ``scored`` are all patches that were cut and ``patches`` the kept ones with their arrays.
     ``data_version`` defaults to a fingerprint of the sources. Recording a run again adds nothing.
@@ -69,6 +77,8 @@ def record_dataset_run(
         scored.select("product_name", "tile_id", "acquisition_date", "cloud_pct", "kept")
     )
     sources = _append_once(lake, DATASET_SOURCES, run_id, dataset_reports.source_products(scored))
+    traced = dataset_reports.lineage(sources, lake.read(SCENE_CATALOG), lake.read(INGESTION_LOG))
+    _append_once(lake, DATASET_LINEAGE, run_id, traced)
     fingerprint = "lower(hex(nvl(bit_xor(xxhash64(product_name, n_patches, n_kept)), 0)))"
     parameters = {
         "code_version": code_version(),
@@ -93,14 +103,6 @@ def record_dataset_run(
     return _append_once(lake, DATASET_RUNS, run_id, record)
 
 
-def record_lineage(
-    lake: Lake, run_id: str, scored: DataFrame, catalog: DataFrame, log: DataFrame
-) -> DataFrame:
-    """Append the areas, archives and downloads behind a dataset run, and return those rows."""
-    traced = dataset_reports.lineage(dataset_reports.source_products(scored), catalog, log)
-    return _append_once(lake, DATASET_LINEAGE, run_id, traced)
-
-
 def _append_once(lake: Lake, table: str, run_id: str, rows: DataFrame) -> DataFrame:
     of_this_run = F.col("run_id") == run_id
     if not lake.exists(table) or lake.read(table).where(of_this_run).isEmpty():

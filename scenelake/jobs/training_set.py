@@ -1,13 +1,20 @@
-"""Writing and refreshing the patch tables that models are trained from."""
+"""Writing, growing and refreshing the patch tables that models are trained from.
+
+A patch table remembers the split of all ground that it has ever held, so no later version can put a
+field that was held out into training.
+"""
+
+import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from scenelake.functions.spectral import band_columns
+from scenelake.operators.blocks import blocks_of
 from scenelake.operators.cells import BOX
-from scenelake.operators.patches import PATCH_KEY, score_patches, training_patches
-from scenelake.operators.splits import PLACE, split_places
-from scenelake.operators.windows import with_window_box
-from scenelake.scaling import broadcast_if_small, checkpointed
+from scenelake.operators.patches import PATCH_KEY, score_patches, with_pixels
+from scenelake.operators.splits import GROUND, HELD_OUT_SHARES, split_ground, with_ground
+from scenelake.scaling import checkpointed
 from scenelake.settings import PatchSettings
 from scenelake.sources.lake import Lake
 from scenelake.sources.versioned import VersionedTable
@@ -16,50 +23,46 @@ PATCHES = "patches"
 TRAINING_SET = "training_set"
 TILE_AND_MONTH = ("tile_id", "year_month")
 
-_STORED_COLUMNS = [
-    *PATCH_KEY,
-    *TILE_AND_MONTH,
-    "acquisition_date",
-    *BOX,
-    "cloud_pct",
-    "valid_pct",
-    *band_columns(),
-    "scl",
-]
-
-
-def patch_table(
-    lake: Lake, name: str = PATCHES, partition_by: tuple[str, ...] = TILE_AND_MONTH
-) -> VersionedTable:
+_DESCRIPTION = [*PATCH_KEY, *TILE_AND_MONTH, "acquisition_date", *BOX, "cloud_pct", "valid_pct", "split"]
+
+logger = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class PatchRun:
+    """The ``version`` that a run wrote, all patches that it ``scored``, and the table's patches per split."""
+
+    version: int
+    scored: DataFrame
+    sizes: dict[str, int]
+
+
+def patch_table(lake: Lake, name: str = PATCHES, partition_by: tuple[str, ...] = TILE_AND_MONTH) -> VersionedTable:
     """A table of patches that is changed product by product."""
     return lake.dataset(name, key=["product_name"], partition_by=partition_by)
 
 
 def build_training_set(
-    table: VersionedTable,
-    scenes: DataFrame,
-    blocks: DataFrame,
-    settings: PatchSettings = PatchSettings(),
-    seed: int = 0,
-) -> int:
-    """Write all kept patches, scaled to [0, 1] and split by geography, as the table's next version.
-
-    The split is settled first, from class blocks alone, so that the bands are read only once.
-    """
-    scenes = checkpointed(scenes)
-    kept = score_patches(scenes, blocks, settings).where("kept")
-    splits = checkpointed(split_places(kept, settings.size, seed=seed))
-    patches = training_patches(scenes, blocks, settings)
-    rows = patches.join(broadcast_if_small(splits), PLACE).select(*_STORED_COLUMNS, "split")
-    return table.replace(_clustered(rows, table))
+    table: VersionedTable, scenes: DataFrame, blocks: DataFrame, settings: PatchSettings = PatchSettings()
+) -> PatchRun:
+    """Make the scenes' kept patches, scaled to [0, 1] and split by geography, the table's whole next version."""
+    return _store(table, scenes, blocks, settings, keep_others=False)
 
 
 def upsert_patches(
-    table: VersionedTable, scenes: DataFrame, blocks: DataFrame, settings: PatchSettings
-) -> int:
-    """Replace all patches of the given scenes in one step and return the new version."""
-    patches = with_window_box(training_patches(scenes, blocks, settings))
-    return table.upsert(_clustered(patches.select(_STORED_COLUMNS), table), keys=scenes)
+    table: VersionedTable, scenes: DataFrame, blocks: DataFrame, settings: PatchSettings = PatchSettings()
+) -> PatchRun:
+    """Replace all patches of the given scenes in one step, keeping those of other scenes."""
+    return _store(table, scenes, blocks, settings, keep_others=True)
+
+
+def add_new_products(
+    table: VersionedTable, scenes: DataFrame, blocks: DataFrame, settings: PatchSettings = PatchSettings()
+) -> PatchRun:
+    """Add the patches of those scenes that no earlier run has cut, to an existing or a missing table."""
+    if (cut_before := _companion(table, "products")) is not None:
+        scenes = scenes.join(cut_before, "product_name", "left_anti")
+    return upsert_patches(table, scenes, blocks, settings)
 
 
 def refresh_patches(
@@ -68,18 +71,61 @@ def refresh_patches(
     blocks: DataFrame,
     new_blocks: DataFrame,
     settings: PatchSettings = PatchSettings(),
-) -> int:
-    """Cut again the products that got one of ``new_blocks``, from all their ``blocks``.
+) -> PatchRun:
+    """Cut again the products that got one of ``new_blocks``, from all their ``blocks``."""
+    changed = scenes.join(new_blocks.select("product_name").distinct(), "product_name")
+    return upsert_patches(table, changed, blocks, settings)
+
+
+def _store(
+    table: VersionedTable, scenes: DataFrame, blocks: DataFrame, settings: PatchSettings, keep_others: bool
+) -> PatchRun:
+    """Settle the split from class blocks alone, then read the bands once, for the kept patches only."""
+    if table.notes.get("patch_size", settings.size) != settings.size:
+        raise ValueError(f"{table.root} holds patches of {table.notes['patch_size']} pixels a side")
+    keep_others = keep_others and table.version > 0
+    scenes = checkpointed(scenes)
+    blocks, products = blocks_of(scenes, blocks), scenes.select("product_name")
+    scored = checkpointed(score_patches(scenes, blocks, settings))
+    kept = with_ground(scored.where("kept"))
+
+    staying = _sizes(table.read().join(products, "product_name", "left_anti")) if keep_others else {}
+    ground = split_ground(kept, settings, _companion(table, "ground"), staying)
+    cut_so_far = products.union(_companion(table, "products")).distinct() if keep_others else products
+    notes = {
+        "patch_size": settings.size,
+        "ground": _companion_table(table, "ground").replace(ground),
+        "products": _companion_table(table, "products").replace(cut_so_far),
+    }
+    placed = kept.join(_companion_table(table, "ground").read(notes["ground"]), GROUND)
+    patches = with_pixels(placed.select(_DESCRIPTION), scenes, blocks, settings.size)
+    rows = _clustered(patches.select(*_DESCRIPTION, *band_columns(), "scl"), table)
+    version = table.upsert(rows, products, notes) if keep_others else table.replace(rows, notes)
+
+    added = _sizes(placed)
+    sizes = {split: staying.get(split, 0) + added.get(split, 0) for split in sorted(staying | added)}
+    logger.info("Version %d of %s has these patches per split: %s", version, table.root, sizes)
+    for split in HELD_OUT_SHARES.keys() - sizes.keys():
+        logger.warning("The %s set of %s is empty: there is too little separate ground", split, table.root)
+    return PatchRun(version, scored, sizes)
+
+
+def _companion_table(table: VersionedTable, name: str) -> VersionedTable:
+    return VersionedTable(table.spark, f"{table.root}/{name}")
+
+
+def _companion(table: VersionedTable, name: str) -> DataFrame | None:
+    """State kept beside a patch table, in the version that it points to. A failed run's is never seen."""
+    version = table.notes.get(name)
+    return _companion_table(table, name).read(version) if version else None
+
 
-    Other products' pixels are neither shuffled nor rewritten, and earlier versions stay readable.
-    """
-    changed = checkpointed(scenes.join(new_blocks.select("product_name").distinct(), "product_name"))
-    names = broadcast_if_small(changed.select("product_name"))
-    return upsert_patches(table, changed, blocks.join(names, "product_name", "left_semi"), settings)
+def _sizes(patches: DataFrame) -> dict[str, int]:
+    return dict(patches.groupBy("split").count().collect())
 
 
 def _clustered(patches: DataFrame, table: VersionedTable) -> DataFrame:
     """Few files per partition, busy ones split by adaptive execution, in order of date and quality."""
-    return patches.hint("rebalance", *TILE_AND_MONTH).sortWithinPartitions(
+    return patches.hint("rebalance", *(table.partition_by or TILE_AND_MONTH)).sortWithinPartitions(
         *table.partition_by, "acquisition_date", "cloud_pct"
     )

@@ -1,10 +1,13 @@
 """Data-parallel training of the aridity segmentation network, and mapping scenes with it.
 
-The network learns to tell bare soil from vegetation; pixels of other classes do not train it.
+The network learns from the vegetation and soil pixels of patches. Their label is that of a survey if
+there is one; otherwise bare soil counts as arid.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -12,32 +15,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.batches import Batches, map_task
-from scenelake.functions.spectral import BARE_SOIL, LAND_CLASSES, LAYERS, band_columns
+from scenelake.functions.spectral import BARE_SOIL, LAND_CLASSES, LAYERS, PIXEL_M, SCL, VEGETATION, band_columns
+from scenelake.functions.values import hash_bucket
 from scenelake.kernels import imaging, network
 from scenelake.kernels.arrays import images, numbers, pixel_lists, unnest
 from scenelake.kernels.cutting import Cut
 from scenelake.kernels.imaging import Images
-from scenelake.operators.cutting import cut_windows
+from scenelake.operators.cutting import cut_grid, cut_windows
+from scenelake.operators.patches import PATCH_KEY, patch_windows
 from scenelake.operators.windows import WINDOW, clip_to_raster, padded_squares
+from scenelake.scaling import checkpointed, shuffled
 
 # Patches are loaded this many pixels at a time. Every load, however small, gets all its steps.
 PIXELS_AT_ONCE = 2**16
 STEPS_PER_LOAD = 40
+LOADS_PER_SHARD = 64
 LEARNING_RATE = 0.2
 
 _MAP_PIECES = "product_name string, row0 int, col0 int, height int, width int, arid_probability array<float>"
 
 
+def with_targets(patches: DataFrame, size: int, survey: DataFrame | None = None) -> DataFrame:
+    """Add ``target``: the class of bare soil where ground is arid, of vegetation where it is not.
+
+    A ``survey`` has blocks of 24 pixels whose ``labels`` are 1 or 0; all other pixels train nothing.
+    """
+    if survey is None:
+        return patches.withColumn("target", F.col("scl"))
+    as_classes = f"transform(labels, label -> CASE label WHEN 1 THEN {BARE_SOIL} WHEN 0 THEN {VEGETATION} ELSE 0 END)"
+    blocks = survey.selectExpr("*", f"'{SCL}' AS band", f"{PIXEL_M} AS resolution_m", f"{as_classes} AS pixels")
+    masks = cut_grid(patch_windows(patches.select(PATCH_KEY), size), blocks, Cut(size, [SCL]), PATCH_KEY[1:])
+    return patches.join(shuffled(masks.selectExpr(*PATCH_KEY, "scl AS target")), PATCH_KEY)
+
+
 def train_network(patches: DataFrame, size: int, epochs: int = 4, seed: int = 0) -> np.ndarray:
-    """Train on stored patches and return the weights.
+    """Train on patches :func:`with_targets` and return the weights.
 
-    In every epoch each task runs gradient descent over its own patches from the same start, and
-    Spark averages the results by the pixels seen. Only weight vectors leave the tasks.
+    Patches are hashed into shards of a fixed size and order, so neither files nor cores affect the
+    result. In every epoch each shard runs gradient descent from the same start, and Spark averages the
+    results by the pixels seen. Only weight vectors leave the tasks.
     """
+    patches = patches.select(*PATCH_KEY, *band_columns(LAYERS), "target")
+    load = hash_bucket(patches.count() * size**2 // PIXELS_AT_ONCE + 1, *PATCH_KEY, str(seed))
+    examples = checkpointed(
+        patches.withColumn("load", load)
+        .repartition(F.expr(f"load DIV {LOADS_PER_SHARD}"))
+        .sortWithinPartitions("load", *PATCH_KEY)
+    )
     weights = network.initial_weights(seed)
     for epoch in range(epochs):
         descend = partial(_descend, start=weights, size=size, seed=seed + epoch)
-        examples = patches.select(*band_columns(), "scl")
         local = map_task(examples, descend, "n_pixels bigint, weights array<float>")
         averaged = (
             local.selectExpr("n_pixels", "posexplode(weights) AS (place, weight)")
@@ -51,24 +78,26 @@ def train_network(patches: DataFrame, size: int, epochs: int = 4, seed: int = 0)
 
 
 def evaluate_network(weights: np.ndarray, patches: DataFrame, size: int) -> DataFrame:
-    """Per ``split``, the labelled pixels, the accuracy and the intersection over union of soil."""
+    """Per ``split``, the labelled pixels, the accuracy and the intersection over union of arid ground."""
 
     def count(batches: Batches) -> Batches:
-        for some, land, soil, inputs in _examples(batches, size):
-            called_soil = _probabilities(weights, land, inputs) > 0.5
-            tallies = {"land": land, "both": soil & called_soil, "either": soil | called_soil}
+        at_once = max(1, PIXELS_AT_ONCE // size**2)
+        for some in (batch.slice(first, at_once) for batch in batches for first in range(0, len(batch), at_once)):
+            labelled, arid, inputs = _examples(some, size)
+            called_arid = _probabilities(weights, labelled, inputs) > 0.5
+            tallies = {"labelled": labelled, "both": arid & called_arid, "either": arid | called_arid}
             sums = {name: imaging.total(found) for name, found in tallies.items()}
             yield pa.record_batch({"split": some["split"], **sums})
 
-    examples = patches.select("split", *band_columns(), "scl")
+    examples = patches.select("split", *band_columns(LAYERS), "target")
     return (
-        map_task(examples, count, "split string, land bigint, both bigint, either bigint")
+        map_task(examples, count, "split string, labelled bigint, both bigint, either bigint")
         .groupBy("split")
         .agg(
             F.expr("count(*) AS n_patches"),
-            F.expr("sum(land) AS n_pixels"),
-            F.expr("1 - try_divide(sum(either - both), sum(land)) AS accuracy"),
-            F.expr("try_divide(sum(both), sum(either)) AS soil_iou"),
+            F.expr("sum(labelled) AS n_pixels"),
+            F.expr("1 - try_divide(sum(either - both), sum(labelled)) AS accuracy"),
+            F.expr("try_divide(sum(both), sum(either)) AS arid_iou"),
         )
     )
 
@@ -128,25 +157,35 @@ def _blend(batches: Batches, half: int) -> Batches:
 
 
 def _descend(batches: Batches, start: np.ndarray, size: int, seed: int) -> Batches:
-    weights, n_pixels, random = start.copy(), 0, np.random.default_rng(seed)
-    for _, land, soil, inputs in _examples(batches, size):
-        labels, order = soil[land], random.permutation(len(inputs))
-        for chosen in filter(len, np.array_split(order, STEPS_PER_LOAD)):
-            weights -= LEARNING_RATE * network.gradient(weights, inputs[chosen], labels[chosen])
-        n_pixels += len(order)
-    if n_pixels:
-        yield pa.record_batch({"n_pixels": [n_pixels], "weights": [weights]})
-
-
-def _examples(batches: Batches, size: int) -> Iterator[tuple]:
-    """A few patches at a time: their rows, land and soil masks and the land pixels' inputs."""
-    at_once = max(1, PIXELS_AT_ONCE // size**2)
-    for batch in batches:
-        for first in range(0, len(batch), at_once):
-            some = batch.slice(first, at_once)
-            *bands, classes = (images(some[name], size, size) for name in band_columns(LAYERS))
-            land = np.isin(classes, LAND_CLASSES)
-            yield some, land, classes == BARE_SOIL, network.neighbourhoods(bands, land)
+    for shard, loads in groupby(_loads(batches), key=lambda load: load[0] // LOADS_PER_SHARD):
+        weights, n_pixels, random = start.copy(), 0, np.random.default_rng([seed, shard])
+        for _, patches in loads:
+            labelled, arid, inputs = _examples(patches, size)
+            labels, order = arid[labelled], random.permutation(len(inputs))
+            for chosen in filter(len, np.array_split(order, STEPS_PER_LOAD)):
+                weights -= LEARNING_RATE * network.gradient(weights, inputs[chosen], labels[chosen])
+            n_pixels += len(order)
+        if n_pixels:
+            yield pa.record_batch({"n_pixels": [n_pixels], "weights": [weights]})
+
+
+def _loads(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Each load's number and patches, wherever the borders of the batches fall."""
+
+    def pieces(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+        loads, starts = np.unique(numbers(batch["load"]), return_index=True)
+        return zip(loads.tolist(), (batch[start:end] for start, end in pairwise([*starts, len(batch)])))
+
+    for load, parts in groupby((piece for batch in batches for piece in pieces(batch)), key=itemgetter(0)):
+        yield load, pa.concat_batches([part for _, part in parts])
+
+
+def _examples(patches: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Masks of the labelled and of the arid pixels, and the inputs of the labelled ones."""
+    *bands, classes, target = (images(patches[name], size, size) for name in (*band_columns(LAYERS), "target"))
+    land = np.isin(classes, LAND_CLASSES)
+    labelled = land & np.isin(target, LAND_CLASSES)
+    return labelled, labelled & (target == BARE_SOIL), network.neighbourhoods(bands, land)[labelled[land]]
 
 
 def _probabilities(weights: np.ndarray, land: np.ndarray, inputs: np.ndarray) -> np.ndarray:

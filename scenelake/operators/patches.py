@@ -11,6 +11,7 @@ from scenelake.kernels import imaging
 from scenelake.kernels.cutting import Cut
 from scenelake.kernels.imaging import Images
 from scenelake.operators.cutting import cut_grid
+from scenelake.operators.headers import calibration_columns
 from scenelake.operators.windows import padded_squares
 from scenelake.settings import PatchSettings
 
@@ -50,6 +51,19 @@ def training_patches(scenes: DataFrame, blocks: DataFrame, settings: PatchSettin
     return _with_percentages(_patches(scenes, blocks, cut))
 
 
+def with_pixels(patches: DataFrame, scenes: DataFrame, blocks: DataFrame, size: int) -> DataFrame:
+    """Add the bands, clamped to [0, 1], and ``scl`` to rows that name patches of the scenes."""
+    calibration = scenes.select("product_name", *calibration_columns())
+    calibrated = patch_windows(patches, size).join(calibration, "product_name")
+    return cut_grid(calibrated, blocks, Cut(size, then=imaging.clamped), patches.drop("product_name").columns)
+
+
+def patch_windows(patches: DataFrame, size: int) -> DataFrame:
+    return patches.selectExpr(
+        "*", f"patch_row * {size} AS row0", f"patch_col * {size} AS col0", f"{size} AS height", f"{size} AS width"
+    )
+
+
 def model_inputs(scenes: DataFrame, blocks: DataFrame, settings: PatchSettings) -> DataFrame:
     """Kept patches as one band-after-band ``tensor`` in [0, 1], and how many values were clamped."""
 

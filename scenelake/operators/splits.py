@@ -4,108 +4,164 @@ Tiles overlap and every pass repeats the same ground, so a split by patch, produ
 the same fields on both sides and inflates validation scores.
 """
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Collection, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scenelake.functions.spectral import PIXEL_M
 from scenelake.functions.values import hash_bucket
-from scenelake.operators.cells import BOX, CELL, meets, nest_box, with_cells
-from scenelake.operators.overlaps import with_overlap_group
+from scenelake.operators.cells import BOX, CELL, cell_of, meets, nest_box, with_cells
+from scenelake.operators.coordinates import with_wgs84_box
 from scenelake.operators.patches import GEOREFERENCE, PATCH_KEY
 from scenelake.operators.windows import WINDOW, with_window_box
 from scenelake.scaling import checkpointed, shuffled
+from scenelake.settings import PatchSettings
 
 TRAIN, VAL, TEST, BUFFER = "train", "val", "test", "buffer"
 HELD_OUT_SHARES = {TEST: 0.1, VAL: 0.1}
 
-# The columns that fix a patch's place on the ground; all passes over that place share them.
+# A patch's window in its raster, and the UTM position of its upper-left corner. All passes over the
+# same ground share the latter, whatever their tile.
 PLACE = [*GEOREFERENCE, *WINDOW]
+GROUND = ["epsg", "easting", "northing"]
 
-# Ground is hashed into this many lots, so the table of lots has a fixed size for any dataset.
+# Districts are hashed into this many lots, so the table of lots has a fixed size for any dataset.
 N_LOTS = 2**16
-# Connected ground with more than this share of the patches is divided into cells.
-MAX_UNDIVIDED_SHARE = 0.25
-# It gets about this many cells, of at least 8 and at most 64 patches a side. Smaller cells
-# would lose too many patches to the buffer on their borders.
-TARGET_CELLS = 40
-MIN_CELL_PATCHES, MAX_CELL_PATCHES = 8, 64
-MIN_DIVIDED_PLACES = 4 * MIN_CELL_PATCHES**2
-
-_LOT_SCHEMA = pa.schema({"lot": pa.int32(), "split": pa.string()})
+MAX_PLACE_SHARE = 0.25
+MIN_TRAIN_SHARE = 1 / 3
+
+# For val and test, how many patches of which lots each takes.
+Claims = dict[str, dict[int, float]]
+
 _METRES_PER_DEGREE = 111_320
 _FLOAT_SLACK_DEGREES = 2e-6
 
 
-def split_places(
+def with_ground(patches: DataFrame) -> DataFrame:
+    corner = f"origin_x + col0 * {PIXEL_M} AS easting", f"origin_y - row0 * {PIXEL_M} AS northing"
+    return patches.selectExpr("*", *corner)
+
+
+def split_ground(
     patches: DataFrame,
-    patch_size: int,
-    shares: Mapping[str, float] = HELD_OUT_SHARES,
-    seed: int = 0,
+    settings: PatchSettings,
+    settled: DataFrame | None = None,
+    other_patches: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """Give every ``PLACE`` that has patches its box and a ``split``.
+    """Every ``GROUND`` of the patches with its box and ``split``, and the rows of ``settled`` unchanged.
 
-    Places that touch, directly or through others, stay together and lose nothing to a buffer.
-    Only ground too large for that is divided into cells; a place that touches cells of two splits
-    is withheld as ``buffer``. Either way, touching places never get two of train, val and test.
+    One rule holds at every size. Val and test take whole districts while those fit their share, and
+    then a strip along the edge of one more. New ground that touches another split is withheld as
+    ``buffer``, so touching patches never get two of train, val and test. Strips are given up if they and
+    their buffers would leave train under a third, as on ground only a few patches wide.
+
+    ``settled`` is an earlier result, and ``other_patches`` counts by split the patches that the dataset
+    has besides these, so that new ground evens out the shares of the whole.
     """
-    places = with_window_box(patches.groupBy(PLACE).agg(F.count("*").alias("n_patches")))
-    grouped = with_overlap_group(_grown(places, _FLOAT_SLACK_DEGREES))
-    limit = grouped.agg(F.sum("n_patches") * MAX_UNDIVIDED_SHARE).scalar()
-    side = f"least(greatest(sqrt(count(*) / {TARGET_CELLS}), {MIN_CELL_PATCHES}), {MAX_CELL_PATCHES})"
-    # A group is known by its own south-west corner, which no row order can change.
-    groups = grouped.groupBy("overlap_group").agg(
-        F.sum("n_patches").alias("group_size"),
-        F.expr(f"count(*) >= {MIN_DIVIDED_PLACES} AS divisible"),
-        F.expr("array(min(west), min(south)) AS corner"),
-        F.expr(f"{side} * {_degrees(patch_size)!r}D AS cell_degrees"),
-    )
-    divided = F.col("divisible") & (F.col("group_size") > limit)
-    sized = grouped.join(groups, "overlap_group").withColumn("divided", divided)
-    lot = hash_bucket(N_LOTS, "corner", "IF(divided, struct(cell_x, cell_y), NULL)", str(seed))
-    in_lots = checkpointed(
-        with_cells(sized, "cell_degrees")
-        .groupBy(*PLACE, "box", "n_patches")
-        .agg(F.collect_set(lot).alias("lots"))
+    places = _places(patches, settings, settled)
+    lots = places.groupBy("lot", "split").agg(F.sum("n_patches")).collect()
+    held, owners, fresh = Counter(other_patches), {}, {}
+    for lot, split, n_patches in lots:
+        if split is None:
+            fresh[lot] = n_patches
+        else:
+            held[split] += n_patches
+            owners.setdefault(lot, set()).add(split)
+    total = sum(fresh.values()) + held.total()
+    whole, strips = claim_lots(fresh, held, owners)
+    ground = checkpointed(_claimed(places, {split: whole[split] | strips[split] for split in whole}, total, settings))
+    (n_train,) = ground.where(f"split = '{TRAIN}'").selectExpr("nvl(sum(n_patches), 0)").first()
+    if any(strips.values()) and n_train + Counter(other_patches)[TRAIN] < MIN_TRAIN_SHARE * total:
+        ground = _claimed(places, whole, total, settings)
+    return ground.drop("n_patches")
+
+
+def claim_lots(
+    fresh: Mapping[int, int], held: Mapping[str, int], owners: Mapping[int, Collection[str]]
+) -> tuple[Claims, Claims]:
+    """The lots that val and test take whole, and those that they take a strip of.
+
+    ``fresh`` counts each lot's patches on new ground, ``held`` each split's patches on settled ground,
+    and ``owners`` lists the splits that a lot has settled ground of. A lot with one owner stays its.
+    """
+    total = sum(fresh.values()) + sum(held.values())
+    left, claims = dict(sorted(fresh.items())), {}
+    for split in HELD_OUT_SHARES:
+        claims[split] = {lot: left.pop(lot) for lot in list(left) if {*owners.get(lot, ())} - {BUFFER} == {split}}
+    rooms = {
+        split: share * total - held.get(split, 0) - sum(claims[split].values())
+        for split, share in HELD_OUT_SHARES.items()
+    }
+    for lot in [lot for lot in left if lot not in owners]:
+        neediest = max(rooms, key=rooms.get)
+        if left[lot] <= rooms[neediest]:
+            claims[neediest][lot] = left.pop(lot)
+            rooms[neediest] -= fresh[lot]
+    strips = {split: {} for split in rooms}
+    for split, room in rooms.items():
+        # A strip costs a buffer along its side, which is not worth paying for the last few patches.
+        if room > HELD_OUT_SHARES[split] * total / 8 and left:
+            cut = {lot for claimed in strips.values() for lot in claimed}
+            lot = min(left, key=lambda lot: (-min(left[lot], room), lot in cut, lot in owners, left[lot]))
+            strips[split][lot] = min(room, left[lot])
+    return claims, strips
+
+
+def _places(patches: DataFrame, settings: PatchSettings, settled: DataFrame | None) -> DataFrame:
+    """All ground with its box, ``n_patches``, ``district``, ``lot`` and ``split``, null if it is new."""
+    tallies = patches.selectExpr(*GROUND, "1 AS n_patches", "string(NULL) AS split")
+    if settled is not None:
+        tallies = tallies.union(settled.selectExpr(*GROUND, "0", "split"))
+    counted = tallies.groupBy(GROUND).agg(F.sum("n_patches").alias("n_patches"), F.max("split").alias("split"))
+    metres, degrees = settings.size * PIXEL_M, _degrees(settings.size * settings.district_side)
+    boxed = with_wgs84_box(
+        counted, left="easting", bottom=f"northing - {metres}", right=f"easting + {metres}", top="northing"
     )
+    district = f"struct({cell_of('west', degrees)}, {cell_of('south', degrees)}) AS district"
+    lot = hash_bucket(N_LOTS, "district", str(settings.split_seed))
+    return checkpointed(boxed.selectExpr("*", district).withColumn("lot", lot))
 
-    shares_of_lots = in_lots.selectExpr("*", "explode(lots) AS lot")
-    weights = shares_of_lots.groupBy("lot").agg(F.expr("sum(IF(size(lots) = 1, n_patches, 0))"))
-    assigned = assign_lots(dict(weights.collect()), shares)
-    lot_splits = patches.sparkSession.createDataFrame(
-        pa.table([list(assigned), list(assigned.values())], schema=_LOT_SCHEMA)
-    )
-    return (
-        shares_of_lots.join(F.broadcast(lot_splits), "lot")
-        .groupBy(*PLACE, "box")
-        .agg(F.expr(f"IF(min(split) = max(split), min(split), '{BUFFER}') AS split"))
-        .select(*PLACE, "box.*", "split")
-    )
 
+def _claimed(places: DataFrame, claims: Claims, total: int, settings: PatchSettings) -> DataFrame:
+    """All places with their split. Test starts from the west of a lot and val from its east."""
+    lots = sorted({lot for claimed in claims.values() for lot in claimed})
+    table = {"lot": lots, **{split: [claimed.get(lot) for lot in lots] for split, claimed in claims.items()}}
+    schema = pa.schema({"lot": pa.int32(), **dict.fromkeys(claims, pa.float64())})
+    wanted = F.broadcast(places.sparkSession.createDataFrame(pa.table(table, schema)))
+
+    def is_within(split: str, order: list) -> Column:
+        before = F.sum("n_patches").over(Window.partitionBy("lot").orderBy(*order)) - F.col("n_patches")
+        # A strip has at least one place, unless that would take too much from train.
+        can_spare = (before == 0) & (F.col("n_patches") <= MAX_PLACE_SHARE * total)
+        return (F.col(split) > 0) & (can_spare | (before + F.col("n_patches") / 2 <= F.col(split)))
 
-def assign_lots(weights: Mapping[int, int], shares: Mapping[str, float]) -> dict[int, str]:
-    """Fill each held-out split with lots, taken in their hashed order, and leave the rest to train.
+    from_west = ["district", *GROUND]
+    split = F.when(is_within(TEST, from_west), TEST).when(is_within(VAL, list(map(F.desc, from_west))), VAL)
+    new = places.where("split IS NULL").join(wanted, "lot", "left")
+    new = checkpointed(new.select(*GROUND, *BOX, "n_patches", split.otherwise(TRAIN).alias("split")))
+    old = places.where("split IS NOT NULL").select(new.columns)
+    return _with_buffer(new, old, settings.size).union(old)
 
-    If the lots that fit make up less than a third of a split's share, it gets the smallest of the
-    others instead, provided that train keeps half of all patches.
+
+def _with_buffer(new: DataFrame, old: DataFrame, patch_size: int) -> DataFrame:
+    """Withhold the new ground that touches ground of another split which has the better claim.
+
+    Settled ground has the best, then test, val and train.
     """
-    total = sum(weights.values())
-    assigned = dict.fromkeys(sorted(weights), TRAIN)
-    for split, share in shares.items():
-        free = [lot for lot in assigned if assigned[lot] == TRAIN and weights[lot]]
-        room, taken = share * total, set()
-        for lot in free:
-            if weights[lot] <= room:
-                room -= weights[lot]
-                taken.add(lot)
-        smallest = min((lot for lot in free if lot not in taken), key=weights.get, default=None)
-        spare = sum(map(weights.get, free)) - total / 2
-        if room > share * total * 2 / 3 and smallest is not None and weights[smallest] <= spare:
-            taken = {smallest}
-        assigned.update(dict.fromkeys(taken, split))
-    return assigned
+    claim, degrees = f"array_position(array('{TEST}', '{VAL}', '{TRAIN}'), split)", 4 * _degrees(patch_size)
+    rivals = new.where(f"split != '{TRAIN}'").selectExpr("*", f"{claim} AS rival_claim")
+    rivals = rivals.union(old.where(f"split != '{BUFFER}'").selectExpr("*", "0"))
+    rivals = nest_box(with_cells(rivals, degrees), "rival").selectExpr(
+        "rival", "rival_claim", *(f"{name} AS rival_{name}" for name in ("split", *CELL))
+    )
+    same_cell = " AND ".join(f"{name} = rival_{name}" for name in CELL)
+    loses = f"{same_cell} AND split != rival_split AND rival_claim < {claim} AND {meets('rival')}"
+    withheld = with_cells(_grown(new, _FLOAT_SLACK_DEGREES), degrees).join(shuffled(rivals), F.expr(loses), "left_semi")
+    marked = new.join(withheld.selectExpr(*GROUND, f"'{BUFFER}' AS instead").distinct(), GROUND, "left")
+    return marked.selectExpr(*GROUND, *BOX, "n_patches", "coalesce(instead, split) AS split")
 
 
 def naive_split_leaks(patches: DataFrame, patch_size: int, margin: float = 0.0001) -> DataFrame:

@@ -1,5 +1,6 @@
 """Training patches, the tables and records made of them, and the network trained on them."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,6 @@ from pyspark.sql import functions as F
 
 from scenelake.functions.spectral import array_mean, band_columns, is_clear
 from scenelake.jobs import end_to_end, model_training, tracking, training_set
-from scenelake.jobs.ingestion import new_run_id
 from scenelake.models import segmentation
 from scenelake.operators import composites, crops, dataset_reports, patches, splits
 from scenelake.operators.cells import BOX
@@ -24,7 +24,7 @@ from scenelake.plans.inputs import (
     trial_lake,
 )
 from scenelake.scaling import checkpointed
-from scenelake.sources.lake import INGESTION_LOG, SCENE_CATALOG, Lake
+from scenelake.sources.lake import INGESTION_LOG, Lake
 from scenelake.sources.snapshot import load
 
 FIRST_DELIVERY_ENDS = datetime(2022, 7, 1, tzinfo=UTC)
@@ -65,9 +65,9 @@ def composite_patches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spatial_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept patches split 80/10/10 by geography, so that no ground is on two sides."""
-    kept = checkpointed(_scored(spark, data_dir).where("kept").select(*PATCH_KEY, *splits.PLACE))
-    places = splits.split_places(kept, SMALL_PATCHES.size)
-    return kept.join(places, splits.PLACE).select(*PATCH_KEY, *BOX, "split")
+    kept = splits.with_ground(_scored(spark, data_dir).where("kept"))
+    kept = checkpointed(kept.select(*PATCH_KEY, *splits.GROUND))
+    return kept.join(splits.split_ground(kept, SMALL_PATCHES), splits.GROUND).select(*PATCH_KEY, *BOX, "split")
 
 
 def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,9 +102,9 @@ def dataset_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record and return the scenes, areas, archives and ingestion runs behind the training set."""
-    catalog, log = load(spark, data_dir, SCENE_CATALOG), load(spark, data_dir, INGESTION_LOG)
-    lake, scored = trial_lake(spark, data_dir), _scored(spark, data_dir)
-    return tracking.record_lineage(lake, new_run_id(), scored, catalog, log).drop("run_id")
+    lake = indexed_lake(spark, data_dir, INGESTION_LOG)
+    tracking.record_unstored_dataset(lake, *imagery(spark, data_dir), replace(STUDY, max_cloud_cover=100))
+    return lake.read(tracking.DATASET_LINEAGE).drop("run_id")
 
 
 def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +122,19 @@ def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def grow_training_set(spark: SparkSession, data_dir: str, first_run_ends: datetime = FIRST_DELIVERY_ENDS) -> DataFrame:
+    """Add the early scenes to a patch table and then the others, and show each patch's split after both runs."""
+    scenes, blocks = imagery(spark, data_dir)
+    table = training_set.patch_table(trial_lake(spark, data_dir))
+    first, second = (
+        table.read(training_set.add_new_products(table, known, blocks, SMALL_PATCHES).version)
+        for known in (scenes.where(F.col("acquisition_time") < first_run_ends), scenes)
+    )
+    return second.join(first.selectExpr(*PATCH_KEY, "split AS first_split"), PATCH_KEY, "left").selectExpr(
+        *PATCH_KEY, *BOX, "IF(first_split IS NULL, 2, 1) AS run_number", "first_split", "split"
+    )
+
+
 def refresh_patch_table(
     spark: SparkSession, data_dir: str, first_delivery_ends: datetime = FIRST_DELIVERY_ENDS
 ) -> DataFrame:
@@ -129,8 +142,8 @@ def refresh_patch_table(
     scenes, blocks = imagery(spark, data_dir)
     early = F.col("decoded_at") < first_delivery_ends
     table = training_set.patch_table(trial_lake(spark, data_dir), partition_by=("year_month",))
-    first = training_set.upsert_patches(table, scenes, blocks.where(early), SMALL_PATCHES)
-    second = training_set.refresh_patches(table, scenes, blocks, blocks.where(~early), SMALL_PATCHES)
+    first = training_set.upsert_patches(table, scenes, blocks.where(early), SMALL_PATCHES).version
+    second = training_set.refresh_patches(table, scenes, blocks, blocks.where(~early), SMALL_PATCHES).version
 
     def count_clear(version: int, name: str) -> DataFrame:
         clear = is_clear("class", [f"{column}[place]" for column in band_columns()])
@@ -155,11 +168,9 @@ def refresh_patch_table(
 def record_dataset_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the parameters, versions and metrics of a dataset build and return the record."""
     scenes, blocks = imagery(spark, data_dir)
-    scenes = checkpointed(tracking.scenes_within(scenes, STUDY))
-    scored = patches.score_patches(scenes, blocks, STUDY.patches)
-    kept = patches.training_patches(scenes, blocks, STUDY.patches)
-    record = tracking.record_dataset_run(trial_lake(spark, data_dir), new_run_id(), STUDY, scored, kept)
-    return record.select(
+    lake = trial_lake(spark, data_dir)
+    tracking.record_unstored_dataset(lake, tracking.scenes_within(scenes, STUDY), blocks, STUDY)
+    return lake.read(tracking.DATASET_RUNS).select(
         "run_id",
         "code_version",
         "data_version",
@@ -190,9 +201,9 @@ def archives_to_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_segmentation_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and record a training set, train the network on it and return its scores per split."""
+    """Build and record a training set, train the network on its surveyed ground and return its scores per split."""
     lake = trial_lake(spark, data_dir)
-    model_id = _trained_model(lake, *imagery(spark, data_dir))
+    model_id = _trained_model(lake, data_dir)
     record = model_training.model_record(lake, model_id)
     return record.selectExpr("model_id", "dataset_run_id", "epochs", "inline(scores)")
 
@@ -200,7 +211,7 @@ def train_segmentation_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the network, then map the probability of arid ground over every scene."""
     lake, (scenes, blocks) = trial_lake(spark, data_dir), imagery(spark, data_dir)
-    weights = model_training.load_weights(lake, _trained_model(lake, scenes, blocks))
+    weights = model_training.load_weights(lake, _trained_model(lake, data_dir))
     return segmentation.segment(weights, scenes, blocks, SEGMENTATION_PATCH)
 
 
@@ -208,7 +219,7 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return patches.score_patches(*imagery(spark, data_dir), SMALL_PATCHES)
 
 
-def _trained_model(lake: Lake, scenes: DataFrame, blocks: DataFrame) -> str:
+def _trained_model(lake: Lake, data_dir: str) -> str:
     """Training reads the whole table in every epoch, so it is written without partitions."""
-    run_id = tracking.build_recorded_dataset(lake, scenes, blocks, STUDY, partition_by=())
-    return model_training.train_segmentation_model(lake, run_id)
+    run_id = tracking.build_recorded_dataset(lake, *imagery(lake.spark, data_dir), STUDY, partition_by=())
+    return model_training.train_segmentation_model(lake, run_id, survey=load(lake.spark, data_dir, "aridity_labels"))

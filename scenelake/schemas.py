@@ -56,6 +56,10 @@ SCENE_QA = """
 FIELD_SOUNDINGS = """
     sounding_id bigint, lon double, lat double, measured_at timestamp, resistivity_ohm_m double"""
 
+CATALOG_REPLIES = "aoi_id string, year_month string, link string, attempt int, http_status int, body string"
+
+ARIDITY_LABELS = "product_name string, row0 int, col0 int, height int, width int, labels array<int>"
+
 TABLES = {
     "aois": AOIS,
     "stac_pages": STAC_PAGES,
@@ -69,6 +73,8 @@ TABLES = {
     "band_blocks": BAND_BLOCKS,
     "scene_qa": SCENE_QA,
     "field_soundings": FIELD_SOUNDINGS,
+    "catalog_replies": CATALOG_REPLIES,
+    "aridity_labels": ARIDITY_LABELS,
 }
 
 # Values of the status column in the ingestion log and the QA table.

@@ -10,6 +10,7 @@ from datetime import date
 from scenelake.functions.spectral import BANDS
 
 DEFAULT_COLLECTION = "sentinel-2-l2a"
+LEVEL_2A = "S2MSI2A"
 MAX_CLOUD_COVER = 90.0
 
 
@@ -52,6 +53,22 @@ class IngestSettings:
         _require(self.batches >= 1, "batches must be at least 1")
 
 
+@dataclass(frozen=True)
+class ExtractionSettings:
+    """The processing level wanted, and the share of an area that a scene must cover to be fetched.
+
+    The cloud limit and the active area are those of ``ingest``.
+    """
+
+    product_type: str = LEVEL_2A
+    min_coverage: float = 0.5
+    ingest: IngestSettings = IngestSettings()
+
+    def __post_init__(self) -> None:
+        _require(bool(self.product_type), "product_type must not be empty")
+        _require(0 <= self.min_coverage <= 1, "min_coverage must be a share between 0 and 1")
+
+
 @dataclass(frozen=True)
 class RasterSettings:
     """Everything that changes a prepared raster. Changing any of it makes all scenes pending."""
@@ -77,16 +94,23 @@ class RasterSettings:
 
 @dataclass(frozen=True)
 class PatchSettings:
-    """Patch side in 10 m pixels, and the shares of invalid and no-data pixels a patch may have."""
+    """Patch side in 10 m pixels, and the shares of invalid and no-data pixels a patch may have.
+
+    Ground is held out in square districts of ``district_side`` patches, drawn by ``split_seed``. Smaller
+    districts spread val and test more widely, and lose more patches to the buffers around them.
+    """
 
     size: int = 256
     max_invalid: float = 0.2
     max_nodata: float = 1.0
+    district_side: int = 64
+    split_seed: int = 0
 
     def __post_init__(self) -> None:
         _require(1 <= self.size <= 512, "size must be between 1 and 512 pixels")
         _require(0 <= self.max_invalid <= 1, "max_invalid must be a share between 0 and 1")
         _require(0 <= self.max_nodata <= 1, "max_nodata must be a share between 0 and 1")
+        _require(self.district_side >= 1, "district_side must be at least 1")
 
     @property
     def n_pixels(self) -> int:

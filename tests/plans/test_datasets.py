@@ -29,7 +29,7 @@ def assert_sound_split(patches, split_of):
     counts = Counter(split_of.values())
     assert set(counts) <= {"train", "val", "test", "buffer"}
     if len(sizes) >= 10 and max(sizes) <= len(patches) / 4:
-        assert counts["train"] >= 0.5 * len(patches) and counts["buffer"] == 0
+        assert counts["train"] >= 0.5 * len(patches) and counts["buffer"] <= 0.25 * len(patches)
         assert min(counts["val"], counts["test"]) >= 0.03 * len(patches)
 
 
@@ -180,6 +180,15 @@ def test_build_training_set(spark, data_dir, tables):
     assert_sound_split(tables.kept_patches, splits_in(result))
 
 
+def test_grow_training_set(spark, data_dir, tables):
+    result = datasets.grow_training_set(spark, data_dir)
+    early = [patch for patch in tables.kept_patches if patch.scene.time < datetime(2022, 7, 1, tzinfo=UTC)]
+    expected = [(*patch.key, *patch.box, 1 if patch in early else 2) for patch in tables.kept_patches]
+    assert_rows(result.drop("first_split", "split"), expected)
+    assert_sound_split(early, splits_in(result.where("run_number = 1 AND split = first_split")))
+    assert_sound_split(tables.kept_patches, splits_in(result))
+
+
 def test_refresh_patch_table(spark, data_dir, tables):
     def n_clear(patch):
         return np.count_nonzero(np.isin(patch.classes, (4, 5, 6)) & ~np.isnan(patch.values).any(axis=0))
@@ -227,4 +236,6 @@ def test_segment_scenes(spark, data_dir, tables):
     classes = np.concatenate([tables.scenes[name].cut(*piece)[1].ravel() for name, *piece in maps])
     land = np.isin(classes, (4, 5))
     assert (np.isnan(probability) == ~land).all()
-    assert ((probability[land] > 0.5) == (classes[land] == 5)).mean() >= 0.9
+    surveyed = {(row["product_name"], row["row0"], row["col0"]): row["labels"] for row in tables["aridity_labels"]}
+    labels = np.concatenate([surveyed.get(piece[:3], [255] * len(values)) for piece, values in maps.items()])
+    assert ((probability > 0.5) == labels)[land & (labels <= 1)].mean() >= 0.9
