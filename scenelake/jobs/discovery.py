@@ -69,14 +69,25 @@ def discover_scenes(
     counts = lake.spark.range(1).select(*(rows.groupBy().count().scalar() for rows in tallies))
     report = DiscoveryReport(datetime.now(UTC), *counts.first())
     if report.n_added:
-        stamped = _stamped(items, source_catalog, report.ingested_at)
-        _append(lake, table, stamped.join(shuffled(new), "id"))
+        index_matches(lake, items, new, source_catalog, table, report.ingested_at)
     elif matches.isEmpty():
         raise NoScenesFound(f"No scene of {collection} matches any area: {report}")
     logger.info("%s", report)
     return report
 
 
+def index_matches(
+    lake: Lake,
+    items: DataFrame,
+    matches: DataFrame,
+    source_catalog: str,
+    table: str = SCENE_CATALOG,
+    now: datetime | None = None,
+) -> None:
+    """Append each item to the index under every area that ``matches`` (``aoi_id``, ``id``) pairs it with."""
+    _append(lake, table, _stamped(items, source_catalog, now or datetime.now(UTC)).join(shuffled(matches), "id"))
+
+
 def rebuild_catalog(
     lake: Lake, pages: DataFrame, source_catalog: str, table: str = SCENE_CATALOG
 ) -> None:

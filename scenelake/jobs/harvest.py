@@ -5,27 +5,31 @@ import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.operators.aois import usable_aois
 from scenelake.operators.cells import BOX
-from scenelake.scaling import checkpointed
+from scenelake.scaling import shuffled, staged
 from scenelake.schemas import FAILED_PERMANENT, FAILED_RETRYABLE, SUCCESS
 from scenelake.settings import DEFAULT_COLLECTION, RetryPolicy
-from scenelake.sources.files import FileStore
+from scenelake.sources.control_files import ControlFiles
 from scenelake.sources.http import RequestFailed
 from scenelake.sources.pages import land_pages, read_pages
 from scenelake.sources.per_row import rows_from
 
 SEARCH_KEY = ["aoi_id", "start_date", "end_date"]
+# How a recording names the first request of a search, which follows no link.
+FIRST_LINK = "start"
 
 _REPLIES = """
     aoi_id string, start_date date, end_date date, fetched_at timestamp, body string, n_items int,
     n_requests int, failure string, error_message string"""
-_TOO_MANY_REQUESTS = 429
+_OK, _TOO_MANY_REQUESTS = 200, 429
+
+# Gives the reply to a search's link (None for its first page) on the given try, or raises RequestFailed.
+Ask = Callable[[dict, dict | None, int], str | None]
 
 
 @dataclass(frozen=True)
@@ -44,6 +48,17 @@ class CatalogService:
     connections: int = 8
     retry: RetryPolicy = RetryPolicy()
 
+    def ask(self, search: dict, link: dict | None, attempt: int) -> str:
+        if link:
+            return self.fetch(link["href"], None, link.get("body"))
+        params = {
+            "collections": self.collection,
+            "bbox": ",".join(repr(search[side]) for side in BOX),
+            "datetime": f"{search['start_date']}T00:00:00Z/{search['end_date']}T23:59:59.999999Z",
+            "limit": self.page_size,
+        }
+        return self.fetch(f"{self.url}/search", params, None)
+
 
 def monthly_searches(aois: DataFrame) -> DataFrame:
     """Cut each usable area's dates into calendar months, so that no search pages on for long."""
@@ -63,14 +78,42 @@ def monthly_searches(aois: DataFrame) -> DataFrame:
 def harvest_catalog(aois: DataFrame, service: CatalogService, folder: str) -> DataFrame:
     """Land every page of every area's searches in ``folder`` and return one row per search.
 
-    A failed search keeps its earlier pages and stops no other. New pages get greater ids than
-    those already landed, so their revisions of an item win.
+    A search fails if its tries run out, or if a ``next`` link has no address or leads back. It then
+    keeps its earlier pages and stops no other. New pages get greater ids than those already landed, so
+    their revisions of an item win.
+    """
+    return _harvest(monthly_searches(aois).repartition(service.connections), service.ask, service.retry, folder)
+
+
+def harvest_recording(
+    aois: DataFrame, recording: DataFrame, folder: str, max_attempts: int = RetryPolicy.max_attempts
+) -> DataFrame:
+    """Like :func:`harvest_catalog`, from a table of the service's replies, such as a proxy's archive.
+
+    A request that the table has no row for counts as a network error.
     """
-    searches = monthly_searches(aois).repartition(service.connections)
-    replies = checkpointed(rows_from(searches, partial(_replies, service), _REPLIES, rows_at_once=50))
+    search = ["aoi_id", "year_month"]
+    replies = recording.groupBy(search).agg(F.expr("collect_set(struct(link, attempt, http_status, body)) AS replies"))
+    searches = monthly_searches(aois).withColumn("year_month", F.date_format("start_date", "yyyy-MM"))
+    answered = searches.join(shuffled(replies), search, "left")
+    return _harvest(answered, _recorded_reply, RetryPolicy(max_attempts, base_wait_seconds=0), folder)
 
-    FileStore(folder).create_root()
-    (last_id,) = read_pages(aois.sparkSession, folder).selectExpr("nvl(max(page_id), 0)").first()
+
+def _recorded_reply(search: dict, link: dict | None, attempt: int) -> str | None:
+    request = (link["href"] if link else FIRST_LINK, attempt)
+    reply = next((row for row in search["replies"] or () if (row["link"], row["attempt"]) == request), {})
+    if (status := reply.get("http_status")) != _OK:
+        raise RequestFailed(status, f"status {status}" if status else "no reply")
+    return reply["body"]
+
+
+def _harvest(searches: DataFrame, ask: Ask, retry: RetryPolicy, folder: str) -> DataFrame:
+    spark = searches.sparkSession
+    replies = staged(rows_from(searches, lambda search: _replies(search, ask, retry), _REPLIES, rows_at_once=50))
+
+    last_id = 0
+    if ControlFiles(spark, folder).names():
+        (last_id,) = read_pages(spark, folder).selectExpr("nvl(max(page_id), 0)").first()
     page_id = F.monotonically_increasing_id() + (last_id + 1)
     land_pages(replies.where("n_items > 0").withColumn("page_id", page_id), folder)
 
@@ -83,40 +126,47 @@ def harvest_catalog(aois: DataFrame, service: CatalogService, folder: str) -> Da
     )
 
 
-def _replies(service: CatalogService, search: dict) -> Iterator[dict]:
-    """Follow one search's ``next`` links until they end, lead in a circle or fail."""
-    params = {
-        "collections": service.collection,
-        "bbox": ",".join(repr(search[side]) for side in BOX),
-        "datetime": f"{search['start_date']}T00:00:00Z/{search['end_date']}T23:59:59.999999Z",
-        "limit": service.page_size,
-    }
-    request, sent = (f"{service.url}/search", params, None), set()
-    while request and repr(request) not in sent:
-        sent.add(repr(request))
-        reply, links = _request_page(service, request)
+def _replies(search: dict, ask: Ask, retry: RetryPolicy) -> Iterator[dict]:
+    """Follow one search's ``next`` links until they end or fail."""
+    link, followed = None, set()
+    while True:
+        reply, link = _request_page(search, link, ask, retry)
+        request = link and repr((link.get("href"), link.get("body")))
+        if link and not (isinstance(link.get("href"), str) and link["href"]):
+            reply |= {"failure": FAILED_PERMANENT, "error_message": "The next link has no address"}
+        elif request in followed:
+            reply |= {"failure": FAILED_PERMANENT, "error_message": "The next link leads back"}
         yield search | reply
-        following = (link for link in links if link.get("rel") == "next")
-        request = next(((link["href"], None, link.get("body")) for link in following), None)
+        if not link or "failure" in reply:
+            return
+        followed.add(request)
 
 
-def _request_page(service: CatalogService, request: tuple) -> tuple[dict, list[dict]]:
-    """One page and its links. Server errors, throttling and garbled replies are tried again."""
-    for attempt in range(1, service.retry.max_attempts + 1):
+def _request_page(search: dict, link: dict | None, ask: Ask, retry: RetryPolicy) -> tuple[dict, dict | None]:
+    """One page and its next link. Server errors, throttling and garbled replies are tried again."""
+    for attempt in range(1, retry.max_attempts + 1):
         if attempt > 1:
-            time.sleep(service.retry.wait_after(attempt - 1))
+            time.sleep(retry.wait_after(attempt - 1))
         reply = {"fetched_at": datetime.now(UTC), "n_items": 0, "n_requests": attempt}
         try:
-            body = service.fetch(*request)
-            page = json.loads(body)
-            return reply | {"body": body, "n_items": len(page["features"])}, page.get("links") or []
-        except (ValueError, KeyError, TypeError) as error:
+            body = ask(search, link, attempt)
+            n_items, following = _read_page(body)
+            return reply | {"body": body, "n_items": n_items}, following
+        except ValueError as error:
             reply |= {"failure": FAILED_RETRYABLE, "error_message": f"Unreadable reply: {error}"}
         except RequestFailed as error:
             status = error.http_status or 500
             refused = status < 500 and status != _TOO_MANY_REQUESTS
-            failure = FAILED_PERMANENT if refused else FAILED_RETRYABLE
-            reply |= {"failure": failure, "error_message": error.message}
+            reply |= {"failure": FAILED_PERMANENT if refused else FAILED_RETRYABLE, "error_message": error.message}
             if refused:
                 break
-    return reply, []
+    return reply, None
+
+
+def _read_page(body: str | None) -> tuple[int, dict | None]:
+    page = json.loads(body or "")
+    if not isinstance(page, dict) or not isinstance(page.get("features"), list):
+        raise ValueError("no list of features")
+    links = page["links"] if isinstance(page.get("links"), list) else []
+    following = (link for link in links if isinstance(link, dict) and link.get("rel") == "next")
+    return len(page["features"]), next(following, None)

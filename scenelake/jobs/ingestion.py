@@ -41,15 +41,17 @@ def ingest_pending(
     provider: Provider,
     settings: IngestSettings = IngestSettings(),
     run_id: str | None = None,
+    scenes: DataFrame | None = None,
 ) -> DataFrame:
     """Fetch all pending products into the lake's archive store and return the run's log rows.
 
     To resume a run that was stopped, pass its ``run_id`` again. Products that it has logged are
-    not tried twice, and archives that it stored without logging are kept if they verify.
+    not tried twice, and archives that it stored without logging are kept if they verify. ``scenes``
+    are the index rows to consider, by default the whole index.
     """
     run_id = run_id or new_run_id()
     logger.info("Ingestion run %s", run_id)
-    for log_rows in fetch_in_batches(lake, provider, settings, run_id):
+    for log_rows in fetch_in_batches(lake, provider, settings, run_id, scenes):
         lake.append(INGESTION_LOG, log_rows)
     return run_log(lake, run_id)
 
@@ -77,10 +79,10 @@ def run_log(lake: Lake, run_id: str) -> DataFrame:
 
 
 def fetch_in_batches(
-    lake: Lake, provider: Provider, settings: IngestSettings, run_id: str
+    lake: Lake, provider: Provider, settings: IngestSettings, run_id: str, scenes: DataFrame | None = None
 ) -> Iterator[DataFrame]:
     """Store one batch of archives and sidecars per step and yield its log rows, not yet logged."""
-    catalog = only_aoi(lake.read(SCENE_CATALOG), settings.aoi_id)
+    catalog = only_aoi(lake.read(SCENE_CATALOG) if scenes is None else scenes, settings.aoi_id)
     pending = pending_scenes(catalog, lake.read(INGESTION_LOG), settings.max_cloud_cover)
     untried = pending.join(run_log(lake, run_id), "product_name", "left_anti")
     products = with_storage_paths(one_per_product(untried, earliest_time=True))

@@ -3,22 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scenelake.jobs import discovery
+from scenelake.jobs import discovery, harvest
 from scenelake.operators.items import find_collections, latest_copies, page_items
 from scenelake.operators.search import search_scenes
 from scenelake.plans.inputs import trial_lake
 from scenelake.session import scratch_folder
-from scenelake.settings import DEFAULT_COLLECTION, MAX_CLOUD_COVER
+from scenelake.settings import DEFAULT_COLLECTION, LEVEL_2A, MAX_CLOUD_COVER
 from scenelake.sources.lake import SCENE_CATALOG
 from scenelake.sources.pages import land_pages, read_pages
 from scenelake.sources.snapshot import load
 
-LEVEL_2A = "S2MSI2A"
 PROMOTED_PROPERTIES = {"platform": "platform", "baseline": "processing:version"}
 
 _SEARCHED = ["id", "geometry", "acquisition_time", "cloud_cover"]
 
 
+def harvest_remote_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page through the catalog service's replies for every area and month, and show how each search ended."""
+    aois, replies = load(spark, data_dir, "aois"), load(spark, data_dir, "catalog_replies")
+    return harvest.harvest_recording(aois, replies, scratch_folder(spark, "pages"))
+
+
 def read_stac_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of the pages, read from JSON files, with its numbers of properties and assets."""
     return (

@@ -6,12 +6,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scenelake.jobs import ingestion, reset, store_upkeep
+from scenelake.jobs import extraction, ingestion, reset, store_upkeep
 from scenelake.operators import downloads
 from scenelake.plans.inputs import MIRROR_SETTINGS, indexed_lake, mirror, trial_lake
 from scenelake.scaling import checkpointed
 from scenelake.schemas import SUCCESS
-from scenelake.settings import IngestSettings
+from scenelake.settings import ExtractionSettings, IngestSettings
 from scenelake.sources.lake import INGESTION_LOG, SCENE_CATALOG, Lake
 from scenelake.sources.sidecars import list_stored_files, read_sidecars
 from scenelake.sources.snapshot import load
@@ -85,6 +85,20 @@ def ingest_pending_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def extract_scenes_by_polygon(spark: SparkSession, data_dir: str, root: str = ARCHIVE_ROOT) -> DataFrame:
+    """Index and fetch the scenes that cover half of an area's polygon, and show what became of each match."""
+    stored = load(spark, data_dir, "stored_files").where(F.col("file_path").startswith(f"{root}/"))
+    return extraction.extract_scenes(
+        trial_lake(spark, data_dir, SCENE_CATALOG, INGESTION_LOG),
+        load(spark, data_dir, "stac_pages"),
+        load(spark, data_dir, "aois"),
+        mirror(spark, data_dir),
+        source_catalog=data_dir,
+        settings=ExtractionSettings(ingest=MIRROR_SETTINGS),
+        stored_paths=stored.selectExpr(f"substr(file_path, {len(root) + 2}) AS path"),
+    )
+
+
 def resume_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a run between storing a batch and logging it, then restart it.
 

@@ -1,7 +1,9 @@
 import json
+from contextlib import suppress
 
-from scenelake.plans import catalog, discovery, streams
+from scenelake.plans import catalog, discovery, ingestion, streams
 from tests.bruteforce import plane
+from tests.bruteforce.ingestion import Ingestion
 from tests.bruteforce.tables import grouped, name_of, tile_of, within_cloud_limit
 from tests.compare import assert_rows
 
@@ -73,19 +75,67 @@ def test_search_scenes_by_box(spark, data_dir, tables):
     assert_rows(discovery.search_scenes_by_box(spark, data_dir), expected)
 
 
-def test_search_scenes_by_polygon(spark, data_dir, tables):
+def polygon_matches(tables):
     wanted = [
         item
         for item in tables.latest_items
         if within_cloud_limit(item["cloud"]) and item["properties"].get("product:type") == "S2MSI2A"
     ]
-    expected = [
-        (aoi_id, item["id"], item["time"], item["cloud"])
-        for aoi_id, item in matches(tables, wanted, plane.outline_of)
-    ]
+    return list(matches(tables, wanted, plane.outline_of))
+
+
+def test_search_scenes_by_polygon(spark, data_dir, tables):
+    expected = [(aoi_id, item["id"], item["time"], item["cloud"]) for aoi_id, item in polygon_matches(tables)]
     assert_rows(discovery.search_scenes_by_polygon(spark, data_dir), expected)
 
 
+def test_extract_scenes_by_polygon(spark, data_dir, tables):
+    expected, accepted = [], []
+    for aoi_id, item in polygon_matches(tables):
+        share = plane.covered_share(plane.outline_of(tables.usable_aois[aoi_id]), [plane.rings_of(item["geometry"])])
+        if round(share, 10) >= 0.5:
+            accepted.append({"aoi_id": aoi_id, "id": item["id"], "acquisition_time": item["time"], "share": share})
+        else:
+            expected.append((aoi_id, item["id"], None, False, "low_coverage"))
+
+    model, stored = Ingestion(tables), {row["file_path"] for row in tables["stored_files"]}
+    model.pending = grouped(accepted, lambda row: name_of(row["id"]))
+    index = {(row["aoi_id"], row["id"]) for row in tables["scene_catalog"]}
+    for name, rows in model.pending.items():
+        day = min(row["acquisition_time"] for row in rows)
+        in_store = f"/lake/bronze/{tile_of(name)}/{day:%Y_%m_%d}/{name}/{name}.zip" in stored
+        outcome = "ingested" if name in tables.ingested else "stored" if in_store else model.outcome(name).status
+        expected += [(r["aoi_id"], r["id"], r["share"], (r["aoi_id"], r["id"]) not in index, outcome) for r in rows]
+    assert_rows(ingestion.extract_scenes_by_polygon(spark, data_dir), expected)
+
+
+def test_harvest_remote_catalog(spark, data_dir, tables):
+    replies = {(r["aoi_id"], r["year_month"], r["link"], r["attempt"]): r for r in tables["catalog_replies"]}
+
+    def page_at(*request):
+        for reply in (replies.get((*request, attempt), {}) for attempt in (1, 2, 3)):
+            if (status := reply.get("http_status") or 500) == 200:
+                with suppress(ValueError, TypeError, KeyError):
+                    if isinstance((page := json.loads(reply["body"]))["features"], list):
+                        return page
+            elif status < 500 and status != 429:
+                break
+        return None
+
+    def follow(search, link="start", seen=()):
+        """Whether the search ends well, and its number of items."""
+        if not link or link in seen or (page := page_at(*search, link)) is None:
+            return False, 0
+        onward = [entry.get("href") for entry in page.get("links") or [] if entry.get("rel") == "next"]
+        ends_well, n_later = follow(search, onward[0], (*seen, link)) if onward else (True, 0)
+        return ends_well, len(page["features"]) + n_later
+
+    searches = discovery.harvest_remote_catalog(spark, data_dir).collect()
+    assert {row.aoi_id for row in searches} == set(tables.usable_aois)
+    for row in searches:
+        assert (row.status == "success", row.n_items) == follow((row.aoi_id, f"{row.start_date:%Y-%m}"))
+
+
 def test_stream_catalog_index(spark, data_dir, tables):
     latest = {(aoi_id, item["id"]): item for aoi_id, item in box_matches(tables, tables.items)}
     expected = [(*key, item["page_id"], item["time"], item["cloud"]) for key, item in latest.items()]
