@@ -2,7 +2,6 @@
 
 import argparse
 import logging
-import os
 import subprocess
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -12,8 +11,12 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scenelake.jobs import discovery, harvest, ingestion, preparation, reset, tracking, unpacking
+from scenelake.functions.spectral import BLOCK_M
+from scenelake.jobs import discovery, harvest, ingestion, preparation, reset, tracking, training_set, unpacking
+from scenelake.jobs.archive_preparation import prepare_archives
+from scenelake.jobs.extraction import extract_scenes
 from scenelake.jobs.model_training import model_record, train_segmentation_model
+from scenelake.jobs.window_export import export_prepared_windows
 from scenelake.operators.aois import only_aoi
 from scenelake.operators.headers import sound_scenes
 from scenelake.operators.log_reports import status_summary
@@ -25,18 +28,20 @@ from scenelake.settings import (
     DEFAULT_COLLECTION,
     MAX_CLOUD_COVER,
     DatasetSettings,
+    ExtractionSettings,
     IngestSettings,
     PatchSettings,
     RasterSettings,
     RetryPolicy,
 )
-from scenelake.sources.archives import decode_npy
+from scenelake.sources.archives import Unpacking, decode_npy
+from scenelake.sources.control_files import qualified
 from scenelake.sources.files import FileStore
 from scenelake.sources.geotiff import export_geotiffs
 from scenelake.sources.http import HttpTransport
 from scenelake.sources.lake import BAND_BLOCKS, SCENE_CATALOG, SCENE_HEADERS, Lake
 from scenelake.sources.pages import read_pages
-from scenelake.sources.providers import ODataProvider
+from scenelake.sources.providers import ODataProvider, Provider
 from scenelake.sources.snapshot import load
 
 Command = Callable[[SparkSession, argparse.Namespace], object]
@@ -61,14 +66,8 @@ def build_parser() -> argparse.ArgumentParser:
     def command(name: str, run: Command, *shared: str) -> Callable:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
-        if "data" in shared:
-            sub.add_argument("--data", required=True, help="folder of input tables")
-        if "lake" in shared:
-            sub.add_argument("--root", required=True, help="shared folder of the lake")
-            sub.add_argument("--schema", default="scenelake", help="catalog schema of the lake")
-            sub.add_argument("--table-format", default="parquet")
-        if "aoi" in shared:
-            sub.add_argument("--aoi", help="work on this area only")
+        for group in shared:
+            _add_shared_options(sub.add_argument, group)
         return sub.add_argument
 
     option = command("harvest", _harvest, "data", "aoi")
@@ -82,39 +81,42 @@ def build_parser() -> argparse.ArgumentParser:
     option("--collection", default=DEFAULT_COLLECTION)
     option("--table", default=SCENE_CATALOG)
 
-    option = command("ingest", _ingest, "lake", "aoi")
-    option("--provider", required=True, help="URL of an OData service, or a mirror's data folder")
-    option("--token-command", help="program on the executors that prints a bearer token")
-    option("--download-host", action="append", default=[], help="may be sent the token too")
-    option("--connections", type=int, default=ODataProvider.connections)
-    option("--max-cloud-cover", type=float, default=MAX_CLOUD_COVER)
-    option("--max-attempts", type=int, default=RetryPolicy.max_attempts)
-    option("--base-wait-seconds", type=float, default=RetryPolicy.base_wait_seconds)
-    option("--batches", type=int, default=IngestSettings.batches)
+    option = command("ingest", _ingest, "lake", "aoi", "provider")
     option("--run-id", help="resume this run, or name a new one")
 
-    option = command("unpack", _unpack, "lake")
-    option("--decoder", type=resolve_name, default=decode_npy, help="image decoder, as module:function")
+    option = command("extract", _extract, "data", "lake", "aoi", "provider")
+    option("--catalog-url", required=True, help="recorded as the origin of new rows")
+    option("--pages", required=True, help="folder of landed replies")
+    option("--product-type", default=ExtractionSettings.product_type)
+    option("--min-coverage", type=float, default=ExtractionSettings.min_coverage)
 
-    option = command("prepare", _prepare, "data", "lake", "aoi")
+    option = command("unpack", _unpack, "lake", "decoder")
     option("--bands", nargs="+", default=RasterSettings.bands)
-    option("--mask", action="store_true", help="blank pixels that are not clear ground or water")
-    option("--resolution", type=int, default=RasterSettings.target_resolution_m)
+    option("--block-metres", type=int, default=BLOCK_M, help="side of a stored block; 1920 suits full scenes")
+
+    option = command("prepare", _prepare, "data", "lake", "aoi", "raster")
     option("--batches", type=int, default=1)
 
+    option = command("prepare-archives", _prepare_archives, "lake", "decoder", "raster")
+    option("--archives", required=True, help="folder of zip files")
+
     option = command("export", _export, "data", "lake")
     option("--output", required=True)
 
-    option = command("dataset", _dataset, "data", "lake")
+    option = command("export-windows", _export_windows, "data", "lake", "aoi", "raster")
+    option("--output", required=True)
+
+    option = command("dataset", _dataset, "data", "lake", "patches")
     option("--start", type=date.fromisoformat, required=True)
     option("--end", type=date.fromisoformat, required=True)
     option("--max-cloud-cover", type=float, default=MAX_CLOUD_COVER)
-    option("--patch-size", type=int, default=PatchSettings.size)
-    option("--max-invalid", type=float, default=PatchSettings.max_invalid)
+
+    command("grow", _grow, "data", "lake", "patches")
 
     option = command("train", _train, "lake")
     option("--dataset-run", required=True)
     option("--epochs", type=int, default=4)
+    option("--survey", help="data folder with aridity labels; without it bare soil counts as arid")
 
     option = command("reset", _reset, "lake")
     option("--confirm", default="", help=f"must be {reset.CONFIRMATION!r}")
@@ -125,6 +127,37 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_shared_options(option: Callable, group: str) -> None:
+    match group:
+        case "data":
+            option("--data", required=True, help="folder of input tables")
+        case "lake":
+            option("--root", required=True, help="shared folder of the lake")
+            option("--schema", default="scenelake", help="catalog schema of the lake")
+            option("--table-format", default="parquet")
+        case "aoi":
+            option("--aoi", help="work on this area only")
+        case "provider":
+            option("--provider", required=True, help="URL of an OData service, or a mirror's data folder")
+            option("--token-command", help="program on the executors that prints a bearer token")
+            option("--download-host", action="append", default=[], help="may be sent the token too")
+            option("--connections", type=int, default=ODataProvider.connections)
+            option("--max-cloud-cover", type=float, default=MAX_CLOUD_COVER)
+            option("--max-attempts", type=int, default=RetryPolicy.max_attempts)
+            option("--base-wait-seconds", type=float, default=RetryPolicy.base_wait_seconds)
+            option("--batches", type=int, default=IngestSettings.batches)
+        case "decoder":
+            option("--decoder", type=resolve_name, default=decode_npy, help="image decoder, as module:function")
+        case "raster":
+            option("--bands", nargs="+", default=RasterSettings.bands)
+            option("--mask", action="store_true", help="blank pixels that are not clear ground or water")
+            option("--resolution", type=int, default=RasterSettings.target_resolution_m)
+        case "patches":
+            option("--patch-size", type=int, default=PatchSettings.size)
+            option("--max-invalid", type=float, default=PatchSettings.max_invalid)
+            option("--district-side", type=int, default=PatchSettings.district_side)
+
+
 def _harvest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Page through a catalog service for the areas and land its replies."""
     service = harvest.CatalogService(args.catalog_url, HttpTransport().text, args.collection)
@@ -142,54 +175,74 @@ def _discover(spark: SparkSession, args: argparse.Namespace) -> discovery.Discov
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Download, verify and log all pending archives."""
-    retry = RetryPolicy(args.max_attempts, args.base_wait_seconds)
-    settings = IngestSettings(args.max_cloud_cover, retry, args.aoi, args.batches)
-    address = urlsplit(args.provider)
-    if address.scheme in ("http", "https"):
-        get_token = args.token_command and partial(_printed_by, args.token_command)
-        transport = HttpTransport(get_token, [address.hostname, *args.download_host])
-        provider = ODataProvider(args.provider, transport, args.connections)
-    else:
-        provider = mirror(spark, args.provider)
-    return status_summary(ingestion.ingest_pending(_lake(spark, args), provider, settings, args.run_id))
+    lake, provider = _lake(spark, args), _provider(spark, args)
+    return status_summary(ingestion.ingest_pending(lake, provider, _ingest_settings(args), args.run_id))
+
+
+def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Index and download the landed scenes that cover enough of an area's polygon."""
+    settings = ExtractionSettings(args.product_type, args.min_coverage, _ingest_settings(args))
+    inputs = read_pages(spark, args.pages), load(spark, args.data, "aois"), _provider(spark, args)
+    return extract_scenes(_lake(spark, args), *inputs, args.catalog_url, settings).groupBy("outcome").count()
 
 
 def _unpack(spark: SparkSession, args: argparse.Namespace) -> str:
     """Decode the newly stored archives into the lake's header and block tables."""
     lake = _lake(spark, args)
-    unpacking.unpack_ingested(lake, args.decoder)
+    unpacking.unpack_ingested(lake, Unpacking(args.bands, args.decoder, args.block_metres))
     n_scenes, n_damaged = (lake.read(t).count() for t in (SCENE_HEADERS, unpacking.UNREADABLE_ARCHIVES))
     return f"The lake has {n_scenes} unpacked scenes and {n_damaged} unreadable archives"
 
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Crop pending scenes to their areas, store the rasters and log their quality."""
-    settings = RasterSettings(tuple(args.bands), args.mask, args.resolution)
-    lake = _lake(spark, args)
+    settings, lake = _raster_settings(args), _lake(spark, args)
     inputs = load(spark, args.data, "aois"), *_headers_and_blocks(lake, args.data)
     return qa_summary(preparation.prepare_scenes(lake, *inputs, settings, args.aoi, args.batches))
 
 
+def _prepare_archives(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the chosen bands of all archives in a folder as reflectance."""
+    report = prepare_archives(_lake(spark, args), _store(spark, args.archives), _raster_settings(args), args.decoder)
+    return report.groupBy("status", "error_message").count()
+
+
+def _export_windows(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Prepare the pending area windows and write each as GeoTIFF files."""
+    settings, lake = _raster_settings(args), _lake(spark, args)
+    inputs = load(spark, args.data, "aois"), *_headers_and_blocks(lake, args.data)
+    files = export_prepared_windows(lake, *inputs, _store(spark, args.output), settings, args.aoi)
+    return f"{files.count()} files written"
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> str:
     """Write every sound scene as GeoTIFF files."""
     headers, blocks = _headers_and_blocks(_lake(spark, args), args.data)
-    files = export_geotiffs(sound_scenes(headers), blocks, FileStore(args.output))
+    files = export_geotiffs(sound_scenes(headers), blocks, _store(spark, args.output))
     return f"{files.count()} files written"
 
 
 def _dataset(spark: SparkSession, args: argparse.Namespace) -> str:
     """Build and record a training set, and print the id of the run."""
-    patches = PatchSettings(args.patch_size, args.max_invalid)
-    settings = DatasetSettings(args.start, args.end, args.max_cloud_cover, patches)
+    settings = DatasetSettings(args.start, args.end, args.max_cloud_cover, _patch_settings(args))
     lake = _lake(spark, args)
     headers, blocks = _headers_and_blocks(lake, args.data)
     return tracking.build_recorded_dataset(lake, sound_scenes(headers), blocks, settings)
 
 
+def _grow(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Add the patches of new scenes to the lake's patch table, keeping the split of all earlier ground."""
+    settings, lake = _patch_settings(args), _lake(spark, args)
+    headers, blocks = _headers_and_blocks(lake, args.data)
+    grown = training_set.add_new_products(training_set.patch_table(lake), sound_scenes(headers), blocks, settings)
+    return f"Version {grown.version} has these patches per split: {grown.sizes}"
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train the segmentation network on a recorded training set."""
     lake = _lake(spark, args)
-    model_id = train_segmentation_model(lake, args.dataset_run, args.epochs)
+    survey = load(spark, args.survey, "aridity_labels") if args.survey else None
+    model_id = train_segmentation_model(lake, args.dataset_run, args.epochs, survey=survey)
     return model_record(lake, model_id).selectExpr("model_id", "inline(scores)")
 
 
@@ -205,8 +258,33 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
 
 
 def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
-    root = args.root if ":/" in args.root else os.path.abspath(args.root)
-    return Lake(spark, args.schema, root, args.table_format)
+    return Lake(spark, args.schema, args.root, args.table_format)
+
+
+def _store(spark: SparkSession, folder: str) -> FileStore:
+    return FileStore(qualified(spark, folder))
+
+
+def _provider(spark: SparkSession, args: argparse.Namespace) -> Provider:
+    address = urlsplit(args.provider)
+    if address.scheme not in ("http", "https"):
+        return mirror(spark, args.provider)
+    get_token = args.token_command and partial(_printed_by, args.token_command)
+    transport = HttpTransport(get_token, [address.hostname, *args.download_host])
+    return ODataProvider(args.provider, transport, args.connections)
+
+
+def _ingest_settings(args: argparse.Namespace) -> IngestSettings:
+    retry = RetryPolicy(args.max_attempts, args.base_wait_seconds)
+    return IngestSettings(args.max_cloud_cover, retry, args.aoi, args.batches)
+
+
+def _raster_settings(args: argparse.Namespace) -> RasterSettings:
+    return RasterSettings(tuple(args.bands), args.mask, args.resolution)
+
+
+def _patch_settings(args: argparse.Namespace) -> PatchSettings:
+    return PatchSettings(args.patch_size, args.max_invalid, district_side=args.district_side)
 
 
 def _headers_and_blocks(lake: Lake, data_dir: str) -> list[DataFrame]:

@@ -31,12 +31,15 @@ def test_commands_take_an_empty_lake_to_a_trained_model(spark, lake, tmp_path, c
     assert "n_added=1" in run("discover", "--data", data, "--pages", pages, "--catalog-url", "x")
     assert "success" in run("ingest", "--provider", data)
     assert "success" in run("prepare", "--data", data, "--mask")
+    assert run("export-windows", "--data", data, "--output", str(tmp_path / "windows")) == "2 files written"
+    assert "bad_archive" in run("prepare-archives", "--archives", lake.archives.root, "--bands", "B02")
+    assert "Version 1" in run("grow", "--data", data, "--patch-size", "16")
     dates = "--start", "2022-01-01", "--end", "2022-12-31"
     run_id = run("dataset", "--data", data, *dates, "--patch-size", "16")
     assert "train" in run("train", "--dataset-run", run_id, "--epochs", "1")
     assert_rows(lake.read("models").select("dataset_run_id"), [(run_id,)])
     run("reset", "--confirm", CONFIRMATION)
-    assert [lake.read(t).count() for t in (SCENE_CATALOG, INGESTION_LOG, SCENE_QA)] == [0, 0, 1]
+    assert [lake.read(t).count() for t in (SCENE_CATALOG, INGESTION_LOG, SCENE_QA)] == [0, 0, 2]
 
     cli.main(["query", "validate_aois", "--data", data, "--output", str(tmp_path / "out")])
     assert_rows(spark.read.parquet(str(tmp_path / "out")), [("field", True, None, 365)])
