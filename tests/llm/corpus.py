@@ -13,7 +13,7 @@ CLASHING = (
     "rank row_key salt salts scope scopes score set_id size spans token tokens use x"
 ).split()
 
-ODD_TEXTS = [None, "", " \t\r\n\v\f ", " ", "one", "one", "Ünï 😀 \u0000 cödé ", "a\n\n b\t"]
+ODD_TEXTS = [None, "", " \t\r\n\v\f ", "\u00a0", "one", "one", "Ünï 😀 \u0000 cödé ", "a\n\n b\t"]
 
 
 def documents(spark, pairs, partitions=3):

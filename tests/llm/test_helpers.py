@@ -16,7 +16,7 @@ from tests.llm.corpus import documents
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.none() | st.text("aB é😀\n\t ", max_size=12), max_size=6), st.integers(1, 4))
+@given(st.lists(st.none() | st.text("aB é😀\n\t\u00a0", max_size=12), max_size=6), st.integers(1, 4))
 def test_words_and_windows_stay_within_their_texts(texts, width):
     words = Words(pa.array(["cut off", *texts], pa.string())[1:], WordRule())
     values = [value.decode() for value in words.values.to_pylist()]

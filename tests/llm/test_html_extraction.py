@@ -61,10 +61,8 @@ def test_the_tree_is_accurate_on_pages_left_out_of_training(marked, least):
     for page in {row["page"] for row in table}:
         tree = train_block_tree([row for row in table if row["page"] != page])
         rows = [row for row in table if row["page"] == page]
-        blocks = [
-            Block("", int(r["words"]), int(r["link_words"]) / int(r["words"]), r["heading"] == "1", marked and r["zone"])
-            for r in rows
-        ]
+        sizes = [(int(row["words"]), int(row["link_words"]) / int(row["words"])) for row in rows]
+        blocks = [Block("", *size, row["heading"] == "1", marked and row["zone"]) for size, row in zip(sizes, rows)]
         right += [decide(tree, row) == (label["main"] == "1") for row, label in zip(block_features(blocks), rows)]
     assert np.mean(right) >= least
 
@@ -76,7 +74,7 @@ def test_a_tree_recovers_a_rule():
     assert [decide(tree, row) for row in features] == labels.tolist()
 
 
-PIECES = ["<", ">", "</", "<![", "<!--", "<p", "<a href", "<article>", "</b>", "&#", "9" * 5000, "&", "x", ";", " ", "\0"]
+PIECES = ["<", ">", "</", "<![", "<!--", "<p", "<a href", "<article>", "</b>", "&#", "9" * 5000, *"&x; \0"]
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -87,8 +85,9 @@ def test_broken_markup_never_fails(pieces):
 
 def test_odd_and_very_long_pages(spark):
     long = "<article>" + f"<div><b>{FIRST}" * 5000
-    cases = [(1, None, ""), (2, "", ""), (2, "", ""), (None, "<article>é😀 <a hre", "é😀"), (4, long, "\n".join([FIRST] * 5000))]
-    cases.append((5, f"<article>a &#{'9' * 5000}; b", "a � b"))
+    cases = [(1, None, ""), (2, "", ""), (2, "", ""), (None, "<article>é😀 <a hre", "é😀")]
+    cases.append((4, long, "\n".join([FIRST] * 5000)))
+    cases.append((5, f"<article>a &#{'9' * 5000}; b", "a \ufffd b"))
     pages = frame(spark, "page_id bigint, url string, html string", [{"page_id": c[0], "html": c[1]} for c in cases])
     extracted = extract_main_text(with_clashes(pages).withColumn("text", pages.url))
     assert_rows(extracted, [(page_id, None, text, len(text)) for page_id, _, text in cases])

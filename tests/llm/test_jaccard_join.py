@@ -54,7 +54,8 @@ def test_the_threshold_itself_links_and_only_ascii_is_lower_cased(spark):
 
 def test_a_large_group_of_near_copies_is_never_paired_up(spark):
     template = sentence(0, 200)
-    index = PrefixIndex(documents(spark, [(n, f"{template} {sentence(n + 1, 3)} {n}") for n in range(1500)]), Similarity())
+    copies = [(n, f"{template} {sentence(n + 1, 3)} {n}") for n in range(1500)]
+    index = PrefixIndex(documents(spark, copies), Similarity())
     assert 1499 <= index.verified(index.leader_candidates()).count() <= 2 * 1500
     assert index.candidates(index.sets.selectExpr("set_id", "0L AS component")).isEmpty()
 
@@ -70,7 +71,8 @@ def test_prefixes_grow_only_where_that_is_cheap(spark):
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = sentence(1, 60)
-    pairs = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (None, text), (5, "other"), (8, None), (9, None), (7, "")]
+    pairs = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (None, text)]
+    pairs += [(5, "other"), (8, None), (9, None), (7, "")]
     docs = with_clashes(documents(spark, pairs))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -19,7 +19,8 @@ QUICK = Ftrl(updates=1500)
 
 
 def samples(seeds, n_words):
-    return [(3 * n + at, sentence(n, n_words, SYLLABLES[lang]), lang) for n in seeds for at, lang in enumerate(SYLLABLES)]
+    languages = list(enumerate(SYLLABLES))
+    return [(3 * n + at, sentence(n, n_words, SYLLABLES[lang]), lang) for n in seeds for at, lang in languages]
 
 
 @pytest.fixture(scope="module")

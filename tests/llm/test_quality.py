@@ -16,7 +16,7 @@ from tests.rows import frame
 
 def test_statistics_equal_plain_counting(spark):
     dice = random.Random(0)
-    texts = ["".join(dice.choices(["a", "b", "é#", "😀", " ", " ", "\n", "\r\n", " "], k=n)) for n in range(200)]
+    texts = ["".join(dice.choices(["a", "b", "é#", "😀", " ", " ", "\n", "\r\n", "\u00a0"], k=n)) for n in range(200)]
     texts += [*ODD_TEXTS, "a a a", "a a a a", "x\n \nx\n \nx ", sentence(1, 50_000, ("a", "b")) * 2]
     counted = documents(spark, enumerate(texts)).select("doc_id", text_statistics(F.col("text")))
     expected = [(doc_id, *bruteforce.text_statistics(text)) for doc_id, text in enumerate(texts)]
@@ -32,7 +32,8 @@ def test_estimates_ignore_a_cluster_that_fools_the_plain_moments(spark):
     dice, covariance = np.random.default_rng(0), np.array([[1, 0.9, 0], [0.9, 1, 0], [0, 0, 4]])
     rows = []
     for scope, center in (("near", 0), ("far", 50)):
-        points = np.vstack([dice.multivariate_normal([0, 0, 0], covariance, 4000), dice.normal([4, -4, 0], 0.5, (900, 3))])
+        outliers = dice.normal([4, -4, 0], 0.5, (900, 3))
+        points = np.vstack([dice.multivariate_normal([0, 0, 0], covariance, 4000), outliers])
         rows += [{"scope": scope, "x": x} for x in ((points + center) * 64).round() / 64]
     estimates = robust_estimates(frame(spark, "scope string, x array<double>", rows), [0.01] * 3).collect()
     assert len(estimates) == 2
@@ -47,7 +48,8 @@ def test_a_text_is_judged_among_its_own_language_and_source(spark, monkeypatch):
 
     rows = [(n, sentence(n, 60 + n % 50), "en", "prose") for n in range(100)]
     rows += [(100 + n, table_row(n), None, None) for n in range(100)]
-    planted = [(200, table_row(1), "en", "prose"), (201, sentence(1, 80), None, None), (202, table_row(2), "en", "tiny")]
+    planted = [(200, table_row(1), "en", "prose"), (201, sentence(1, 80), None, None)]
+    planted.append((202, table_row(2), "en", "tiny"))
     copies = [(300 + n, sentence(5, 90).upper(), "en", "prose") for n in range(400)]
     docs = with_clashes(documents(spark, [*rows, *planted, *copies, (203, sentence(7, 70), "en", "tiny")]))
     judged = judge_quality(docs)

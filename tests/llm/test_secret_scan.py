@@ -23,9 +23,11 @@ def spans_of(docs, rules=SecretRules(), kinds="true"):
 
 def test_patterns_are_located_in_code_points(spark):
     dice = random.Random(0)
-    pieces = ["token", "PassWD", "api_key", "ſecret", "=", " : ", '"', "'", "AKIA", "0123456", "ABCDEFG", "abcdef12", "😀", "\n"]
+    pieces = ["token", "PassWD", "api_key", "ſecret", "=", " : ", '"', "'"]
+    pieces += ["AKIA", "0123456", "ABCDEFG", "abcdef12", "😀", "\n"]
     texts = ["".join(dice.choices(pieces, k=40)) for _ in range(400)]
-    texts += ["token=secret: abcdefghijklmnop", "secret=" + "x" * 11, "AKIA" + "Z" * 13, "AKIA" + "Z" * 14, "a" * 15, "a" * 16]
+    texts += ["token=secret: abcdefghijklmnop", "secret=" + "x" * 11]
+    texts += ["AKIA" + "Z" * 13, "AKIA" + "Z" * 14, "a" * 15, "a" * 16]
     pairs = [*enumerate(texts), *odd_pairs()]
     expected = [(doc_id, bruteforce.pattern_secrets(text)) for doc_id, text in pairs]
     assert {kind for _, spans in expected for kind, _, _ in spans} == {"assign", "access", "hex"}
@@ -80,5 +82,6 @@ def test_the_query_scans_once_without_python_or_a_shuffle(spark, data_dir):
     for doc_id, text in stored_pairs(data_dir):
         spans = bruteforce.pattern_secrets(text)
         digest = hashlib.sha256(",".join(f"{kind}:{start}:{end}" for kind, start, end in spans).encode()).hexdigest()
-        expected.append((doc_id, *(sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")), digest))
+        counts = (sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
+        expected.append((doc_id, *counts, digest))
     assert_rows(findings.select(findings.columns[:5]), expected)

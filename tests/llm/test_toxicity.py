@@ -21,7 +21,7 @@ from tests.rows import frame
         ("id!ot", "idiot*"),
         ("іdіоt", "idiot*"),
         ("ｉｄｉｏｔ", "idiot*"),
-        ("id​i­ot", "idiot*"),
+        ("id\u200bi\u00adot", "idiot*"),
         ("so $tupid", "stupid"),
         ("stupid$$$ STUPID!!", "stupid"),
         ("«1oser»", "loser"),
@@ -32,7 +32,7 @@ def test_disguised_terms_are_matched(text, term):
     assert list(Lexicon().rates(text)) == [term]
 
 
-@pytest.mark.parametrize("text", ["closer", "an oxymoron", "scumble", "pond scum", "Knee-jerk", "shitake", "idiot-proof"])
+@pytest.mark.parametrize("text", ["closer", "oxymoron", "scumble", "pond scum", "Knee-jerk", "shitake", "idiot-proof"])
 def test_parts_of_words_and_exception_phrases_are_not(text):
     assert Lexicon().rates(text) == {}
 
