@@ -145,23 +145,12 @@ class PrefixIndex:
         return self._with_enough_matches(met)
 
     def candidates(self, components: DataFrame) -> DataFrame:
-        """All candidates whose sets are in different ``components`` (``set_id``, ``component``).
-
-        A probe first meets one summary per token and component, so it never sees the members of its
-        own component, nor those of a component that its bounds rule out.
-        """
+        """All candidates whose sets are in different ``components`` (``set_id``, ``component``)."""
         entries = staged(_with_components(self.entries, components))
-        summaries = entries.groupBy("token", F.col("component").alias("other_component")).agg(
-            F.min("size").alias("least_size"), F.max("size").alias("most_size"), F.max("tail").alias("other_tail")
-        )
-        probes = (
-            salted_join(entries.where("probes"), summaries, ["token"], "set_id")
-            .withColumn("other_size", F.greatest("size", "least_size"))
-            .where(F.expr("component != other_component AND size <= most_size") & self._in_both_prefixes())
-            .select("token", "other_component", "set_id", "size", "tail", "matches")
-        )
-        others = entries.selectExpr(
-            "token", "component AS other_component", "set_id AS other_id", "size AS other_size", "tail AS other_tail"
+        neighbours = staged(self._components_in_reach(entries))
+        probes = salted_join(neighbours, entries.where("probes"), ["set_id"], "other_component")
+        others = entries.select("token", "component", "set_id", "size", "tail").toDF(
+            "token", "other_component", "other_id", "other_size", "other_tail"
         )
         met = salted_join(others, probes, ["token", "other_component"], "other_id")
         return self._with_enough_matches(met.where("size < other_size OR size = other_size AND set_id < other_id"))
@@ -171,21 +160,48 @@ class PrefixIndex:
         candidates, sets = staged(candidates), self.sets.select("set_id", "size", "tokens")
         pairs = salted_join(candidates, sets, ["set_id"], "other_id")
         others, counts = sets.toDF("other_id", "other_size", "other_tokens"), candidates.groupBy("other_id").count()
-        part, whole = self.similarity.ratio.as_integer_ratio()
         return staged(
             salted_join(pairs, others, ["other_id"], "set_id", key_counts=counts)
             .selectExpr("*", "explode(array(bigint(size(array_intersect(tokens, other_tokens))))) AS common")
-            .where(f"common * {whole} >= (size + other_size - common) * {part}")
+            .where(self._enough("common"))
             .selectExpr("set_id", "other_id", "common / (size + other_size - common) AS jaccard")
         )
 
-    def _in_both_prefixes(self) -> Column:
-        """Whether a token can be among the first ``matches`` common ones of two similar sets."""
+    def _components_in_reach(self, entries: DataFrame) -> DataFrame:
+        """``set_id`` and each ``other_component`` with which it can have its first common token early enough.
+
+        Both sides are first summarised by token and size. A set thus never meets the members of its own
+        component, nor the many near misses that surround a large group of near copies.
+        """
+        openings = entries.where(self._enough("tail", "size"))
+        by_size = openings.groupBy("token", "size").agg(
+            F.max("tail").alias("tail"), F.min("component").alias("least"), F.max("component").alias("most")
+        )
+        summaries = entries.groupBy("token", "component", "size").agg(F.max("tail"))
+        summaries = summaries.toDF("token", "other_component", "other_size", "other_tail")
+        reachable = (
+            salted_join(summaries, by_size, ["token"], "other_component")
+            .where("size <= other_size AND (other_component != least OR other_component != most)")
+            .where(self._enough("least(tail, other_tail)"))
+            .groupBy("token", "size", "other_component")
+            .agg(F.min("other_size").alias("other_size"))
+        )
+        return (
+            salted_join(openings, reachable, ["token", "size"], "set_id")
+            .where(F.expr("component != other_component") & self._enough("tail"))
+            .select("set_id", "other_component")
+            .distinct()
+        )
+
+    def _enough(self, overlap: str, other_size: str = "other_size") -> Column:
+        """Whether so many common tokens make a set similar to one of ``other_size``."""
         part, whole = self.similarity.ratio.as_integer_ratio()
-        return F.expr(f"(least(tail, other_tail) + matches - 1) * {part + whole} >= (size + other_size) * {part}")
+        return F.expr(f"({overlap}) * {part + whole} >= (size + {other_size}) * {part}")
 
     def _with_enough_matches(self, met: DataFrame) -> DataFrame:
-        counted = met.where(self._in_both_prefixes()).groupBy("set_id", "other_id", "matches").count()
+        """The pairs that met on ``matches`` tokens within the prefixes that their two sizes call for."""
+        in_prefixes = met.where(self._enough("least(tail, other_tail) + matches - 1"))
+        counted = in_prefixes.groupBy("set_id", "other_id", "matches").count()
         return counted.where("count >= matches").select("set_id", "other_id")
 
 
