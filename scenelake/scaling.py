@@ -78,12 +78,18 @@ def sieved(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     The wanted keys are hashed into a Bloom filter of bounded size, which is broadcast. More keys make
     it let more strangers pass, but never change the plan. Key columns must have the same types.
     """
+    return sieved_apart(rows, wanted, key)[0]
+
+
+def sieved_apart(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that :func:`sieved` gives, and all the others, whose keys are surely not wanted."""
     hashed = f"xxhash64({', '.join(key)})"
     word = F.expr(f"pmod({hashed} >> 18, {SIEVE_WORDS})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int({hashed} >> {shift} & 63))" for shift in (0, 6, 12)))
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    place, content = unused_name(rows, "word"), unused_name(rows, "bits")
+    words = wanted.groupBy(word.alias(place)).agg(F.bit_or(bits).alias(content))
+    passes = (word == F.col(place)) & (bits.bitwiseAND(F.col(content)) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi"), rows.join(F.broadcast(words), passes, "left_anti")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
