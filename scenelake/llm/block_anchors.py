@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.batches import Batches, map_batches, map_task
-from scenelake.llm.dataflow import shuffle_partitions
 from scenelake.llm.words import WordRule, Words, balanced_slices, cut_bytes, window_hashes
+from scenelake.scaling import shuffle_partitions
 
 # Blocks of 25 words from this much text take a task about 100 MB.
 TEXT_BYTES_PER_BUCKET = 512 << 20

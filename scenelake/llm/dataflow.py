@@ -1,78 +1,13 @@
-"""Staging, sampling and skew-proof joins that the text operators share."""
-
-from collections.abc import Sequence
+"""Size-checked lookups and bounded samples that the text operators share."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.session import scratch_folder
+from scenelake.scaling import salted_join, staged
 
-# Only the most frequent keys are salted. Every other key then has under 1/MAX_HOT_KEYS of the rows.
-MAX_HOT_KEYS = 20_000
-ROWS_PER_SALT = 100
 # Rows of up to a kilobyte each.
 MAX_LOOKUP_ROWS = 100_000
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def staged(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table in the shared scratch space, and read that.
-
-    The table outlives any executor, so the shuffle files behind it are released at once.
-    """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "stage")
-    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        rows.write.parquet(folder)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
-def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    key: Sequence[str],
-    spread_by: str | Column,
-    how: str = "inner",
-    key_counts: DataFrame | None = None,
-) -> DataFrame:
-    """An inner or left join in which one key may hold any share of ``rows``.
-
-    The rows of a frequent key are dealt over several tasks by the hash of ``spread_by``, and its
-    rows of ``table`` go to each of them. ``rows`` is read a second time to count its keys, unless
-    ``key_counts`` already gives a ``count`` per key.
-    """
-    salts, salt = unused_name(rows, "salts"), unused_name(rows, "salt")
-    if key_counts is None:
-        key_counts = rows.groupBy(*key).count()
-    wanted = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(shuffle_partitions(rows)))
-    hot = F.broadcast(
-        key_counts.where(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"), *key)
-        .limit(MAX_HOT_KEYS)
-        .select(*key, wanted.alias(salts))
-    )
-    n_salts = F.coalesce(salts, F.lit(1))
-    dealt = rows.join(hot, list(key), "left").withColumn(salt, F.pmod(F.xxhash64(spread_by), n_salts))
-    copied = table.join(hot, list(key), "left").withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return dealt.drop(salts).join(copied.drop(salts), [*key, salt], how).drop(salt)
-
 
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, spread_by: str | Column, table_rows: int, how: str = "inner"

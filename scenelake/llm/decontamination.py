@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from scenelake.llm.dataflow import staged, unused_name
 from scenelake.llm.words import WordRule, Words, balanced_slices, merged_spans, window_hashes
+from scenelake.scaling import staged, unused_name
 
 # Case, punctuation and layout must not hide a passage: words are runs of letters, digits and non-ASCII.
 NORMALISED = WordRule(bytes(code for code in range(128) if not chr(code).isalnum()), lower_case=True)

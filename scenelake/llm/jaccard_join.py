@@ -16,10 +16,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.llm.dataflow import salted_join, staged, unused_name
 from scenelake.llm.shingle_sets import ordered_sets, row_key
 from scenelake.operators.components import EDGES_PER_MERGE, connected_components
-from scenelake.scaling import broadcast_if_small
+from scenelake.scaling import broadcast_if_small, salted_join, staged, unused_name
 
 # Verifying this many tokens of a candidate costs about as much as joining one index entry.
 TOKENS_PER_ENTRY = 10

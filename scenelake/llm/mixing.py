@@ -12,8 +12,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scenelake.llm.dataflow import lookup, staged, unused_name
+from scenelake.llm.dataflow import lookup
 from scenelake.llm.expressions import words_of
+from scenelake.scaling import staged, unused_name
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.llm.dataflow import lookup, staged
+from scenelake.llm.dataflow import lookup
 from scenelake.llm.expressions import WORD, let, words_of
 from scenelake.llm.robust_covariance import (
     Concentration,
@@ -18,6 +18,7 @@ from scenelake.llm.robust_covariance import (
     robust_estimates,
     squared_distance,
 )
+from scenelake.scaling import staged
 
 # The transformed statistics, each with the least spread that is assumed even in a uniform source.
 FEATURES = {

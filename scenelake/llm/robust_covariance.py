@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scenelake.llm.dataflow import lookup, staged
+from scenelake.llm.dataflow import lookup
+from scenelake.scaling import staged
 
 # Bins per factor of e in squared distance. The bin at the cut-off counts in part.
 BINS_PER_LOG = 32

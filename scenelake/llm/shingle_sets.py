@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.batches import map_batches
-from scenelake.llm.dataflow import salted_join, staged
 from scenelake.llm.words import WordRule, Words, balanced_slices, window_hashes
-from scenelake.scaling import broadcast_if_small
+from scenelake.scaling import broadcast_if_small, salted_join, staged
 
 # The screen looks at this many times the share of tokens that a set may lack in a partner.
 SCREEN_MARGIN = 1.6

@@ -20,9 +20,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from scenelake.batches import Batches, map_batches
 from scenelake.llm.block_anchors import find_anchors, prints_of
-from scenelake.llm.dataflow import staged
 from scenelake.llm.words import WordRule, Words, balanced_slices, merged_spans, window_hashes
-from scenelake.scaling import broadcast_if_small, shuffled
+from scenelake.scaling import broadcast_if_small, shuffled, staged
 
 _RESULT = pa.schema(
     {

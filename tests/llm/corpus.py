@@ -47,7 +47,3 @@ def stored_pairs(data_dir, table="documents"):
     """The first column and the text of a table in a data folder."""
     rows = pq.read_table(f"{data_dir}/{table}.parquet")
     return list(zip(rows[0].to_pylist(), rows["text"].to_pylist()))
-
-
-def physical_plan(table):
-    return table._jdf.queryExecution().executedPlan().toString()

@@ -12,9 +12,9 @@ from scenelake.llm.decontamination import (
     drop_contaminated,
     find_contamination,
 )
-from tests.compare import assert_rows
+from tests.compare import assert_rows, physical_plan
 from tests.llm import bruteforce
-from tests.llm.corpus import documents, odd_pairs, physical_plan, sentence, stored_pairs, with_clashes
+from tests.llm.corpus import documents, odd_pairs, sentence, stored_pairs, with_clashes
 from tests.rows import frame
 
 HIT_WORDS = "flatten(transform(spans, span -> sequence(span.start, span.end - 1)))"

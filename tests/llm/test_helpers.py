@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from scenelake.llm import dataflow
 from scenelake.llm.expressions import running
 from scenelake.llm.words import WordRule, Words, balanced_slices, merged_spans, window_hashes
-from scenelake.session import checkpoint_folder
 from tests.compare import assert_rows
 from tests.llm import bruteforce
 from tests.llm.corpus import documents
@@ -43,23 +42,6 @@ def test_running_totals_at_every_length(spark):
     assert_rows(totals, [(n, list(accumulate(range(n + 1)))) for n in range(40)])
 
 
-def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, session_conf):
-    session_conf({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
-    rows = spark.range(6000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "1 AS salt")
-    table = spark.range(0, 200).selectExpr("id DIV 2 AS key", "id AS value")
-    for how in ("inner", "left"):
-        joined = dataflow.salted_join(rows, table, ["key"], "id", how)
-        assert_rows(joined, rows.join(table, "key", how).collect())
-    hot = joined.withColumn("task", F.spark_partition_id()).where("key = 0")
-    assert hot.select("task").distinct().count() > 2
-
-
-def test_staged_tables_lie_in_the_shared_folder(spark):
-    staged = dataflow.staged(spark.range(3))
-    assert all(checkpoint_folder(spark).removeprefix("file:") in path for path in staged.inputFiles())
-    assert dataflow.staged(spark.range(0)).columns == ["id"]
-
-
 def test_a_sample_is_bounded_and_keeps_a_rare_class(spark):
     docs = documents(spark, [(n, f"text {n}", "rare" if n < 20 else "usual") for n in range(2000)])
     sample = dataflow.labelled_sample(docs, docs.withColumnRenamed("lang", "label"), max_rows=100)

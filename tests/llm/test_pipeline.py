@@ -3,8 +3,8 @@
 import pytest
 
 import corpus_pipeline
-from scenelake.llm.dataflow import staged
 from scenelake.llm.tables import SCHEMAS
+from scenelake.scaling import staged
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, odd_pairs, sentence, with_clashes
 from tests.rows import frame

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from scenelake.llm import queries
 from scenelake.llm.secret_scan import CLASSES, SecretRules, peak_entropy, redact_secrets, scan_secrets
-from tests.compare import assert_rows
+from tests.compare import assert_rows, physical_plan
 from tests.llm import bruteforce
-from tests.llm.corpus import documents, odd_pairs, physical_plan, stored_pairs, with_clashes
+from tests.llm.corpus import documents, odd_pairs, stored_pairs, with_clashes
 
 RANDOM_KEY = "q7Zx2LmV9tRw4KpB8nYs3HdG"
 

@@ -8,8 +8,8 @@ import pytest
 from scenelake.llm import queries
 from scenelake.llm.tables import load
 from scenelake.llm.toxicity import Lexicon, drop_toxic, learn_lexicon, score_toxicity
-from tests.compare import assert_rows
-from tests.llm.corpus import documents, odd_pairs, physical_plan, prose, sentence, with_clashes
+from tests.compare import assert_rows, physical_plan
+from tests.llm.corpus import documents, odd_pairs, prose, sentence, with_clashes
 from tests.rows import frame
 
 
