@@ -70,7 +70,7 @@ def _with_coverage(scenes: DataFrame, outlines: DataFrame) -> DataFrame:
     """Add ``footprint``, cut to the edges above or below the area, and the ``coverage`` it gives."""
     edges = geometry.figure_edges(geometry.polygons("geometry"))
     paired = computed_once(
-        spread(scenes).join(outlines, "aoi_id"),
+        spread(scenes.join(outlines, "aoi_id")),
         footprint=f"filter({edges}, e -> e.x0 < east AND west < e.x1)",
     )
     share = f"try_divide({geometry.shared_area('footprint', 'outline')}, outline_area)"
