@@ -5,7 +5,6 @@ call sees a long text. Each distinct piece of an Arrow batch is encoded once, in
 bytes, and only the lengths are kept.
 """
 
-import json
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -61,8 +60,9 @@ class Vocabulary:
 
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        plain = json.loads(self.content) | {"truncation": None, "padding": None}
-        tokenizer = Tokenizer.from_str(json.dumps(plain))
+        tokenizer = Tokenizer.from_buffer(self.content)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         return lambda texts: list(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
 
     @cached_property
