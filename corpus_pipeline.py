@@ -16,8 +16,9 @@ from scenelake.llm.queries import corpus_lexicon, training_recipe
 from scenelake.llm.secret_scan import redact_secrets
 from scenelake.llm.tables import load
 from scenelake.llm.toxicity import drop_toxic
-from scenelake.scaling import staged, unused_name
-from scenelake.session import configure
+from scenelake.scaling import unused_name
+from scenelake.session import configure, scratch_folder
+from scenelake.sources.versioned import VersionedTable
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,11 +67,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, writing each result to the shared scratch space."""
-    docs = load(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, writing each result as Parquet for the next to read.
+
+    Results go to the shared scratch space, or to ``work_dir``. A run that is given the ``work_dir`` of
+    an interrupted one continues after its last finished stage.
+    """
+    docs, work_dir = load(spark, sf_dir, "documents"), work_dir or scratch_folder(spark, "corpus")
+    for name, stage in STAGES:
+        result = VersionedTable(spark, f"{work_dir}/{name}")
+        if not result.version:
+            result.replace(stage(spark, docs, sf_dir))
+        docs = result.read()
     return docs
 
 
@@ -78,6 +86,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the training mix")
+    parser.add_argument("--work-dir", help="shared folder for the stages' results; pass it again to resume")
     arguments = parser.parse_args()
     session = SparkSession.builder.appName("corpus-pipeline").config("spark.ui.enabled", "false").getOrCreate()
-    run(session, arguments.data).write.parquet(arguments.output)
+    run(session, arguments.data, arguments.work_dir).write.parquet(arguments.output)
