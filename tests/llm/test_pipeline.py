@@ -48,8 +48,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert mixed.count() > 20 and mixed.select("doc_id", "text").subtract(docs.select("doc_id", "text")).isEmpty()
 
 
-def test_a_run_returns_the_clean_documents(spark, folder):
-    mixed = corpus_pipeline.run(spark, folder(documents(spark, CLEAN + PLANTED)))
+def test_an_interrupted_run_resumes_and_returns_the_clean_documents(spark, folder, tmp_path, monkeypatch):
+    def crash(*_):
+        raise OSError("made-up crash")
+
+    arguments, stages = (spark, folder(documents(spark, CLEAN + PLANTED)), f"{tmp_path}/work"), corpus_pipeline.STAGES
+    crashing = [(name, crash) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + crashing[2:])
+    with pytest.raises(OSError):
+        corpus_pipeline.run(*arguments)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", crashing[:2] + stages[2:])
+    mixed = corpus_pipeline.run(*arguments)
     assert_rows(mixed.select("doc_id", "epoch"), [(doc_id, 0) for doc_id in (*range(21), 33, 34)])
 
 
