@@ -116,7 +116,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = command("train", _train, "lake")
     option("--dataset-run", required=True)
     option("--epochs", type=int, default=4)
-    option("--survey", help="data folder with aridity labels; without it bare soil counts as arid")
+    option("--labels", help="data folder with aridity labels; without it bare soil counts as arid")
 
     option = command("reset", _reset, "lake")
     option("--confirm", default="", help=f"must be {reset.CONFIRMATION!r}")
@@ -241,8 +241,8 @@ def _grow(spark: SparkSession, args: argparse.Namespace) -> str:
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train the segmentation network on a recorded training set."""
     lake = _lake(spark, args)
-    survey = load(spark, args.survey, "aridity_labels") if args.survey else None
-    model_id = train_segmentation_model(lake, args.dataset_run, args.epochs, survey=survey)
+    masks = load(spark, args.labels, "aridity_labels") if args.labels else None
+    model_id = train_segmentation_model(lake, args.dataset_run, args.epochs, masks=masks)
     return model_record(lake, model_id).selectExpr("model_id", "inline(scores)")
 
 

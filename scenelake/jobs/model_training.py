@@ -14,18 +14,18 @@ MODELS = "models"
 
 
 def train_segmentation_model(
-    lake: Lake, dataset_run_id: str, epochs: int = 4, seed: int = 0, survey: DataFrame | None = None
+    lake: Lake, dataset_run_id: str, epochs: int = 4, seed: int = 0, masks: DataFrame | None = None
 ) -> str:
     """Train on the very table version that a dataset run recorded, and return the model's id.
 
     The model's row holds its weights, its scores on every split and the id of that run. Labels
-    come from the ``survey`` of arid ground, or without one from the scene classes.
+    come from ``masks`` of arid ground, or without those from the scene classes.
     """
     run = lake.read(DATASET_RUNS).where(F.col("run_id") == dataset_run_id).first()
     if run is None or "@" not in run.data_version:
         raise ValueError(f"No dataset run {dataset_run_id} with a stored patch table")
     table, _, version = run.data_version.rpartition("@")
-    patches = with_targets(lake.dataset(table).read(int(version)), run.patch_size, survey)
+    patches = with_targets(lake.dataset(table).read(int(version)), run.patch_size, masks)
 
     weights = train_network(patches.where(F.col("split") == TRAIN), run.patch_size, epochs, seed)
     scores = evaluate_network(weights, patches.where(F.col("split") != BUFFER), run.patch_size)

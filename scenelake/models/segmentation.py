@@ -1,7 +1,7 @@
 """Data-parallel training of the aridity segmentation network, and mapping scenes with it.
 
-The network learns from the vegetation and soil pixels of patches. Their label is that of a survey if
-there is one; otherwise bare soil counts as arid.
+The network learns from the vegetation and soil pixels of patches. Their label comes from masks of arid
+ground if there are any; otherwise bare soil counts as arid.
 """
 
 from collections.abc import Iterator
@@ -35,17 +35,17 @@ LEARNING_RATE = 0.2
 _MAP_PIECES = "product_name string, row0 int, col0 int, height int, width int, arid_probability array<float>"
 
 
-def with_targets(patches: DataFrame, size: int, survey: DataFrame | None = None) -> DataFrame:
+def with_targets(patches: DataFrame, size: int, masks: DataFrame | None = None) -> DataFrame:
     """Add ``target``: the class of bare soil where ground is arid, of vegetation where it is not.
 
-    A ``survey`` has blocks of 24 pixels whose ``labels`` are 1 or 0; all other pixels train nothing.
+    ``masks`` are blocks of 24 pixels whose ``labels`` are 1 or 0; all other pixels train nothing.
     """
-    if survey is None:
+    if masks is None:
         return patches.withColumn("target", F.col("scl"))
     as_classes = f"transform(labels, label -> CASE label WHEN 1 THEN {BARE_SOIL} WHEN 0 THEN {VEGETATION} ELSE 0 END)"
-    blocks = survey.selectExpr("*", f"'{SCL}' AS band", f"{PIXEL_M} AS resolution_m", f"{as_classes} AS pixels")
-    masks = cut_grid(patch_windows(patches.select(PATCH_KEY), size), blocks, Cut(size, [SCL]), PATCH_KEY[1:])
-    return patches.join(shuffled(masks.selectExpr(*PATCH_KEY, "scl AS target")), PATCH_KEY)
+    blocks = masks.selectExpr("*", f"'{SCL}' AS band", f"{PIXEL_M} AS resolution_m", f"{as_classes} AS pixels")
+    targets = cut_grid(patch_windows(patches.select(PATCH_KEY), size), blocks, Cut(size, [SCL]), PATCH_KEY[1:])
+    return patches.join(shuffled(targets.selectExpr(*PATCH_KEY, "scl AS target")), PATCH_KEY)
 
 
 def train_network(patches: DataFrame, size: int, epochs: int = 4, seed: int = 0) -> np.ndarray:

@@ -29,9 +29,9 @@ def monthly_mosaics(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
     """Merge the scenes of each area and month on one 10 m grid in one UTM system.
 
     ``pairs`` are scenes with an area's id and box. The system is the least of those whose rasters
-    meet the box, so a misfiled scene cannot choose it. Every target pixel inside the box
-    takes its values from the clearest scene that is clear there. The reprojection depends only on the
-    grid, so it is worked out once for all passes over a tile.
+    meet the box, so a misfiled scene cannot choose it. Every target pixel inside the box takes its
+    values from the clearest scene that is clear there. The reprojection depends only on the grid, so it
+    is worked out once for all passes over a tile.
     """
     # Numbered from best to worst, so that pixels compete by one integer and carry no name.
     ranked = pairs.orderBy(clearest_first("product_name")).selectExpr(

@@ -201,7 +201,7 @@ def archives_to_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_segmentation_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and record a training set, train the network on its surveyed ground and return its scores per split."""
+    """Build and record a training set, train the network on its labelled ground and return its scores per split."""
     lake = trial_lake(spark, data_dir)
     model_id = _trained_model(lake, data_dir)
     record = model_training.model_record(lake, model_id)
@@ -222,4 +222,4 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
 def _trained_model(lake: Lake, data_dir: str) -> str:
     """Training reads the whole table in every epoch, so it is written without partitions."""
     run_id = tracking.build_recorded_dataset(lake, *imagery(lake.spark, data_dir), STUDY, partition_by=())
-    return model_training.train_segmentation_model(lake, run_id, survey=load(lake.spark, data_dir, "aridity_labels"))
+    return model_training.train_segmentation_model(lake, run_id, masks=load(lake.spark, data_dir, "aridity_labels"))

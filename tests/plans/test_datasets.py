@@ -236,6 +236,6 @@ def test_segment_scenes(spark, data_dir, tables):
     classes = np.concatenate([tables.scenes[name].cut(*piece)[1].ravel() for name, *piece in maps])
     land = np.isin(classes, (4, 5))
     assert (np.isnan(probability) == ~land).all()
-    surveyed = {(row["product_name"], row["row0"], row["col0"]): row["labels"] for row in tables["aridity_labels"]}
-    labels = np.concatenate([surveyed.get(piece[:3], [255] * len(values)) for piece, values in maps.items()])
+    masks = {(row["product_name"], row["row0"], row["col0"]): row["labels"] for row in tables["aridity_labels"]}
+    labels = np.concatenate([masks.get(piece[:3], [255] * len(values)) for piece, values in maps.items()])
     assert ((probability > 0.5) == labels)[land & (labels <= 1)].mean() >= 0.9
