@@ -38,7 +38,13 @@ _PLAIN_LETTER = {glyph: letter for letter, glyphs in HOMOGLYPHS.items() for glyp
 _BREAKS = dict.fromkeys(set(map(chr, range(128))) - set(string.ascii_lowercase + string.digits), " ")
 _ASCII_TABLE = bytes.maketrans("".join(_BREAKS | DIGITS).encode(), "".join((_BREAKS | DIGITS).values()).encode())
 _UNUSUAL = re.compile("[^\x00-\x7fß-öø-ÿ]")
-_SYMBOL_AS_LETTER = re.compile(r"[@$!](?=\w)(?:(?<=\w!)|(?<![@$!].)(?<!!))")
+_SYMBOL_AS_LETTER = re.compile(
+    r"""[@$!] (?=\w) (?:
+        (?<=\w!)               # an exclamation mark inside a word,
+        | (?<!!) (?<![@$!].)   # or another symbol that does not end a run of symbols
+    )""",
+    re.VERBOSE,
+)
 
 
 def folded_words(text: str | None) -> list[str]:

@@ -115,11 +115,11 @@ class _Flattener(HTMLParser):
 def _defused(html: str) -> str:
     """Rewrite what browsers accept but the parser fails on or mistakes for text.
 
-    That is marked sections, endless numeric references, and a tag in which the page breaks off.
+    That is marked sections, endless numeric references, and a tag or comment in which the page breaks off.
     """
     html = _LONG_NUMBER.sub(lambda found: f"&#{found[1].lstrip('0')[:8] or 0}", html.replace("<![", "<!-["))
     unfinished = _TAG_START.search(html, html.rfind(">") + 1)
-    return html[: unfinished.start()] if unfinished else html
+    return (html[: unfinished.start()] if unfinished else html) + "<!---->"
 
 
 def _context_inside(tag: str, attributes: dict, context: int) -> int:

@@ -13,6 +13,7 @@ from scenelake.batches import Batches, map_batches, map_task
 from scenelake.llm.dataflow import labelled_sample
 from scenelake.llm.sparse_logistic import Ftrl, fit_temperature, softmax
 from scenelake.llm.words import balanced_slices
+from scenelake.scaling import staged
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -47,16 +48,18 @@ class LanguageModel:
         return softmax(logits / self.temperature)
 
 
-def train_language_model(docs: DataFrame, max_rows: int = 6_000, learner: Ftrl = Ftrl()) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, max_rows: int = 6_000, learner: Ftrl = Ftrl(), max_values: int = 10_000_000
+) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of the rows that have both a language and a letter.
 
     Document frequencies are counted over all those rows. The classifier is fitted and calibrated on at
-    most ``max_rows`` of them, in which copies of a text count once and rows without id have no part.
-    With nothing to learn from, the model knows no language.
+    most ``max_rows`` of them, with at most ``max_values`` features in all. In that sample copies of a text
+    count once, and rows without id have no part. With nothing to learn from, the model knows no language.
     """
     known = docs.select("doc_id", "text", F.col("lang").alias("label")).where("label IS NOT NULL")
     idf = _inverse_frequencies(known.where(F.col("text").rlike(LETTER)))
-    examples = _examples(labelled_sample(known, known, max_rows), idf, max_rows)
+    examples = _examples(labelled_sample(known, known, max_rows), idf, max_rows, max_values)
     languages, classes = np.unique(examples["label"].to_numpy(), return_inverse=True)
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"lang has over {MAX_LANGUAGES} values")
@@ -143,8 +146,8 @@ def _inverse_frequencies(docs: DataFrame) -> np.ndarray:
     return (np.log(frequencies[N_FEATURES] / frequencies[:N_FEATURES]) + 1).astype(np.float32)
 
 
-def _examples(sample: DataFrame, idf: np.ndarray, max_rows: int) -> pa.Table:
-    """The ``label`` and sparse vector (``at``, ``values``) of each sampled text, in a fixed order."""
+def _examples(sample: DataFrame, idf: np.ndarray, max_rows: int, max_values: int) -> pa.Table:
+    """The ``label`` and sparse vector (``at``, ``values``) of the sampled texts that fit, in a fixed order."""
 
     def vectorise(batch: pa.RecordBatch) -> Batches:
         features, values = zip(*_tf_idf(batch["text"], idf))
@@ -152,6 +155,7 @@ def _examples(sample: DataFrame, idf: np.ndarray, max_rows: int) -> pa.Table:
         yield labelled.append_column("at", pa.array(features)).append_column("values", pa.array(values))
 
     sample = sample.where(F.col("text").rlike(LETTER)).withColumn("digest", F.xxhash64("text", "label"))
-    chosen = F.broadcast(sample.select("digest").orderBy("digest").limit(max_rows))
-    schema = "digest bigint, label string, at array<int>, values array<float>"
-    return map_batches(sample.join(chosen, "digest", "left_semi"), vectorise, schema).toArrow().sort_by("digest")
+    vectors = staged(map_batches(sample, vectorise, "digest bigint, label string, at array<int>, values array<float>"))
+    sizes = vectors.select("digest", F.size("at").alias("n")).orderBy("digest").limit(max_rows).toArrow()
+    fitting = sizes["digest"].filter(pc.less_equal(pc.cumulative_sum(sizes["n"].cast("int64")), max_values))
+    return vectors.where(F.col("digest") <= pc.max(fitting).as_py()).toArrow().sort_by("digest")

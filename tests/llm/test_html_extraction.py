@@ -86,6 +86,7 @@ def test_broken_markup_never_fails(pieces):
 def test_odd_and_very_long_pages(spark):
     long = "<article>" + f"<div><b>{FIRST}" * 5000
     cases = [(1, None, ""), (2, "", ""), (2, "", ""), (None, "<article>é😀 <a hre", "é😀")]
+    cases.append((3, "<article>seen" + "<!-- never closed >" * 100_000, "seen"))
     cases.append((4, long, "\n".join([FIRST] * 5000)))
     cases.append((5, f"<article>a &#{'9' * 5000}; b", "a \ufffd b"))
     pages = frame(spark, "page_id bigint, url string, html string", [{"page_id": c[0], "html": c[1]} for c in cases])
