@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from scenelake.batches import Batches, map_batches
 from scenelake.llm.block_anchors import find_anchors, prints_of
 from scenelake.llm.words import WordRule, Words, balanced_slices, merged_spans, window_hashes
-from scenelake.scaling import broadcast_if_small, shuffled, staged
+from scenelake.scaling import shuffled, sieved_apart, staged
 
 _RESULT = pa.schema(
     {
@@ -48,8 +48,10 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         raise ValueError("min_words must be positive")
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     anchors = staged(find_anchors(docs.dropna(), _block_width(min_words)))
-    anchored_ids = broadcast_if_small(anchors.select("doc_id"))
-    anchored = staged(docs.join(anchored_ids, "doc_id", "left_semi").join(shuffled(anchors), "doc_id"))
+    doubtful, untouched = sieved_apart(docs, anchors, ["doc_id"])
+    anchored = staged(
+        doubtful.join(shuffled(anchors), "doc_id", "left").withColumn("anchors", F.coalesce("anchors", F.array()))
+    )
 
     extensions = map_batches(
         anchored, partial(_list_extensions, min_words=min_words), "doc_id bigint, hash bigint, check int"
@@ -63,7 +65,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     )
     judged = anchored.join(shuffled(originals), "doc_id", "left")
     shortened = map_batches(judged, partial(_cut_repeats, min_words=min_words), from_arrow_schema(_RESULT))
-    return shortened.union(docs.join(anchored_ids, "doc_id", "left_anti").selectExpr("*", "0L", "array()"))
+    return shortened.union(untouched.selectExpr("*", "0L", "array()"))
 
 
 def _block_width(min_words: int) -> int:
