@@ -16,9 +16,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.llm.shingle_sets import ordered_sets, row_key
+from scenelake.llm.shingle_sets import ShingleSets, row_key
 from scenelake.operators.components import EDGES_PER_MERGE, connected_components
-from scenelake.scaling import broadcast_if_small, salted_join, staged, unused_name
+from scenelake.scaling import salted_join, shuffled, sieved_apart, staged, unused_name
 
 # Verifying this many tokens of a candidate costs about as much as joining one index entry.
 TOKENS_PER_ENTRY = 10
@@ -62,6 +62,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """One row of each component of :func:`near_duplicate_groups`, with all its columns unchanged.
 
     The least ``doc_id`` stays. Rows that are equal in id and text count as one, even without words.
+    Rows that are alone in their component are sieved past the shuffle.
     """
     key = unused_name(docs, "row_key")
     affected = staged(
@@ -70,12 +71,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         .count()
         .where("NOT stays OR count > 1")
     )
-    keyed = docs.withColumn(key, row_key())
-    kept = keyed.join(broadcast_if_small(affected.select(key)), key, "left_anti")
-    repeated = affected.where("stays").select(key)
-    if not repeated.isEmpty():
-        kept = kept.union(keyed.join(broadcast_if_small(repeated), key, "left_semi").dropDuplicates([key]))
-    return kept.drop(key)
+    doubtful, untouched = sieved_apart(docs.withColumn(key, row_key()), affected, [key])
+    losers = shuffled(affected.where("NOT stays").select(key))
+    return untouched.unionByName(doubtful.dropDuplicates([key]).join(losers, key, "left_anti")).drop(key)
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -86,15 +84,15 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     be as many links as pairs of near copies, so prefer :func:`near_duplicate_groups` for deduplication.
     """
     index = PrefixIndex(docs, similarity)
-    members = index.members.where("size > 0").select("set_id", "row_key.doc_id")
-    classes = staged(members.groupBy("set_id").agg(F.min("doc_id").alias("class_id")))
+    named = index.shingles.distinct.withColumn("class_id", F.col("first_row.doc_id"))
+    classes = named.select("set_id", "class_id")
     links = index.verified(index.candidates(index.sets.selectExpr("set_id", "set_id AS component")))
     links = salted_join(links, classes, ["set_id"], "other_id")
     links = salted_join(links, classes.toDF("other_id", "other_class_id"), ["other_id"], "set_id")
     ends = "class_id, other_class_id"
     return (
         links.selectExpr(f"least({ends}) AS class_id", f"greatest({ends}) AS other_class_id", "jaccard"),
-        salted_join(members, classes, ["set_id"], "doc_id").select("doc_id", "class_id"),
+        index.shingles.per_row(named.select("fingerprint", "class_id")).select("row_key.doc_id", "class_id"),
     )
 
 
@@ -107,10 +105,10 @@ class PrefixIndex:
 
     def __init__(self, docs: DataFrame, similarity: Similarity):
         self.similarity = similarity
-        self.members, sets = ordered_sets(docs, similarity.width, similarity.ratio)
+        self.shingles = ShingleSets(docs, similarity.width, similarity.ratio)
         part, whole = similarity.ratio.as_integer_ratio()
         self.sets = staged(
-            sets.withColumn("overlap_with_smaller", F.expr(f"(size * {part} + {whole - 1}) DIV {whole}"))
+            self.shingles.ordered.withColumn("overlap_with_smaller", F.expr(f"(size * {part} - 1) DIV {whole} + 1"))
             .withColumn("overlap_with_larger", F.expr(f"(size * {2 * part} - 1) DIV {part + whole} + 1"))
             .withColumn("matches", _cheapest_matches(similarity.max_matches))
             .drop("frequencies")
@@ -226,17 +224,11 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     if not bridges.isEmpty():
         components = _components(links.union(bridges))
 
-    worded = index.members.where("size > 0")
-    placed = staged(
-        salted_join(worded, components, ["set_id"], "row_key", "left").selectExpr(
-            "row_key", "size", "coalesce(component, set_id) AS component"
-        )
-    )
-    totals = placed.groupBy("component").agg(
-        F.min("row_key").alias("first_row"), F.count("*").alias("component_size")
-    )
-    alone = index.members.where("size = 0").selectExpr("row_key", "size", "row_key AS first_row", "1L")
-    return salted_join(placed, totals, ["component"], "row_key").drop("component").union(alone)
+    placed = staged(_with_components(index.shingles.distinct, components))
+    totals = placed.groupBy("component").agg(F.min("first_row").alias("first_row"), F.sum("count").alias("count"))
+    by_set = salted_join(placed.select("component", "fingerprint"), totals, ["component"], "fingerprint")
+    grouped = index.shingles.per_row(by_set).selectExpr("row_key", "size", "first_row", "count AS component_size")
+    return grouped.union(index.shingles.rows.where("size = 0").selectExpr("row_key", "size", "row_key AS own", "1L"))
 
 
 def _components(links: DataFrame) -> DataFrame:

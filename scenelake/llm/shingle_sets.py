@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from scenelake.batches import map_batches
 from scenelake.llm.words import WordRule, Words, balanced_slices, window_hashes
-from scenelake.scaling import broadcast_if_small, salted_join, staged
+from scenelake.scaling import salted_join, shuffled, sieved, staged
 
 # The screen looks at this many times the share of tokens that a set may lack in a partner.
 SCREEN_MARGIN = 1.6
@@ -28,30 +28,33 @@ def row_key() -> Column:
     return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), F.xxhash64("text").alias("digest"))
 
 
-def ordered_sets(docs: DataFrame, width: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
-    """Which set each document has, and the sets that may have a partner.
+class ShingleSets:
+    """The sets of ``width``-word shingles of some documents.
 
-    The first table has one row per input row: ``row_key``, ``size`` and ``set_id``, which is null for
-    an empty set. The second has ``set_id``, ``size``, the ``tokens`` that also occur in another such
-    set, rarest first, and their ``frequencies``.
+    ``rows`` has the ``row_key``, ``fingerprint`` and set ``size`` of every input row. ``distinct`` has for
+    each set that is not empty its ``fingerprint``, a ``set_id``, its ``first_row`` and its ``count`` of
+    rows. ``ordered`` has only the sets that may have a partner: ``set_id``, ``size``, the ``tokens`` that
+    another such set also has, rarest first, and their ``frequencies``.
     """
-    docs = docs.select(row_key().alias("row_key"), "text")
-    screened_share = min(1.0, SCREEN_MARGIN * float(1 - threshold))
-    sketches = staged(_shingled(docs, "row_key", width, screened_share))
-    sets = staged(
-        sketches.where("size > 0")
-        .groupBy("fingerprint", "size")
-        .agg(F.min("row_key").alias("row_key"), F.count("*").alias("count"))
-        .withColumn("set_id", F.monotonically_increasing_id())
-    )
-    members = salted_join(
-        sketches.drop("tokens"), sets.select("fingerprint", "set_id"), ["fingerprint"], "row_key", "inner", sets
-    ).unionByName(sketches.drop("tokens").where("size = 0"), allowMissingColumns=True)
-
-    undecided = staged(_screened(sets, sketches, threshold).select("row_key", "set_id"))
-    texts = docs.join(broadcast_if_small(undecided), "row_key").select("set_id", "text").distinct()
-    whole = staged(_shingled(texts, "set_id", width, 1.0))
-    return members.drop("fingerprint"), _rarest_first(whole, threshold)
+
+    def __init__(self, docs: DataFrame, width: int, threshold: Fraction):
+        docs = docs.select(row_key().alias("row_key"), "text")
+        sketches = staged(_shingled(docs, "row_key", width, min(1.0, SCREEN_MARGIN * float(1 - threshold))))
+        self.rows = sketches.drop("tokens")
+        self.distinct = staged(
+            self.rows.where("size > 0")
+            .groupBy("fingerprint", "size")
+            .agg(F.min("row_key").alias("first_row"), F.count("*").alias("count"))
+            .withColumn("set_id", F.monotonically_increasing_id())
+        )
+        undecided = staged(_screened(self.distinct, sketches, threshold).selectExpr("first_row AS row_key", "set_id"))
+        texts = sieved(docs, undecided, ["row_key"]).dropDuplicates(["row_key"]).join(shuffled(undecided), "row_key")
+        self.ordered = _rarest_first(staged(_shingled(texts.drop("row_key"), "set_id", width, 1.0)), threshold)
+
+    def per_row(self, by_set: DataFrame) -> DataFrame:
+        """The rows whose set is not empty, each with the row of ``by_set`` that has its ``fingerprint``."""
+        worded = self.rows.where("size > 0")
+        return salted_join(worded, by_set, ["fingerprint"], "row_key", key_counts=self.distinct)
 
 
 def shingle_hashes(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
