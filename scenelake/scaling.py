@@ -10,8 +10,8 @@ from scenelake.session import checkpoint_folder, scratch_folder
 
 # Rows of a few keys each; this many take about 100 MB on an executor.
 MAX_BROADCAST_ROWS = 1_000_000
-# A sieve has at most this many words of 64 bits. With five million keys it lets one stranger in 80 pass.
-SIEVE_WORDS = 1_000_000
+# A sieve has at most this many pages of 4 KB. With five million keys it lets one stranger in 110 pass.
+SIEVE_PAGES = 2000
 # Only the most frequent keys are salted. Every other key then has under 1/MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 20_000
 ROWS_PER_SALT = 100
@@ -83,13 +83,17 @@ def sieved(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def sieved_apart(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows that :func:`sieved` gives, and all the others, whose keys are surely not wanted."""
-    hashed = f"xxhash64({', '.join(key)})"
-    word = F.expr(f"pmod({hashed} >> 18, {SIEVE_WORDS})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int({hashed} >> {shift} & 63))" for shift in (0, 6, 12)))
-    place, content = unused_name(rows, "word"), unused_name(rows, "bits")
-    words = wanted.groupBy(word.alias(place)).agg(F.bit_or(bits).alias(content))
-    passes = (word == F.col(place)) & (bits.bitwiseAND(F.col(content)) == bits)
-    return rows.join(F.broadcast(words), passes, "left_semi"), rows.join(F.broadcast(words), passes, "left_anti")
+    hashed, page, bitmap = F.xxhash64(*key), unused_name(rows, "page"), unused_name(rows, "bitmap")
+    own_page = F.pmod(F.shiftright(hashed, 45), SIEVE_PAGES)
+    own_bits = [F.shiftright(hashed, at).bitwiseAND(2**15 - 1) for at in (0, 15, 30)]
+    marks = wanted.select(own_page.alias(page), F.explode(F.array(*own_bits)).alias("bit"))
+    pages = F.broadcast(marks.groupBy(page).agg(F.bitmap_construct_agg("bit").alias(bitmap)))
+
+    passes = own_page == F.col(page)
+    for bit in own_bits:
+        byte = F.conv(F.hex(F.substring(bitmap, (bit / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+        passes &= F.getbit(byte, (bit % 8).cast("int")) == 1
+    return rows.join(pages, passes, "left_semi"), rows.join(pages, passes, "left_anti")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -65,11 +65,11 @@ def test_many_areas_on_the_same_ground_all_get_their_pixels(spark, imagery):
     assert_rows(distinct.selectExpr("size(array_compact(b04)) > 0", "count"), [(True, 200)] * 3)
 
 
-@pytest.mark.parametrize("words, most", [(1_000_000, 1010), (1, 100_000)])
-def test_a_sieve_never_loses_a_wanted_row(spark, monkeypatch, words, most):
-    monkeypatch.setattr(scaling, "SIEVE_WORDS", words)
-    passed = scaling.sieved(spark.range(100_000), spark.range(1000), ["id"])
-    assert passed.where("id < 1000").count() == 1000 and passed.count() <= most
+@pytest.mark.parametrize("pages, most", [(scaling.SIEVE_PAGES, 50_010), (1, 100_000)])
+def test_a_sieve_never_loses_a_wanted_row(spark, monkeypatch, pages, most):
+    monkeypatch.setattr(scaling, "SIEVE_PAGES", pages)
+    passed = scaling.sieved(spark.range(100_000), spark.range(50_000), ["id"])
+    assert passed.where("id < 50000").count() == 50_000 and passed.count() <= most
 
 
 @pytest.mark.parametrize(
@@ -79,5 +79,5 @@ def test_results_are_the_same_when_nothing_is_small(spark, data_dir, session_con
     usual = rows_of(all_plans()[name](spark, data_dir))
     session_conf({"spark.sql.autoBroadcastJoinThreshold": -1})
     monkeypatch.setattr(scaling, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(scaling, "SIEVE_WORDS", 1)
+    monkeypatch.setattr(scaling, "SIEVE_PAGES", 1)
     assert_rows(all_plans()[name](spark, data_dir), usual)

@@ -23,8 +23,8 @@ def test_staged_tables_lie_in_the_shared_folder(spark):
 
 
 def test_a_sieve_puts_every_row_on_exactly_one_side(spark, monkeypatch):
-    monkeypatch.setattr(scaling, "SIEVE_WORDS", 4)
-    rows = spark.range(500).selectExpr("nullif(id, 499) AS id", "1 AS word", "2 AS bits")
-    maybe, surely_not = scaling.sieved_apart(rows, spark.range(100), ["id"])
+    monkeypatch.setattr(scaling, "SIEVE_PAGES", 1)
+    rows = spark.range(20_000).selectExpr("nullif(id, 499) AS id", "1 AS page", "2 AS bitmap")
+    maybe, surely_not = scaling.sieved_apart(rows, spark.range(10_000), ["id"])
     assert_rows(maybe.union(surely_not), rows.collect())
-    assert surely_not.where("id < 100").isEmpty() and 100 < maybe.count() < 500
+    assert surely_not.where("id < 10000").isEmpty() and 10_000 < maybe.count() < 15_000
