@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from scenelake.llm.shingle_sets import ShingleSets, row_key
 from scenelake.operators.components import EDGES_PER_MERGE, connected_components
-from scenelake.scaling import salted_join, shuffled, sieved_apart, staged, unused_name
+from scenelake.scaling import salted_join, shuffled, sieved, sieved_apart, staged, unused_name
 
 # Verifying this many tokens of a candidate costs about as much as joining one index entry.
 TOKENS_PER_ENTRY = 10
@@ -155,8 +155,9 @@ class PrefixIndex:
     def verified(self, candidates: DataFrame) -> DataFrame:
         """``set_id``, ``other_id`` and ``jaccard`` of the candidates that reach the threshold."""
         candidates, sets = staged(candidates), self.sets.select("set_id", "size", "tokens")
-        pairs = salted_join(candidates, sets, ["set_id"], "other_id")
-        others, counts = sets.toDF("other_id", "other_size", "other_tokens"), candidates.groupBy("other_id").count()
+        pairs = salted_join(candidates, sieved(sets, candidates, ["set_id"]), ["set_id"], "other_id")
+        others = sieved(sets.toDF("other_id", "other_size", "other_tokens"), candidates, ["other_id"])
+        counts = candidates.groupBy("other_id").count()
         return staged(
             salted_join(pairs, others, ["other_id"], "set_id", key_counts=counts)
             .selectExpr("*", "explode(array(bigint(size(array_intersect(tokens, other_tokens))))) AS common")
