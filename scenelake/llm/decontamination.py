@@ -61,6 +61,8 @@ def find_contamination(
 
     Null and empty texts have no words, in either table. An item with a null id causes hits but is not
     listed. Repeated items count once, and an empty benchmark hits nothing. Other columns are ignored.
+    Documents are judged one by one, whatever their id and however often they repeat. Texts of any length
+    are read whole, and an empty table gives an empty result.
     """
     found = _with_findings(docs.select("doc_id", "text"), benchmark, rule, "found")
     return found.select(

@@ -39,9 +39,10 @@ _PAGE_EDGE = Block("", 0, 0.0, False, "unmarked")
 def extract_main_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:
     """``page_id``, ``url``, the main ``text`` of each ``html`` and its ``n_chars``, without a shuffle.
 
-    Kept blocks are joined by line feeds. The ``tree`` defaults to one trained on the bundled table.
-    Every input row gives one row, whatever its id and however often it repeats. Null, empty and
-    contentless pages give an empty text. Other columns are ignored.
+    Kept blocks are joined by line feeds. The ``tree`` defaults to one trained on the bundled table. Every
+    input row gives one row, whatever its id and however often it repeats. Null, empty and contentless pages
+    give an empty text. Other columns are ignored. Pages of any length are read whole, and an empty table
+    gives an empty result.
     """
     tree = train_block_tree(bundled_labels()) if tree is None else tree
 

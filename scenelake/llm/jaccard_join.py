@@ -48,10 +48,11 @@ class Similarity:
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For every input row ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size``.
 
-    A component is the rows that links connect, named after its least ``doc_id``. A text with fewer
-    words than a shingle is one shingle; a null or wordless text has none and is alone. Rows with
-    repeated or null ids link by their texts like any other, and a component without ids has a null
-    name. Other columns are ignored.
+    A component is the rows that links connect, named after its least ``doc_id``. A text with fewer words
+    than a shingle is one shingle; a null or wordless text has none and is alone. Rows with repeated or null
+    ids link by their texts like any other, and a component without ids has a null name. Other columns are
+    ignored. A similarity equal to the threshold links. Texts of any length are read whole, and an empty
+    table gives an empty result.
     """
     return _grouped(docs, similarity).selectExpr(
         "row_key.doc_id", "size AS n_shingles", "first_row.doc_id AS component_id", "component_size"

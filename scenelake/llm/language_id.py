@@ -82,9 +82,10 @@ def train_language_model(
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, the likeliest language as ``lang_pred``, and its calibrated probability as ``score``.
 
-    Every input row gives one row, whatever its id and however often it repeats, and nothing is
-    shuffled. A text that is null or has no letter is ``und`` with score 0, as is every text if the model
-    knows no language. A tie goes to the language that sorts first. Other columns are ignored.
+    Every input row gives one row, whatever its id and however often it repeats, and nothing is shuffled. A
+    text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no
+    language. A tie goes to the language that sorts first. Other columns are ignored. Texts of any length
+    are read whole, and an empty table gives an empty result.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -55,10 +55,12 @@ class Recipe:
 def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
     """The chosen rows with all their columns, once per use, plus ``epoch`` (from 0) and ``n_tokens``.
 
-    ``tokens`` measures a row and defaults to its number of words. Documents are never cut: in a leaf's
-    last epoch, one is taken if at least half of it fits. Rows with no or null tokens are never taken.
-    Rows of a leaf that share a ``doc_id``, or lack one, are taken or left together. Input columns named
-    ``epoch`` or ``n_tokens`` are replaced. No text is shuffled while the leaves are few enough to broadcast.
+    ``tokens`` measures a row and defaults to its number of words. Documents are never cut: in a leaf's last
+    epoch, one is taken if at least half of it fits. Rows with no or null tokens are never taken. Rows of a
+    leaf that share a ``doc_id``, or lack one, are taken or left together. Input columns named ``epoch`` or
+    ``n_tokens`` are replaced. No text is shuffled while the leaves are few enough to broadcast. A null name
+    is a node like any other, and siblings that tie for a token get it in order of name. Texts of any length
+    are read whole, and an empty table gives an empty result.
     """
     tokens = _token_count(tokens)
     sizes = staged(_sizes(docs, recipe, tokens))

@@ -55,10 +55,11 @@ class QualityRules:
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """``doc_id``, the :func:`text_statistics`, ``base_failed``, the Mahalanobis ``distance`` and ``kept``.
 
-    Every input row gives one row, whatever its id. Null and empty texts fail for their length. A null
-    is a value like any other in the group columns. Documents with equal statistics count as one peer,
-    so that copies cannot set the norm. The distance is null for a failed document, and if even the
-    whole table has too few peers, in which case the fixed rules decide alone. Other columns are ignored.
+    Every input row gives one row, whatever its id. Null and empty texts fail for their length. A null is a
+    value like any other in the group columns. Documents with equal statistics count as one peer, so that
+    copies cannot set the norm. The distance is null for a failed document, and if even the whole table has
+    too few peers, in which case the fixed rules decide alone. Other columns are ignored. Texts of any
+    length are read whole, and an empty table gives an empty result.
     """
     measured = staged(docs.select("doc_id", _scopes(rules.groups).alias("scopes"), text_statistics(F.col("text"))))
     failed = f"n_words < {max(rules.min_words, 1)} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"

@@ -86,8 +86,9 @@ class SecretRules:
 def scan_secrets(docs: DataFrame, rules: SecretRules = SecretRules()) -> DataFrame:
     """``doc_id`` and the :func:`secret_spans` of its text, as ``spans``.
 
-    Every input row gives one row, whatever its id and however often it repeats. Null and empty texts
-    have no spans. Other columns are ignored.
+    Every input row gives one row, whatever its id and however often it repeats. Null and empty texts have
+    no spans. Other columns are ignored. Texts of any length are read whole, and an empty table gives an
+    empty result.
     """
     # A generator keeps later projections and filters from repeating the scan.
     return docs.select("doc_id", F.explode(F.array(secret_spans(F.col("text"), rules))).alias("spans"))

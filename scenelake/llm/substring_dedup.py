@@ -41,8 +41,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     ``doc_id``, the remaining ``text``, ``n_removed`` and the removed ``spans`` as word offsets (end
     excluded). A span takes the white space after it along; all other layout is kept.
 
-    Null, empty and short texts come back unchanged. Rows with equal ids never affect each other, and
-    a row without id neither loses nor causes anything. Other columns are ignored.
+    Null, empty and short texts come back unchanged. Rows with equal ids never affect each other, and a row
+    without id neither loses nor causes anything. Other columns are ignored. Texts of any length are read
+    whole, and an empty table gives an empty result.
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")

@@ -105,8 +105,9 @@ def token_count(spark: SparkSession, vocabulary: Vocabulary, text: Column | str
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, limit: int = 2048) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_tokens`` and whether those are ``over_limit``, without a shuffle.
 
-    Every input row gives one row, whatever its id and however often it repeats. Null and empty texts
-    have no bytes and no tokens. Other columns are ignored.
+    Every input row gives one row, whatever its id and however often it repeats. Null and empty texts have
+    no bytes and no tokens. Other columns are ignored. Texts of any length are read whole, and an empty
+    table gives an empty result.
     """
     return docs.select(
         "doc_id",

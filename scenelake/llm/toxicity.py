@@ -115,8 +115,9 @@ class Lexicon:
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1), ``toxic`` (it reaches ``threshold``) and the matched ``terms``.
 
-    Every input row gives one row, whatever its id and however often it repeats, and nothing is
-    shuffled. Null and empty texts score 0. Other columns are ignored.
+    Every input row gives one row, whatever its id and however often it repeats, and nothing is shuffled.
+    Null and empty texts score 0. Other columns are ignored. Texts of any length are read whole, and an
+    empty table gives an empty result.
     """
     judged = docs.select("doc_id", _judgement(docs.sparkSession, lexicon).alias("judged"))
     toxic = F.col("judged.score") >= threshold
