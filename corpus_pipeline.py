@@ -2,6 +2,9 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder, from
 which it may read labels or a benchmark. Run it with ``spark-submit corpus_pipeline.py DATA OUTPUT``.
+
+All stages read whole texts, pass further columns through under any name and turn an empty table into
+an empty one. A null id, language or source never makes a stage drop a row.
 """
 
 import argparse
