@@ -30,6 +30,7 @@ GROUND = ["epsg", "easting", "northing"]
 
 # Districts are hashed into this many lots, so the table of lots has a fixed size for any dataset.
 N_LOTS = 2**16
+# Strips must leave enough to train on: no single place above the first share, and the second in all.
 MAX_PLACE_SHARE = 0.25
 MIN_TRAIN_SHARE = 1 / 3
 
@@ -85,7 +86,8 @@ def claim_lots(
     """The lots that val and test take whole, and those that they take a strip of.
 
     ``fresh`` counts each lot's patches on new ground, ``held`` each split's patches on settled ground,
-    and ``owners`` lists the splits that a lot has settled ground of. A lot with one owner stays its.
+    and ``owners`` lists the splits that a lot has settled ground of. New ground in a lot that only
+    val or only test has goes to that split.
     """
     total = sum(fresh.values()) + sum(held.values())
     left, claims = dict(sorted(fresh.items())), {}
