@@ -165,7 +165,11 @@ def _judgement(spark: SparkSession, lexicon: Lexicon) -> Column:
 
 
 def _telling_terms(sample: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> list[str]:
-    """The words and stems that most clearly occur in a greater share of the toxic texts."""
+    """The words and stems that most clearly occur in a greater share of the toxic texts.
+
+    A stem needs toxic texts beyond those of its commonest continuation. Otherwise "pathetic" would pass
+    its weight on to "path".
+    """
 
     def count_texts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for rows in balanced_slices(batch["text"]):
@@ -182,16 +186,36 @@ def _telling_terms(sample: DataFrame, n_toxic: int, n_clean: int, max_terms: int
     toxic, clean = F.col("toxic"), F.col("clean")
     share = (toxic + clean) / (n_toxic + n_clean)
     likelihood_ratio = toxic * F.log(toxic / n_toxic / share) + F.zeroifnull(clean * F.log(clean / n_clean / share))
-    ranked = (
+    counts = (
         map_batches(sample, count_texts, "term string, label boolean, n bigint")
         .groupBy("term")
         .agg(F.expr("sum(if(label, n, 0)) AS toxic"), F.expr("sum(if(label, 0, n)) AS clean"))
-        .where((toxic >= _MIN_TOXIC_TEXTS) & (toxic / n_toxic >= _MIN_LIFT * (clean + 0.5) / n_clean))
+    )
+    ranked = (
+        _with_continuations(counts.where(toxic > 0))
+        .where(toxic - F.col("continued") >= _MIN_TOXIC_TEXTS)
+        .where(toxic / n_toxic >= _MIN_LIFT * (clean + 0.5) / n_clean)
         .orderBy(F.desc(likelihood_ratio), "term")
     )
     return [row.term for row in ranked.limit(max_terms).collect()]
 
 
+def _with_continuations(counts: DataFrame) -> DataFrame:
+    """Add ``continued``: the most ``toxic`` texts of any word or longer stem that a term covers."""
+    letters = F.substring_index("term", "*", 1)
+    stems = F.array(*(F.concat(F.substring(letters, 1, length), F.lit("*")) for length in _STEM_LENGTHS))
+    return (
+        counts.withColumn("covering", F.explode(F.array_union(F.array("term"), stems)))
+        .selectExpr("covering AS term", "covering = term AS own", "toxic", "clean")
+        .groupBy("term")
+        .agg(
+            F.expr("max(if(own, toxic, 0)) AS toxic"),
+            F.expr("max(if(own, clean, 0)) AS clean"),
+            F.expr("max(if(own, 0, toxic)) AS continued"),
+        )
+    )
+
+
 def _fit_weights(sample: DataFrame, priors: Lexicon, max_rows: int) -> np.ndarray:
     """The weights of the noisy OR, by expectation maximisation.
 

@@ -78,6 +78,14 @@ def test_learning_finds_new_words_and_stems_and_forgets_harmless_ones(spark):
     assert max(score(), score("jerk")) < 0.1
 
 
+def test_a_stem_is_not_learned_from_a_single_word(spark):
+    insults = ["pathetic", "worthless", "idiot"]
+    pairs = [(n, " ".join(prose(n, 80) + [insults[n // 6 % 3]] * 2 * (n % 6 == 0))) for n in range(600)]
+    lexicon = learn_lexicon(documents(spark, pairs), labels_of(spark, [(n, int(n % 6 == 0)) for n in range(600)]))
+    assert lexicon.rates("this path is worth an idiom") == {}
+    assert all(lexicon.score(lexicon.rates(f"{sentence(9999, 80)} {word} {word}")) > 0.6 for word in insults)
+
+
 def test_without_both_classes_nothing_is_learned(spark):
     start, docs = Lexicon(), documents(spark, [(1, "some words")])
     assert learn_lexicon(docs, labels_of(spark, []), start) is start
