@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Container
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -24,6 +25,8 @@ FURNITURE_WORDS = frozenset(
     "consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice "
     "pagination popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
 )
+# Elements that layouts put around a whole page, under names such as "layout-sidebar".
+WRAPPER_TAGS = frozenset("article div form section table td".split())
 # Open elements that end when one of these starts.
 IMPLIED_ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 
@@ -48,21 +51,43 @@ class Block(NamedTuple):
 def text_blocks(html: str | None) -> list[Block]:
     """The blocks that have a word, in page order, with references decoded and white space collapsed.
 
-    Unclosed and stray tags are tolerated, and a page that breaks off keeps the text it has.
+    Unclosed and stray tags are tolerated, and a page that breaks off keeps the text it has. If the markup
+    leaves neither an article nor a headline outside the furniture, the elements that hold a headline and
+    most of the page's words are taken for layout, and mark nothing.
     """
-    parser = _Flattener()
-    parser.feed(_defused(html or ""))
-    parser.close()
-    parser.end_block()
-    return parser.blocks
+    html = _defused(html or "")
+    page = _Flattener(html)
+    return (_Flattener(html, wrappers) if (wrappers := page.wrappers()) else page).blocks
+
+
+class _Element(NamedTuple):
+    """An open element, with how many elements, words and furniture headlines came before it."""
+
+    tag: str
+    context: int
+    number: int
+    n_words: int
+    n_buried: int
 
 
 class _Flattener(HTMLParser):
-    def __init__(self):
+    def __init__(self, html: str, wrappers: Container[int] = ()):
         super().__init__()
-        self.blocks = []
-        self._open, self._n_open = [("", 0)], Counter()
+        self.blocks, self._wrappers = [], wrappers
+        self._open, self._n_open = [_Element("", 0, 0, 0, 0)], Counter([""])
         self._parts, self._linked, self._context = [], [], None
+        self._n_elements = self._n_words = self._n_headlines = self._n_buried = 0
+        self._words_around_headline = {}
+        self.feed(html)
+        self.close()
+        self.end_block()
+        self._close("")
+
+    def wrappers(self) -> set[int]:
+        """The numbers of the elements that would turn the page's whole story into furniture."""
+        if self._n_headlines > self._n_buried or any(block.zone == "article" for block in self.blocks):
+            return set()
+        return {number for number, words in self._words_around_headline.items() if 2 * words > self._n_words}
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
@@ -71,12 +96,11 @@ class _Flattener(HTMLParser):
             self._close("a")
         elif tag not in INLINE and tag not in UNSEEN:
             self._close("p")
-            if self._open[-1][0] in IMPLIED_ENDS.get(tag, ()):
-                self._close(self._open[-1][0])
+            if self._open[-1].tag in IMPLIED_ENDS.get(tag, ()):
+                self._close(self._open[-1].tag)
             self._break_text()
         if tag not in VOID:
-            self._open.append((tag, _context_inside(tag, dict(attrs), self._open[-1][1])))
-            self._n_open[tag] += 1
+            self._begin(tag, dict(attrs))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE and tag not in UNSEEN:
@@ -84,7 +108,7 @@ class _Flattener(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        context = self._open[-1][1]
+        context = self._open[-1].context
         if context & _HIDDEN:
             return
         self._parts.append(data)
@@ -98,18 +122,35 @@ class _Flattener(HTMLParser):
             density = min(1.0, len(" ".join(self._linked).split()) / len(words))
             heading, zone = bool(self._context & _HEADING), _zone(self._context)
             self.blocks.append(Block(" ".join(words), len(words), density, heading, zone))
+            self._n_words += len(words)
         self._parts, self._linked, self._context = [], [], None
 
     def _break_text(self) -> None:
-        if self._parts and not self._open[-1][1] & _HIDDEN:
+        if self._parts and not self._open[-1].context & _HIDDEN:
             self.end_block()
 
+    def _begin(self, tag: str, attributes: dict) -> None:
+        context = self._open[-1].context
+        if self._n_elements not in self._wrappers:
+            context = _context_inside(tag, attributes, context)
+        elif tag == "article":
+            context |= _ARTICLE
+        self._open.append(_Element(tag, context, self._n_elements, self._n_words, self._n_buried))
+        self._n_open[tag] += 1
+        self._n_elements += 1
+        if tag == "h1":
+            self._n_headlines += 1
+            self._n_buried += _zone(context) == "furniture"
+
     def _close(self, tag: str) -> None:
         """End the innermost open ``tag``, if there is one, and everything inside it."""
         closed = None
         while self._n_open[tag] and closed != tag:
-            closed, _ = self._open.pop()
+            element = self._open.pop()
+            closed = element.tag
             self._n_open[closed] -= 1
+            if self._n_buried > element.n_buried and closed in WRAPPER_TAGS:
+                self._words_around_headline[element.number] = self._n_words - element.n_words
 
 
 def _defused(html: str) -> str:

@@ -48,6 +48,26 @@ def test_a_page_without_marks_is_judged_by_words_and_links():
     assert main_text(page, TREE).split("\n") == ["A plain old page", FIRST, SECOND]
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<form id="page"><div>',
+        '<div class="nav-open"><div class="layout-sidebar"><article>',
+        '<article class="post comments-open">',
+    ],
+)
+def test_an_element_around_the_headline_and_most_of_the_page_is_no_furniture(wrapper):
+    page = f"""{wrapper}<nav><a href=/>Home</a></nav><h1>A wrapped old page</h1><p>{FIRST}<p>{SECOND}
+        <div id="comments"><p>{REMARK}</div>"""
+    assert main_text(page, TREE).split("\n") == ["A wrapped old page", FIRST, SECOND]
+
+
+@pytest.mark.parametrize("story", [f"<article>{FIRST}</article>", f"<h1>A plain old page</h1><p>{FIRST}</p>"])
+def test_long_comments_under_their_own_headline_stay_furniture(story):
+    text = main_text(f'{story}<div id="comments"><h1>Comments</h1>{f"<article>{REMARK}</article>" * 5}</div>', TREE)
+    assert FIRST in text and REMARK not in text
+
+
 def test_article_text_is_kept_whatever_its_length_and_neighbours():
     others = [Block("", words, density, False, "furniture") for words, density in product((1, 500), (0.0, 1.0))]
     for before, words, after in product(others, (1, 10, 10_000), others):
