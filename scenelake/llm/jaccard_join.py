@@ -62,8 +62,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each component of :func:`near_duplicate_groups`, with all its columns unchanged.
 
-    The least ``doc_id`` stays. Rows that are equal in id and text count as one, even without words.
-    Rows that are alone in their component are sieved past the shuffle.
+    The least ``doc_id`` stays. Rows that are equal in id and text count as one, even without words: the one
+    whose other columns sort first as text. Rows that are alone in their component are sieved past the shuffle.
     """
     key = unused_name(docs, "row_key")
     affected = staged(
@@ -74,7 +74,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     )
     doubtful, untouched = sieved_apart(docs.withColumn(key, row_key()), affected, [key])
     losers = shuffled(affected.where("NOT stays").select(key))
-    return untouched.unionByName(doubtful.dropDuplicates([key]).join(losers, key, "left_anti")).drop(key)
+    survivors = (
+        doubtful.select(key, F.struct("*").alias("row"))
+        .groupBy(key)
+        .agg(F.min_by("row", F.col("row").dropFields("text", key).cast("string")).alias("row"))
+        .join(losers, key, "left_anti")
+    )
+    return untouched.union(survivors.select("row.*")).drop(key)
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:

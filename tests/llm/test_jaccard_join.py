@@ -79,6 +79,12 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert_rows(kept, docs.where(f"text IS DISTINCT FROM '{text}'").distinct().collect())
 
 
+def test_the_survivor_of_a_tie_does_not_depend_on_row_order(spark):
+    rows = [(1, sentence(1, 60), source, {"seen": source}) for source in ("b", "a", "c")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, `the.source` string, row map<string,string>")
+    assert drop_near_duplicates(docs.coalesce(1)).collect() == [rows[1]]
+
+
 def test_an_empty_table_and_bad_parameters(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError):
