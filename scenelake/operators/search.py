@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from scenelake.functions import geometry
 from scenelake.operators.aois import usable_aois, with_outline
 from scenelake.operators.cells import CELL, meets_in_this_cell, nest_box, with_cells
-from scenelake.scaling import computed_once, shuffled
+from scenelake.scaling import Salts, checkpointed, computed_once, shuffled
 
 # About the size of one scene, so that a footprint touches a handful of cells.
 CELL_DEGREES = 1.0
@@ -13,13 +13,16 @@ CELL_DEGREES = 1.0
 # and an area is repeated at most that often, however long its date range.
 MONTH_SLOTS = 24
 
+_KEY = [*CELL, "slot"]
+
 
 def search_scenes(items: DataFrame, aois: DataFrame, use_geometry: bool = False) -> DataFrame:
     """Pair items with the usable areas whose dates hold them and whose ground they touch.
 
     An area's ground is its box, or with ``use_geometry`` its exact polygon. Items need ``geometry``
     and ``acquisition_time``. The result has ``aoi_id`` and the items' columns but ``geometry``,
-    once for each polygon of a footprint that matches. Items may be a stream.
+    once for each polygon of a footprint that matches. Items may be a stream; those of a table are
+    counted first, so that a busy cell is dealt over as many tasks as it needs.
     """
     carried = [name for name in items.columns if name != "geometry"]
     parts = items.where("acquisition_time IS NOT NULL").selectExpr(
@@ -46,8 +49,7 @@ def search_scenes(items: DataFrame, aois: DataFrame, use_geometry: bool = False)
     )
 
     candidates = (
-        with_cells(footprints, CELL_DEGREES)
-        .join(shuffled(areas), [*CELL, "slot"])
+        _in_same_cell(footprints, areas)
         .where("to_date(acquisition_time) BETWEEN start_date AND end_date")
         .where(meets_in_this_cell("aoi", CELL_DEGREES))
     )
@@ -55,5 +57,13 @@ def search_scenes(items: DataFrame, aois: DataFrame, use_geometry: bool = False)
     return tested.where("matches").select("aoi_id", *carried)
 
 
+def _in_same_cell(footprints: DataFrame, areas: DataFrame) -> DataFrame:
+    if footprints.isStreaming:
+        return with_cells(footprints, CELL_DEGREES).join(shuffled(areas), _KEY)
+    placed = with_cells(checkpointed(footprints), CELL_DEGREES)
+    salts = Salts(placed.groupBy(_KEY).count(), _KEY)
+    return salts.dealt(placed, "acquisition_time", "footprint").join(shuffled(salts.copied(areas)), [*_KEY, "salt"])
+
+
 def _month(day: str) -> str:
     return f"(year({day}) * 12 + month({day}))"

@@ -5,6 +5,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from scenelake.kernels import utm
 from scenelake.operators.aois import check_aois, pad_extents
@@ -182,3 +183,15 @@ def test_projections_agree_with_the_definition(spark, epsg, lon, lat):
 def test_the_quarter_meridian_has_its_published_length():
     _, northing = utm.to_utm(np.array(9.0), np.array(90.0), np.array(32632))
     assert northing == pytest.approx(10_001_965.729 * 0.9996, abs=1e-3)
+
+
+def test_the_scenes_of_one_busy_cell_and_month_are_searched_in_many_tasks(spark, session_conf):
+    session_conf({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 16})
+    scene = page_items(table(spark, "stac_pages", [page(1, item("a", box_geometry(0.1, 0.1, 0.9, 0.9)))]))
+    passes = scene.withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(3000)))).selectExpr(
+        "id", "geometry", "timestampadd(SECOND, id, acquisition_time) AS acquisition_time"
+    )
+    matches = search_scenes(passes, table(spark, "aois", [aoi("field", [0.2, 0.2, 0.3, 0.3])]))
+    per_task = matches.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    sizes = [size for _, size in per_task.collect()]
+    assert sum(sizes) == 3000 and max(sizes) < 1000
