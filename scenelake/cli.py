@@ -93,6 +93,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = command("unpack", _unpack, "lake", "decoder")
     option("--bands", nargs="+", default=RasterSettings.bands)
     option("--block-metres", type=int, default=BLOCK_M, help="side of a stored block; 1920 suits full scenes")
+    option("--reopen", action="store_true", help="also add these bands to scenes that were unpacked without them")
 
     option = command("prepare", _prepare, "data", "lake", "aoi", "raster")
     option("--batches", type=int, default=1)
@@ -188,8 +189,10 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _unpack(spark: SparkSession, args: argparse.Namespace) -> str:
     """Decode the newly stored archives into the lake's header and block tables."""
-    lake = _lake(spark, args)
-    unpacking.unpack_ingested(lake, Unpacking(args.bands, args.decoder, args.block_metres))
+    lake, settings = _lake(spark, args), Unpacking(args.bands, args.decoder, args.block_metres)
+    if args.reopen:
+        unpacking.add_missing_bands(lake, settings)
+    unpacking.unpack_ingested(lake, settings)
     n_scenes, n_damaged = (lake.read(t).count() for t in (SCENE_HEADERS, unpacking.UNREADABLE_ARCHIVES))
     return f"The lake has {n_scenes} unpacked scenes and {n_damaged} unreadable archives"
 

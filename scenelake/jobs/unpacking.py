@@ -9,6 +9,7 @@ from scenelake.functions.names import FOLDER_DATE_FORMAT, product_name
 from scenelake.functions.spectral import PIXEL_M
 from scenelake.operators.blocks import block_side
 from scenelake.operators.downloads import successes
+from scenelake.scaling import sieved, staged
 from scenelake.sources.archives import UnpackedArchives, Unpacking, unpack_archives
 from scenelake.sources.lake import BAND_BLOCKS, INGESTION_LOG, SCENE_CATALOG, SCENE_HEADERS, Lake
 
@@ -25,18 +26,41 @@ def unpack_ingested(lake: Lake, unpacking: Unpacking = Unpacking()) -> None:
     so a stop in between costs only copies of blocks, which count once everywhere. They are partitioned
     by tile and month, and sorted by band and product within a file.
     """
-    if lake.exists(BAND_BLOCKS) and block_side(lake.read(BAND_BLOCKS)) * PIXEL_M != unpacking.block_m:
-        raise ValueError(f"The lake's blocks are {block_side(lake.read(BAND_BLOCKS)) * PIXEL_M} m a side")
+    _check_block_size(lake, unpacking)
     stored = successes(lake.read(INGESTION_LOG))
     for table in filter(lake.exists, (SCENE_HEADERS, UNREADABLE_ARCHIVES)):
         stored = stored.join(lake.read(table), "product_name", "left_anti")
     unpacked = unpack_logged(lake, stored, unpacking)
-    blocks = unpacked.blocks.sortWithinPartitions(*BLOCK_PARTITIONS, "band", "product_name")
-    lake.append(BAND_BLOCKS, blocks, BLOCK_PARTITIONS)
+    _append_blocks(lake, unpacked.blocks)
     lake.append(SCENE_HEADERS, unpacked.headers)
     lake.append(UNREADABLE_ARCHIVES, unpacked.unreadable)
 
 
+def add_missing_bands(lake: Lake, unpacking: Unpacking) -> int:
+    """Reopen the unpacked archives that lack one of the bands, and return how many products gained any.
+
+    Stored blocks stay as they are. The header table is replaced last, so a stop before that costs only
+    copies of blocks. A product whose archive has no such band, or cannot be read any more, keeps its header.
+    """
+    _check_block_size(lake, unpacking)
+    headers = staged(lake.read(SCENE_HEADERS))
+    lacking = headers.where(F.size(F.array_except(F.lit(list(unpacking.bands)), "grids.band")) > 0)
+    reopened = unpack_logged(lake, successes(lake.read(INGESTION_LOG)).join(lacking, "product_name", "semi"), unpacking)
+    if n_unreadable := reopened.unreadable.count():
+        logger.warning("%d archives that were unpacked before cannot be read any more", n_unreadable)
+
+    key = ["product_name", "band"]
+    found, known = (rows.selectExpr("product_name", "inline(grids)") for rows in (reopened.headers, lacking))
+    added = staged(found.join(known, key, "left_anti").distinct())
+    new_grids = added.groupBy("product_name").agg(F.collect_list(F.struct(*added.columns[1:])).alias("added"))
+    if n_products := new_grids.count():
+        _append_blocks(lake, sieved(reopened.blocks, added, key))
+        grids = F.coalesce(F.concat("grids", F.sort_array("added")), "grids")
+        widened = headers.join(new_grids, "product_name", "left").withColumn("grids", grids)
+        lake.replace(SCENE_HEADERS, staged(widened.select(headers.columns)))
+    return n_products
+
+
 def unpack_logged(lake: Lake, stored: DataFrame, unpacking: Unpacking = Unpacking()) -> UnpackedArchives:
     """Open the archives that success rows of the log place in the lake's store, and warn of others.
 
@@ -83,3 +107,12 @@ def unpack_logged(lake: Lake, stored: DataFrame, unpacking: Unpacking = Unpackin
         blocks=contents.blocks.withColumns(named | stamped).drop("zip_path"),
         unreadable=contents.unreadable.withColumns(named),
     )
+
+
+def _check_block_size(lake: Lake, unpacking: Unpacking) -> None:
+    if lake.exists(BAND_BLOCKS) and (metres := block_side(lake.read(BAND_BLOCKS)) * PIXEL_M) != unpacking.block_m:
+        raise ValueError(f"The lake's blocks are {metres} m a side")
+
+
+def _append_blocks(lake: Lake, blocks: DataFrame) -> None:
+    lake.append(BAND_BLOCKS, blocks.sortWithinPartitions(*BLOCK_PARTITIONS, "band", "product_name"), BLOCK_PARTITIONS)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from scenelake.jobs.archive_preparation import archive_rasters, prepare_archives
-from scenelake.jobs.unpacking import UNREADABLE_ARCHIVES, unpack_ingested
+from scenelake.jobs.unpacking import UNREADABLE_ARCHIVES, add_missing_bands, unpack_ingested
 from scenelake.kernels.cutting import Cut
 from scenelake.operators.blocks import blocks_of
 from scenelake.operators.cutting import cut_scenes, cut_windows
@@ -130,6 +130,23 @@ def test_a_lost_zip_and_a_missing_image_spoil_only_their_own_product(lake):
     assert lake.read(BAND_BLOCKS).where("band = 'B02'").count() == 36
 
 
+def test_a_band_is_added_once_to_the_unpacked_scenes_that_have_it(lake):
+    archives = {"good": provider_archive(), "no_b02": provider_archive(without="B02"), "rotten": provider_archive()}
+    wider = Unpacking(("B02", "B04"))
+    assert add_missing_bands(lake, wider) == 0
+    store_and_log(lake, archives)
+    unpack_ingested(lake)
+    lake.archives.write_bytes("T32TPT/2022_03_15/rotten/rotten.zip", b"no zip")
+
+    assert [add_missing_bands(lake, wider) for _ in "12"] == [1, 0]
+    assert_rows(sound_scenes(lake.read(SCENE_HEADERS), wider.bands).select("product_name"), [("good",)])
+    assert sound_scenes(lake.read(SCENE_HEADERS)).count() == 3
+    blocks = lake.read(BAND_BLOCKS)
+    assert_rows(blocks.groupBy("product_name").count(), [("good", 216), ("no_b02", 180), ("rotten", 180)])
+    corner = blocks.where("band = 'B02' AND row0 = 0 AND col0 = 0").first()
+    assert corner.pixels == image_of("B02", 10)[:24, :24].ravel().tolist()
+
+
 def test_larger_blocks_give_the_same_rasters_and_partitions_are_pruned(spark, lake, session_conf):
     results = []
     for block_m, n_blocks in ((240, 180), (1200, 20)):
