@@ -21,6 +21,7 @@ from scenelake.llm.tables import load
 from scenelake.llm.toxicity import drop_toxic
 from scenelake.scaling import unused_name
 from scenelake.session import configure, scratch_folder
+from scenelake.sources.control_files import qualified
 from scenelake.sources.versioned import VersionedTable
 
 
@@ -74,13 +75,16 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     """Apply all stages to the folder's documents, writing each result as Parquet for the next to read.
 
     Results go to the shared scratch space, or to ``work_dir``. A run that is given the ``work_dir`` of
-    an interrupted one continues after its last finished stage.
+    an interrupted one continues after its last finished stage, and refuses that of another data folder.
     """
     docs, work_dir = load(spark, sf_dir, "documents"), work_dir or scratch_folder(spark, "corpus")
+    data = qualified(spark, sf_dir).rstrip("/")
     for name, stage in STAGES:
         result = VersionedTable(spark, f"{work_dir}/{name}")
         if not result.version:
-            result.replace(stage(spark, docs, sf_dir))
+            result.replace(stage(spark, docs, sf_dir), {"data": data})
+        elif result.notes.get("data") != data:
+            raise ValueError(f"{work_dir} holds results for {result.notes.get('data')}, not for {data}")
         docs = result.read()
     return docs
 
