@@ -61,6 +61,10 @@ def test_an_interrupted_run_resumes_and_returns_the_clean_documents(spark, folde
     mixed = corpus_pipeline.run(*arguments)
     assert_rows(mixed.select("doc_id", "epoch"), [(doc_id, 0) for doc_id in (*range(21), 33, 34)])
 
+    documents(spark, CLEAN).write.parquet(f"{tmp_path}/other/documents.parquet")
+    with pytest.raises(ValueError, match="holds results for"):
+        corpus_pipeline.run(spark, f"{tmp_path}/other", f"{tmp_path}/work")
+
 
 def test_a_run_over_no_documents(spark, folder):
     assert corpus_pipeline.run(spark, folder(documents(spark, []))).isEmpty()
