@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -87,6 +88,16 @@ def test_the_tree_is_accurate_on_pages_left_out_of_training(marked, least):
     assert np.mean(right) >= least
 
 
+def test_words_and_links_alone_recover_the_articles_of_stored_pages(data_dir):
+    marked, unmarked = Counter(), Counter()
+    for number, page in enumerate(pq.read_table(f"{data_dir}/pages.parquet")["html"].drop_null().to_pylist()):
+        bare = re.sub(r"<(/?)(?:article|aside|div|footer|header|main|nav)\b[^>]*>", r"<\1div>", page)
+        assert {block.zone for block in text_blocks(bare)} <= {"unmarked"}
+        marked.update((number, word) for word in main_text(page, TREE).split())
+        unmarked.update((number, word) for word in main_text(bare, TREE).split())
+    assert (marked & unmarked).total() >= 0.98 * (marked | unmarked).total()
+
+
 def test_a_tree_recovers_a_rule():
     features = np.array(list(product(range(10), repeat=2)), float)
     labels = (features[:, 0] > 3) & (features[:, 1] < 7)
