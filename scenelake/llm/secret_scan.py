@@ -37,6 +37,10 @@ class CharacterClass:
     window: int
     min_bits: float
 
+    def __post_init__(self):
+        if not 0 < self.window < 256:
+            raise ValueError("A window has from 1 to 255 characters")
+
     @property
     def regex(self) -> str:
         members = f"[{re.escape(self.characters)}]"
@@ -121,11 +125,13 @@ def secret_spans(text: Column, rules: SecretRules = SecretRules()) -> Column:
     return F.transform(distinct, lambda span: span.dropFields("rank"))
 
 
-def peak_entropy(candidate: Column, members: CharacterClass) -> Column:
+def peak_entropy(candidate: Column, members: CharacterClass, enough: float = math.inf) -> Column:
     """The greatest entropy, in bits per character, of any window of a run that is no shorter than one.
 
     With counts ``c`` in a window of ``w``, the entropy is ``log2(w) - sum(c * log2(c)) / w``. A step
-    changes only two counts, and the sum is kept as an integer so that it cannot drift.
+    changes only two counts, and the sum is kept as an integer so that it cannot drift. The counts are the
+    code points of a string, where one can be replaced without visiting the others in a lambda. The search
+    ends at the first window that has ``enough``.
     """
     unit, width = 1 << 40, members.window
     terms = [round(count * math.log2(count) * unit) if count else 0 for count in range(width + 2)]
@@ -134,24 +140,30 @@ def peak_entropy(candidate: Column, members: CharacterClass) -> Column:
     def state(counts: Column, total: Column, least: Column) -> Column:
         return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
 
+    def bits(total: Column) -> Column:
+        return math.log2(width) - total / (unit * width)
+
     def slide_over(codes: Column) -> Column:
         def slide(before: Column, at: Column) -> Column:
-            entering, leaving = codes[at], F.coalesce(F.get(codes, at - width), F.lit(-1))
-            counts = before["counts"]
-            lost = F.when(leaving >= 0, gains[counts[leaving] - 1]).otherwise(0)
-            total = before["total"] - lost + gains[counts[entering] - (entering == leaving).cast("int")]
-            return state(
-                F.transform(counts, lambda n, code: n + (code == entering).cast("int") - (code == leaving).cast("int")),
+            counts, entering, leaving = before["counts"], codes[at], F.get(codes, at - width)
+            n_leaving = F.ascii(F.substring(counts, leaving, 1)) - 1
+            n_entering = F.ascii(F.substring(counts, entering, 1)) - entering.eqNullSafe(leaving).cast("int")
+            full = at >= width
+            total = before["total"] - F.when(full, gains[n_leaving]).otherwise(0) + gains[n_entering]
+            staying = F.when(full, F.overlay(counts, F.char(n_leaving), leaving, 1)).otherwise(counts)
+            after = state(
+                F.overlay(staying, F.char(n_entering + 1), entering, 1),
                 total,
-                F.when(at < width, total).otherwise(F.least(before["least"], total)),
+                F.when(full, F.least(before["least"], total)).otherwise(total),
             )
+            return F.when(full & (bits(before["least"]) >= enough), before).otherwise(after)
 
         zero = F.lit(0).cast("bigint")
-        empty = state(F.array_repeat(F.lit(0), len(members.characters)), zero, zero)
+        empty = state(F.lit("\0" * len(members.characters)), zero, zero)
         return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), empty, slide)["least"]
 
-    codes = F.transform(F.split(candidate, ""), lambda character: F.instr(F.lit(members.characters), character) - 1)
-    return math.log2(width) - let(codes, slide_over) / (unit * width)
+    codes = F.transform(F.split(candidate, ""), lambda character: F.instr(F.lit(members.characters), character))
+    return bits(let(codes, slide_over))
 
 
 def _pattern_spans(text: Column, pattern: SecretPattern, rank: int) -> Column:
@@ -167,7 +179,8 @@ def _entropy_spans(text: Column, members: CharacterClass, allow_list: Sequence[s
     allowed = "|".join(f"(?:{entry})" for entry in allow_list) or "(?!)"
 
     def is_secret(match: Column) -> Column:
-        return ~match["value"].rlike(allowed) & (peak_entropy(match["value"], members) >= members.min_bits)
+        entropy = peak_entropy(match["value"], members, enough=members.min_bits)
+        return ~match["value"].rlike(allowed) & (entropy >= members.min_bits)
 
     secrets = F.filter(_matches(text, members.regex), is_secret)
     return F.transform(secrets, lambda match: _span(match, ENTROPY, rank, match["start"]))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scenelake.llm import queries
-from scenelake.llm.secret_scan import CLASSES, SecretRules, peak_entropy, redact_secrets, scan_secrets
+from scenelake.llm.secret_scan import CLASSES, CharacterClass, SecretRules, peak_entropy, redact_secrets, scan_secrets
 from tests.compare import assert_rows, physical_plan
 from tests.llm import bruteforce
 from tests.llm.corpus import documents, odd_pairs, stored_pairs, with_clashes
@@ -42,6 +42,20 @@ def test_incremental_entropy_equals_recounting_each_window(spark, members):
     assert_rows(peaks, [(n, bruteforce.peak_entropy(run, members.window)) for n, run in enumerate(runs)])
 
 
+def test_the_search_ends_at_the_first_window_with_enough_entropy(spark):
+    members = CharacterClass("abcd", window=4, min_bits=1.0)
+    runs = documents(spark, enumerate(["aaaabbabcd", "abcdaaaa", "aaaaaaaa"]))
+    assert_rows(runs.select("doc_id", peak_entropy(F.col("text"), members, 1.0)), [(0, 1.0), (1, 2.0), (2, 0.0)])
+
+
+def test_the_widest_window_counts_exactly_and_a_wider_one_is_refused(spark):
+    run = "a" * 300 + "b" * 300 + "abc" * 20
+    peak = documents(spark, [(1, run)]).select(peak_entropy(F.col("text"), CharacterClass("abc", 255, 1.0)))
+    assert_rows(peak, [(bruteforce.peak_entropy(run, 255),)])
+    with pytest.raises(ValueError):
+        CharacterClass("abc", 256, 1.0)
+
+
 def test_entropy_finds_unnamed_keys_and_the_allow_list_spares_harmless_ones(spark):
     secrets = [RANDOM_KEY, "9F3A7C1E5B2D8046FACE", "z" * 300 + RANDOM_KEY + "z" * 300]
     harmless = [
