@@ -7,6 +7,7 @@ import zipfile
 import numpy as np
 import pytest
 
+from scenelake import cli
 from scenelake.jobs.archive_preparation import archive_rasters, prepare_archives
 from scenelake.jobs.unpacking import UNREADABLE_ARCHIVES, add_missing_bands, unpack_ingested
 from scenelake.kernels.cutting import Cut
@@ -147,6 +148,14 @@ def test_a_band_is_added_once_to_the_unpacked_scenes_that_have_it(lake):
     assert corner.pixels == image_of("B02", 10)[:24, :24].ravel().tolist()
 
 
+def test_the_unpack_command_reopens_archives_on_request(lake):
+    store_and_log(lake, {"good": provider_archive()})
+    unpack_ingested(lake)
+    cli.main(["unpack", "--root", lake.root, "--schema", lake.schema, "--bands", "B02", "--reopen"])
+    assert lake.read(BAND_BLOCKS).where("band = 'B02'").count() == 36
+    assert lake.read(SCENE_HEADERS).count() == 1
+
+
 def test_larger_blocks_give_the_same_rasters_and_partitions_are_pruned(spark, lake, session_conf):
     results = []
     for block_m, n_blocks in ((240, 180), (1200, 20)):
