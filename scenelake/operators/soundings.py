@@ -1,28 +1,35 @@
 """Attaching satellite spectra to measurements made in the field."""
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scenelake.batches import map_groups
 from scenelake.functions.spectral import PIXEL_M, band_columns
-from scenelake.functions.values import hash_bucket, nan_to_null
+from scenelake.functions.values import nan_to_null
 from scenelake.kernels.cutting import Cut
+from scenelake.kernels.timelines import clear_bits, nearest_passes
 from scenelake.operators.cells import CELL, cell_of, with_cells
 from scenelake.operators.coordinates import to_utm
 from scenelake.operators.cutting import cut_windows
-from scenelake.operators.pixels import clear, pixels
-from scenelake.operators.windows import whole_rasters
-from scenelake.scaling import checkpointed, shuffled
+from scenelake.operators.headers import calibration_columns
+from scenelake.operators.pixels import pixels
+from scenelake.operators.windows import clip_to_raster
+from scenelake.scaling import checkpointed, shuffled, staged
 
 # A zone's rasters reach at most this far from its central meridian, even near the poles.
 ZONE_REACH_DEGREES = 30
-# Probed pixels find the rasters that hold them in squares of this many pixels.
+# Soundings and passes meet in squares of this many ground pixels a side.
+SQUARE = 32
+# Those squares find the rasters that touch them in cells of this many pixels, a multiple of their side.
 SEARCH_SQUARE = 1024
-# The soundings of one pixel and time slot are dealt over this many timelines.
-TIMELINES = 4
 
-_TIMELINE = ["epsg", "ground_col", "ground_row", "slot", "timeline"]
+_SQUARE = ["epsg", "square_col", "square_row"]
+_TIMELINE = [*_SQUARE, "slot"]
+_SIGHTING = ["product_name", "ground_col", "ground_row"]
+_NEAREST = "ground_col bigint, ground_row bigint, n_candidates bigint, distance bigint, product_name string"
 
 
 def nearest_spectra(
@@ -34,24 +41,22 @@ def nearest_spectra(
     """Each sounding once, with the clear spectrum seen at its position nearest in time.
 
     ``n_candidates`` counts the clear passes within ``max_gap``; without one the spectrum is null.
-    Soundings are never paired with all passes. Each probed pixel is read once per pass, and
-    soundings and passes are then merged in time order.
+    Soundings are never paired with all passes. A pass gives one bitmap of clear pixels per probed square,
+    however many soundings lie in it. Reflectances are then read only for the pass that a sounding chose.
     """
     gap = max_gap // timedelta(microseconds=1)
     soundings = soundings.distinct()
     scenes = checkpointed(scenes)
     probes = checkpointed(_probes(soundings, scenes, gap))
     passes = _clear_passes(probes.select(_TIMELINE).distinct(), scenes, blocks, gap)
-    nearest = (
-        _nearest_on_timelines(probes, passes, gap)
-        .groupBy("sounding_id")
-        .agg(F.sum("n_candidates").alias("n_candidates"), F.min("nearest").alias("nearest"))
-    )
-    return soundings.join(nearest, "sounding_id", "left").select(
+    nearest = staged(_nearest_on_timelines(probes, passes, gap))
+    spectra = nearest.join(shuffled(_spectra(nearest.select(_SIGHTING), scenes, blocks)), _SIGHTING)
+    return soundings.join(spectra, "sounding_id", "left").select(
         "sounding_id",
         nan_to_null("resistivity_ohm_m"),
         F.expr("coalesce(n_candidates, 0) AS n_candidates"),
-        "nearest.spectrum.*",
+        "product_name",
+        *band_columns(),
     )
 
 
@@ -79,82 +84,91 @@ def _probes(soundings: DataFrame, scenes: DataFrame, gap: int) -> DataFrame:
     return (
         to_utm(placed, site=("lon", "lat"))
         .where("site_x BETWEEN min_x AND max_x AND site_y BETWEEN min_y AND max_y")
-        .withColumn("timeline", hash_bucket(TIMELINES, "sounding_id"))
         .selectExpr(
             "sounding_id",
             "epsg",
             f"floor(site_x / {PIXEL_M}) AS ground_col",
             f"floor(-site_y / {PIXEL_M}) AS ground_row",
             f"floor(unix_micros(measured_at) / {gap}) AS slot",
-            "timeline",
             "unix_micros(measured_at) AS moment",
         )
+        .selectExpr(
+            "*",
+            f"ground_col - pmod(ground_col, {SQUARE}) AS square_col",
+            f"ground_row - pmod(ground_row, {SQUARE}) AS square_row",
+            f"pmod(ground_row, {SQUARE}) * {SQUARE} + pmod(ground_col, {SQUARE}) AS place",
+        )
     )
 
 
-def _clear_passes(timelines: DataFrame, scenes: DataFrame, blocks: DataFrame, gap: int) -> DataFrame:
-    """The clear ``spectrum`` of each timeline's pixel in all passes of its own and adjacent slots."""
-    slot = f"floor(unix_micros(acquisition_time) / {gap})"
-    # Boxes in ground pixels, whose rows grow southwards; "south" is the lesser bound as usual.
-    extents = whole_rasters(scenes).selectExpr(
+def _on_ground(scenes: DataFrame) -> DataFrame:
+    """Add each raster's box in ground pixels, whose rows grow southwards; ``south`` is the lesser bound as usual."""
+    return scenes.selectExpr(
         "*",
         f"floor(origin_x / {PIXEL_M}) AS west",
-        f"floor(origin_x / {PIXEL_M}) + width - 1 AS east",
+        f"floor(origin_x / {PIXEL_M}) + raster_width - 1 AS east",
         f"floor(-origin_y / {PIXEL_M}) AS south",
-        f"floor(-origin_y / {PIXEL_M}) + height - 1 AS north",
-        f"explode(sequence({slot} - 1, {slot} + 1)) AS slot",
-    )
-    probed = timelines.selectExpr(
-        "*",
-        f"{cell_of('ground_col', SEARCH_SQUARE)} AS cell_x",
-        f"{cell_of('ground_row', SEARCH_SQUARE)} AS cell_y",
+        f"floor(-origin_y / {PIXEL_M}) + raster_height - 1 AS north",
     )
-    windows = (
-        probed.join(shuffled(with_cells(extents, SEARCH_SQUARE)), ["epsg", *CELL, "slot"])
-        .where("ground_col BETWEEN west AND east AND ground_row BETWEEN south AND north")
+
+
+def _clear_passes(timelines: DataFrame, scenes: DataFrame, blocks: DataFrame, gap: int) -> DataFrame:
+    """Which pixels of each timeline's square are ``clear``, in all passes of its own and adjacent slots."""
+    extents = _on_ground(scenes).selectExpr("*", f"floor(unix_micros(acquisition_time) / {gap}) AS pass_slot")
+    probed = (
+        timelines.selectExpr("*", "explode(sequence(slot - 1, slot + 1)) AS pass_slot")
+        .groupBy(*_SQUARE, "pass_slot")
+        .agg(F.collect_list("slot").alias("slots"))
         .selectExpr(
-            *scenes.drop("epsg").columns,
-            *_TIMELINE,
-            "int(ground_row - south) AS row0",
-            "int(ground_col - west) AS col0",
-            "1 AS height",
-            "1 AS width",
+            "*",
+            f"{cell_of('square_col', SEARCH_SQUARE)} AS cell_x",
+            f"{cell_of('square_row', SEARCH_SQUARE)} AS cell_y",
         )
     )
-    cut = Cut(1, double_precision=True)
-    values = pixels(cut_windows(windows, blocks, cut, carry=[*_TIMELINE, "acquisition_time"]))
-    spectrum = f"struct(product_name, {', '.join(band_columns())}) AS spectrum"
-    return clear(values).selectExpr(*_TIMELINE, "unix_micros(acquisition_time) AS seen_at", spectrum)
+    windows = probed.join(shuffled(with_cells(extents, SEARCH_SQUARE)), ["epsg", *CELL, "pass_slot"]).selectExpr(
+        "*",
+        "int(square_row - south) AS row0",
+        "int(square_col - west) AS col0",
+        f"{SQUARE} AS height",
+        f"{SQUARE} AS width",
+        f"greatest(south - square_row, 0) * {SQUARE} + greatest(west - square_col, 0) AS first_place",
+        "unix_micros(acquisition_time) AS moment",
+    )
+    cut = Cut(SQUARE, then=clear_bits, returns="clear binary")
+    masks = cut_windows(clip_to_raster(windows), blocks, cut, carry=[*_SQUARE, "slots", "first_place", "moment"])
+    return masks.select(*_SQUARE, F.explode("slots").alias("slot"), "moment", "product_name", "clear")
 
 
 def _nearest_on_timelines(probes: DataFrame, passes: DataFrame, gap: int) -> DataFrame:
-    """For each probe, the passes within ``gap`` and the ``nearest`` of them.
+    """For each sounding with clear passes within ``gap``, their number and its pixel in the nearest.
 
-    A pass puts three events on its timeline: it comes into range, it happens and it leaves the
-    range. A running sum counts the passes in range, and the nearest is the last or the next one.
+    A timeline holds the passes over one square in three slots, and the probes of the middle slot.
     """
-    events = passes.selectExpr(
-        *_TIMELINE,
-        f"""inline(array(
-            struct(seen_at - {gap} AS moment, 1 AS change, NULL AS pass),
-            struct(seen_at AS moment, 0 AS change, struct(seen_at, spectrum) AS pass),
-            struct(seen_at + {gap} + 1 AS moment, -1 AS change, NULL AS pass)))""",
-    )
-    timeline = Window.partitionBy(_TIMELINE)
-    so_far, from_here = timeline.orderBy("moment"), timeline.orderBy(F.desc("moment"))
-    most_recent = "IF(pass IS NULL, NULL, struct(-pass.seen_at AS age, pass.spectrum AS spectrum))"
-    nearer = """least(
-        IF(last IS NULL, NULL, struct(moment + last.age AS distance, last.spectrum AS spectrum)),
-        IF(next IS NULL, NULL, struct(next.seen_at - moment AS distance, next.spectrum AS spectrum)))"""
+    rows = passes.unionByName(probes, allowMissingColumns=True)
+    returns = f"sounding_id {dict(probes.dtypes)['sounding_id']}, {_NEAREST}"
     return (
-        events.unionByName(probes, allowMissingColumns=True)
-        .withColumns(
-            {
-                "n_candidates": F.sum("change").over(so_far),
-                "last": F.min(F.expr(most_recent)).over(so_far),
-                "next": F.min("pass").over(from_here),
-            }
+        map_groups(rows, _TIMELINE, partial(nearest_passes, gap=gap, n_places=SQUARE**2), returns)
+        .groupBy("sounding_id")
+        .agg(F.sum("n_candidates").alias("n_candidates"), F.min(F.struct("distance", *_SIGHTING)).alias("nearest"))
+        .select("sounding_id", "n_candidates", *(f"nearest.{name}" for name in _SIGHTING))
+    )
+
+
+def _spectra(sightings: DataFrame, scenes: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The reflectances of each distinct product and ground pixel."""
+    windows = (
+        sightings.join(_on_ground(scenes), "product_name")
+        .selectExpr(
+            *_SIGHTING,
+            *calibration_columns(),
+            "raster_height",
+            "raster_width",
+            "int(ground_row - south) AS row0",
+            "int(ground_col - west) AS col0",
+            "1 AS height",
+            "1 AS width",
         )
-        .where("sounding_id IS NOT NULL AND n_candidates > 0")
-        .selectExpr("sounding_id", "n_candidates", f"{nearer} AS nearest")
+        .distinct()
     )
+    values = pixels(cut_windows(windows, blocks, Cut(1, double_precision=True), carry=["ground_col", "ground_row"]))
+    return values.select(*_SIGHTING, *band_columns())

@@ -9,6 +9,7 @@ import pytest
 
 from scenelake.operators import composites, patches, quality
 from scenelake.operators.crops import crop
+from scenelake.operators.cutting import cut_windows
 from scenelake.operators.headers import band_radiometry
 from scenelake.operators.soundings import nearest_spectra
 from scenelake.operators.windows import aoi_windows, listed_scenes
@@ -175,6 +176,47 @@ def test_the_nearest_pass_within_exactly_thirty_days(spark):
     )
 
 
+def crowded_site(spark, n_passes, n_soundings):
+    """Shifted, cloudy passes and soundings around one spot, with many ties in time, and each sounding's result."""
+    dice, made, rows, expected = np.random.default_rng(1), Imagery(), [], []
+    for name, (east, south, step) in enumerate(dice.integers(0, 20, (n_passes, 3)).tolist()):
+        place = {"x": 600_000.0 + 10 * east, "y": 5_200_000.0 - 10 * south}
+        made.add(f"pass{name}", 36, 42, **place, cloudy=0.6, acquisition_time=NOON + timedelta(6 * step))
+    made.blocks = [block for index, block in enumerate(made.blocks) if index % 37]
+    scenes, times = made.arrays(), {header["product_name"]: header["acquisition_time"] for header in made.headers}
+    for number, (east, south, day) in enumerate(dice.integers([-2, -2, -40], [64, 58, 160], (n_soundings, 3)).tolist()):
+        x, y, time, candidates = 600_005 + 10 * east, 5_199_995 - 10 * south, NOON + timedelta(day), []
+        lon, lat = map(float, unproject(x, y, 32632))
+        rows.append({"sounding_id": number, "lon": lon, "lat": lat, "measured_at": time})
+        for name, scene in scenes.items():
+            row, col = int((scene.y - y) // 10), int((x - scene.x) // 10)
+            if 0 <= row < 36 and 0 <= col < 42 and scene.clear[row, col] and abs(times[name] - time) <= timedelta(30):
+                candidates.append((abs(times[name] - time), name, *scene.values[:, row, col].tolist()))
+        _, name, *spectrum = min(candidates, default=[None] * 6)
+        rows[-1]["resistivity_ohm_m"] = 10 ** (1 + (spectrum[2] or 0.0))
+        expected.append((number, rows[-1]["resistivity_ohm_m"], len(candidates), name, *spectrum))
+    return (table(spark, "field_soundings", rows), *made.frames(spark)), expected
+
+
+@pytest.fixture
+def windows_cut(monkeypatch):
+    """The number of windows in each cut that the search for spectra makes."""
+    counts = []
+
+    def counted(windows, *args, **options):
+        counts.append(windows.count())
+        return cut_windows(windows, *args, **options)
+
+    monkeypatch.setattr("scenelake.operators.soundings.cut_windows", counted)
+    return counts
+
+
+def test_soundings_on_a_crowded_site_are_not_paired_with_its_passes(spark, windows_cut):
+    inputs, expected = crowded_site(spark, n_passes=60, n_soundings=800)
+    assert_rows(nearest_spectra(*inputs), expected)
+    assert sum(windows_cut) <= 9 * 60 + 800
+
+
 def test_zones_wind_through_many_squares_but_not_across_corners(spark):
     picture = ["#######.#", "......#..", "#####.#.#", "#...#.#..", "#.#...##.", "#.#####.#"]
     rows = [
