@@ -7,6 +7,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from scenelake.models.resistivity import predict_held_out
 from scenelake.operators import composites, patches, quality
 from scenelake.operators.crops import crop
 from scenelake.operators.cutting import cut_windows
@@ -217,6 +218,14 @@ def test_soundings_on_a_crowded_site_are_not_paired_with_its_passes(spark, windo
     assert sum(windows_cut) <= 9 * 60 + 800
 
 
+def test_resistivity_is_learned_on_a_crowded_site_without_pairing(spark, windows_cut):
+    inputs, spectra = crowded_site(spark, n_passes=60, n_soundings=800)
+    held_out = [(number, np.log10(reading)) for number, reading, n, *_ in spectra if n and number % 5 == 0]
+    predictions = predict_held_out(nearest_spectra(*inputs))
+    assert_rows(predictions, [(number, target, target) for number, target in held_out], tolerance=0.01)
+    assert sum(windows_cut) <= 9 * 60 + 800
+
+
 def test_zones_wind_through_many_squares_but_not_across_corners(spark):
     picture = ["#######.#", "......#..", "#####.#.#", "#...#.#..", "#.#...##.", "#.#####.#"]
     rows = [
