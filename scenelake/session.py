@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     # A row can hold a megabyte of pixels or JSON.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    # A table has a folder per tile and month, and starting a task costs more than listing one.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
     # Streaming state never expires, so it belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -83,7 +83,8 @@ def unpack_archives(manifest: DataFrame, store: FileStore, unpacking: Unpacking
 
     Every frame of the result has ``zip_path``. A damaged or missing archive is reported and gives no
     blocks. A header lists only grids whose image is there. A task holds one scene's images at a time,
-    and headers are staged apart from blocks, so reading them touches no pixels.
+    and headers are staged apart from blocks, so reading them touches no pixels. Tasks take ranges of paths, so
+    the archives of one folder, such as a tile's, stay together.
     """
     manifest = checkpointed(manifest.select("zip_path", "size_bytes"))
     n_archives, n_bytes = manifest.selectExpr("count(*)", f"sum(nvl(size_bytes, {BYTES_PER_TASK}))").first()
@@ -91,7 +92,7 @@ def unpack_archives(manifest: DataFrame, store: FileStore, unpacking: Unpacking
     n_tasks = max(1, min(n_archives, max(n_cores, math.ceil((n_bytes or 0) / BYTES_PER_TASK))))
     side = unpacking.block_m // PIXEL_M
     opened = rows_from(
-        manifest.repartition(n_tasks),
+        manifest.repartitionByRange(n_tasks, "zip_path"),
         lambda entry: _contents(store, entry["zip_path"], unpacking),
         _CONTENTS,
         rows_at_once=math.ceil(_VALUES_AT_ONCE / side**2),

@@ -184,3 +184,19 @@ def test_tasks_grow_with_the_archives_and_headers_are_read_without_pixels(spark,
     unpacked = unpack_archives(frame(spark, "zip_path string, size_bytes bigint", rows).coalesce(1), lake.archives)
     assert unpacked.unreadable.count() == len(unpacked.unreadable.inputFiles()) == n_archives
     assert "pixels" not in physical_plan(unpacked.headers) and "= header" in physical_plan(unpacked.headers)
+
+
+def test_block_files_grow_with_tiles_and_months_and_not_with_archives(spark, lake):
+    n_tasks, content, rows = spark.sparkContext.defaultParallelism, provider_archive(), []
+    places = [(tile, day) for tile in ("T32TPT", "T32TQT", "T33TUM") for day in ("2022_03_15", "2022_04_15")]
+    for number, (tile, day) in enumerate(places * n_tasks):
+        folder = f"{tile}/{day}/scene{number}"
+        lake.archives.write_bytes(f"{folder}/scene{number}.zip", content)
+        place = {"tile_id": tile, "acquisition_date": day, "storage_path": lake.archives.uri(folder)}
+        rows.append(logged(f"scene{number}", file_size_bytes=len(content), **place))
+    lake.append(INGESTION_LOG, table(spark, INGESTION_LOG, rows))
+
+    unpack_ingested(lake)
+    blocks = lake.read(BAND_BLOCKS)
+    assert_rows(blocks.groupBy("tile_id", "year_month").count().select("count"), [(180 * n_tasks,)] * len(places))
+    assert len(blocks.inputFiles()) < len(places) + n_tasks
