@@ -91,8 +91,9 @@ def fetch_in_batches(
 
     for batch in in_batches(described, hash_bucket(settings.batches, "product_name")):
         supplied = provider.supply(batch)
-        fetched = fetch_archives(
-            supplied, provider.client, lake.archives, settings.retry, keep=products.columns
+        # Fetching ends before sidecars are written, so that a task needs one Python worker and not two.
+        fetched = checkpointed(
+            fetch_archives(supplied, provider.client, lake.archives, settings.retry, keep=products.columns)
         )
         judged = fetched.selectExpr("*", f"{_FIRST_PROBLEM} AS problem").withColumn("sidecar", sidecar)
         finished = write_files(judged, lake.archives, "sidecar_path", "sidecar")

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from scenelake.batches import Batches, map_task
 
+# Rows take several times more room as Python objects, so only this much of a batch is converted at a time.
+BYTES_AT_ONCE = 2**18
+
 
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow form of a Spark schema given as DDL."""
@@ -32,7 +35,7 @@ def with_io_result(
     inputs = list(reads or rows.columns)
 
     def run(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in _in_slices(batches):
             results = [action(row) for row in batch.select(inputs).to_pylist()]
             added = pa.RecordBatch.from_pylist(results, result_schema)
             columns = batch.select(kept.names).columns + added.columns
@@ -48,8 +51,14 @@ def rows_from(
     schema = arrow_schema(ddl)
 
     def run(batches: Batches) -> Batches:
-        results = (result for batch in batches for row in batch.to_pylist() for result in read(row))
+        results = (result for batch in _in_slices(batches) for row in batch.to_pylist() for result in read(row))
         while some := list(islice(results, rows_at_once)):
             yield pa.RecordBatch.from_pylist(some, schema)
 
     return map_task(rows, run, ddl)
+
+
+def _in_slices(batches: Batches) -> Batches:
+    for batch in batches:
+        n_rows = max(1, len(batch) * BYTES_AT_ONCE // max(1, batch.nbytes))
+        yield from (batch.slice(first, n_rows) for first in range(0, len(batch), n_rows))

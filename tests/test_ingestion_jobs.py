@@ -2,21 +2,24 @@ import hashlib
 import io
 import json
 import sys
+import tracemalloc
 from dataclasses import replace
 from pathlib import Path
 from urllib.parse import unquote_plus
 
+import pyarrow as pa
 import requests
 from pyspark import cloudpickle
 
 from scenelake.jobs.ingestion import fetch_in_batches, ingest_pending
 from scenelake.operators.downloads import classify_faults, reconcile_storage
+from scenelake.scaling import checkpointed
 from scenelake.settings import IngestSettings, RetryPolicy
-from scenelake.sources import http, transfer
+from scenelake.sources import http, per_row, transfer
 from scenelake.sources.lake import CATALOG_PARTITIONS, INGESTION_LOG, SCENE_CATALOG
 from scenelake.sources.providers import MirrorProvider, ODataProvider
 from scenelake.sources.sidecars import list_stored_files
-from tests.compare import assert_rows
+from tests.compare import assert_rows, physical_plan
 from tests.rows import indexed, record, table
 
 CONTENT = b"made-up archive bytes"
@@ -200,3 +203,32 @@ def test_long_messages_are_cut_by_characters_and_waits_double(spark):
             ("c", "success", 4, 35, None),
         ],
     )
+
+
+def test_a_task_that_ingests_needs_one_python_worker(spark, lake, monkeypatch):
+    plans = []
+
+    def recorded(rows):
+        plans.append(physical_plan(rows))
+        return checkpointed(rows)
+
+    monkeypatch.setattr("scenelake.jobs.ingestion.checkpointed", recorded)
+    index(lake, indexed("a_T32TPT"))
+    logged = ingest_pending(lake, mirror(spark, [record("a_T32TPT", CONTENT)]), SETTINGS)
+    assert_rows(logged.select("status"), [("success",)])
+    assert stored_names(lake) == ["a_T32TPT.zip", "metadata.json"]
+    assert max(plan.count("MapInArrow") for plan in plans) == 1
+
+
+def test_a_batch_of_archives_is_not_copied_whole_into_python(spark, monkeypatch):
+    batch = pa.record_batch({"number": range(2000), "content": [bytes(8000)] * 2000})
+    monkeypatch.setattr(per_row, "map_task", lambda rows, run, schema: run(iter([batch])))
+    rows = spark.createDataFrame([], "number bigint, content binary")
+    results = per_row.with_io_result(rows, lambda row: {"size": len(row["content"])}, "size int", ["content"])
+    tracemalloc.start()
+    try:
+        measured, (_, peak) = pa.Table.from_batches(list(results)), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert measured.to_pydict() == {"number": list(range(2000)), "size": [8000] * 2000}
+    assert peak < batch.nbytes / 8
