@@ -40,17 +40,21 @@ def composite(scenes: DataFrame, blocks: DataFrame, period: str | None = "quarte
     )
 
 
-def partial_ndvi_totals(
-    scenes: DataFrame, blocks: DataFrame, group: Sequence[str], layers: Sequence[str] = LAYERS
-) -> DataFrame:
-    """``n_observations`` and ``ndvi_sum`` of land that is clear in ``layers``, still to be summed."""
+def land_ndvi(layers: Sequence[str] = LAYERS) -> Measure:
+    """``n_observations`` and ``ndvi_sum`` of land that is clear in ``layers``."""
 
-    def land_ndvi(images: Images) -> Images:
+    def compute(images: Images) -> Images:
         land = imaging.is_land(images)
         return images.select(n_observations=land, ndvi_sum=np.where(land, imaging.ndvi(images), 0))
 
-    measure = Measure(land_ndvi, "n_observations array<bigint>, ndvi_sum array<double>", layers)
-    return partial_pixel_totals(scenes, blocks, group, measure)
+    return Measure(compute, "n_observations array<bigint>, ndvi_sum array<double>", layers)
+
+
+def partial_ndvi_totals(
+    scenes: DataFrame, blocks: DataFrame, group: Sequence[str], layers: Sequence[str] = LAYERS
+) -> DataFrame:
+    """The totals of :func:`land_ndvi` per pixel, still to be summed."""
+    return partial_pixel_totals(scenes, blocks, group, land_ndvi(layers))
 
 
 def mean_land_ndvi(scenes: DataFrame, blocks: DataFrame) -> DataFrame:

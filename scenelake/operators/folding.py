@@ -4,10 +4,14 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scenelake.batches import map_groups
 from scenelake.functions.spectral import BLOCK, LAYERS
+from scenelake.kernels.arrays import lists_of, numbers
 from scenelake.kernels.cutting import Cut
 from scenelake.kernels.imaging import Images
 from scenelake.operators.cutting import cut_by_ground
@@ -44,6 +48,22 @@ def partial_totals(
     return cut_by_ground(padded_squares(scenes, size), blocks, cut, group).drop("product_name")
 
 
+def summed_squares(totals: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add up the equally long array ``columns``, pixel by pixel, of the rows that agree in all other columns."""
+    key = totals.drop(*columns).columns
+
+    def add_up(rows: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
+        squares = rows.select(key).take(starts)
+        for column in columns:
+            sums = np.add.reduceat(numbers(rows[column].flatten()).reshape(len(rows), -1), starts)
+            squares = squares.append_column(column, lists_of(sums.ravel(), np.full(len(sums), sums.shape[1])))
+        return squares
+
+    # Unlike its columns, the text of a key is never null.
+    named = totals.withColumn("_square", F.to_json(F.struct(*key)))
+    return map_groups(named, ["_square"], add_up, totals.select(*key, *columns).schema.toNullable())
+
+
 def partial_pixel_totals(
     scenes: DataFrame, blocks: DataFrame, group: Sequence[str], measure: Measure
 ) -> DataFrame:

@@ -10,16 +10,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scenelake.functions.spectral import LAYERS, NDVI_BANDS, SCL
 from scenelake.operators.blocks import BLOCK_KEY, block_indexes, block_side, located_blocks, with_block_side
-from scenelake.operators.composites import TILE_QUARTER, partial_ndvi_totals
-from scenelake.operators.pixels import POSITION
+from scenelake.operators.composites import TILE_QUARTER, land_ndvi
+from scenelake.operators.folding import partial_totals, summed_squares
+from scenelake.operators.pixels import POSITION, pixels
 from scenelake.operators.windows import WINDOW
-from scenelake.scaling import checkpointed, shuffled, sieved
+from scenelake.scaling import checkpointed, sieved
 from scenelake.sources.lake import Lake
 from scenelake.sources.versioned import VersionedTable
 from scenelake.streaming.runner import start
 
 _NDVI_LAYERS = (*NDVI_BANDS, SCL)
 _COMPOSITE_BLOCK = [*TILE_QUARTER, "block_row", "block_col"]
+_TOTALS = ["n_observations", "ndvi_sum"]
 
 
 def completeness_table(lake: Lake) -> VersionedTable:
@@ -31,13 +33,14 @@ def ready_scenes(lake: Lake) -> VersionedTable:
 
 
 def ndvi_totals(lake: Lake) -> VersionedTable:
+    """Counts and sums per tile and quarter, as arrays with one row per square of ground."""
     return lake.dataset("ndvi_totals", key=_COMPOSITE_BLOCK)
 
 
 def ndvi_composite(lake: Lake) -> DataFrame:
     """The current mean vegetation index per tile, quarter and pixel."""
     mean = "ndvi_sum / n_observations AS mean_ndvi"
-    totals = ndvi_totals(lake).read()
+    totals = pixels(_stored_squares(ndvi_totals(lake)), _TOTALS).where("n_observations > 0")
     return totals.selectExpr("tile_id", "quarter_start", *POSITION, "n_observations", mean)
 
 
@@ -111,7 +114,7 @@ def follow_ndvi(
             totals.upsert(_add_observations(gathered.where("paired"), dated, totals, side))
         pairing.append(gathered.withColumn("bands", F.expr("IF(paired, NULL, bands)")))
 
-    return start(blocks, merge, f"{totals.root}/checkpoint", every)
+    return start(blocks, merge, f"{totals.root}/checkpoint", every, stateful=False)
 
 
 def _pair_bands(arrived: DataFrame, scenes: DataFrame, pairing: VersionedTable) -> DataFrame:
@@ -120,10 +123,14 @@ def _pair_bands(arrived: DataFrame, scenes: DataFrame, pairing: VersionedTable)
     bands = located_blocks(arrived, _NDVI_LAYERS).select(*BLOCK_KEY, band)
     if pairing.version:
         bands = bands.union(pairing.read_change().select(*BLOCK_KEY, F.explode("bands")))
-    gathered = bands.groupBy(BLOCK_KEY).agg(F.collect_set("band").alias("bands"))
-    if pairing.version:
+        # A block that was paired before is marked by a row without a band, which spares the pixels a join.
         done = sieved(pairing.read().where("paired").select(BLOCK_KEY), bands, BLOCK_KEY)
-        gathered = gathered.join(shuffled(done), BLOCK_KEY, "left_anti")
+        bands = bands.unionByName(done, allowMissingColumns=True)
+    gathered = (
+        bands.groupBy(BLOCK_KEY)
+        .agg(F.collect_set("band").alias("bands"), F.bool_or(F.isnull("band")).alias("done"))
+        .where("NOT done")
+    )
     paired = f"size(array_distinct(bands.band)) = {len(_NDVI_LAYERS)} AND epsg IS NOT NULL AS paired"
     with_header = gathered.join(scenes.select("product_name", "epsg"), "product_name", "left")
     return with_header.selectExpr(*BLOCK_KEY, "bands", paired)
@@ -133,12 +140,19 @@ def _add_observations(paired: DataFrame, scenes: DataFrame, totals: VersionedTab
     """The new sums and counts of all composite blocks that ``paired`` blocks touch."""
     blocks = with_block_side(paired.selectExpr("product_name", "inline(bands)"), side)
     affected = scenes.join(paired.select("product_name").distinct(), "product_name")
-    sums = partial_ndvi_totals(affected, blocks, TILE_QUARTER, _NDVI_LAYERS).selectExpr(
-        "*", f"int(pixel_row DIV {side}) AS block_row", f"int(pixel_col DIV {side}) AS block_col"
+    sums = (
+        partial_totals(affected, blocks, TILE_QUARTER, land_ndvi(_NDVI_LAYERS))
+        .where("array_max(n_observations) > 0")
+        .selectExpr("*", f"int(row0 DIV {side}) AS block_row", f"int(col0 DIV {side}) AS block_col")
     )
     if totals.version:
         touched = paired.select(BLOCK_KEY).join(scenes, "product_name").select(_COMPOSITE_BLOCK).distinct()
-        sums = sums.unionByName(totals.read().join(touched, _COMPOSITE_BLOCK, "left_semi"))
-    return sums.groupBy(*_COMPOSITE_BLOCK, *POSITION).agg(
-        F.sum("n_observations").alias("n_observations"), F.sum("ndvi_sum").alias("ndvi_sum")
-    )
+        sums = sums.unionByName(_stored_squares(totals).join(touched, _COMPOSITE_BLOCK, "left_semi"))
+    return summed_squares(sums, _TOTALS)
+
+
+def _stored_squares(totals: VersionedTable) -> DataFrame:
+    stored = totals.read()
+    if "pixel_row" in stored.columns:
+        raise ValueError(f"{totals.root} has one row per pixel; build the composite again under a new root")
+    return stored

@@ -1,7 +1,7 @@
 """Starting a stream, and feeding one from a table."""
 
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, nullcontext
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +17,17 @@ def start(
     on_batch: Callable[[DataFrame, int], object],
     checkpoint: str,
     every: str | None = None,
+    stateful: bool = True,
 ) -> StreamingQuery:
     """Pass each micro-batch of changed rows to ``on_batch``, resuming from ``checkpoint``.
 
     The query handles what has arrived and stops, or keeps running at an interval such as
     ``every="1 minute"``. After a crash Spark repeats the last batch, which ``on_batch`` must allow.
+    A query that is not ``stateful`` keeps the session's shuffle partitions, so large batches get more tasks.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    with _state_partitions(updates.sparkSession):
+    with _state_partitions(updates.sparkSession) if stateful else nullcontext():
         return writer.foreachBatch(on_batch).trigger(**trigger).start()
 
 

@@ -109,3 +109,20 @@ def test_blocks_wait_for_a_late_header(spark, lake, deliver):
     deliver("band_blocks", made.blocks, lambda stream: blocks.follow_ndvi(lake, stream, scenes.limit(0)))
     deliver("band_blocks", made.blocks[:1], lambda stream: blocks.follow_ndvi(lake, stream, scenes))
     assert blocks.ndvi_composite(lake).count() == made.arrays()["scene"].land.sum()
+
+
+def test_the_composite_is_merged_and_stored_by_square_not_by_pixel(spark, lake, deliver):
+    made = Imagery().add("a", 48, 48).add("b", 24, 30)
+    scenes, _ = made.frames(spark)
+    for name in "ab":
+        arrived = [block for block in made.blocks if block["product_name"] == name]
+        deliver("band_blocks", arrived, lambda stream: blocks.follow_ndvi(lake, stream, scenes))
+    n_observations = sum(scene.land.sum() for scene in made.arrays().values())
+    assert_rows(blocks.ndvi_composite(lake).selectExpr("sum(n_observations)"), [(n_observations,)])
+    assert blocks.ndvi_totals(lake).read().count() == 4
+
+
+def test_a_composite_stored_by_pixel_is_refused(spark, lake):
+    blocks.ndvi_totals(lake).replace(spark.range(1).selectExpr("0 AS pixel_row"))
+    with pytest.raises(ValueError, match="one row per pixel"):
+        blocks.ndvi_composite(lake)
