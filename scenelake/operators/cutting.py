@@ -20,15 +20,18 @@ from scenelake.kernels.cutting import Cut, cut_regions
 from scenelake.operators.blocks import block_side, located_blocks
 from scenelake.operators.headers import calibration_columns
 from scenelake.operators.windows import WINDOW, clip_to_raster, split_windows, whole_rasters, with_blocks
-from scenelake.scaling import Salts, checkpointed, shuffled, sieved
+from scenelake.scaling import Salts, checkpointed, shuffle_partitions, shuffled, sieved
 
 # The least side of a region in 10 m pixels. It is a multiple of common window sizes, and otherwise
 # grows only as far as one block or one window needs.
 MIN_REGION = 96
 # A region whose windows cover it more often than this is shared among tasks, each with its own blocks.
 MAX_COVERS = 8
+# A task sorts all raw values that its windows need. This many take about 130 MB.
+VALUES_PER_TASK = 2**25
 
 _REGION_KEY = ["product_name", "top", "left"]
+_ROUTE = [*_REGION_KEY, "block_row", "block_col"]
 
 
 def cut_scenes(scenes: DataFrame, blocks: DataFrame, cut: Cut, carry: Sequence[str] = ()) -> DataFrame:
@@ -71,7 +74,8 @@ def cut_windows(
 ) -> DataFrame:
     """Like :func:`cut_grid`, for windows that lie anywhere and may overlap.
 
-    Blocks that no window needs are sieved out where they are scanned, and the rest are shuffled once.
+    Blocks that no window needs are sieved out where they are scanned, and the rest are shuffled once,
+    over more tasks than the session's shuffle partitions if those would exceed ``VALUES_PER_TASK``.
     ``owner`` names the columns, returned too, that tell apart sets of windows on the same ground, such
     as the area.
     """
@@ -84,9 +88,15 @@ def cut_windows(
     salts = Salts(placed.groupBy(_REGION_KEY).count(), _REGION_KEY, rows_per_salt=per_salt)
 
     routes = with_blocks(clip_to_raster(placed), block)
-    routed = sieved(_to_regions(blocks, cut, side, reach), routes, [*_REGION_KEY, "block_row", "block_col"])
-    parts = _gather_parts(salts.copied(routed), cut, key)
-    dealt = salts.dealt(placed, *(owner or WINDOW)).repartition(*key)
+    routed = salts.copied(sieved(_to_regions(blocks, cut, side, reach), routes, _ROUTE))
+    dealt = salts.dealt(placed, *(owner or WINDOW))
+    n_values = salts.copied(routes.select(_ROUTE).distinct()).count() * len(cut.layers) * block**2
+    n_tasks = math.ceil(n_values / VALUES_PER_TASK)
+    if n_tasks > shuffle_partitions(blocks):
+        routed, dealt = routed.repartition(n_tasks, *key), dealt.repartition(n_tasks, *key)
+    else:
+        dealt = dealt.repartition(*key)
+    parts = _gather_parts(routed, cut, key)
     wanted = _gather_windows(dealt, cut, carry, [*key, *owner])
     return _cut(wanted.join(shuffled(parts), key, "left"), cut, reach, blocks)
 
@@ -136,7 +146,7 @@ def _gather_windows(placed: DataFrame, cut: Cut, carry: Sequence[str], key: list
 
 
 def _gather_parts(located: DataFrame, cut: Cut, key: list[str]) -> DataFrame:
-    """A set, so that copies of a block collapse before the shuffle."""
+    """A set, so that copies of a block collapse: before the shuffle, unless ``located`` is partitioned already."""
     layer = " ".join(f"WHEN '{band}' THEN {index}" for index, band in enumerate(cut.layers))
     part = f"""struct(CASE band {layer} END AS layer, block_row, block_col,
         int(resolution_m DIV {PIXEL_M}) AS step, height, width, pixels)"""

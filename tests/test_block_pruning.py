@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from scenelake import scaling
 from scenelake.jobs.tracking import scenes_within
 from scenelake.kernels.cutting import Cut
+from scenelake.operators import cutting
 from scenelake.operators.blocks import blocks_of
 from scenelake.operators.cutting import cut_windows
 from scenelake.operators.patches import training_patches
@@ -65,6 +66,20 @@ def test_many_areas_on_the_same_ground_all_get_their_pixels(spark, imagery):
     assert_rows(distinct.selectExpr("size(array_compact(b04)) > 0", "count"), [(True, 200)] * 3)
 
 
+@pytest.mark.parametrize("n_scenes", [8, 64])
+def test_more_scenes_take_more_tasks_not_larger_ones(spark, session_conf, monkeypatch, n_scenes):
+    made = Imagery()
+    for number in range(n_scenes):
+        made.add(f"scene{number}", 24, 24)
+    scenes, blocks = made.frames(spark)
+    usual = rows_of(cut_windows(whole_rasters(scenes), blocks, Cut(24)))
+    session_conf({"spark.sql.shuffle.partitions": 2})
+    monkeypatch.setattr(cutting, "VALUES_PER_TASK", 4 * 5 * 24**2, raising=False)
+    rasters = cut_windows(whole_rasters(scenes), blocks.union(blocks), Cut(24))
+    assert max(n_cut for _, n_cut in rasters.groupBy(F.spark_partition_id()).count().collect()) <= 10
+    assert_rows(rasters, usual)
+
+
 @pytest.mark.parametrize("pages, most", [(scaling.SIEVE_PAGES, 50_010), (1, 100_000)])
 def test_a_sieve_never_loses_a_wanted_row(spark, monkeypatch, pages, most):
     monkeypatch.setattr(scaling, "SIEVE_PAGES", pages)

@@ -218,6 +218,13 @@ def test_soundings_on_a_crowded_site_are_not_paired_with_its_passes(spark, windo
     assert sum(windows_cut) <= 9 * 60 + 800
 
 
+def test_spectra_are_the_same_when_pixels_outgrow_the_shuffle_partitions(spark, session_conf, monkeypatch):
+    session_conf({"spark.sql.shuffle.partitions": 2})
+    monkeypatch.setattr("scenelake.operators.cutting.VALUES_PER_TASK", 50_000)
+    inputs, expected = crowded_site(spark, n_passes=60, n_soundings=800)
+    assert_rows(nearest_spectra(*inputs), expected)
+
+
 def test_resistivity_is_learned_on_a_crowded_site_without_pairing(spark, windows_cut):
     inputs, spectra = crowded_site(spark, n_passes=60, n_soundings=800)
     held_out = [(number, np.log10(reading)) for number, reading, n, *_ in spectra if n and number % 5 == 0]
