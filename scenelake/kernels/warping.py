reproject_mosaic: shuffle arrays of raw values, not pixel rows

Symptom: Building monthly mosaics shuffled about five times the size of the input.
Evidence: On 0.09 GB, 273 of the 454 MB written were 7,628,859 pixel rows on their way to the merge, each with its full key and four doubles.
Fix: Move each pass to the target grid while it is still an array, shuffle its raw integers by area, month and grid cell, and explode, scale and merge after that shuffle, in a number of tasks that follows the ground covered.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 879 -> 748 s, shuffle 5.57 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 873 -> 270 MB; at 6 GB of input CPU 4014 -> 3107 s, shuffle 45.48 -> 23.04 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 5.10 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 822 -> 856 MB; with hot keys, at 1 GB of input CPU 850 -> 685 s, shuffle 4.82 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 839 -> 270 MB.

@@ -3,12 +3,16 @@
 import numpy as np
 import pyarrow as pa
 
-from scenelake.functions.spectral import PIXEL_M
-from scenelake.kernels import utm
-from scenelake.kernels.arrays import numbers, pixel_lists
+from scenelake.functions.spectral import CLEAR_CLASSES, PIXEL_M
+from scenelake.kernels import imaging, utm
+from scenelake.kernels.arrays import lists_of, numbers, pixel_lists
+from scenelake.kernels.imaging import Images
 
 NO_SOURCE = -1
 WARP_COLUMNS = "first_x bigint, first_y bigint, n_across int, sources array<smallint>"
+# A target grid is divided, from the origin of its system, into cells of this many pixels a side.
+CELL_SIDE = 48
+PIECE_COLUMNS = "cell_x bigint, cell_y bigint, places array<smallint>"
 
 
 def warp_blocks(blocks: pa.RecordBatch) -> pa.RecordBatch:
@@ -50,3 +54,32 @@ def warp_blocks(blocks: pa.RecordBatch) -> pa.RecordBatch:
     }
     warped = pa.record_batch([*blocks.columns, *added.values()], [*blocks.schema.names, *added])
     return warped.filter((sources != NO_SOURCE).any(axis=(1, 2)))
+
+
+def target_pieces(images: Images) -> Images:
+    """Move the pixels of clear classes to the target grid, in one row per warped block and cell.
+
+    ``places`` count a cell's pixels row by row from its lower-left corner. The images must hold whole
+    numbers, and each becomes a list of integers with one value per place.
+    """
+    blocks = images.windows
+    first_x, first_y, n_across, width = (numbers(blocks[name]) for name in ("first_x", "first_y", "n_across", "width"))
+    n_sources, sources = numbers(blocks["sources"].value_lengths()), numbers(blocks["sources"].flatten())
+    found = np.flatnonzero(sources != NO_SOURCE)
+    block = np.repeat(np.arange(len(blocks)), n_sources)[found]
+    row, col = np.divmod(sources[found], width[block])
+    down, across = np.divmod(found - (np.cumsum(n_sources) - n_sources)[block], n_across[block])
+    cell_x, east = np.divmod(first_x[block] // PIXEL_M + across, CELL_SIDE)
+    cell_y, north = np.divmod(first_y[block] // PIXEL_M - down, CELL_SIDE)
+
+    moved = np.flatnonzero(imaging.in_classes(images, CLEAR_CLASSES)[block, row, col])
+    moved = moved[np.lexsort((cell_y[moved], cell_x[moved], block[moved]))]
+    is_first = np.ones(len(moved), bool)
+    is_first[1:] = np.logical_or.reduce([np.diff(key[moved]) != 0 for key in (block, cell_x, cell_y)])
+    firsts, lengths = moved[is_first], np.diff(np.flatnonzero(is_first), append=len(moved))
+
+    places = lists_of((north * CELL_SIDE + east)[moved].astype(np.int16), lengths)
+    pieces = {"cell_x": cell_x[firsts], "cell_y": cell_y[firsts], "places": places}
+    for name, image in images.columns.items():
+        pieces[name] = lists_of(image[block[moved], row[moved], col[moved]], lengths).cast(pa.list_(pa.int32()))
+    return Images(blocks.take(block[firsts]), pieces)

@@ -1,5 +1,7 @@
 """Monthly cloud-free mosaics of an area across tiles and UTM zones."""
 
+import math
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from scenelake.batches import Batches, map_batches
 from scenelake.functions.spectral import BLOCK, LAYERS, PIXEL_M, band_columns
 from scenelake.functions.values import clearest_first
 from scenelake.kernels.cutting import Cut
-from scenelake.kernels.warping import NO_SOURCE, WARP_COLUMNS, warp_blocks
+from scenelake.kernels.warping import CELL_SIDE, PIECE_COLUMNS, WARP_COLUMNS, target_pieces, warp_blocks
 from scenelake.operators.cells import BOX, meets, nest_box
 from scenelake.operators.coordinates import to_wgs84
 from scenelake.operators.cutting import cut_windows
@@ -17,8 +19,12 @@ from scenelake.operators.pixels import clear
 from scenelake.operators.windows import split_windows, whole_rasters, with_window_box
 from scenelake.scaling import broadcast_if_small, checkpointed, shuffled, spread
 
+# A task merges about this many pixels of passes, cloudy ones included.
+PIXELS_PER_TASK = 2**19
+
 _GRID = ["epsg", "origin_x", "origin_y", "raster_height", "raster_width"]
 _WARP = ["first_x", "first_y", "n_across", "sources"]
+_CELL = ["aoi_id", "year_month", "cell_x", "cell_y"]
 # Rasters are searched for an area's ground in squares of this many pixels, then block by block.
 _SEARCH_SQUARE = 32 * BLOCK
 _BLOCKS_AT_ONCE = 64
@@ -31,7 +37,8 @@ def monthly_mosaics(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
     ``pairs`` are scenes with an area's id and box. The system is the least of those whose rasters
     meet the box, so a misfiled scene cannot choose it. Every target pixel inside the box takes its
     values from the clearest scene that is clear there. The reprojection depends only on the grid, so it
-    is worked out once for all passes over a tile.
+    is worked out once for all passes over a tile. Pixels are shuffled as arrays of raw values, and become
+    rows only in the task that merges their cell of the target grid.
     """
     # Numbered from best to worst, so that pixels compete by one integer and carry no name.
     ranked = pairs.orderBy(clearest_first("product_name")).selectExpr(
@@ -49,28 +56,62 @@ def monthly_mosaics(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
     passes = pairs.drop(*BOX).join(squares.select("aoi_id", *_GRID, "square"), ["aoi_id", *_GRID])
     windows = passes.join(shuffled(_warped_blocks(squares)), ["aoi_id", *_GRID, "square"])
 
-    carry = ["year_month", "target", "rank", *_WARP]
     offers = (
-        cut_windows(windows, blocks, Cut(BLOCK, double_precision=True), ["aoi_id"], carry)
-        .selectExpr("*", "posexplode(sources) AS (place, source)")
-        .where(f"source != {NO_SOURCE}")
+        _raw_pieces(windows, blocks)
+        .repartition(_merge_tasks(pairs), *_CELL)
+        .selectExpr("*", "posexplode(places) AS (index, place)")
         .selectExpr(
-            f"* EXCEPT ({', '.join(band_columns(LAYERS))})",
-            f"first_x + place % n_across * {PIXEL_M} AS x",
-            f"first_y - place DIV n_across * {PIXEL_M} AS y",
-            *(f"get({column}, source) AS {column}" for column in band_columns(LAYERS)),
+            *_CELL,
+            "place",
+            "target",
+            "rank",
+            "scl[index] AS scl",
+            *(f"(bigint({b}[index]) + scale.{b}_offset) / scale.quantification AS {b}" for b in band_columns()),
         )
     )
     best = [F.min_by(column, "rank").alias(column) for column in band_columns()]
     return (
         clear(offers)
-        .groupBy("aoi_id", "year_month", "x", "y", F.col("target").alias("epsg"))
+        .groupBy(*_CELL, "place", F.col("target").alias("epsg"))
         .agg(F.min("rank").alias("rank"), *best, F.count("*").alias("n_offers"))
         .join(broadcast_if_small(pairs.select("rank", "product_name")), "rank")
-        .select("aoi_id", "year_month", "x", "y", "epsg", "product_name", *band_columns(), "n_offers")
+        .selectExpr(
+            "aoi_id",
+            "year_month",
+            f"(cell_x * {CELL_SIDE} + place % {CELL_SIDE}) * {PIXEL_M} + {PIXEL_M // 2} AS x",
+            f"(cell_y * {CELL_SIDE} + place DIV {CELL_SIDE}) * {PIXEL_M} + {PIXEL_M // 2} AS y",
+            "epsg",
+            "product_name",
+            *band_columns(),
+            "n_offers",
+        )
     )
 
 
+def _raw_pieces(windows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each pass's raw values on the target grid, by cell, with the ``scale`` that makes them reflectance.
+
+    Cut with a neutral scale, special values become null and the others stay integers, half the size of doubles.
+    """
+    neutral = {"quantification": F.lit(1)} | {f"{column}_offset": F.lit(0) for column in band_columns()}
+    unscaled = windows.withColumn("scale", F.struct(*neutral)).withColumns(neutral)
+    layers = ", ".join(f"{column} array<int>" for column in band_columns(LAYERS))
+    cut = Cut(BLOCK, double_precision=True, then=target_pieces, returns=f"{PIECE_COLUMNS}, {layers}")
+    pieces = cut_windows(unscaled, blocks, cut, ["aoi_id"], ["year_month", "target", "rank", "scale", *_WARP])
+    return pieces.select(*_CELL, "target", "rank", "scale", "places", *band_columns(LAYERS))
+
+
+def _merge_tasks(pairs: DataFrame) -> int:
+    """Enough tasks for the most pixels that the passes can offer, and at least two per core.
+
+    Spark would size them by the bytes of the arrays, which are far fewer than those of the merged rows.
+    """
+    per_degree = _LEAST_METRES_PER_DEGREE // PIXEL_M
+    in_box = f"(east - west) * cos(radians((south + north) / 2)) * (north - south) * {per_degree**2}"
+    (n_pixels,) = pairs.selectExpr(f"nvl(sum(least({in_box}, bigint(raster_height) * raster_width)), 0)").first()
+    return max(math.ceil(n_pixels / PIXELS_PER_TASK), 2 * pairs.sparkSession.sparkContext.defaultParallelism)
+
+
 def _warped_blocks(squares: DataFrame) -> DataFrame:
     """The blocks of each square that hold some of the area, with their map to the target grid."""
     nearby = _near_box(split_windows(spread(squares), BLOCK))
