@@ -1,6 +1,8 @@
 """Raster preparation: crop each pending scene to its area, store it and log its quality."""
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -10,6 +12,7 @@ from scenelake import schemas
 from scenelake.functions.spectral import PIXEL_M, SCL, band_columns
 from scenelake.functions.values import hash_bucket
 from scenelake.kernels import imaging
+from scenelake.kernels.arrays import numbers
 from scenelake.kernels.cutting import Cut
 from scenelake.kernels.imaging import Images
 from scenelake.operators.aois import only_aoi, usable_aois
@@ -34,6 +37,8 @@ _FIRST_PROBLEM = f"""CASE
     WHEN epsg IS NULL THEN 'bad_product: no header, unreadable metadata or grids that disagree'
     WHEN NOT ({FITS}) THEN 'outside_raster: the window of the area leaves the scene' END"""
 _MALFORMED = "bad_product: a block does not have the shape that it states"
+_MASKED = "mask_scl_in_raster"
+_QA_KEY = [*PAIR, "config_hash"]
 
 
 def prepared_rasters(lake: Lake, settings: RasterSettings = RasterSettings()) -> VersionedTable:
@@ -41,6 +46,14 @@ def prepared_rasters(lake: Lake, settings: RasterSettings = RasterSettings()) ->
     return lake.dataset(f"rasters/{settings.config_hash}", key=PAIR)
 
 
+def mask_variants(settings: RasterSettings | Sequence[RasterSettings]) -> list[RasterSettings]:
+    """One set of settings, or several that differ only in masking, as a list without repeats."""
+    variants = [settings] if isinstance(settings, RasterSettings) else list(dict.fromkeys(settings))
+    if len({replace(variant, mask_scl_in_raster=False) for variant in variants}) != 1:
+        raise ValueError(f"Give one set of settings, or several that differ only in {_MASKED}")
+    return variants
+
+
 def prepare_scenes(
     lake: Lake,
     aois: DataFrame,
@@ -68,47 +81,68 @@ def prepare_in_batches(
     aois: DataFrame,
     headers: DataFrame,
     blocks: DataFrame,
-    settings: RasterSettings = RasterSettings(),
+    settings: RasterSettings | Sequence[RasterSettings] = RasterSettings(),
     aoi_id: str | None = None,
     batches: int = 1,
 ) -> Iterator[DataFrame]:
-    """Store one batch of rasters per step and yield its QA rows, not yet logged."""
+    """Store one batch of rasters per step and yield its QA rows, not yet logged.
+
+    Masked and unmasked ``settings`` given together share every read of the inputs. Each keeps its own
+    pending pairs, table and QA rows.
+    """
+    variants = mask_variants(settings)
+    shared = variants[0]
     catalog = only_aoi(lake.read(SCENE_CATALOG), aoi_id)
-    pending = pending_preparation(catalog, lake.read(INGESTION_LOG), lake.read(SCENE_QA), [settings])
+    pending = pending_preparation(catalog, lake.read(INGESTION_LOG), lake.read(SCENE_QA), variants)
     pairs = (
-        pending.select(PAIR)
+        pending.select(*_QA_KEY, _MASKED)
         .join(usable_aois(aois).select("aoi_id", *BOX), "aoi_id", "left")
-        .join(sound_scenes(headers, settings.bands), "product_name", "left")
+        .join(sound_scenes(headers, shared.bands), "product_name", "left")
         .selectExpr("*", "west IS NOT NULL AS usable")
     )
-    judged = aoi_windows(spread(pairs), settings.target_resolution_m).selectExpr(
+    judged = aoi_windows(spread(pairs), shared.target_resolution_m).selectExpr(
         "*", f"{_FIRST_PROBLEM} AS error_message"
     )
-    stored = prepared_rasters(lake, settings)
+    tables = {variant: prepared_rasters(lake, variant) for variant in variants}
     work = in_batches(judged, hash_bucket(batches, "product_name"))
-    if not work and not stored.version:
+    if not work and not all(stored.version for stored in tables.values()):
         work = [judged.limit(0)]  # An empty batch still creates the output tables.
     for batch in work:
         own_blocks = blocks_of(batch.where("error_message IS NULL"), blocks)
-        damaged = malformed_products(own_blocks, (*settings.bands, SCL)).withColumn("damage", F.lit(_MALFORMED))
+        damaged = malformed_products(own_blocks, (*shared.bands, SCL)).withColumn("damage", F.lit(_MALFORMED))
         marked = batch.join(damaged, "product_name", "left")
         checked = checkpointed(marked.withColumn("error_message", F.coalesce("error_message", "damage")))
-        stored.upsert(prepared_pieces(checked.where("error_message IS NULL"), own_blocks, settings, ["aoi_id"]))
-        figures = _quality_figures(stored.read_change(), settings)
-        yield checkpointed(_qa_rows(checked.join(figures, PAIR, "left"), settings))
+        pieces = prepared_pieces(checked.where("error_message IS NULL"), own_blocks, shared, ["aoi_id"], _MASKED)
+        if len(tables) > 1:
+            pieces = checkpointed(pieces)
+        changes = []
+        for variant, stored in tables.items():
+            stored.upsert(pieces.where(F.col(_MASKED) == variant.mask_scl_in_raster).drop(_MASKED))
+            changes.append(stored.read_change().withColumn("config_hash", F.lit(variant.config_hash)))
+        figures = _quality_figures(reduce(DataFrame.union, changes), shared)
+        yield checkpointed(_qa_rows(checked.join(figures, _QA_KEY, "left"), shared))
 
 
 def prepared_pieces(
-    windows: DataFrame, blocks: DataFrame, settings: RasterSettings, owner: Sequence[str] = ()
+    windows: DataFrame,
+    blocks: DataFrame,
+    settings: RasterSettings,
+    owner: Sequence[str] = (),
+    mask_column: str | None = None,
 ) -> DataFrame:
     """The windows as pieces of reflectance and classes, placed in pixels of the target resolution.
 
     Each piece also has ``n_clear`` and each band's ``clear_sums``, so that quality figures need no pixels.
+    ``mask_column``, returned too, says for each window whether it is masked, in place of ``settings``.
     """
     step = settings.target_resolution_m // PIXEL_M
 
     def finish(images: Images) -> Images:
-        images = imaging.coarsened(imaging.masked(images) if settings.mask_scl_in_raster else images, step)
+        if mask_column:
+            to_mask = numbers(images.windows[mask_column])
+        else:
+            to_mask = np.full(len(images.windows), settings.mask_scl_in_raster)
+        images = imaging.coarsened(imaging.masked(images, only=to_mask) if to_mask.any() else images, step)
         clear = imaging.is_clear(images)
         sums = [band.sum(axis=(1, 2), where=clear, dtype=np.float64) for band in images.bands.values()]
         return images.with_columns(n_clear=imaging.total(clear), clear_sums=np.column_stack(sums))
@@ -116,10 +150,11 @@ def prepared_pieces(
     plain = Cut(PIECE * step, (*settings.bands, SCL))
     cut = Cut(plain.size, plain.layers, then=finish, returns=f"{plain.ddl}, n_clear bigint, clear_sums array<double>")
     georeference = ["epsg", "origin_x", "origin_y"]
-    return cut_windows(split_windows(windows, cut.size), blocks, cut, owner, georeference).selectExpr(
+    carry = [*georeference, mask_column] if mask_column else georeference
+    return cut_windows(split_windows(windows, cut.size), blocks, cut, owner, carry).selectExpr(
         "product_name",
         *owner,
-        *georeference,
+        *carry,
         f"{settings.target_resolution_m} AS resolution_m",
         *_window_in_target_pixels(settings),
         *band_columns(settings.bands),
@@ -139,7 +174,7 @@ def _quality_figures(pieces: DataFrame, settings: RasterSettings) -> DataFrame:
     means = ", ".join(
         f"'{band}', try_divide(sum(clear_sums[{index}]), sum(n_clear))" for index, band in enumerate(settings.bands)
     )
-    return pieces.groupBy(PAIR).agg(
+    return pieces.groupBy(_QA_KEY).agg(
         F.expr("sum(n_clear) / sum(height * width) AS valid_fraction"), F.expr(f"map({means}) AS band_means")
     )
 
@@ -150,8 +185,7 @@ def _qa_rows(measured: DataFrame, settings: RasterSettings) -> DataFrame:
 
     window = f"struct({', '.join(_window_in_target_pixels(settings))})"
     return measured.selectExpr(
-        *PAIR,
-        f"'{settings.config_hash}' AS config_hash",
+        *_QA_KEY,
         f"IF(error_message IS NULL, '{SUCCESS}', '{FAILED_PERMANENT}') AS status",
         "error_message",
         f"{on_success(window)} AS pixel_window",

@@ -1,8 +1,12 @@
 """Delivering prepared area windows as GeoTIFF files, kept apart by settings and area."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from scenelake.jobs.preparation import PIECE, prepare_in_batches, prepared_rasters
+from scenelake.jobs.preparation import PIECE, mask_variants, prepare_in_batches, prepared_rasters
 from scenelake.operators.downloads import successes
 from scenelake.operators.progress import PAIR
 from scenelake.scaling import stacked
@@ -20,7 +24,7 @@ def export_prepared_windows(
     headers: DataFrame,
     blocks: DataFrame,
     store: FileStore,
-    settings: RasterSettings = RasterSettings(),
+    settings: RasterSettings | Sequence[RasterSettings] = RasterSettings(),
     aoi_id: str | None = None,
     batches: int = 1,
 ) -> DataFrame:
@@ -28,25 +32,31 @@ def export_prepared_windows(
 
     Returns the product, area, ``config_hash`` and ``file_name`` of every file written. A batch's files
     are written before its QA rows, so after a stop the same call delivers whatever is still missing.
+    For both masked and unmasked files, give both ``settings`` at once: they then share every read of the inputs.
     """
-    written = []
-    for qa_rows in prepare_in_batches(lake, aois, headers, blocks, settings, aoi_id, batches):
+    variants, written = mask_variants(settings), []
+    for qa_rows in prepare_in_batches(lake, aois, headers, blocks, variants, aoi_id, batches):
         windows = successes(qa_rows).selectExpr(*PAIR, "config_hash", "pixel_window AS whole", _STEM)
-        tiles = (
-            prepared_rasters(lake, settings)
-            .read_change()
-            .join(windows, PAIR)
-            .selectExpr(
-                "* EXCEPT (row0, col0, origin_x, origin_y)",
-                "row0 - whole.row0 AS row0",
-                "col0 - whole.col0 AS col0",
-                "origin_x + whole.col0 * resolution_m AS origin_x",
-                "origin_y - whole.row0 * resolution_m AS origin_y",
-                "whole.height AS raster_height",
-                "whole.width AS raster_width",
-            )
-        )
-        files = write_geotiffs(tiles, PAIR, store, settings.bands, PIECE, settings.target_resolution_m)
+        files = reduce(DataFrame.union, [_write_windows(lake, windows, store, variant) for variant in variants])
         written.append(windows.join(files, "stem").select(*PAIR, "config_hash", "file_name"))
         lake.append(SCENE_QA, qa_rows)
     return stacked(lake.spark, written, "product_name string, aoi_id string, config_hash string, file_name string")
+
+
+def _write_windows(lake: Lake, windows: DataFrame, store: FileStore, settings: RasterSettings) -> DataFrame:
+    """Write the windows that were just stored under ``settings``; return each file's ``stem`` and ``file_name``."""
+    tiles = (
+        prepared_rasters(lake, settings)
+        .read_change()
+        .join(windows.where(F.col("config_hash") == settings.config_hash), PAIR)
+        .selectExpr(
+            "* EXCEPT (row0, col0, origin_x, origin_y)",
+            "row0 - whole.row0 AS row0",
+            "col0 - whole.col0 AS col0",
+            "origin_x + whole.col0 * resolution_m AS origin_x",
+            "origin_y - whole.row0 * resolution_m AS origin_y",
+            "whole.height AS raster_height",
+            "whole.width AS raster_width",
+        )
+    )
+    return write_geotiffs(tiles, PAIR, store, settings.bands, PIECE, settings.target_resolution_m)

@@ -80,9 +80,11 @@ def is_land(images: Images) -> np.ndarray:
     return is_clear(images) & in_classes(images, LAND_CLASSES) & (images["b08"] + images["b04"] > 0)
 
 
-def masked(images: Images, keep: Sequence[int] = CLEAR_CLASSES) -> Images:
-    """Blank every band wherever ``scl`` is not one of the classes to ``keep``."""
+def masked(images: Images, keep: Sequence[int] = CLEAR_CLASSES, only: np.ndarray | None = None) -> Images:
+    """Blank every band wherever ``scl`` is not one of the classes to ``keep``, in all images or ``only`` some."""
     kept = in_classes(images, keep)
+    if only is not None:
+        kept[~only] = True
     return images.with_columns(**{n: np.where(kept, band, np.nan) for n, band in images.bands.items()})
 
 

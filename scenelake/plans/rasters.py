@@ -21,6 +21,7 @@ from scenelake.plans.inputs import (
     indexed_lake,
     mirror,
 )
+from scenelake.scaling import checkpointed
 from scenelake.session import scratch_folder
 from scenelake.settings import RasterSettings
 from scenelake.sources import geotiff
@@ -170,11 +171,10 @@ def reprepare_after_config_change(spark: SparkSession, data_dir: str) -> DataFra
 def export_prepared_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare and export all pending windows, unmasked and masked, and describe each band as read back."""
     lake, store = indexed_lake(spark, data_dir, INGESTION_LOG, SCENE_QA), FileStore(scratch_folder(spark, "windows"))
-    plain, masked = (
+    settings = RasterSettings(), RasterSettings(mask_scl_in_raster=True)
+    files = checkpointed(
         window_export.export_prepared_windows(lake, *_preparation_inputs(spark, data_dir), store, settings)
-        for settings in (RasterSettings(), RasterSettings(mask_scl_in_raster=True))
     )
-    files = plain.union(masked)
     return files.join(geotiff.summarize_geotiffs(files, store), "file_name").selectExpr(
         *PAIR,
         "config_hash",

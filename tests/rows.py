@@ -125,3 +125,15 @@ def box_over(scene, row, col, height, width):
     xs, ys = scene.x + 10 * np.array([col, col + width]), scene.y - 10 * np.array([row + height, row])
     (west, east), (south, north) = unproject(xs, ys, scene.epsg)
     return [float(side) for side in (west, south, east, north)]
+
+
+def counted(rows):
+    """The same rows, and an accumulator of how many of them have been read."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), n_read
