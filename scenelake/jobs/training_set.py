@@ -80,29 +80,30 @@ def refresh_patches(
 def _store(
     table: VersionedTable, scenes: DataFrame, blocks: DataFrame, settings: PatchSettings, keep_others: bool
 ) -> PatchRun:
-    """Settle the split from class blocks alone, then read the bands once, for the kept patches only."""
+    """Settle the split from class blocks alone, then cut the bands of the products that keep a patch."""
     if table.notes.get("patch_size", settings.size) != settings.size:
         raise ValueError(f"{table.root} holds patches of {table.notes['patch_size']} pixels a side")
     keep_others = keep_others and table.version > 0
     scenes = checkpointed(scenes)
-    blocks, products = blocks_of(scenes, blocks), scenes.select("product_name")
-    scored = checkpointed(score_patches(scenes, blocks, settings))
+    products = scenes.select("product_name")
+    scored = checkpointed(score_patches(scenes, blocks_of(scenes, blocks), settings))
     kept = with_ground(scored.where("kept"))
 
     staying = _sizes(table.read().join(products, "product_name", "left_anti")) if keep_others else {}
-    ground = split_ground(kept, settings, _companion(table, "ground"), staying)
+    ground = split_ground(kept, settings, _companion(table, "ground"), staying, with_counts=True)
     cut_so_far = products.union(_companion(table, "products")).distinct() if keep_others else products
     notes = {
         "patch_size": settings.size,
-        "ground": _companion_table(table, "ground").replace(ground),
+        "ground": _companion_table(table, "ground").replace(ground.drop("n_patches")),
         "products": _companion_table(table, "products").replace(cut_so_far),
     }
     placed = kept.join(_companion_table(table, "ground").read(notes["ground"]), GROUND)
-    patches = with_pixels(placed.select(_DESCRIPTION), scenes, blocks, settings.size)
+    needed = blocks_of(kept.withColumnRenamed("acquisition_date", "acquisition_time"), blocks)
+    patches = with_pixels(placed.select(_DESCRIPTION), scenes, needed, settings.size)
     rows = _clustered(patches.select(*_DESCRIPTION, *band_columns(), "scl"), table)
     version = table.upsert(rows, products, notes) if keep_others else table.replace(rows, notes)
 
-    added = _sizes(placed)
+    added = dict(ground.where("n_patches > 0").groupBy("split").sum("n_patches").collect())
     sizes = {split: staying.get(split, 0) + added.get(split, 0) for split in sorted(staying | added)}
     logger.info("Version %d of %s has these patches per split: %s", version, table.root, sizes)
     for split in HELD_OUT_SHARES.keys() - sizes.keys():

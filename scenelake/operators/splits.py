@@ -51,6 +51,7 @@ def split_ground(
     settings: PatchSettings,
     settled: DataFrame | None = None,
     other_patches: Mapping[str, int] | None = None,
+    with_counts: bool = False,
 ) -> DataFrame:
     """Every ``GROUND`` of the patches with its box and ``split``, and the rows of ``settled`` unchanged.
 
@@ -60,7 +61,8 @@ def split_ground(
     their buffers would leave train under a third, as on ground only a few patches wide.
 
     ``settled`` is an earlier result, and ``other_patches`` counts by split the patches that the dataset
-    has besides these, so that new ground evens out the shares of the whole.
+    has besides these, so that new ground evens out the shares of the whole. ``with_counts`` adds
+    ``n_patches``, the number of ``patches`` on each ground.
     """
     places = _places(patches, settings, settled)
     lots = places.groupBy("lot", "split").agg(F.sum("n_patches")).collect()
@@ -77,7 +79,7 @@ def split_ground(
     (n_train,) = ground.where(f"split = '{TRAIN}'").selectExpr("nvl(sum(n_patches), 0)").first()
     if any(strips.values()) and n_train + Counter(other_patches)[TRAIN] < MIN_TRAIN_SHARE * total:
         ground = _claimed(places, whole, total, settings)
-    return ground.drop("n_patches")
+    return ground if with_counts else ground.drop("n_patches")
 
 
 def claim_lots(
